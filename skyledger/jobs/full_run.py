@@ -33,6 +33,5 @@ def ingest_and_report(
     backfill_history(locations, today, history_landing, table, quarantine)
     days = report_day_summaries(table.read(provenance=True), zone)
     summaries = VersionedTable(output, dict(days.dtypes), None, ["report_day"])
-    base = summaries.snapshot()
-    summaries.replace(base, days, base.period_versions)
+    summaries.overwrite(days)
     return summaries.read()

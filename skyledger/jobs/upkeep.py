@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from skyledger.functions.sql import named
 from skyledger.functions.times import hour_number, hour_start
 from skyledger.operators.flat_records import text_export_rejects, to_flat_records, type_text_export
-from skyledger.operators.hourly import MEANS
+from skyledger.operators.hourly import HOUR_KEY, MEANS
 from skyledger.operators.table_checks import constraint_violations, control_totals
 from skyledger.runtime import cached, run_together
 from skyledger.schema import FLAT_RECORD, MEASURES, ddl
@@ -19,7 +19,6 @@ from skyledger.sources.observation_table import ObservationTable
 from skyledger.sources.quarantine import Quarantine
 from skyledger.sources.versioned import VersionedTable
 
-HOUR_KEY = ["location_name", "hour_ts"]
 HOURLY_MEAN = {
     "location_name": "string",
     "hour_ts": "timestamp",
@@ -63,8 +62,7 @@ def hourly_means_table(folder: Folder, period_days: int = 1) -> VersionedTable:
 
 def build_hourly_means(hourly: VersionedTable, observations: DataFrame, note: Mapping[str, Any] | None = None) -> None:
     """Compute the whole hourly table afresh."""
-    base = hourly.snapshot()
-    hourly.replace(base, _means(_with_fetch_hour(observations)), base.period_versions, note)
+    hourly.overwrite(_means(_with_fetch_hour(observations)), note)
 
 
 def affected_hours(changes: DataFrame) -> DataFrame:
@@ -80,7 +78,7 @@ def refresh_hours(
     with cached(hours):
         since = hours.selectExpr("min(hour_ts)").scalar()
         recent = _with_fetch_hour(observations.where(observations.fetched_at >= since))
-        hourly.merge(_means(recent.join(hours, HOUR_KEY, "left_semi")), hours, note)
+        hourly.merge(_means(recent.join(hours, HOUR_KEY, "left_semi")), hours, hourly.periods_in(hours), note)
 
 
 def catch_up_hourly_means(hourly: VersionedTable, table: ObservationTable) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from skyledger.functions.sql import named, over
 from skyledger.functions.times import hour_number, hour_start, local_day, utc_day
 from skyledger.functions.zones import zone_literal
-from skyledger.operators.hourly import MEANS, observed_hours
+from skyledger.operators.hourly import MEANS, hours_back, observed_hours
 from skyledger.operators.ordering import top_per_group
 from skyledger.operators.panels import FLAT_TOLERANCE
 from skyledger.operators.points import IS_KNOWN_PLACE
@@ -80,11 +80,6 @@ def regional_rollup(observations: DataFrame) -> DataFrame:
     return levels.select("observed_day", "level", "country", "region", *figures)
 
 
-def hours_back(earliest: int, latest: int) -> str:
-    """A window over a location's ``observed_hours`` by clock time, so that missing hours don't stretch it."""
-    return over(["location_name"], "hour", f"RANGE BETWEEN {earliest} PRECEDING AND {latest} PRECEDING")
-
-
 def rolling_day_stats(observations: DataFrame) -> DataFrame:
     """For each location and hour: temperature and rain over the trailing 24 hours, and the pressure three hours ago."""
     last_day = hours_back(23, 0)

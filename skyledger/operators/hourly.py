@@ -6,13 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from skyledger.functions.sql import named, struct
+from skyledger.functions.sql import named, over, struct
 from skyledger.functions.times import hour_number, local_hour_of_day, local_hour_start, time_bucket, wall_clock
 from skyledger.functions.zones import resolve_zone, zone_literal
 from skyledger.operators.points import CHRONOLOGICAL, HAS_NAME, distinct_points
 from skyledger.operators.windows import Reports, in_report_days
 from skyledger.schema import MEASURES
 
+HOUR_KEY = ["location_name", "hour_ts"]
 HOURLY_VALUES = (*MEASURES, "condition_text")
 
 # Precipitation is a rate per hour, so it is averaged like the rest and not summed.
@@ -29,7 +30,7 @@ def _condition_time(order: Sequence[str]) -> str:
 
 def hourly_means(rows: DataFrame, keys: Sequence[str] = (), order: Sequence[str] = CHRONOLOGICAL) -> DataFrame:
     """Per ``keys``, location and ``hour_ts``: the ``readings``, each measure's mean and the last known condition."""
-    return rows.groupBy(*keys, "location_name", "hour_ts").agg(
+    return rows.groupBy(*keys, *HOUR_KEY).agg(
         *named(readings="count(*)", **MEANS, condition_text=f"max_by(condition_text, {_condition_time(order)})")
     )
 
@@ -45,13 +46,18 @@ def report_hours(observations: DataFrame, zone: str | None = None) -> DataFrame:
 
 
 def observed_hours(observations: DataFrame) -> DataFrame:
-    """Each measure's mean per location and UTC ``hour``, as a number, of the time of observation.
+    """Each measure's mean, and a longitude, per location and UTC ``hour`` (a number) of the time of observation.
 
     However often a place is polled, this leaves it one row per calendar hour. Windows over one location's
     hours are therefore safe where windows over its readings are not.
     """
     timed = observations.where("observed_at IS NOT NULL")
-    return timed.groupBy("location_name", *named(hour=hour_number("observed_at"))).agg(*named(**MEANS))
+    return timed.groupBy("location_name", *named(hour=hour_number("observed_at"))).agg(*named(**MEANS, lon="max(lon)"))
+
+
+def hours_back(earliest: int, latest: int) -> str:
+    """A window over a location's ``observed_hours`` by clock time, so that missing hours don't stretch it."""
+    return over(["location_name"], "hour", f"RANGE BETWEEN {earliest} PRECEDING AND {latest} PRECEDING")
 
 
 def fill_grid(hourly: DataFrame, reports: Reports) -> DataFrame:

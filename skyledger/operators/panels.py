@@ -33,6 +33,7 @@ AXIS_FLAT_PAD = 1.0
 FLAT_TOLERANCE = 1e-9
 
 HAS_MEASURE = f"coalesce({', '.join(MEASURES)}) IS NOT NULL"
+IS_DRY = "count_if(precip_mm > 0) = 0"
 
 
 def with_overall_scope(rows: DataFrame) -> DataFrame:
@@ -103,7 +104,7 @@ def hour_of_day_profile(hourly: DataFrame, reports: Reports) -> DataFrame:
     packed = by_hour.groupBy(*reports.keys).agg(
         *named(
             hours="map_from_entries(collect_list(struct(hour_of_day, struct(precip_mm, locations, samples))))",
-            is_dry="count_if(precip_mm > 0) = 0",
+            is_dry=IS_DRY,
         )
     )
     axis_hours = f"array_distinct(transform({reports.axis}, hour -> {local_hour_of_day('hour', reports.zone)}))"

@@ -32,7 +32,7 @@ def at_location(rows: DataFrame, location: str | None) -> DataFrame:
 def at_locations(rows: DataFrame, names: Sequence[str] | DataFrame) -> DataFrame:
     """The rows with one of the names, given as a list or a ``location_name`` column. An empty list keeps all."""
     if isinstance(names, DataFrame):
-        return rows.join(names.select("location_name").distinct(), "location_name", "left_semi")
+        return rows.join(names.select("location_name").distinct(), "location_name", "left_semi").select(*rows.columns)
     return rows.where(F.col("location_name").isin(list(names))) if names else rows
 
 

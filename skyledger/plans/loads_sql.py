@@ -45,6 +45,10 @@ BACKFILL_HISTORY = f"SELECT stored_id, last_seq, last_pos, {VALUES} FROM ({_load
 
 LOAD_STAGED_ROWS = f"SELECT stored_id, last_seq, {VALUES}, raw FROM ({_loaded(_STAGED)})"
 
+LOAD_TO_DATABASE = f"""
+SELECT {VALUES} FROM ({_STAGED})
+QUALIFY observed_at IS NULL OR load_seq = max(load_seq) OVER (PARTITION BY location_name, observed_at)"""
+
 REBUILD_OBSERVATIONS = f"""
 WITH records AS (
     SELECT *, 'current' AS feed, fetched_at AS landed_at FROM ({_CURRENT})

@@ -12,6 +12,12 @@ def stripped(text: str) -> str:
     return f"regexp_replace({text}, '^{SPACE}+|{SPACE}+$', '', 'g')"
 
 
+def json_type_of(value: str) -> str:
+    """The name of a JSON value's type."""
+    return f"""CASE WHEN json_type({value}) IN {_NUMBERS} THEN 'number' WHEN json_type({value}) = 'VARCHAR' THEN 'string'
+        ELSE lower(coalesce(json_type({value}), 'NULL')) END"""
+
+
 def text_of(value: str) -> str:
     """A JSON value as cleaned text."""
     content = stripped(f"(({value}) ->> '$')")
@@ -160,9 +166,7 @@ WITH RECURSIVE taken AS (
     SELECT ingest_seq, fetched_at, concat_ws('.', path, unnest(json_keys(node))), unnest(json_extract(node, '$.*'))
     FROM members WHERE json_type(node) = 'OBJECT'
 )
-SELECT path,
-       CASE WHEN json_type(node) IN {_NUMBERS} THEN 'number' WHEN json_type(node) = 'VARCHAR' THEN 'string'
-            ELSE lower(coalesce(json_type(node), 'NULL')) END AS json_type,
+SELECT path, {json_type_of("node")} AS json_type,
        count(DISTINCT ingest_seq) AS responses, responses / (SELECT count(*) FROM taken) AS share,
        min(fetched_at) AS first_seen, max(fetched_at) AS last_seen
 FROM members WHERE path IS NOT NULL GROUP BY 1, 2"""

@@ -25,7 +25,8 @@ def _named_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return in_report_days(scan_observations(spark, data_dir).where(points.HAS_NAME))
 
 
-def _report_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each location's means and last known condition for every hour of every report day in which it has rows."""
     return hourly.report_hours(scan_observations(spark, data_dir))
 
 
@@ -87,29 +88,29 @@ def day_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def day_temp_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range of each day's hourly mean temperatures with its padded axis, per location and overall."""
-    scoped = panels.with_overall_scope(_report_hours(spark, data_dir))
+    scoped = panels.with_overall_scope(hourly_means(spark, data_dir))
     return panels.temp_range(scoped, Reports.every_day().per_location())
 
 
 def precip_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's precipitation by hour of day over all locations, with the dry-day flag."""
-    return panels.hour_of_day_profile(_report_hours(spark, data_dir), Reports.every_day()).drop("samples")
+    return panels.hour_of_day_profile(hourly_means(spark, data_dir), Reports.every_day()).drop("samples")
 
 
 def precip_or_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's bar chart per location and overall: precipitation by hour, or sample counts if it was dry."""
-    return panels.bars(panels.with_overall_scope(_report_hours(spark, data_dir)), Reports.every_day().per_location())
+    return panels.bars(panels.with_overall_scope(hourly_means(spark, data_dir)), Reports.every_day().per_location())
 
 
 def metric_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The temperature and humidity lines of every location and day, with each unbroken stretch numbered."""
     days = Reports.every_day()
-    return panels.metric_lines(hourly.fill_grid(_report_hours(spark, data_dir), days), days)
+    return panels.metric_lines(hourly.fill_grid(hourly_means(spark, data_dir), days), days)
 
 
 def wind_pressure_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of every day's wind against pressure chart, labelled by condition."""
-    return panels.wind_pressure(_report_hours(spark, data_dir), Reports.every_day())
+    return panels.wind_pressure(hourly_means(spark, data_dir), Reports.every_day())
 
 
 def map_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,6 +50,8 @@ _SCOPED_HOURS = f"SELECT * REPLACE (unnest([location_name, NULL]) AS location_na
 
 SCAN_OBSERVATIONS = f"SELECT id, {SHOWN} FROM observations"
 
+HOURLY_MEANS = f"SELECT report_day, location_name, hour_ts, readings, {HOURLY_VALUES} FROM ({REPORT_HOURS})"
+
 PUBLISH_DAY_REPORTS = f"""
 WITH hours AS ({REPORT_HOURS}), slots AS (
     SELECT report_day, location_name, timezone({ZONE}, report_day::TIMESTAMP) + to_hours(slot) AS hour_ts,

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.jobs import upkeep
 from skyledger.operators import payload_audit, upsert
 from skyledger.operators.flat_records import STAGED_FEED, staged_records
+from skyledger.operators.hourly import HOUR_KEY
 from skyledger.plans.workspace import Workspace
 from skyledger.runtime import run_together
 from skyledger.schema import MEASURES
@@ -49,9 +50,9 @@ def refresh_hourly_means(spark: SparkSession, data_dir: str) -> DataFrame:
         return (work.folder / "changes").store(changes)
 
     _, changes = run_together(lambda: upkeep.build_hourly_means(hourly, stored), stage_changes)
-    before = hourly.read().selectExpr(*upkeep.HOUR_KEY, "row_count AS rows_before")
+    before = hourly.read().selectExpr(*HOUR_KEY, "row_count AS rows_before")
     hours = upkeep.affected_hours(changes)
     upkeep.refresh_hours(hourly, upsert.apply_changes(upsert.with_provenance(stored), changes), hours)
-    return hours.join(before, upkeep.HOUR_KEY, "left").join(hourly.read(), upkeep.HOUR_KEY, "left").selectExpr(
-        *upkeep.HOUR_KEY, "coalesce(rows_before, 0) AS rows_before", "coalesce(row_count, 0) AS rows_after", *MEASURES
+    return hours.join(before, HOUR_KEY, "left").join(hourly.read(), HOUR_KEY, "left").selectExpr(
+        *HOUR_KEY, "coalesce(rows_before, 0) AS rows_before", "coalesce(row_count, 0) AS rows_after", *MEASURES
     )

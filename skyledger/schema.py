@@ -16,6 +16,7 @@ RECENT_ROWS = 500
 MAP_POINTS = 100
 DETAIL_ROWS = 50
 
+TIMES = ("fetched_at", "observed_at")
 MEASURES = ("temp_c", "humidity", "wind_kph", "pressure_mb", "precip_mm")
 
 # Physically plausible values, both ends included. Anything else is stored as null.

@@ -124,15 +124,21 @@ class VersionedTable:
                 (draft / f"period={period}").create()
             draft.write_note(_NOTE, json.dumps({**base.note, **(note or {}), "period_days": self.period_days}))
 
-    def merge(self, rows: DataFrame, replacing: DataFrame, note: Mapping[str, Any] | None = None) -> None:
-        """Delete the stored rows that match a row of ``replacing`` in all its columns, and add ``rows``.
+    def overwrite(self, rows: DataFrame, note: Mapping[str, Any] | None = None) -> None:
+        """Make these rows the whole table."""
+        base = self.snapshot()
+        self.replace(base, rows, base.period_versions, note)
 
-        ``replacing`` must cover ``rows`` and hold the partitioning time. Only its partitions are rewritten.
+    def merge(
+        self, rows: DataFrame, keys: DataFrame, periods: Collection[str], note: Mapping[str, Any] | None = None
+    ) -> None:
+        """Replace the stored rows that match a row of ``keys`` in all its columns by ``rows``.
+
+        ``keys`` must cover ``rows``, and ``periods`` must cover both. Other partitions aren't touched.
         """
-        periods = self.periods_in(replacing)
         if periods:
             base = self.snapshot()
-            kept = self.read(periods, base).join(replacing, replacing.columns, "left_anti")
+            kept = self.read(periods, base).join(keys, keys.columns, "left_anti")
             self.replace(base, kept.unionByName(rows.select(*self.columns)), periods, note)
 
     def superseded_folders(self) -> list[str]:
