@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from skyledger.functions.text import DECIMAL_PATTERN, INTEGER_PATTERN, parse_number, strip, strip_to_null
+from skyledger.functions.text import DECIMAL_PATTERN, INTEGER_PATTERN, parse_number, strip
 
 # JSON texts that stand for "nothing here" where a section is expected.
 _EMPTY_VALUES = """('null', 'false', '0', '0.0', '-0.0', '""', '[]', '{}')"""
@@ -35,14 +35,18 @@ class JsonValue:
         """Whether the value is absent or JSON null."""
         return f"({self.get('string')} IS NULL)"
 
+    def string_only(self) -> str:
+        """The content of a JSON string, and null for any other value. Only strings cast to binary."""
+        return f"string({self.get('binary')})"
+
     def is_string(self) -> str:
-        """Only strings cast to binary, and that is far cheaper than ``schema_of_variant``."""
+        """Whether the value is a JSON string."""
         return f"({self.get('binary')} IS NOT NULL)"
 
     def is_number(self) -> str:
         """Whether the value is a JSON number, and not a string or boolean that could be read as one."""
-        is_numeric = f"{self.get('double')} IS NOT NULL AND {self.get('string')} NOT IN ('true', 'false')"
-        return f"(NOT {self.is_string()} AND {is_numeric})"
+        is_boolean = f"{self.get('double')} IN (0, 1) AND {self.get('string')} IN ('true', 'false')"
+        return f"({self.get('double')} IS NOT NULL AND NOT {self.is_string()} AND NOT ({is_boolean}))"
 
     def is_object(self) -> str:
         """Whether the value is a JSON object."""
@@ -71,9 +75,9 @@ class JsonValue:
         """An object as a map of variants. Any other value has no members."""
         return f"coalesce({self.get('map<string, variant>')}, map())"
 
-    def as_double(self, pattern: str = DECIMAL_PATTERN) -> str:
-        """A number, a boolean as 1 or 0, or a string that matches ``pattern`` once stripped. Else null."""
-        return self._as_number(pattern, "double")
+    def as_double(self) -> str:
+        """A number, a boolean as 1 or 0, or a string that is a decimal number once stripped. Else null."""
+        return self._as_number(DECIMAL_PATTERN, "double")
 
     def as_integer(self) -> str:
         """A number cut toward zero, a boolean, or a string of digits with an optional sign. Else null."""
@@ -84,19 +88,23 @@ class JsonValue:
         text = self.get("string")
         # A variant prints 30.0 as "30", but still types it as a decimal.
         lost_its_fraction = f"schema_of_variant({self.get()}) LIKE 'DECIMAL(%,0)' AND length({text}) < 19"
-        return f"""CASE
-            WHEN {self.is_string()} THEN {strip_to_null(text)}
-            WHEN {self.is_object()} OR {self.is_array()} THEN NULL
+        return f"""nullif(CASE
+            WHEN {self.is_string()} THEN {strip(text)}
+            WHEN substr({text}, 1, 1) IN ('[', '{{') THEN NULL
             WHEN {lost_its_fraction} THEN concat({text}, '.0')
             ELSE {text}
-        END"""
+        END, '')"""
 
     def coerce(self, data_type: str) -> str:
         """The coercion that belongs to a column type. Integers stay 64 bits wide until their range is checked."""
         return {"string": self.as_text, "double": self.as_double, "int": self.as_integer}[data_type]()
 
+    def accepted(self, data_type: str) -> str:
+        """The number, uncut and of any size, if ``coerce`` accepts its spelling for that numeric type. Else null."""
+        return self._as_number(INTEGER_PATTERN if data_type == "int" else DECIMAL_PATTERN, "double")
+
     def _as_number(self, pattern: str, data_type: str) -> str:
-        spelt = parse_number(strip(self.get("string")), pattern, data_type)
+        spelt = parse_number(strip(self.string_only()), pattern, data_type)
         return f"if({self.is_string()}, {spelt}, {self.get(data_type)})"
 
 

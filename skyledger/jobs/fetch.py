@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from skyledger.functions.sql import named
+from skyledger.functions.times import parse_date
 from skyledger.operators.feeds import CURRENT, HISTORY, Feed
 from skyledger.operators.ordering import number_rows, top_per_group
 from skyledger.schema import Columns, ddl
@@ -76,8 +77,7 @@ class Fetcher:
         """Fetch the requests that haven't landed, or with ``retry_failed`` haven't succeeded, and count them."""
         key, landed = list(REQUEST_KEYS[self.feed]), self.landed()
         done = landed.where("succeeded") if retry_failed else landed
-        last_seq = landed.selectExpr(f"coalesce(max({self.feed.seq}), 0)").collect()[0][0]
-        seq = f"{last_seq} + (position - 1) * {ATTEMPTS[self.feed.name]} + attempt"
+        seq = f"{_last_seq(self.feed, landed)} + (position - 1) * {ATTEMPTS[self.feed.name]} + attempt"
 
         pending = number_rows(requests.join(done.select(*key), key, "left_anti"), key, "position")
         count = pending.count()
@@ -99,3 +99,30 @@ class Fetcher:
                 yield pa.RecordBatch.from_pylist(answers, arrow_schema)
 
         return requests.mapInArrow(ask, schema)
+
+
+def land_files(feed: Feed, files: Folder, landing: Folder) -> None:
+    """Land responses that another tool has saved as ``*.json`` files, each file once, oldest first.
+
+    A file's modification time is its fetch time. Folders named ``location_id=7`` or
+    ``request_day=2026-04-06`` in its path tell which request it answers.
+    """
+    landed = landing.read_if_present({feed.seq: "bigint", "path": "string"})
+    saved = files.spark.read.load(files.path, "binaryFile", pathGlobFilter="*.json", recursiveFileLookup=True)
+    fresh = number_rows(saved.join(landed, "path", "left_anti"), ["modificationTime", "path"], "position")
+    responses = fresh.select(
+        "path",
+        *named(
+            **{feed.seq: f"{_last_seq(feed, landed)} + position"},
+            fetched_at="modificationTime",
+            location_id=r"try_cast(regexp_extract(path, r'/location_id=(\d+)/') AS bigint)",
+            request_day=parse_date("regexp_extract(path, '/request_day=([^/]+)/')"),
+            http_status="200",
+            body="make_valid_utf8(string(content))",
+        ),
+    )
+    landing.append(responses.select(*feed.columns, "path"))
+
+
+def _last_seq(feed: Feed, landed: DataFrame) -> int:
+    return landed.selectExpr(f"coalesce(max({feed.seq}), 0)").collect()[0][0]

@@ -21,7 +21,7 @@ _FEATURES = [f"coalesce({column}, {VALID_RANGES[column][0] - 1})" for column in
 def infer_conditions(observations: DataFrame, cutoff: datetime) -> DataFrame:
     """Learn from the labelled rows fetched before ``cutoff``, and give every other row a condition in lower case."""
     rows = with_features(observations.selectExpr("*", "lower(condition_text) AS actual_condition"), _FEATURES)
-    is_training = f"actual_condition IS NOT NULL AND fetched_at < {instant_literal(cutoff)}"
+    is_training = f"condition_text IS NOT NULL AND fetched_at < {instant_literal(cutoff)}"
     training, others = rows.where(is_training), rows.where(f"NOT ({is_training})")
 
     by_frequency = training.groupBy("actual_condition").count().sort("count", "actual_condition", ascending=[False, True])

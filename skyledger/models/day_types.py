@@ -28,7 +28,7 @@ def cluster_days(observations: DataFrame, types: int = DAY_TYPES) -> DataFrame:
     days = materialize(means.dropna(), "days")
     moments = days.agg(*named(**{measure: f"array(avg({measure}), stddev_pop({measure}))" for measure in MEASURES}))
     scales = moments.collect()[0].asDict()
-    if any(mean is None for mean, _ in scales.values()):
+    if all(spread is None or spread < FLAT_TOLERANCE for _, spread in scales.values()):
         return days.selectExpr("*", "0 AS day_type")
 
     scaled = with_features(

@@ -1,23 +1,19 @@
 """The cleaning rules that both feeds share.
 
-A payload has a ``location`` section and a weather section, here called ``reading``. Both arrive as
-variant columns. Cleaning coerces their twelve known leaves and nulls what is implausible; it never
-drops a row.
+A reading comes as three JSON objects: the location, the weather, and the condition within the weather.
+Cleaning coerces their twelve known leaves and nulls what is implausible. It never drops a row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from skyledger.functions.json_values import JsonValue
 from skyledger.functions.sql import text_literal, within
-from skyledger.schema import READING, VALID_RANGES
-
-LOCATION = JsonValue("location")
-WEATHER = JsonValue("reading")
-CONDITION = WEATHER["condition"]
+from skyledger.schema import DEFAULT_LOCATION_NAME, READING, VALID_RANGES
 
 # For each section, the column that each of its known members fills.
 LOCATION_MEMBERS = {"name": "location_name", "region": "region", "country": "country", "lat": "lat", "lon": "lon"}
@@ -25,58 +21,43 @@ WEATHER_MEMBERS = {name: name for name in ("temp_c", "wind_kph", "humidity", "pr
 CONDITION_MEMBERS = {"text": "condition_text"}
 
 
-def location_leaves(location: JsonValue = LOCATION) -> dict[str, JsonValue]:
-    """Where in a location section each column's value lies."""
-    return {column: location[member] for member, column in LOCATION_MEMBERS.items()}
+@dataclass(frozen=True)
+class Section:
+    """A JSON object, and the column that each of its known members fills."""
 
+    value: JsonValue
+    columns: Mapping[str, str]
 
-def weather_leaves(weather: JsonValue = WEATHER) -> dict[str, JsonValue]:
-    """Where in a weather section each column's value lies."""
-    return {
-        **{column: weather[member] for member, column in WEATHER_MEMBERS.items()},
-        **{column: weather["condition"][member] for member, column in CONDITION_MEMBERS.items()},
-    }
 
+def reading_sections(location: JsonValue, weather: JsonValue) -> tuple[Section, Section, Section]:
+    """The location, weather and condition sections of a reading."""
+    return (
+        Section(location, LOCATION_MEMBERS),
+        Section(weather, WEATHER_MEMBERS),
+        Section(weather["condition"], CONDITION_MEMBERS),
+    )
 
-def clean_location(sections: DataFrame, default_name: str) -> DataFrame:
-    """Add the five columns that come from ``location``. A missing or blank name becomes ``default_name``."""
-    return _clean(sections, location_leaves(), {"location_name": text_literal(default_name)})
 
+def leaves_of(*sections: Section) -> dict[str, JsonValue]:
+    """Where in these sections each column's value lies."""
+    return {column: section.value[member] for section in sections for member, column in section.columns.items()}
 
-def clean_weather(sections: DataFrame) -> DataFrame:
-    """Add the five measures, ``is_day`` and ``condition_text`` from ``reading``."""
-    return _clean(sections, weather_leaves(), {})
 
+def clean(rows: DataFrame, *sections: Section, default_name: str = DEFAULT_LOCATION_NAME) -> DataFrame:
+    """Add the sections' columns. A missing or blank location name becomes ``default_name``."""
 
-def _clean(sections: DataFrame, leaves: Mapping[str, JsonValue], defaults: Mapping[str, str]) -> DataFrame:
     def checked(column: str) -> str:
-        value = within(column, *VALID_RANGES[column]) if column in VALID_RANGES else column
-        return f"coalesce(CAST({value} AS {READING[column]}), {defaults.get(column, 'NULL')}) AS {column}"
+        if column in VALID_RANGES:
+            return f"CAST({within(column, *VALID_RANGES[column])} AS {READING[column]}) AS {column}"
+        return f"coalesce({column}, {text_literal(default_name)}) AS {column}" if column == "location_name" else column
 
-    coerced = sections.selectExpr("*", *(f"{leaf.coerce(READING[name])} AS {name}" for name, leaf in leaves.items()))
+    leaves = leaves_of(*sections)
+    coerced = rows.selectExpr("*", *(f"{leaf.coerce(READING[name])} AS {name}" for name, leaf in leaves.items()))
     return coerced.selectExpr(f"* EXCEPT ({', '.join(leaves)})", *map(checked, leaves))
 
 
-def audit_sections(received_weather: str) -> dict[str, str]:
-    """The three objects of the audit copy as maps: the cleaned leaves, and all other members as received.
-
-    ``received_weather`` is a map of the weather section's members that the feed keeps.
-    """
-    condition = _overlay(CONDITION.members(), CONDITION_MEMBERS)
-    return {
-        "location": _overlay(LOCATION.members(), LOCATION_MEMBERS),
-        "current": _overlay(received_weather, {**WEATHER_MEMBERS, "condition": f"to_variant_object({condition})"}),
-        "condition": condition,
-    }
-
-
-def audit_json(received_weather: str) -> str:
-    """The audit copy as the JSON text that is stored in ``raw``."""
-    sections = audit_sections(received_weather)
-    return f"to_json(named_struct('location', {sections['location']}, 'current', {sections['current']}))"
-
-
-def _overlay(received: str, cleaned: Mapping[str, str]) -> str:
+def overlay(received: str, cleaned: Mapping[str, str]) -> str:
+    """A map of ``received`` members in which the ``cleaned`` ones replace their originals, even with null."""
     names = ", ".join(f"'{member}'" for member in cleaned)
     entries = ", ".join(f"'{member}', CAST({value} AS variant)" for member, value in cleaned.items())
     return f"map_concat(map({entries}), map_filter({received}, (member, _) -> member NOT IN ({names})))"

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
+from skyledger.functions.json_values import JsonValue
 from skyledger.functions.sql import named
-from skyledger.operators.cleaning import LOCATION, WEATHER, location_leaves, weather_leaves
+from skyledger.functions.times import from_epoch
 from skyledger.operators.feeds import BODY, CURRENT, HISTORY, Feed
 from skyledger.schema import READING
 
@@ -20,41 +23,50 @@ def section_types(payloads: DataFrame) -> DataFrame:
     )
 
 
-def _leaves(feed: Feed, payloads: DataFrame, data_type: str) -> DataFrame:
-    """One row per record and ``field`` of that type: its JSON as ``received``, its ``coerced`` and its ``kept`` value."""
-    leaves = {name: leaf for name, leaf in (location_leaves() | weather_leaves()).items() if READING[name] == data_type}
-    stages = ", ".join(f"'{name}', to_json({leaf.get()}), {leaf.coerce(data_type)}, {name}" for name, leaf in leaves.items())
+def _per_field(feed: Feed, payloads: DataFrame, data_type: str, describe: Callable[[str, JsonValue], str]) -> DataFrame:
+    """One row per record and ``field`` of that type, with the columns that ``describe`` selects for it."""
+    fields = [
+        f"struct('{name}' AS field, {describe(name, leaf)})"
+        for name, leaf in feed.leaves().items()
+        if READING[name] == data_type
+    ]
     return feed.readings(feed.once(payloads)).selectExpr(
-        f"'{feed.name}' AS feed",
-        f"{feed.seq} AS seq",
-        "pos",
-        f"stack({len(leaves)}, {stages}) AS (field, received, coerced, kept)",
+        f"'{feed.name}' AS feed", f"{feed.seq} AS seq", "pos", f"inline(array({', '.join(fields)}))"
     )
 
 
 def spellings(feed: Feed, payloads: DataFrame, data_type: str) -> DataFrame:
     """Every distinct JSON value received for the fields of one type, what it was coerced to, and how often it came."""
-    received = _leaves(feed, payloads, data_type).where("received != 'null'")
+
+    def describe(_: str, leaf: JsonValue) -> str:
+        return f"to_json({leaf.get()}) AS received, {leaf.coerce(data_type)} AS coerced"
+
+    received = _per_field(feed, payloads, data_type, describe).where("received != 'null'")
     return received.groupBy("feed", "field", "received", "coerced").agg(*named(records="count(*)"))
 
 
 def implausible_values(feed: Feed, payloads: DataFrame, data_type: str) -> DataFrame:
     """Each number of one type that was understood, but stored as null because it is outside its valid range."""
-    nulled = _leaves(feed, payloads, data_type).where("coerced IS NOT NULL AND kept IS NULL")
-    return nulled.selectExpr("feed", "seq", "pos", "field", "coerced AS value")
+
+    def describe(column: str, leaf: JsonValue) -> str:
+        return f"if({column} IS NULL, {leaf.accepted(data_type)}, NULL) AS value"
+
+    return _per_field(feed, payloads, data_type, describe).where("value IS NOT NULL")
 
 
 def unnamed_records(feed: Feed, payloads: DataFrame) -> DataFrame:
     """Per tracked location, how many of its records came without a name and were filed under the default one."""
     return feed.readings(feed.once(payloads)).groupBy(*named(feed=f"'{feed.name}'"), "location_id").agg(
-        *named(records="count(*)", unnamed=f"count_if({LOCATION['name'].as_text()} IS NULL)")
+        *named(records="count(*)", unnamed=f"count_if({feed.location['name'].as_text()} IS NULL)")
     )
 
 
 def time_sources(payloads: DataFrame) -> DataFrame:
     """For each current-conditions record, both of its epochs as instants and the ``observed_at`` chosen from them."""
     return CURRENT.readings(CURRENT.once(payloads)).select(
-        "ingest_seq", *named(reading_time=CURRENT.reading_time, location_time=CURRENT.location_time), "observed_at"
+        "ingest_seq",
+        *named(reading_time=from_epoch("reading_epoch"), location_time=from_epoch("location_epoch")),
+        "observed_at",
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from skyledger import schema
 from skyledger.functions.json_values import JsonValue, evaluated_once
 from skyledger.functions.times import from_epoch
-from skyledger.operators.cleaning import LOCATION, WEATHER, audit_json, clean_location, clean_weather
+from skyledger.operators.cleaning import clean, leaves_of, overlay, reading_sections
 from skyledger.runtime import apply_required_settings
 from skyledger.schema import DEFAULT_LOCATION_NAME, READING, Columns
 
@@ -43,7 +43,9 @@ class Feed(ABC):
     name: str
     seq: str
     columns: Columns
-    received_weather: str
+    location: JsonValue
+    weather: JsonValue
+    audited_weather: str
 
     def once(self, payloads: DataFrame) -> DataFrame:
         """One row per response. Rows with the same sequence number are deliveries of one response."""
@@ -71,11 +73,28 @@ class Feed(ABC):
         ``pos`` is the reading's position in its response, and ``landed_at`` the response's fetch time.
         Nothing is shuffled, so this also works on a stream.
         """
-        usable = self.triage(payloads).where("verdict = 'ok'")
-        located = usable.selectExpr(
-            "* EXCEPT (fetched_at)", "fetched_at AS landed_at", f"{BODY['location'].get()} AS location"
-        )
-        return clean_weather(self._split(clean_location(located, default_name)))
+        usable = self.triage(payloads).where("verdict = 'ok'").withColumnRenamed("fetched_at", "landed_at")
+        location, weather, condition = reading_sections(BODY["location"], self.weather)
+        return clean(self._split(clean(usable, location, default_name=default_name)), weather, condition)
+
+    def leaves(self) -> dict[str, JsonValue]:
+        """Where each cleaned column's value, as received, lies in a row of ``readings``."""
+        return leaves_of(*reading_sections(self.location, self.weather))
+
+    def audit_objects(self) -> dict[str, str]:
+        """The three objects of a reading's audit copy as maps: the cleaned leaves, and other members as received."""
+        location, weather, condition = reading_sections(self.location, self.weather)
+        sky = overlay(condition.value.members(), condition.columns)
+        return {
+            "location": overlay(location.value.members(), location.columns),
+            "current": overlay(self.audited_weather, {**weather.columns, "condition": f"to_variant_object({sky})"}),
+            "condition": sky,
+        }
+
+    def audit_json(self) -> str:
+        """A reading's audit copy as the JSON text that is stored in ``raw``."""
+        objects = self.audit_objects()
+        return f"to_json(named_struct('location', {objects['location']}, 'current', {objects['current']}))"
 
     def records(self, payloads: DataFrame, default_name: str = DEFAULT_LOCATION_NAME) -> DataFrame:
         """Flat records for the load step, identified by ``feed``, ``seq`` and ``pos``. Copies count once."""
@@ -86,7 +105,7 @@ class Feed(ABC):
             "landed_at",
             "location_id",
             *READING,
-            f"{audit_json(self.received_weather)} AS raw",
+            f"{self.audit_json()} AS raw",
         )
 
     @abstractmethod
@@ -95,7 +114,7 @@ class Feed(ABC):
 
     @abstractmethod
     def _split(self, responses: DataFrame) -> DataFrame:
-        """One row per reading, adding ``pos``, ``reading``, ``fetched_at`` and ``observed_at``."""
+        """One row per reading, adding ``pos``, ``fetched_at``, ``observed_at`` and what ``weather`` refers to."""
 
 
 class CurrentFeed(Feed):
@@ -104,20 +123,22 @@ class CurrentFeed(Feed):
     name = "current"
     seq = "ingest_seq"
     columns = schema.CURRENT_PAYLOAD
-    received_weather = WEATHER.members()
-
-    reading_time = from_epoch(WEATHER["last_updated_epoch"].as_integer())
-    location_time = from_epoch(LOCATION["localtime_epoch"].as_integer())
+    location = BODY["location"]
+    weather = BODY["current"]
+    audited_weather = weather.members()
 
     def _sections_are_sound(self) -> str:
         sections = (BODY["location"], BODY["current"], BODY["current"]["condition"])
         return " AND ".join(map(_object_or_empty, sections))
 
     def _split(self, responses: DataFrame) -> DataFrame:
-        readings = responses.selectExpr("*", "0 AS pos", f"{BODY['current'].get()} AS reading")
-        return readings.selectExpr(
-            "*", "landed_at AS fetched_at", f"coalesce({self.reading_time}, {self.location_time}) AS observed_at"
+        epochs = responses.selectExpr(
+            "*",
+            f"{self.weather['last_updated_epoch'].as_integer()} AS reading_epoch",
+            f"{self.location['localtime_epoch'].as_integer()} AS location_epoch",
         )
+        observed_at = f"coalesce({from_epoch('reading_epoch')}, {from_epoch('location_epoch')})"
+        return epochs.selectExpr("*", "0 AS pos", "landed_at AS fetched_at", f"{observed_at} AS observed_at")
 
 
 class HistoryFeed(Feed):
@@ -129,17 +150,18 @@ class HistoryFeed(Feed):
     name = "history"
     seq = "request_seq"
     columns = schema.HISTORY_PAYLOAD
-    received_weather = f"map('last_updated_epoch', {WEATHER['time_epoch'].get()})"
-
-    reading_time = from_epoch(WEATHER["time_epoch"].as_integer())
+    location = JsonValue("location")
+    weather = JsonValue("reading")
+    audited_weather = f"map('last_updated_epoch', {weather['time_epoch'].get()})"
 
     _days = BODY["forecast"]["forecastday"]
     _hours = _days[0]["hour"]
 
     def hours(self, responses: DataFrame) -> DataFrame:
         """One row per hour of triaged responses, timed or not, adding ``pos``, ``reading`` and ``observed_at``."""
-        hours = responses.selectExpr("*", f"posexplode({self._hours.get('array<variant>')}) AS (pos, reading)")
-        return hours.selectExpr("*", f"{self.reading_time} AS observed_at")
+        located = responses.selectExpr("*", f"{BODY['location'].get()} AS location")
+        hours = located.selectExpr("*", f"posexplode({self._hours.get('array<variant>')}) AS (pos, reading)")
+        return hours.selectExpr("*", f"{evaluated_once(from_epoch(self.weather['time_epoch'].as_integer()))} AS observed_at")
 
     def timed_hours(self) -> str:
         """How many distinct times the hours of a triaged response have."""

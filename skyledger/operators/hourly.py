@@ -71,13 +71,13 @@ def fill_grid(hourly: DataFrame, reports: Reports) -> DataFrame:
         *named(hours=f"map_from_entries(collect_list(struct(hour_ts, {struct(values)})))")
     )
     slots = packed.select("*", *named(hour_ts=f"explode(if({HAS_NAME}, {reports.axis}, map_keys(hours)))"))
-    return slots.selectExpr(
+    return slots.selectExpr("*", "hours[hour_ts] AS cell").selectExpr(
         *reports.keys,
         "location_name",
         "hour_ts",
         f"{local_hour_of_day('hour_ts', reports.zone)} AS hour_of_day",
-        *(f"hours[hour_ts].{value} AS {value}" for value in HOURLY_VALUES),
-        "coalesce(hours[hour_ts].readings, 0) AS readings",
+        *(f"cell.{value}" for value in HOURLY_VALUES),
+        "coalesce(cell.readings, 0) AS readings",
     )
 
 

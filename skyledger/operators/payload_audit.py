@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 
 from skyledger.functions.json_values import JsonValue, evaluated_once
 from skyledger.functions.sql import named, within
-from skyledger.functions.text import INTEGER_PATTERN, strip_to_null
-from skyledger.operators.cleaning import audit_json, audit_sections, location_leaves, weather_leaves
+from skyledger.functions.text import strip_to_null
+from skyledger.operators.cleaning import leaves_of, reading_sections
 from skyledger.operators.feeds import BODY, BODY_IS_OBJECT, Feed, parse_bodies
 from skyledger.runtime import apply_required_settings
 from skyledger.schema import READING, VALID_RANGES
+from skyledger.sources.folders import materialize
 
 _RAW = JsonValue("parsed_raw")
 
@@ -38,12 +39,12 @@ def delivery_verdicts(feed: Feed, payloads: DataFrame) -> DataFrame:
 
 def audit_copies(feed: Feed, payloads: DataFrame) -> DataFrame:
     """Each record's ``raw``, with the sorted member names of its three objects."""
-    sections = audit_sections(feed.received_weather)
+    sections = feed.audit_objects()
     return feed.readings(feed.once(payloads)).selectExpr(
         f"'{feed.name}' AS feed",
         f"{feed.seq} AS seq",
         "pos AS hour_pos",
-        f"{audit_json(feed.received_weather)} AS raw",
+        f"{feed.audit_json()} AS raw",
         *(f"array_join(sort_array(map_keys({members})), ',') AS {name}_keys" for name, members in sections.items()),
     )
 
@@ -53,16 +54,14 @@ def field_outcomes(feed: Feed, payloads: DataFrame) -> DataFrame:
 
     ``converted`` counts the kept values that arrived as a string or boolean.
     """
-    leaves = {**location_leaves(), **weather_leaves()}
+    leaves = feed.leaves()
 
     def outcome(field: str) -> str:
         leaf = leaves[field]
-        # Read as a double, an integer too long for 64 bits is out of range rather than unparsable.
-        accepted = leaf.as_double(INTEGER_PATTERN) if READING[field] == "int" else leaf.as_double()
         return f"""CASE
             WHEN {field} IS NOT NULL THEN if({leaf.is_number()}, 'as_sent', 'converted')
             WHEN {leaf.is_missing()} THEN 'missing'
-            WHEN {accepted} IS NULL THEN 'unparsable'
+            WHEN {leaf.accepted(READING[field])} IS NULL THEN 'unparsable'
             ELSE 'out_of_range'
         END AS {field}"""
 
@@ -100,7 +99,7 @@ def member_profile(feed: Feed, payloads: DataFrame) -> DataFrame:
             FROM members LATERAL VIEW explode({value.members()}) AS member, member_value
         )
         SELECT * FROM members LIMIT ALL""",
-        shapes=shapes,
+        shapes=materialize(shapes, "shapes"),
     )
     # Names with dots can give one document the same path twice.
     seen = members.selectExpr("source.*", "path", f"{value.json_type()} AS json_type").distinct()
@@ -120,12 +119,12 @@ def _with_parsed_raw(observations: DataFrame) -> DataFrame:
 
 def column_drift(observations: DataFrame) -> DataFrame:
     """The stored values that no longer agree with their leaf in ``raw``. A leaf of the wrong JSON type is null."""
-    leaves = {**location_leaves(_RAW["location"]), **weather_leaves(_RAW["current"])}
+    leaves = leaves_of(*reading_sections(_RAW["location"], _RAW["current"]))
 
     def audited(column: str) -> str:
         leaf = leaves[column]
         if READING[column] == "string":
-            return f"if({leaf.is_string()}, {leaf.get('string')}, NULL) AS raw_{column}"
+            return f"{leaf.string_only()} AS raw_{column}"
         return f"if({leaf.is_number()}, {leaf.get('double')}, NULL) AS raw_{column}"
 
     def comparison(column: str) -> str:
@@ -148,7 +147,7 @@ def promote_fields(observations: DataFrame) -> DataFrame:
 
     def promoted(leaf: JsonValue, data_type: str) -> str:
         if data_type == "string":
-            return f"if({leaf.is_string()}, {strip_to_null(leaf.get('string'))}, NULL)"
+            return strip_to_null(leaf.string_only())
         if data_type == "int":
             return f"try_cast({leaf.as_integer()} AS int)"
         return within(leaf.as_double(), -sys.float_info.max, sys.float_info.max)

@@ -67,7 +67,7 @@ def alias_groups(observations: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     never paired with each other: each is linked to one node per spelling or coordinate that it shares.
     """
     sightings = observations.groupBy("location_name", "lat", "lon").agg(*named(row_count="count(*)"))
-    sightings = sightings.where(IS_KNOWN_PLACE)
+    sightings = materialize(sightings.where(IS_KNOWN_PLACE), "sightings")
     names = sightings.groupBy("location_name").agg(*named(row_count="sum(row_count)"))
 
     # Spark has no Unicode normalisation of its own. Python sees each distinct name once.
@@ -121,9 +121,8 @@ def rain_systems(observations: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         return f"(({hour}) * 182 + ({lat}) + 91) * 360 + pmod(({lon}) + 180, 360)"
 
     wet = observations.where(f"observed_at IS NOT NULL AND {_IS_LOCATED} AND precip_mm > 0")
-    spots = wet.groupBy(*named(hour=hour_number("observed_at"), **_CELL)).agg(
-        *named(peak_mm="max(precip_mm)")
-    ).select("*", *named(node=spot_id("hour", "cell_lat", "cell_lon")))
+    peaks = wet.groupBy(*named(hour=hour_number("observed_at"), **_CELL)).agg(*named(peak_mm="max(precip_mm)"))
+    spots = materialize(peaks.select("*", *named(node=spot_id("hour", "cell_lat", "cell_lon"))), "spots")
 
     # Touching is mutual, so 13 of the 26 directions are enough.
     steps = [step for step in itertools.product((-1, 0, 1), repeat=3) if step > (0, 0, 0)]

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from skyledger.functions.sql import named, over, struct
+from skyledger.sources.folders import materialize
 
 # Block sizes for positions that are microseconds (about 72 minutes) and sequence numbers (about a million).
 TIME_BLOCK_BITS = 32
@@ -57,6 +58,7 @@ def collapse_runs(
             )
         )
     )
+    pieces = materialize(pieces, "runs")
 
     ends = pieces.groupBy(*block).agg(
         *named(head="min(struct(piece, first, state))", tail="max(struct(piece, last, state))")

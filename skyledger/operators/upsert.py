@@ -10,14 +10,16 @@ makes the outcome independent of how a feed is cut into batches.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyledger.functions.sql import named, struct, text_literal
 from skyledger.operators.ordering import number_rows
 from skyledger.schema import OBSERVATION, RECORD
+from skyledger.sources.folders import materialize
 
 # Which record last wrote a row, how many records of that load had its key, and how far each feed has got.
 PROVENANCE = {
@@ -38,18 +40,34 @@ MATCH_KEY = ["location_name", "key_time", "key_origin"]
 # The most ids that one load may use up in return for not having to sort its rows.
 MAX_ID_SPAN = 2**40
 
+# A batch whose keys take up no more than this is broadcast to the stored rows. A larger one is shuffled.
+MAX_BROADCAST_BYTES = 128 * 2**20
+
+# A generous size for a key and its bookkeeping, not counting the location name.
+_KEY_OVERHEAD_BYTES = 100
+
 
 @dataclass(frozen=True)
 class BatchProfile:
-    """The few figures of a batch that decide what a load reads and how it numbers new rows."""
+    """The few figures of a batch that decide what a load reads, how it joins and how it numbers new rows."""
 
-    periods: list[str]
+    keys_by_period: Mapping[str, int]
+    key_bytes: int
     records: int
     incomplete: int
     min_seq: int
     max_seq: int
     max_pos: int
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the batch's keys may be broadcast."""
+        return self.key_bytes <= MAX_BROADCAST_BYTES
+
+    def lookup(self, per_key: DataFrame) -> DataFrame:
+        """A narrow DataFrame with at most one row per key of the batch, marked for broadcast if that is safe."""
+        return F.broadcast(per_key) if self.is_small else per_key
+
 
 def with_provenance(observations: DataFrame) -> DataFrame:
     """Rows in the stored shape. Provenance that they don't have is null."""
@@ -71,19 +89,19 @@ def last_writes(records: DataFrame, feeds: Sequence[str], order: Sequence[str] =
 
     This is an aggregate and not a window, so a key with many records shrinks before the shuffle.
     """
+    values = [column for column in RECORD if column not in MATCH_KEY]
     progress = ", ".join(f"{name}, max(if(feed = {name}, seq, NULL))" for name in map(text_literal, feeds))
     per_key = with_match_key(records).groupBy(*MATCH_KEY).agg(
         *named(
-            last=f"max_by({struct([*RECORD, 'feed', 'seq', 'pos'])}, {struct(order)})",
+            last=f"max_by({struct([*values, 'feed', 'seq', 'pos'])}, {struct(order)})",
             first=f"min_by(struct(seq, pos, feed), {struct(order)})",
             writes="count(*)",
             feed_seqs=f"map({progress})",
         )
     )
     return per_key.selectExpr(
-        "key_time",
-        "key_origin",
-        *(f"last.{column}" for column in RECORD),
+        *MATCH_KEY,
+        *(f"last.{column}" for column in values),
         *(f"last.{column} AS last_{column}" for column in ("feed", "seq", "pos")),
         "writes",
         "feed_seqs",
@@ -95,6 +113,8 @@ def profile_writes(writes: DataFrame, period: str = "''") -> BatchProfile:
     """Summarise the result of ``last_writes``. One row per table partition, ``period``, is collected."""
     per_period = writes.groupBy(*named(period=period)).agg(
         *named(
+            keys="count(*)",
+            key_bytes=f"sum(coalesce(octet_length(location_name), 0) + {_KEY_OVERHEAD_BYTES})",
             records="sum(writes)",
             incomplete="count_if(fetched_at IS NULL OR location_name IS NULL)",
             min_seq="min(first.seq)",
@@ -104,7 +124,8 @@ def profile_writes(writes: DataFrame, period: str = "''") -> BatchProfile:
     )
     parts = per_period.collect()
     return BatchProfile(
-        periods=sorted(part.period for part in parts if part.period is not None),
+        keys_by_period={part.period: part["keys"] for part in parts},
+        key_bytes=sum(part.key_bytes for part in parts),
         records=sum(part.records for part in parts),
         incomplete=sum(part.incomplete for part in parts),
         min_seq=min((part.min_seq for part in parts), default=0),
@@ -134,16 +155,30 @@ def last_id(observations: DataFrame) -> int:
     return observations.selectExpr("greatest(max(id), 0)").collect()[0][0]
 
 
-def plan_changes(stored: DataFrame, writes: DataFrame, after_id: int) -> DataFrame:
+def match_stored(stored: DataFrame, writes: DataFrame, batch: BatchProfile) -> DataFrame:
+    """The numbered writes whose key is stored, reading only keys on both sides.
+
+    A write ``is_update`` unless the stored row has already seen it or a later record of its feed.
+    """
+    keys = writes.selectExpr(*MATCH_KEY, "serial", "last_feed AS feed", "last_seq AS seq")
+    return with_match_key(stored, "last_feed", "last_seq").join(batch.lookup(keys), MATCH_KEY).select(
+        "serial",
+        *named(
+            stored_id="id",
+            stored_time="key_time",
+            stored_seqs="feed_seqs",
+            previous_fetched_at="fetched_at",
+            is_update="(seq <= feed_seqs[feed]) IS NOT TRUE",
+        ),
+    )
+
+
+def changed_rows(writes: DataFrame, matches: DataFrame, batch: BatchProfile, after_id: int) -> DataFrame:
     """The rows that numbered writes put into the table. A key keeps its id; new keys get ids above ``after_id``.
 
     ``previous_fetched_at`` is that of the overwritten row, and null for an insert.
     """
-    existing = with_match_key(stored, "last_feed", "last_seq").selectExpr(
-        *MATCH_KEY, "id AS stored_id", "feed_seqs AS stored_seqs", "fetched_at AS previous_fetched_at"
-    )
-    unapplied = writes.join(existing, MATCH_KEY, "left").where("(last_seq <= stored_seqs[last_feed]) IS NOT TRUE")
-    return unapplied.selectExpr(
+    return writes.join(batch.lookup(matches), "serial", "left").where("is_update IS NOT FALSE").selectExpr(
         f"coalesce(stored_id, {after_id} + serial) AS id",
         *(column for column in STORED_ROW if column not in ("id", "feed_seqs")),
         "map_zip_with(coalesce(stored_seqs, map()), feed_seqs, (_, old, new) -> greatest(old, new)) AS feed_seqs",
@@ -151,13 +186,15 @@ def plan_changes(stored: DataFrame, writes: DataFrame, after_id: int) -> DataFra
     )
 
 
-def changes_of(observations: DataFrame, records: DataFrame, feeds: Sequence[str]) -> DataFrame:
-    """All of the above in one step, for observations that are a DataFrame and not an ``ObservationTable``."""
-    writes = last_writes(records, feeds)
-    numbered, _ = number_writes(writes, feeds, profile_writes(writes))
-    return plan_changes(with_provenance(observations), numbered, last_id(observations))
+def unchanged_rows(stored: DataFrame, matches: DataFrame, batch: BatchProfile) -> DataFrame:
+    """The stored rows that no write updates. They are found by id, which no skew in the key can unbalance."""
+    return stored.join(batch.lookup(matches.where("is_update").selectExpr("stored_id AS id")), "id", "left_anti")
 
 
-def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The stored rows after the changes. Rows are replaced by id, which no skew in the key can unbalance."""
-    return stored.join(changes.select("id"), "id", "left_anti").unionByName(changes.drop("previous_fetched_at"))
+def dry_run(observations: DataFrame, records: DataFrame, feeds: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The changed and the unchanged rows after a load, for observations that are just a DataFrame."""
+    stored, writes = with_provenance(observations), materialize(last_writes(records, feeds), "writes")
+    batch = profile_writes(writes)
+    numbered, _ = number_writes(writes, feeds, batch)
+    matches = materialize(match_stored(stored, numbered, batch), "matches")
+    return changed_rows(numbered, matches, batch, last_id(observations)), unchanged_rows(stored, matches, batch)

@@ -20,8 +20,9 @@ OPEN_HOURS = FULL_DAY_SLOTS - 1
 
 
 def hour_axis(first: str, slots: int | str) -> str:
-    """An array of that many instants, an hour apart."""
-    return f"transform(sequence(0, {slots} - 1), slot -> {add_hours(first, 'slot')})"
+    """An array of that many instants, an hour apart, from an instant on a whole second."""
+    start = f"unix_seconds({first})"
+    return f"CAST(sequence({start}, {start} + ({slots} - 1) * 3600, 3600) AS array<timestamp_ltz>)"
 
 
 def window_start(day: str, zone: str) -> str:

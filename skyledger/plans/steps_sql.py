@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from skyledger.plans import payloads_sql, reports_sql
-from skyledger.plans.payloads_sql import instant_of, json_type_of, text_of
+from skyledger.plans.payloads_sql import double_of, instant_of, json_type_of, text_of
 from skyledger.plans.reports_sql import ANY_MEASURE, SHOWN, ZONE, hour_floor
 from skyledger.plans.views_sql import VIEW_AXES
 
@@ -15,11 +15,13 @@ FROM (SELECT *, unnest(['location', 'current', 'condition']) AS section,
       FROM ({payloads_sql.CURRENT_RESPONSES}) WHERE verdict IN ('ok', 'bad_section'))
 GROUP BY ALL"""
 
-_IMPLAUSIBLE = f"FROM ({payloads_sql.RECEIVED_NUMBERS}) WHERE accepted IS NOT NULL AND kept IS NULL"
+_IMPLAUSIBLE = f"""
+SELECT feed, seq, pos, field, {double_of("received")} AS value
+FROM ({payloads_sql.RECEIVED_NUMBERS}) WHERE accepted IS NOT NULL AND kept IS NULL"""
 
-NULL_OUT_OF_RANGE = f"SELECT feed, seq, pos, field, accepted AS value {_IMPLAUSIBLE} AND field NOT IN ('humidity', 'is_day')"
+NULL_OUT_OF_RANGE = f"{_IMPLAUSIBLE} AND field NOT IN ('humidity', 'is_day')"
 
-INT_DOMAINS = f"SELECT feed, seq, pos, field, accepted::BIGINT AS value {_IMPLAUSIBLE} AND field IN ('humidity', 'is_day')"
+INT_DOMAINS = f"{_IMPLAUSIBLE} AND field IN ('humidity', 'is_day')"
 
 DEFAULT_LOCATION = f"""
 SELECT feed, location_id, count(*) AS records, count(*) - count({text_of("place -> '$.name'")}) AS unnamed

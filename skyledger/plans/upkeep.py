@@ -44,15 +44,13 @@ def refresh_hourly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir, "hourly")
     stored = work.read("observations")
     hourly = upkeep.hourly_means_table(work.folder / "hourly_means", work.period_days)
-
-    def stage_changes() -> DataFrame:
-        changes = upsert.changes_of(stored, staged_records(work.read("staged_rows")), [STAGED_FEED])
-        return (work.folder / "changes").store(changes)
-
-    _, changes = run_together(lambda: upkeep.build_hourly_means(hourly, stored), stage_changes)
+    _, (changed, unchanged) = run_together(
+        lambda: upkeep.build_hourly_means(hourly, stored),
+        lambda: upsert.dry_run(stored, staged_records(work.read("staged_rows")), [STAGED_FEED]),
+    )
     before = hourly.read().selectExpr(*HOUR_KEY, "row_count AS rows_before")
-    hours = upkeep.affected_hours(changes)
-    upkeep.refresh_hours(hourly, upsert.apply_changes(upsert.with_provenance(stored), changes), hours)
+    hours = upkeep.affected_hours(changed)
+    upkeep.refresh_hours(hourly, unchanged.unionByName(changed.drop("previous_fetched_at")), hours)
     return hours.join(before, HOUR_KEY, "left").join(hourly.read(), HOUR_KEY, "left").selectExpr(
         *HOUR_KEY, "coalesce(rows_before, 0) AS rows_before", "coalesce(row_count, 0) AS rows_after", *MEASURES
     )

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -23,6 +23,8 @@ REQUIRED_SETTINGS = {
 
 # Set on the sessions that the library starts itself. Results don't depend on these.
 TUNING = {
+    # Response bodies compress so well that a megabyte of them is seconds of parsing.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -72,9 +74,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def in_background(action: Callable[[], Any]) -> Iterator[Future]:
+    """Run Spark actions beside those of the block, in the same job group. Both have ended when the block is left."""
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(inheritable_thread_target(SparkSession.active())(action))
+        yield running
+        running.result()
+
+
 def run_together(*actions: Callable[[], Any]) -> list[Any]:
-    """Submit independent Spark actions side by side, in the caller's job group, and return their results."""
-    in_this_job_group = inheritable_thread_target(SparkSession.active())
-    with ThreadPoolExecutor(len(actions)) as pool:
-        started = [pool.submit(in_this_job_group(action)) for action in actions]
+    """Run independent Spark actions side by side, and return their results."""
+    with ExitStack() as stack:
+        started = [stack.enter_context(in_background(action)) for action in actions]
     return [action.result() for action in started]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import threading
 
@@ -10,7 +11,7 @@ from skyledger.schema import Columns, ddl
 from skyledger.sources.versioned import Snapshot, VersionedTable
 
 _TABLE_NAME = re.compile(r"(\w+)\.(\w+)", re.ASCII)
-_FOLDER_PROPERTY = "skyledger.folder"
+_FOLDER_PROPERTY = "skyledger.folder.hash"
 _VERSION_PROPERTY = "skyledger.version"
 
 # Spark's IF NOT EXISTS checks first and creates afterwards, so threads take turns.
@@ -33,10 +34,12 @@ def register_table(name: str, table: VersionedTable, columns: Columns) -> None:
     spark = table.folder.spark
     namespace, short_name = split_table_name(name)
     quoted, location = f"`{namespace}`.`{short_name}`", table.folder.uri()
+    # Spark hides property values that contain words such as "url", which a path easily does.
+    folder_hash = hashlib.sha256(location.encode()).hexdigest()
     with _catalog_lock:
         if spark.catalog.tableExists(quoted):
             properties = dict(spark.sql(f"SHOW TBLPROPERTIES {quoted}").collect())
-            if properties.get(_FOLDER_PROPERTY) != location:
+            if properties.get(_FOLDER_PROPERTY) != folder_hash:
                 raise ValueError(f"{name} exists already and is not the table in {location}")
             registered = int(properties[_VERSION_PROPERTY])
         else:
@@ -45,7 +48,7 @@ def register_table(name: str, table: VersionedTable, columns: Columns) -> None:
             spark.sql(f"""
                 CREATE TABLE IF NOT EXISTS {quoted} ({ddl(columns)}, period date)
                 USING parquet PARTITIONED BY (period) LOCATION {text_literal(location)}
-                TBLPROPERTIES ('{_FOLDER_PROPERTY}' = {text_literal(location)}, '{_VERSION_PROPERTY}' = '0')""")
+                TBLPROPERTIES ('{_FOLDER_PROPERTY}' = '{folder_hash}', '{_VERSION_PROPERTY}' = '0')""")
             registered = 0
         while (snapshot := table.snapshot()).version > registered:
             _point_partitions(quoted, table, snapshot, snapshot.periods_since(registered))

@@ -145,3 +145,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Cut the lineage by writing rows to a scratch folder, where they outlive any executor."""
     return (scratch_folder(rows.sparkSession, purpose) / "rows").store(rows)
+
+
+@contextmanager
+def spooled(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the scratch folder goes as soon as the block ends, as a long-lived job needs."""
+    folder = scratch_folder(rows.sparkSession, purpose)
+    try:
+        yield (folder / "rows").store(rows)
+    finally:
+        folder._file_system.cancelDeleteOnExit(folder._hadoop_path)
+        folder._file_system.delete(folder._hadoop_path, True)

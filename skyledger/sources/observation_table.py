@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
@@ -13,7 +15,7 @@ from skyledger.operators import upsert
 from skyledger.runtime import cached
 from skyledger.schema import OBSERVATION
 from skyledger.sources.catalog import register_table, split_table_name
-from skyledger.sources.folders import Folder
+from skyledger.sources.folders import Folder, spooled
 from skyledger.sources.versioned import Snapshot, VersionedTable
 
 
@@ -49,7 +51,7 @@ class ObservationTable:
         )
         self._initial = initial
 
-    def create(self) -> None:
+    def register(self) -> None:
         """Create the namespace and the table if missing, and bring the catalog up to date with the folder."""
         register_table(self.name, self.storage, OBSERVATION)
 
@@ -70,24 +72,24 @@ class ObservationTable:
         A load takes effect all at once. With ``periods_per_write`` a long one takes effect in slices
         instead, so that it keeps its progress when stopped and isn't overtaken again and again by short loads.
         """
-        with cached(upsert.last_writes(records, feeds, order)) as writes:
+        with spooled(upsert.last_writes(records, feeds, order), "writes") as writes:
             batch = upsert.profile_writes(writes, self.storage.period)
             if batch.incomplete:
                 raise ConstraintViolation(f"{batch.incomplete} records lack fetched_at or location_name")
             if not batch.records:
                 return LoadReport()
+            self.register()
             numbered, id_span = upsert.number_writes(writes, feeds, batch)
-            step = periods_per_write or len(batch.periods)
-            slices = [batch.periods[start : start + step] for start in range(0, len(batch.periods), step)]
-            inserted, updated = map(sum, zip(*[self._write(numbered, id_span, periods) for periods in slices]))
-        self.create()
-        return LoadReport(batch.records, inserted, updated)
+            slices = itertools.batched(sorted(batch.keys_by_period), periods_per_write or len(batch.keys_by_period))
+            reports = [self._write(numbered, batch, id_span, periods) for periods in slices]
+        self.register()
+        return LoadReport(batch.records, sum(r.inserted for r in reports), sum(r.updated for r in reports))
 
     def compact(self) -> None:
         """Rewrite all rows so that each file holds its own range of locations, newest rows together."""
         base = self.storage.snapshot()
         self.storage.replace(base, self._rows(base), note={"last_id": self._last_id(base)}, clustered=True)
-        self.create()
+        self.register()
 
     def changes_between(self, old: Snapshot, new: Snapshot) -> DataFrame:
         """The rows written between two snapshots, each with the ``previous_fetched_at`` that it overwrote."""
@@ -98,25 +100,33 @@ class ObservationTable:
         compared = self._rows(new, periods).join(before, "id", "left")
         return compared.where("NOT (previous_writer <=> struct(last_feed, last_seq))").drop("previous_writer")
 
-    def _write(self, writes: DataFrame, id_span: int, periods: list[str]) -> tuple[int, int]:
-        """Apply the writes that fall in a run of partitions, and count the inserted and updated rows."""
+    def _write(self, writes: DataFrame, batch: upsert.BatchProfile, id_span: int, periods: Sequence[str]) -> LoadReport:
+        """Apply the writes that fall in a run of partitions as one new version, if they change anything."""
         in_slice = writes.where(F.expr(self.storage.period).between(periods[0], periods[-1]))
         while True:
             base = self.storage.snapshot()
-            last_id = self._last_id(base)
-            with cached(upsert.plan_changes(self._rows(base, periods), in_slice, last_id)) as changes:
-                counts = changes.groupBy(*named(period=self.storage.period)).agg(
-                    *named(inserted="count_if(previous_fetched_at IS NULL)", updated="count(previous_fetched_at)")
-                )
-                changed = counts.collect()
-                if changed:
-                    merged = upsert.apply_changes(self._rows(base, [row.period for row in changed]), changes)
+            with cached(upsert.match_stored(self._rows(base, periods), in_slice, batch)) as matches:
+                matched, updated = self._count_matches(matches)
+                inserted = Counter({period: batch.keys_by_period[period] for period in periods}) - matched
+                if touched := inserted + updated:
+                    last_id = self._last_id(base)
+                    rows = upsert.changed_rows(in_slice, matches, batch, last_id).drop("previous_fetched_at")
+                    kept = upsert.unchanged_rows(self._rows(base, touched), matches, batch)
+                    # Rows that come straight from their own partition's files needn't be shuffled at all.
+                    if not (base.version and batch.is_small):
+                        rows, kept = rows.unionByName(kept), None
                     try:
-                        self.storage.replace(base, merged, note={"last_id": last_id + id_span})
+                        self.storage.replace(base, rows, note={"last_id": last_id + id_span}, in_place=kept)
                     except FileExistsError:
                         # Another load was first, so merge again on top of its rows.
                         continue
-                return sum(row.inserted for row in changed), sum(row.updated for row in changed)
+                return LoadReport(inserted=inserted.total(), updated=updated.total())
+
+    def _count_matches(self, matches: DataFrame) -> tuple[Counter[str], Counter[str]]:
+        """Per partition, how many writes have a stored key and how many of those update it."""
+        per_period = matches.groupBy(*named(period=self.storage.period_of("stored_time")))
+        counts = per_period.agg(*named(matched="count(*)", updated="count_if(is_update)")).collect()
+        return Counter({c.period: c.matched for c in counts}), Counter({c.period: c.updated for c in counts})
 
     def _rows(self, snapshot: Snapshot, periods: Collection[str] | None = None) -> DataFrame:
         if snapshot.version == 0 and self._initial is not None:

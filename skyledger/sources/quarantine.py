@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
-from skyledger.runtime import cached
+from skyledger.runtime import cached, in_background
 from skyledger.schema import Columns
 from skyledger.sources.folders import Folder
 
@@ -34,6 +37,14 @@ class Quarantine:
             raise RejectedInput(f"{count} rows of feed {feed!r} were rejected, see {target.path}")
         return count
 
+    @contextmanager
+    def adding(self, feed: str, rejects: DataFrame, seq: str) -> Iterator[None]:
+        """``add`` while the block loads the other rows. A strict quarantine has its say before the block starts."""
+        with in_background(lambda: self.add(feed, rejects, seq)) as added:
+            if self.strict:
+                added.result()
+            yield
+
     def read(self, feed: str, columns: Columns) -> DataFrame:
         """A feed's rejects: the given columns of the input, and ``reason``."""
         return (self.folder / feed).read_if_present({**columns, "reason": "string"})

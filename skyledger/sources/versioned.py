@@ -108,16 +108,19 @@ class VersionedTable:
         periods: Collection[str] = (),
         note: Mapping[str, Any] | None = None,
         clustered: bool = False,
+        in_place: DataFrame | None = None,
     ) -> None:
         """Write the version after ``base``, replacing the partitions that have rows and emptying the other ``periods``.
 
         Raises ``FileExistsError`` if another writer was first; the table is then as that writer left it.
         Large partitions are split over many tasks. ``clustered`` costs a sampling pass and gives each
-        file a range of ``sort_by`` of its own.
+        file a range of ``sort_by`` of its own. The further rows ``in_place`` are written without a shuffle.
         """
-        placed = rows.selectExpr(*self.columns, f"{self.period} AS period")
-        layout = ["period", *self.sort_by]
+        columns, layout = [*self.columns, f"{self.period} AS period"], ["period", *self.sort_by]
+        placed = rows.selectExpr(*columns)
         spread = placed.repartitionByRange(*layout) if clustered else placed.hint("rebalance", F.col("period"))
+        if in_place is not None:
+            spread = spread.union(in_place.selectExpr(*columns))
         with self._version_folder(base.version + 1).creating() as draft:
             draft.write(spread.sortWithinPartitions(*layout), "period")
             for period in base.period_versions.keys() & set(periods):
