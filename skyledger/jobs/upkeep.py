@@ -11,6 +11,7 @@ from skyledger.functions.sql import named
 from skyledger.functions.times import hour_number, hour_start
 from skyledger.operators.flat_records import text_export_rejects, to_flat_records, type_text_export
 from skyledger.operators.hourly import HOUR_KEY, MEANS
+from skyledger.operators.skew import look_up
 from skyledger.operators.table_checks import constraint_violations, control_totals
 from skyledger.runtime import cached, run_together
 from skyledger.schema import FLAT_RECORD, MEASURES, ddl
@@ -78,7 +79,7 @@ def refresh_hours(
     with cached(hours):
         since = hours.selectExpr("min(hour_ts)").scalar()
         recent = _with_fetch_hour(observations.where(observations.fetched_at >= since))
-        hourly.merge(_means(recent.join(hours, HOUR_KEY, "left_semi")), hours, hourly.periods_in(hours), note)
+        hourly.merge(_means(look_up(recent, hours, HOUR_KEY, "left_semi")), hours, hourly.periods_in(hours), note)
 
 
 def catch_up_hourly_means(hourly: VersionedTable, table: ObservationTable) -> None:

@@ -24,7 +24,8 @@ def infer_conditions(observations: DataFrame, cutoff: datetime) -> DataFrame:
     is_training = f"condition_text IS NOT NULL AND fetched_at < {instant_literal(cutoff)}"
     training, others = rows.where(is_training), rows.where(f"NOT ({is_training})")
 
-    by_frequency = training.groupBy("actual_condition").count().sort("count", "actual_condition", ascending=[False, True])
+    frequencies = training.groupBy("actual_condition").count()
+    by_frequency = frequencies.sort("count", "actual_condition", ascending=[False, True])
     names = [row.actual_condition for row in by_frequency.take(NAMED_CLASSES)]
     if not names:
         return others.selectExpr("id", "actual_condition", "string(NULL) AS predicted_condition")

@@ -28,13 +28,11 @@ def cluster_days(observations: DataFrame, types: int = DAY_TYPES) -> DataFrame:
     days = materialize(means.dropna(), "days")
     moments = days.agg(*named(**{measure: f"array(avg({measure}), stddev_pop({measure}))" for measure in MEASURES}))
     scales = moments.collect()[0].asDict()
-    if all(spread is None or spread < FLAT_TOLERANCE for _, spread in scales.values()):
+    varying = {name: (mean, spread) for name, (mean, spread) in scales.items() if spread and spread >= FLAT_TOLERANCE}
+    if not varying:
         return days.selectExpr("*", "0 AS day_type")
 
-    scaled = with_features(
-        days,
-        (f"({name} - {mean}D) / {spread}D" if spread >= FLAT_TOLERANCE else "0" for name, (mean, spread) in scales.items()),
-    )
+    scaled = with_features(days, (f"({name} - {mean}D) / {spread}D" for name, (mean, spread) in varying.items()))
     model = _fit(scaled.select("features"), types)
     centres = model.clusterCenters()
     cold_to_warm = sorted(range(len(centres)), key=lambda cluster: tuple(centres[cluster]))

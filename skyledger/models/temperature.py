@@ -20,12 +20,16 @@ from skyledger.schema import VALID_RANGES
 from skyledger.sources.folders import materialize
 
 LEAD_HOURS = 6
+PAST_DAYS = 7
 
-_PAST_DAYS = 7
-_SUN = "radians(pmod(hour, 24) * 15 + baseline_lon)"
-_TRUST = "size(past_changes) / (size(past_changes) + 2)"
-_USUAL_CHANGE = "(get(past_changes, int((size(past_changes) - 1) / 2)) + get(past_changes, int(size(past_changes) / 2))) / 2"
-_FEATURES = (f"sin({_SUN})", f"cos({_SUN})", f"{_TRUST} * sin({_SUN})", f"{_TRUST} * cos({_SUN})", f"{_TRUST} * {_USUAL_CHANGE}")
+_SUN_ANGLE = "radians(pmod(hour, 24) * 15 + baseline_lon)"
+_FEATURES = (
+    f"sin({_SUN_ANGLE})",
+    f"cos({_SUN_ANGLE})",
+    f"trust * sin({_SUN_ANGLE})",
+    f"trust * cos({_SUN_ANGLE})",
+    "trust * usual_change",
+)
 
 
 def temperature_examples(observations: DataFrame) -> DataFrame:
@@ -41,14 +45,18 @@ def temperature_examples(observations: DataFrame) -> DataFrame:
             baseline_lon=f"max(lon) {baseline}",
         ),
     )
-    same_hour = over(["location_name", "pmod(hour, 24)"], "hour", f"RANGE BETWEEN {24 * _PAST_DAYS} PRECEDING AND 24 PRECEDING")
-    return paired.dropna(subset=["actual_temp_c", "baseline_temp_c"]).select(
-        "*", *named(past_changes=f"sort_array(collect_list(actual_temp_c - baseline_temp_c) {same_hour})")
+    past_days = f"RANGE BETWEEN {24 * PAST_DAYS} PRECEDING AND 24 PRECEDING"
+    same_hour = over(["location_name", "pmod(hour, 24)"], "hour", past_days)
+    examples = paired.dropna(subset=["actual_temp_c", "baseline_temp_c"]).selectExpr(
+        "*", f"sort_array(collect_list(actual_temp_c - baseline_temp_c) {same_hour}) AS changes"
     )
+    median = "(get(changes, int((size(changes) - 1) / 2)) + get(changes, int(size(changes) / 2))) / 2"
+    trust = "size(changes) / (size(changes) + 2)"
+    return examples.selectExpr("* EXCEPT (changes)", f"{median} AS usual_change", f"{trust} AS trust")
 
 
 def backtest_temperature(observations: DataFrame, cutoff: datetime) -> DataFrame:
-    """Learn from the hours before ``cutoff`` and forecast the later ones. With nothing to learn from, nothing changes."""
+    """Learn from the hours before ``cutoff`` and forecast the later ones. Without examples, forecast no change."""
     examples = with_features(materialize(temperature_examples(observations), "temperature"), _FEATURES)
     training, held_out = split_in_time(examples, cutoff)
     if training.isEmpty():
@@ -56,5 +64,5 @@ def backtest_temperature(observations: DataFrame, cutoff: datetime) -> DataFrame
     else:
         changes = training.selectExpr("features", "actual_temp_c - baseline_temp_c AS label")
         scored = LinearRegression(solver="normal", regParam=0.01).fit(changes).transform(held_out)
-    forecast = limited("baseline_temp_c + prediction", *VALID_RANGES["temp_c"])
-    return scored.select("location_name", "hour_ts", "actual_temp_c", "baseline_temp_c", *named(predicted_temp_c=forecast))
+    forecast = named(predicted_temp_c=limited("baseline_temp_c + prediction", *VALID_RANGES["temp_c"]))
+    return scored.select("location_name", "hour_ts", "actual_temp_c", "baseline_temp_c", *forecast)

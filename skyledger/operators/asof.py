@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from skyledger.functions.sql import named, over
 from skyledger.functions.times import time_bucket
+from skyledger.operators.skew import look_up
 
 BLOCK_SECONDS = 30
 
@@ -27,11 +28,11 @@ def join_as_of(probes: DataFrame, facts: DataFrame, key: str, block_seconds: int
     earlier_blocks = over([key], "block", "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
     carried = blocks.selectExpr(key, "block", f"max(fact) {earlier_blocks} AS fact", "asked").where("asked")
 
-    nearby = known.join(asked.select(key, "block").distinct(), [key, "block"], "left_semi")
+    nearby = look_up(known, asked.select(key, "block").distinct(), [key, "block"], "left_semi")
     # A carried fact has no instant, so it sorts ahead of everything in its block.
     events = nearby.unionByName(asked, allowMissingColumns=True).unionByName(
         carried.drop("asked"), allowMissingColumns=True
     )
     instants = events.groupBy(key, "block", "at").agg(*summary)
     answers = instants.selectExpr(key, "at", f"max(fact) {over([key, 'block'], 'at')} AS fact", "asked")
-    return probes.join(answers.where("asked").drop("asked"), [key, "at"], "left")
+    return look_up(probes, answers.where("asked").drop("asked"), [key, "at"], "left")

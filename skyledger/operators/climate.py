@@ -11,6 +11,7 @@ from skyledger.operators.hourly import MEANS, hours_back, observed_hours
 from skyledger.operators.ordering import top_per_group
 from skyledger.operators.panels import FLAT_TOLERANCE
 from skyledger.operators.points import IS_KNOWN_PLACE
+from skyledger.operators.skew import look_up
 
 MAX_BRIDGED_HOURS = 6
 MAX_DRY_HOURS_IN_EVENT = 2
@@ -50,7 +51,9 @@ def daily_summary(observations: DataFrame, zone: str | None = None) -> DataFrame
         )
     )
     conditions = rows.where("condition_text IS NOT NULL").groupBy(*day, "condition_text").count()
-    prevailing = conditions.groupBy(*day).agg(*named(main_condition="min(struct(-count, condition_text)).condition_text"))
+    prevailing = conditions.groupBy(*day).agg(
+        *named(main_condition="min_by(condition_text, struct(-count, condition_text))")
+    )
     return figures.join(prevailing, day, "left")
 
 
@@ -141,7 +144,8 @@ def condition_transitions(observations: DataFrame) -> DataFrame:
     )
     pairs = steps.where("span = 1").groupBy("from_condition", "to_condition").agg(*named(transitions="count(*)"))
     totals = pairs.groupBy("from_condition").agg(*named(total="sum(transitions)"))
-    return pairs.join(totals, "from_condition").selectExpr("* EXCEPT (total)", "transitions / total AS probability")
+    with_totals = look_up(pairs, totals, ["from_condition"])
+    return with_totals.selectExpr("* EXCEPT (total)", "transitions / total AS probability")
 
 
 def daily_extremes(observations: DataFrame, count: int = EXTREMES_PER_DAY) -> DataFrame:
@@ -157,10 +161,9 @@ def daily_extremes(observations: DataFrame, count: int = EXTREMES_PER_DAY) -> Da
         )
     )
     entries = records.unpivot(["observed_day", "location_name"], list(EXTREMES), "category", "record")
-    ranked = top_per_group(
-        entries.where("record IS NOT NULL"), ["observed_day", "category"], "record.score, location_name", count, "position"
-    )
-    return ranked.select("observed_day", "category", "position", "location_name", "record.value", "record.observed_at")
+    contest = ["observed_day", "category"]
+    ranked = top_per_group(entries.dropna(subset="record"), contest, "record.score, location_name", count, "position")
+    return ranked.select(*contest, "position", "location_name", "record.value", "record.observed_at")
 
 
 def wind_pressure_fit(points: DataFrame) -> DataFrame:

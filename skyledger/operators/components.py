@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from skyledger.functions.sql import named
+from skyledger.operators.skew import look_up
 from skyledger.runtime import ship_with_tasks
 from skyledger.sources.folders import materialize
 
@@ -43,14 +44,14 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     labels = stars.withColumnRenamed("root", "component")
     for moves in reversed(contractions):
         final = labels.selectExpr("node AS component", "component AS final")
-        labels = moves.join(final, "component", "left").selectExpr("node", "coalesce(final, component) AS component")
+        labels = look_up(moves, final, ["component"], "left").selectExpr("node", "nvl(final, component) AS component")
     return labels
 
 
 def _contract(stars: DataFrame, moves: DataFrame) -> DataFrame:
     """The distinct edges that remain once every node has moved into its component."""
     half_moved = stars.join(moves, "node").selectExpr("component AS other", "root AS node").distinct()
-    moved = half_moved.join(moves, "node")
+    moved = look_up(half_moved, moves, ["node"])
     return moved.selectExpr("least(other, component) AS source", "greatest(other, component) AS target").distinct()
 
 

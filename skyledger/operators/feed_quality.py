@@ -8,8 +8,9 @@ from skyledger.functions.sql import named, struct
 from skyledger.functions.times import hour_number
 from skyledger.operators.feeds import CURRENT
 from skyledger.operators.hourly import HOURLY_VALUES
-from skyledger.operators.runs import SEQ_BLOCK_BITS, collapse_runs
+from skyledger.operators.runs import SEQ_BLOCK_BITS, Runs
 from skyledger.schema import KEY, MEASURES
+from skyledger.sources.folders import materialize
 
 
 def poll_reliability(locations: DataFrame, payloads: DataFrame) -> DataFrame:
@@ -81,8 +82,9 @@ def name_collisions(records: DataFrame) -> DataFrame:
 
 def revision_history(records: DataFrame) -> DataFrame:
     """Every version that each observation went through, with the sequence numbers between which it held."""
-    runs = collapse_runs(records.where("observed_at IS NOT NULL"), KEY, "seq", HOURLY_VALUES, SEQ_BLOCK_BITS)
-    return runs.selectExpr(
+    # The records are looked at more than once, and shouldn't be parsed each time.
+    timed = materialize(records.select(*KEY, "seq", *HOURLY_VALUES), "records").where("observed_at IS NOT NULL")
+    return Runs(KEY, "seq", HOURLY_VALUES, SEQ_BLOCK_BITS).collapse(timed).selectExpr(
         *KEY,
         "run AS version",
         "run_first AS from_seq",

@@ -161,7 +161,8 @@ class HistoryFeed(Feed):
         """One row per hour of triaged responses, timed or not, adding ``pos``, ``reading`` and ``observed_at``."""
         located = responses.selectExpr("*", f"{BODY['location'].get()} AS location")
         hours = located.selectExpr("*", f"posexplode({self._hours.get('array<variant>')}) AS (pos, reading)")
-        return hours.selectExpr("*", f"{evaluated_once(from_epoch(self.weather['time_epoch'].as_integer()))} AS observed_at")
+        observed_at = from_epoch(self.weather["time_epoch"].as_integer())
+        return hours.selectExpr("*", f"{evaluated_once(observed_at)} AS observed_at")
 
     def timed_hours(self) -> str:
         """How many distinct times the hours of a triaged response have."""

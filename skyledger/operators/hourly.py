@@ -30,9 +30,11 @@ def _condition_time(order: Sequence[str]) -> str:
 
 def hourly_means(rows: DataFrame, keys: Sequence[str] = (), order: Sequence[str] = CHRONOLOGICAL) -> DataFrame:
     """Per ``keys``, location and ``hour_ts``: the ``readings``, each measure's mean and the last known condition."""
-    return rows.groupBy(*keys, *HOUR_KEY).agg(
+    # This aggregate sorts by its keys, which is fastest with the most varied one first.
+    means = rows.groupBy(*HOUR_KEY, *keys).agg(
         *named(readings="count(*)", **MEANS, condition_text=f"max_by(condition_text, {_condition_time(order)})")
     )
+    return means.selectExpr(*keys, *HOUR_KEY, "readings", *HOURLY_VALUES)
 
 
 def report_points(observations: DataFrame, zone: str | None = None) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from skyledger.functions.sql import named, struct
 from skyledger.operators import upsert
 from skyledger.operators.flat_records import STAGED_FEED, check_staged, staged_records
+from skyledger.operators.skew import look_up
+from skyledger.operators.upsert import MATCH_KEY
 from skyledger.schema import KEY, READING
 
 _COMPARED = [column for column in READING if column not in KEY]
@@ -18,8 +20,7 @@ def _outcomes(checked: DataFrame, writes: DataFrame, observations: DataFrame) ->
         "location_name", "observed_at AS key_time", "'' AS key_origin", "id AS stored_id"
     )
     keys = writes.drop(*(column for column in READING if column != "location_name"))
-    # The rows of a heavily repeated key all look up one row here, which adaptive execution can split.
-    matched = upsert.with_match_key(checked).join(keys.join(stored, upsert.MATCH_KEY, "left"), upsert.MATCH_KEY, "left")
+    matched = look_up(upsert.with_match_key(checked), keys.join(stored, MATCH_KEY, "left"), MATCH_KEY, "left")
     action = """CASE
         WHEN reason IS NOT NULL THEN 'rejected'
         WHEN stored_id IS NULL AND seq = first.seq THEN 'inserted'

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from skyledger.functions.geo import cartesian_km, distance_km, z_order
 from skyledger.functions.sql import named, over
 from skyledger.operators.ordering import number_rows, top_per_group
+from skyledger.operators.skew import look_up
 
 # Distances that agree to this many decimals are ties, which the name decides.
 TIE_DECIMALS = 6
@@ -42,7 +43,7 @@ def nearest_neighbours(points: DataFrame, count: int, max_km: float) -> DataFram
         *named(shortlist="sort_array(collect_list(struct(place, neighbour_name, distance_km)))")
     )
     others = f"slice(filter(shortlist, other -> other.neighbour_name != location_name), 1, {count})"
-    listed = names.join(shortlists, _SITE).selectExpr("location_name", f"posexplode({others}) AS (index, other)")
+    listed = look_up(names, shortlists, _SITE).selectExpr("location_name", f"posexplode({others}) AS (index, other)")
     return listed.selectExpr("location_name", "index + 1 AS position", "other.neighbour_name", "other.distance_km")
 
 

@@ -13,6 +13,7 @@ from skyledger.functions.text import figure
 from skyledger.functions.times import local_hour_of_day, wall_clock
 from skyledger.operators.ordering import top_per_group
 from skyledger.operators.points import CHRONOLOGICAL, NEWEST_FIRST
+from skyledger.operators.skew import look_up
 from skyledger.operators.windows import Reports
 from skyledger.schema import DETAIL_ROWS, MAP_POINTS, MEASURES, REPORT_COLUMNS
 
@@ -59,7 +60,7 @@ def headline(rows: DataFrame, reports: Reports) -> DataFrame:
 def location_headlines(rows: DataFrame, reports: Reports) -> DataFrame:
     """The headline of every location in each report, with ``newest_of_day`` marking the report's own."""
     overall = rows.groupBy(*reports.keys).agg(*named(newest_id=f"max({struct(CHRONOLOGICAL)}).id"))
-    marked = headline(rows, reports.per_location()).join(overall, list(reports.keys))
+    marked = look_up(headline(rows, reports.per_location()), overall, reports.keys)
     return marked.selectExpr("* EXCEPT (newest_id)", "id = newest_id AS newest_of_day")
 
 

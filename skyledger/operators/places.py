@@ -15,7 +15,8 @@ from skyledger.functions.times import hour_number, hour_start, utc_day
 from skyledger.operators.components import EDGES_PER_TASK, connected_components
 from skyledger.operators.neighbours import nearest_neighbours
 from skyledger.operators.points import CHRONOLOGICAL, IS_KNOWN_PLACE
-from skyledger.operators.runs import TIME_BLOCK_BITS, collapse_runs
+from skyledger.operators.runs import TIME_BLOCK_BITS, Runs
+from skyledger.operators.skew import look_up
 from skyledger.runtime import ship_with_tasks
 from skyledger.sources.folders import materialize
 
@@ -33,10 +34,8 @@ def location_history(observations: DataFrame) -> DataFrame:
     described = observations.where(
         f"observed_at IS NOT NULL AND {IS_KNOWN_PLACE} AND coalesce(region, country) IS NOT NULL"
     )
-    runs = collapse_runs(
-        described, ["location_name"], "unix_micros(observed_at)", ["region", "country"], TIME_BLOCK_BITS, tie_break="id"
-    )
-    return runs.selectExpr(
+    versions = Runs(["location_name"], "unix_micros(observed_at)", ["region", "country"], TIME_BLOCK_BITS, "id")
+    return versions.collapse(described).selectExpr(
         "location_name",
         "run AS version",
         "region",
@@ -76,7 +75,7 @@ def alias_groups(observations: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         sightings.where(_IS_LOCATED).selectExpr("location_name", "concat('point:', lat, ',', lon) AS trait")
     )
     shared = traits.groupBy("trait").count().where("count > 1")
-    edges = traits.join(shared, "trait", "left_semi").selectExpr(
+    edges = look_up(traits, shared, ["trait"], "left_semi").selectExpr(
         "trait AS source", "concat('name:', location_name) AS target"
     )
 
@@ -91,7 +90,7 @@ def alias_groups(observations: DataFrame, edges_per_task: int = EDGES_PER_TASK)
             group_rows="sum(row_count)",
         )
     )
-    return grouped.join(groups, "component").select(
+    return look_up(grouped, groups, ["component"]).select(
         "location_name", "canonical_name", "row_count", "group_names", "group_rows"
     )
 

@@ -12,6 +12,7 @@ from skyledger.functions.text import is_blank
 from skyledger.functions.times import local_day, local_hour_of_day
 from skyledger.functions.zones import zone_literal
 from skyledger.operators.ordering import number_rows, top_per_group
+from skyledger.operators.skew import look_up
 from skyledger.schema import DEFAULT_LOCATION_NAME, RECENT_ROWS
 
 # Reports place rows by fetch time. The id settles ties, which makes this order total.
@@ -32,7 +33,8 @@ def at_location(rows: DataFrame, location: str | None) -> DataFrame:
 def at_locations(rows: DataFrame, names: Sequence[str] | DataFrame) -> DataFrame:
     """The rows with one of the names, given as a list or a ``location_name`` column. An empty list keeps all."""
     if isinstance(names, DataFrame):
-        return rows.join(names.select("location_name").distinct(), "location_name", "left_semi").select(*rows.columns)
+        wanted = names.select("location_name").distinct()
+        return look_up(rows, wanted, ["location_name"], "left_semi").selectExpr(*rows.columns)
     return rows.where(F.col("location_name").isin(list(names))) if names else rows
 
 

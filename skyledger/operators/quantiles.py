@@ -15,7 +15,9 @@ def histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return values.groupBy(*keys, "value").agg(*named(frequency="count(*)"))
 
 
-def exact_quantiles(counts: DataFrame, keys: Sequence[str], percents: Mapping[str, int], band_width: float) -> DataFrame:
+def exact_quantiles(
+    counts: DataFrame, keys: Sequence[str], percents: Mapping[str, int], band_width: float
+) -> DataFrame:
     """From a ``histogram``, each group's ``total`` and its value at each position ``ceil(total * percent / 100)``.
 
     For 50 that is the median, and the lower of the two middle values. Spark's own ``percentile`` would hold

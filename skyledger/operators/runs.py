@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from skyledger.functions.sql import named, over, struct
+from skyledger.operators.skew import by_group_size
 from skyledger.sources.folders import materialize
 
 # Block sizes for positions that are microseconds (about 72 minutes) and sequence numbers (about a million).
@@ -14,71 +16,75 @@ TIME_BLOCK_BITS = 32
 SEQ_BLOCK_BITS = 20
 
 
-def collapse_runs(
-    rows: DataFrame,
-    keys: Sequence[str],
-    position: str,
-    values: Sequence[str],
-    block_bits: int,
-    tie_break: str = "0",
-    max_step: int | None = None,
-    min_rows: int = 1,
-) -> DataFrame:
-    """One row per maximal run of equal ``values`` within ``keys``, in order of the integer ``position``.
+@dataclass(frozen=True)
+class Runs:
+    """Maximal runs of equal ``values`` within ``keys``, in order of the integer ``position``.
 
-    Nulls are equal. A run also ends where the position jumps by more than ``max_step``. The result has the
-    keys and values, ``run`` (from 1 within the keys), ``run_first``, ``run_last``, ``run_rows`` and
-    ``next_first``, where the following run starts. Runs shorter than ``min_rows`` are numbered but left out.
+    Nulls are equal. A run also ends where the position jumps by more than ``max_step``. Runs shorter than
+    ``min_rows`` are numbered but left out.
 
-    No task sees a whole series. Runs are first found within blocks of ``2 ** block_bits`` positions. A
-    window over one summary row per block then tells which runs carry on across a border.
+    No task sees a long series whole. Its runs are first found within blocks of ``2 ** block_bits``
+    positions, and a window over one summary row per block then tells which carry on across a border.
     """
-    block = [*keys, "block"]
 
-    def carries_on(previous_state: str, previous_at: str, state: str, at: str) -> str:
-        close = f"{previous_at} IS NOT NULL" if max_step is None else f"({at} - {previous_at} <= {max_step}) IS TRUE"
-        return f"({close} AND {previous_state} <=> {state})"
+    keys: Sequence[str]
+    position: str
+    values: Sequence[str]
+    block_bits: int
+    tie_break: str = "0"
+    max_step: int | None = None
+    min_rows: int = 1
 
-    series = rows.select(
-        *keys, *named(at=position, tie=tie_break, state=struct(values), block=f"shiftright({position}, {block_bits})")
-    )
-    in_block = over(block, "at, tie")
-    so_far = over(block, "at, tie", "ROWS UNBOUNDED PRECEDING")
-    is_start = "NOT " + carries_on(f"lag(state) {in_block}", f"lag(at) {in_block}", "state", "at")
-    pieces = (
-        series.select("*", *named(is_start=is_start, next_at=f"lead(at) {in_block}"))
-        .select("*", *named(piece=f"count_if(is_start) {so_far}"))
-        .groupBy(*block, "piece", "state")
-        .agg(
+    def collapse(self, rows: DataFrame) -> DataFrame:
+        """One row per run with its keys and values.
+
+        ``run`` numbers it from 1 within the keys, ``run_first`` and ``run_last`` are its end positions,
+        ``run_rows`` its length, and ``next_first`` is where the following run starts.
+        """
+        series = rows.select(*self.keys, *named(at=self.position, tie=self.tie_break, state=struct(self.values)))
+        runs = by_group_size(series, self.keys, lambda short: self._runs_within(short, self.keys), self._in_blocks)
+        return runs.where(f"run_rows >= {self.min_rows}").selectExpr("* EXCEPT (state)", "state.*")
+
+    def _runs_within(self, series: DataFrame, group: Sequence[str]) -> DataFrame:
+        """The runs of each group that are long enough, or could become so because they are its first or last."""
+        in_order = over(group, "at, tie")
+        carries_on = self._carries_on(f"lag(state) {in_order}", f"lag(at) {in_order}", "state", "at")
+        marked = series.select("*", *named(is_start=f"NOT {carries_on}", next_at=f"lead(at) {in_order}"))
+        starts_so_far = f"count_if(is_start) {over(group, 'at, tie', 'ROWS UNBOUNDED PRECEDING')}"
+        runs = marked.select("*", *named(run=f"int({starts_so_far})")).groupBy(*group, "run", "state").agg(
             *named(
-                first="min(at)",
-                last="max(at)",
-                size="count(*)",
-                next_at="if(count(next_at) = count(*), max(next_at), NULL)",
+                run_first="min(at)",
+                run_last="max(at)",
+                run_rows="count(*)",
+                next_first="if(count(next_at) = count(*), max(next_at), NULL)",
             )
         )
-    )
-    pieces = materialize(pieces, "runs")
+        return runs.where(f"run_rows >= {self.min_rows} OR run = 1 OR next_first IS NULL")
 
-    ends = pieces.groupBy(*block).agg(
-        *named(head="min(struct(piece, first, state))", tail="max(struct(piece, last, state))")
-    )
-    across_blocks = over(keys, "block")
-    joins_previous = carries_on(
-        f"lag(tail.state) {across_blocks}", f"lag(tail.last) {across_blocks}", "head.state", "head.first"
-    )
-    borders = ends.select(
-        "*", *named(new_runs=f"tail.piece - int({joins_previous})", next_block_at=f"lead(head.first) {across_blocks}")
-    ).select(*block, "next_block_at", *named(runs_before=f"sum(new_runs) {across_blocks} - tail.piece"))
-
-    # A short piece can still be part of a long run if it is its block's first or last.
-    candidates = pieces.where(f"size >= {min_rows} OR piece = 1 OR next_at IS NULL")
-    runs = candidates.join(borders, block).groupBy(*keys, *named(run="int(runs_before + piece)"), "state").agg(
-        *named(
-            run_first="min(first)",
-            run_last="max(last)",
-            run_rows="sum(size)",
-            next_first="max_by(coalesce(next_at, next_block_at), last)",
+    def _in_blocks(self, series: DataFrame) -> DataFrame:
+        block = [*self.keys, "block"]
+        blocked = series.select("*", *named(block=f"shiftright(at, {self.block_bits})"))
+        pieces = materialize(self._runs_within(blocked, block), "runs")
+        ends = pieces.groupBy(*block).agg(
+            *named(head="min(struct(run, run_first, state))", tail="max(struct(run, run_last, state))")
+        )
+        in_order = over(self.keys, "block")
+        joins_previous = self._carries_on(
+            f"lag(tail.state) {in_order}", f"lag(tail.run_last) {in_order}", "head.state", "head.run_first"
         )
-    )
-    return runs.where(f"run_rows >= {min_rows}").selectExpr("* EXCEPT (state)", "state.*")
+        borders = ends.select(
+            "*", *named(new_runs=f"tail.run - int({joins_previous})", next_block=f"lead(head.run_first) {in_order}")
+        ).select(*block, "next_block", *named(runs_before=f"sum(new_runs) {in_order} - tail.run"))
+        return pieces.join(borders, block).groupBy(*self.keys, *named(run="int(runs_before + run)"), "state").agg(
+            *named(
+                run_first="min(run_first)",
+                run_last="max(run_last)",
+                run_rows="sum(run_rows)",
+                next_first="max_by(coalesce(next_first, next_block), run_last)",
+            )
+        )
+
+    def _carries_on(self, previous_state: str, previous_at: str, state: str, at: str) -> str:
+        if self.max_step is None:
+            return f"({previous_state} <=> {state})"
+        return f"({previous_state} <=> {state} AND {at} - {previous_at} <= {self.max_step})"

@@ -8,7 +8,8 @@ from skyledger.functions.sql import named, over
 from skyledger.functions.times import HOUR_MICROS, hour_number, hour_start, seconds_between
 from skyledger.operators.hourly import observed_hours
 from skyledger.operators.quantiles import exact_quantiles, histogram
-from skyledger.operators.runs import TIME_BLOCK_BITS, collapse_runs
+from skyledger.operators.runs import TIME_BLOCK_BITS, Runs
+from skyledger.operators.skew import by_group_size, look_up
 from skyledger.sources.folders import materialize
 
 # A sensor is stuck after this many equal readings over this many hours, with no longer pause between two.
@@ -20,6 +21,7 @@ STUCK_MAX_PAUSE_HOURS = 3
 ANOMALY_DEGREES = 5
 ANOMALY_DEVIATIONS = 5
 
+_HAS_TIMED_TEMPERATURE = "observed_at IS NOT NULL AND temp_c IS NOT NULL"
 _LAG_BAND_SECONDS = 4096
 _TEMP_BAND_DEGREES = 0.25
 
@@ -62,8 +64,7 @@ def reporting_lag(observations: DataFrame) -> DataFrame:
 
 def stuck_sensors(observations: DataFrame) -> DataFrame:
     """The stretches in which a location keeps reporting exactly the same temperature."""
-    runs = collapse_runs(
-        observations.where("observed_at IS NOT NULL AND temp_c IS NOT NULL"),
+    repeats = Runs(
         ["location_name"],
         "unix_micros(observed_at)",
         ["temp_c"],
@@ -72,6 +73,7 @@ def stuck_sensors(observations: DataFrame) -> DataFrame:
         max_step=STUCK_MAX_PAUSE_HOURS * HOUR_MICROS,
         min_rows=STUCK_READINGS,
     )
+    runs = repeats.collapse(observations.where(_HAS_TIMED_TEMPERATURE))
     return runs.where(f"run_last - run_first >= {STUCK_HOURS * HOUR_MICROS}").selectExpr(
         "location_name",
         "timestamp_micros(run_first) AS started_at",
@@ -84,21 +86,23 @@ def stuck_sensors(observations: DataFrame) -> DataFrame:
 def temperature_anomalies(observations: DataFrame, min_readings: int = 5) -> DataFrame:
     """The readings far from the median of their location and UTC hour of day, measured in median deviations."""
     group = ["location_name", "hour_of_day"]
-    readings = observations.where("observed_at IS NOT NULL AND temp_c IS NOT NULL").select(
+    deviation = "abs(temp_c - usual_temp_c)"
+    medians = {"usual_temp_c": "temp_c", "usual_deviation": deviation}
+
+    def within_one_task(rows: DataFrame) -> DataFrame:
+        for name, value in medians.items():
+            rows = rows.selectExpr("*", f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {value}) {over(group)} AS {name}")
+        return rows.selectExpr("*", f"count(*) {over(group)} AS total")
+
+    def from_histograms(rows: DataFrame) -> DataFrame:
+        for name, value in medians.items():
+            median = exact_quantiles(histogram(rows, group, value), group, {name: 50}, _TEMP_BAND_DEGREES)
+            rows = look_up(rows.drop("total"), materialize(median, "medians"), group)
+        return rows
+
+    readings = observations.where(_HAS_TIMED_TEMPERATURE).select(
         "id", "location_name", "observed_at", "temp_c", *named(hour_of_day=f"pmod({hour_number('observed_at')}, 24)")
     )
-    temps = histogram(readings, group, "temp_c")
-    medians = exact_quantiles(temps, group, {"usual_temp_c": 50}, _TEMP_BAND_DEGREES).where(f"total >= {min_readings}")
-    deviations = materialize(
-        temps.join(medians, group).selectExpr(
-            *group, "value AS temp_c", "usual_temp_c", "abs(value - usual_temp_c) AS value", "frequency"
-        ),
-        "deviations",
-    )
-    spreads = exact_quantiles(deviations, group, {"usual_deviation": 50}, _TEMP_BAND_DEGREES)
-    unusual = deviations.join(spreads, group).where(
-        f"value > {ANOMALY_DEGREES} AND value > {ANOMALY_DEVIATIONS} * usual_deviation"
-    )
-    return readings.join(unusual, [*group, "temp_c"]).select(
-        "id", "location_name", "observed_at", "temp_c", "usual_temp_c", "usual_deviation"
-    )
+    judged = by_group_size(readings, group, within_one_task, from_histograms).where(f"total >= {min_readings}")
+    unusual = judged.where(f"{deviation} > greatest({ANOMALY_DEGREES}, {ANOMALY_DEVIATIONS} * usual_deviation)")
+    return unusual.select("id", "location_name", "observed_at", "temp_c", *medians)

@@ -33,7 +33,8 @@ def measure_quantiles(observations: DataFrame) -> DataFrame:
         for measure in MEASURES
     }
     countries = observations.groupBy("country").agg(*named(**summaries))
-    return countries.unpivot("country", list(MEASURES), "measure", "summary").where("summary.value_count > 0").selectExpr(
+    per_measure = countries.unpivot("country", list(MEASURES), "measure", "summary")
+    return per_measure.where("summary.value_count > 0").selectExpr(
         "country",
         "measure",
         "summary.value_count",

@@ -12,7 +12,8 @@ SELECT *, {hour_floor("observed_at")} AS hour_ts, timezone('UTC', observed_at)::
 FROM observations WHERE observed_at IS NOT NULL"""
 
 OBSERVED_HOURS = f"""
-SELECT location_name, local_day, hour_ts, epoch(hour_ts)::BIGINT // 3600 AS slot, {MEANS} FROM ({TIMED_ROWS}) GROUP BY ALL"""
+SELECT location_name, local_day, hour_ts, epoch(hour_ts)::BIGINT // 3600 AS slot, {MEANS}
+FROM ({TIMED_ROWS}) GROUP BY ALL"""
 
 DAILY_SUMMARY = f"""
 WITH from_rows AS (

@@ -28,7 +28,8 @@ def _last_attempts(feed: Feed, requests: DataFrame, archive: DataFrame) -> DataF
 
 def fetch_current_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Poll every tracked location in each hour of the archive, and return how each poll ended."""
-    archive = read_payloads(spark, data_dir, CURRENT).select("*", *named(poll_hour=hour_start(hour_number("fetched_at"))))
+    poll_hour = hour_start(hour_number("fetched_at"))
+    archive = read_payloads(spark, data_dir, CURRENT).select("*", *named(poll_hour=poll_hour))
     polls = plan_polls(read_input(spark, data_dir, "tracked_locations"), archive)
     return _last_attempts(CURRENT, polls, archive).selectExpr(
         "location_id", "poll_hour", "attempt AS attempts", "succeeded", "answer_id AS ingest_seq", "http_status", "body"

@@ -21,7 +21,8 @@ def _last_attempts(requests: str, archive: str, slot: str, seq: str, allowed: in
 
 
 _POLLED = f"(SELECT *, {hour_floor('fetched_at')} AS poll_hour FROM current_payloads)"
-_POLLS = f"SELECT location_id, unnest((SELECT list(DISTINCT poll_hour) FROM {_POLLED})) AS poll_hour FROM tracked_locations"
+_POLLS = f"""
+SELECT location_id, unnest((SELECT list(DISTINCT poll_hour) FROM {_POLLED})) AS poll_hour FROM tracked_locations"""
 
 FETCH_CURRENT_PAYLOADS = _last_attempts(_POLLS, _POLLED, "poll_hour", "ingest_seq", 3)
 

@@ -54,7 +54,8 @@ WITH records AS (
     SELECT *, 'current' AS feed, fetched_at AS landed_at FROM ({_CURRENT})
     UNION ALL BY NAME
     SELECT *, 'history' AS feed
-    FROM ({_HISTORY}) JOIN (SELECT DISTINCT request_seq, fetched_at AS landed_at FROM history_payloads) USING (request_seq)
+    FROM ({_HISTORY})
+    JOIN (SELECT DISTINCT request_seq, fetched_at AS landed_at FROM history_payloads) USING (request_seq)
 )
 SELECT feed, last_seq, last_pos,
        if(observed_at IS NULL, 1, count(*) OVER (PARTITION BY location_name, observed_at)) AS writes, {VALUES}

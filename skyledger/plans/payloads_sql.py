@@ -14,7 +14,8 @@ def stripped(text: str) -> str:
 
 def json_type_of(value: str) -> str:
     """The name of a JSON value's type."""
-    return f"""CASE WHEN json_type({value}) IN {_NUMBERS} THEN 'number' WHEN json_type({value}) = 'VARCHAR' THEN 'string'
+    return f"""CASE WHEN json_type({value}) IN {_NUMBERS} THEN 'number'
+        WHEN json_type({value}) = 'VARCHAR' THEN 'string'
         ELSE lower(coalesce(json_type({value}), 'NULL')) END"""
 
 

@@ -71,7 +71,8 @@ FROM ({_IN_CELLS}) GROUP BY ALL"""
 RAIN_SYSTEMS = f"""
 WITH RECURSIVE nodes AS MATERIALIZED (
     SELECT *, row_number() OVER (ORDER BY hour_ts, cell_lat, cell_lon) AS node
-    FROM (SELECT hour_ts, cell_lat, cell_lon, max(precip_mm) AS peak FROM ({_IN_CELLS}) WHERE precip_mm > 0 GROUP BY ALL)
+    FROM (SELECT hour_ts, cell_lat, cell_lon, max(precip_mm) AS peak
+          FROM ({_IN_CELLS}) WHERE precip_mm > 0 GROUP BY ALL)
 ), links AS MATERIALIZED (
     SELECT a.node AS source, b.node AS target
     FROM (SELECT *, unnest(range(27)) AS step FROM nodes) a

@@ -114,8 +114,10 @@ SELECT location_name, {hour_floor("fetched_at", "zone")} AS hour_ts, zone,
 FROM zoned GROUP BY ALL"""
 
 HEADLINE_TEXTS = """
-    coalesce(printf('%.1f', temp_c), 'N/A') AS temp_text, coalesce(humidity::VARCHAR, 'N/A') AS humidity_text,
-    coalesce(printf('%.1f', wind_kph), 'N/A') AS wind_text, coalesce(printf('%.1f', pressure_mb), 'N/A') AS pressure_text"""
+    coalesce(printf('%.1f', temp_c), 'N/A') AS temp_text,
+    coalesce(humidity::VARCHAR, 'N/A') AS humidity_text,
+    coalesce(printf('%.1f', wind_kph), 'N/A') AS wind_text,
+    coalesce(printf('%.1f', pressure_mb), 'N/A') AS pressure_text"""
 
 HEADLINE_METRICS = f"""
 SELECT report_day, location_name, id, fetched_at, {HEADLINE_TEXTS},
@@ -147,7 +149,8 @@ FROM slots s LEFT JOIN hours h
 GROUP BY ALL"""
 
 PRECIP_BY_HOUR = f"""
-SELECT report_day, hour_of_day, precip_mm, locations, is_dry FROM ({HOUR_OF_DAY_PROFILES}) WHERE location_name IS NULL"""
+SELECT report_day, hour_of_day, precip_mm, locations, is_dry
+FROM ({HOUR_OF_DAY_PROFILES}) WHERE location_name IS NULL"""
 
 PRECIP_OR_SAMPLES = f"""
 SELECT report_day, location_name, hour_of_day, if(is_dry, 'samples', 'precip') AS kind,
@@ -166,7 +169,8 @@ WITH grid AS ({PUBLISH_DAY_REPORTS}), lines AS (
 )
 SELECT report_day, location_name, measure, hour_ts, value,
        CASE WHEN value IS NOT NULL THEN dense_rank()
-           OVER (PARTITION BY report_day, location_name, measure, value IS NULL ORDER BY gaps_so_far) END::INT AS segment,
+           OVER (PARTITION BY report_day, location_name, measure, value IS NULL ORDER BY gaps_so_far)
+       END::INT AS segment,
        condition_text
 FROM counted"""
 

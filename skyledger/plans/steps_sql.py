@@ -29,7 +29,8 @@ FROM ({payloads_sql.RECEIVED_SECTIONS}) GROUP BY ALL"""
 
 OBSERVED_AT_FALLBACK = f"""
 SELECT ingest_seq, {instant_of("weather -> '$.last_updated_epoch'")} AS reading_time,
-       {instant_of("place -> '$.localtime_epoch'")} AS location_time, coalesce(reading_time, location_time) AS observed_at
+       {instant_of("place -> '$.localtime_epoch'")} AS location_time,
+       coalesce(reading_time, location_time) AS observed_at
 FROM ({payloads_sql.CURRENT_SECTIONS})"""
 
 DROP_UNTIMED_HOURS = f"""
@@ -53,7 +54,8 @@ FROM (SELECT request_id, zone, unnest(axis) AS hour_ts FROM ({VIEW_AXES}))"""
 DROP_EMPTY_HOURS = f"SELECT * FROM ({reports_sql.HOURLY_MEANS}) WHERE {ANY_MEASURE}"
 
 SAMPLES_BY_HOUR = f"""
-SELECT report_day, hour_of_day, count(*) AS samples FROM ({reports_sql.REPORT_HOURS}) WHERE {ANY_MEASURE} GROUP BY ALL"""
+SELECT report_day, hour_of_day, count(*) AS samples
+FROM ({reports_sql.REPORT_HOURS}) WHERE {ANY_MEASURE} GROUP BY ALL"""
 
 DRY_DAY = f"SELECT DISTINCT report_day, location_name, is_dry FROM ({reports_sql.HOUR_OF_DAY_PROFILES})"
 

@@ -31,6 +31,7 @@ STREAM_SILENCE_ALERTS = f"""
 SELECT location_id, silent_from, resumed_at, micros // 1000000 AS silent_seconds
 FROM (SELECT location_id, fetched_at AS silent_from,
              lead(fetched_at) OVER (PARTITION BY location_id ORDER BY fetched_at) AS resumed_at,
-             epoch_us(coalesce(resumed_at, (SELECT max(fetched_at) FROM current_payloads))) - epoch_us(fetched_at) AS micros
+             epoch_us(coalesce(resumed_at, (SELECT max(fetched_at) FROM current_payloads)))
+                 - epoch_us(fetched_at) AS micros
       FROM (SELECT DISTINCT location_id, fetched_at FROM ({CURRENT_RESPONSES}) WHERE verdict = 'ok'))
 WHERE micros > 3 * 3600e6"""

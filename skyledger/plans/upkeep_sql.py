@@ -43,7 +43,8 @@ FROM exported_rows e WHERE fetched_at_local IS NOT NULL"""
 
 PROMOTE_RAW_FIELDS = f"""
 SELECT id,
-       CASE WHEN json_type(raw, '$.location.tz_id') = 'VARCHAR' THEN {text_of("raw -> '$.location.tz_id'")} END AS tz_id,
+       CASE WHEN json_type(raw, '$.location.tz_id') = 'VARCHAR'
+            THEN {text_of("raw -> '$.location.tz_id'")} END AS tz_id,
        {double_of("raw -> '$.current.uv'")} AS uv,
        {double_of("raw -> '$.current.gust_kph'")} AS gust_kph,
        try_cast({integer_of("raw -> '$.current.wind_degree'")} AS INT) AS wind_degree,
@@ -61,6 +62,7 @@ affected AS (
 )
 SELECT location_name, hour_ts, coalesce(old_count, 0) AS rows_before, count(fetched_at) AS rows_after, {MEANS}
 FROM affected
-LEFT JOIN (SELECT location_name, hour_ts, count(*) AS old_count FROM old_rows GROUP BY ALL) USING (location_name, hour_ts)
+LEFT JOIN (SELECT location_name, hour_ts, count(*) AS old_count FROM old_rows GROUP BY ALL)
+    USING (location_name, hour_ts)
 LEFT JOIN new_rows USING (location_name, hour_ts)
 GROUP BY ALL"""

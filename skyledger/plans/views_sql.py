@@ -13,23 +13,27 @@ SELECT location_name AS scope, * FROM observations WHERE location_name != '' UNI
 def _windows(views: str) -> str:
     return f"""
     SELECT *, timezone(zone, shown_day::TIMESTAMP) AS midnight, midnight + to_hours(1) AS window_start,
-           least(midnight + to_hours(24), if(timezone(zone, requested_at)::DATE = shown_day, requested_at, NULL)) AS cut,
+           least(midnight + to_hours(24),
+                 if(timezone(zone, requested_at)::DATE = shown_day, requested_at, NULL)) AS cut,
            if(cut <= window_start, window_start + to_hours(1), cut) AS window_end,
-           generate_series({hour_floor("window_start", "zone")}, {hour_floor("window_end", "zone")}, to_hours(1)) AS axis
+           generate_series({hour_floor("window_start", "zone")}, {hour_floor("window_end", "zone")},
+                           to_hours(1)) AS axis
     FROM ({views})"""
 
 
 VIEW_AXES = _windows(f"SELECT *, coalesce(report_day, timezone(zone, requested_at)::DATE) AS shown_day FROM ({_VIEWS})")
 
 REPORT_WINDOWS = f"""
-SELECT request_id, zone, shown_day, window_start, window_end, strftime(timezone(zone, window_end), '%H:%M') AS end_label,
+SELECT request_id, zone, shown_day, window_start, window_end,
+       strftime(timezone(zone, window_end), '%H:%M') AS end_label,
        axis[-1] AS axis_last, len(axis)::INT AS expected_hours
 FROM ({VIEW_AXES})"""
 
 _ANSWERED_VIEWS = f"""
 SELECT *, coalesce(report_day, timezone(zone, newest)::DATE) AS shown_day
 FROM ({_VIEWS})
-LEFT JOIN (SELECT scope, max(fetched_at) AS newest, bool_or({NAMED}) AS has_names FROM loaded GROUP BY ALL) USING (scope)"""
+LEFT JOIN (SELECT scope, max(fetched_at) AS newest, bool_or({NAMED}) AS has_names FROM loaded GROUP BY ALL)
+    USING (scope)"""
 
 _SHOWN = f"""
 loaded AS MATERIALIZED (
@@ -47,7 +51,8 @@ loaded AS MATERIALIZED (
 
 DASHBOARD_VIEWS = f"""
 WITH {_SHOWN}
-SELECT request_id, CASE WHEN newest IS NULL THEN 'no_rows' WHEN count(id) = 0 THEN 'empty_window' ELSE 'ok' END AS status,
+SELECT request_id,
+       CASE WHEN newest IS NULL THEN 'no_rows' WHEN count(id) = 0 THEN 'empty_window' ELSE 'ok' END AS status,
        shown_day, count(id) AS rows_shown, count(DISTINCT location_name) AS locations_shown,
        count(DISTINCT hour_ts)::INT AS covered_hours, last(id ORDER BY fetched_at, id) AS latest_id
 FROM answered LEFT JOIN shown USING (request_id) GROUP BY request_id, newest, shown_day"""

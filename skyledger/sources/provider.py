@@ -69,8 +69,9 @@ class HttpTransport:
     def get(self, request: Request, access_key: str, timeout: float) -> Answer:
         """Make one HTTP request. An error status is an answer like any other."""
         query = urllib.parse.urlencode({"key": access_key, **request.parameters()})
+        url = f"{self.base_url.rstrip('/')}/{request.feed}.json?{query}"
         try:
-            response = urllib.request.urlopen(f"{self.base_url.rstrip('/')}/{request.feed}.json?{query}", timeout=timeout)
+            response = urllib.request.urlopen(url, timeout=timeout)
         except urllib.error.HTTPError as refusal:
             response = refusal
         with response:

@@ -3,9 +3,9 @@
 Overwriting a partition in place breaks queries that are reading it, and loses rows if the job stops
 halfway. Here each write puts the partitions that it replaces into a new numbered folder::
 
-    version=00000007/period=2026-04-06/part-….parquet
-    version=00000008/period=2026-04-06/part-….parquet
-    version=00000008/period=2026-04-07/part-….parquet
+    version=00000007/period=2026-04-06/part-*.parquet
+    version=00000008/period=2026-04-06/part-*.parquet
+    version=00000008/period=2026-04-07/part-*.parquet
 
 A partition's rows are those in the highest version that has it. A version appears through one rename, so
 the file system must rename folders atomically, as it must for streaming checkpoints.

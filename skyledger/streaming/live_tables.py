@@ -10,6 +10,7 @@ from skyledger.functions.times import local_hour_start
 from skyledger.functions.zones import zone_literal
 from skyledger.operators.feeds import CURRENT
 from skyledger.operators.hourly import HOUR_KEY, HOURLY_VALUES, hourly_means
+from skyledger.operators.skew import look_up
 from skyledger.runtime import cached
 from skyledger.schema import MEASURES, READING
 from skyledger.sources.folders import Folder
@@ -44,7 +45,7 @@ class LiveHourlyMeans:
             periods = self.table.periods_in(facts)
             if periods:
                 hours = facts.select(*HOUR_KEY).distinct()
-                known = self._ledger.read(periods).join(hours, HOUR_KEY, "left_semi").distinct()
+                known = look_up(self._ledger.read(periods), hours, HOUR_KEY, "left_semi").distinct()
                 self.table.merge(hourly_means(known, order=_ARRIVAL_ORDER), hours, periods)
 
 

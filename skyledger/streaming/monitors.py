@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.sql import named, over
-from skyledger.functions.times import add_hours, hour_number, hour_start, seconds_between
+from skyledger.functions.times import add_hours, hour_number, seconds_between
 from skyledger.operators.feeds import CURRENT, VERDICTS
 from skyledger.runtime import cached
 from skyledger.sources.folders import Folder
@@ -22,7 +22,11 @@ SILENCE_HOURS = 3
 class FeedHealth:
     """Attempts and verdicts over a window of ``HEALTH_WINDOW_HOURS`` that slides by the hour."""
 
-    COLUMNS = {"window_start": "timestamp", **dict.fromkeys(("attempts", *VERDICTS), "bigint"), "failure_rate": "double"}
+    COLUMNS = {
+        "window_start": "timestamp",
+        **dict.fromkeys(("attempts", *VERDICTS), "bigint"),
+        "failure_rate": "double",
+    }
     _FACTS = {"ingest_seq": "bigint", "fetched_at": "timestamp", "verdict": "string"}
 
     def __init__(self, folder: Folder, period_days: int = 1) -> None:
@@ -63,7 +67,12 @@ class SilenceAlerts:
     between them. The last alert of a location stays open, measured against the latest fetch time seen.
     """
 
-    COLUMNS = {"location_id": "bigint", "silent_from": "timestamp", "resumed_at": "timestamp", "silent_seconds": "bigint"}
+    COLUMNS = {
+        "location_id": "bigint",
+        "silent_from": "timestamp",
+        "resumed_at": "timestamp",
+        "silent_seconds": "bigint",
+    }
     _STRETCH = {"location_id": "bigint", "alive_from": "timestamp", "alive_to": "timestamp"}
 
     def __init__(self, folder: Folder) -> None:
@@ -100,13 +109,14 @@ def _join_stretches(stretches: DataFrame) -> DataFrame:
     alive_until = f"max(alive_to) {over(['location_id'], order, 'ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING')}"
     marked = stretches.select("*", *named(after_silence=f"alive_from > {add_hours(alive_until, SILENCE_HOURS)}"))
     numbered = marked.select("*", *named(stretch=f"count_if(after_silence) {over(['location_id'], order)}"))
-    return numbered.groupBy("location_id", "stretch").agg(*named(alive_from="min(alive_from)", alive_to="max(alive_to)"))
+    return numbered.groupBy("location_id", "stretch").agg(
+        *named(alive_from="min(alive_from)", alive_to="max(alive_to)")
+    )
 
 
 def _silences(stretches: DataFrame, clock: str) -> DataFrame:
-    pauses = stretches.select(
-        "location_id", *named(silent_from="alive_to", resumed_at=f"lead(alive_from) {over(['location_id'], 'alive_from')}")
-    )
+    resumed_at = f"lead(alive_from) {over(['location_id'], 'alive_from')}"
+    pauses = stretches.select("location_id", *named(silent_from="alive_to", resumed_at=resumed_at))
     end = f"coalesce(resumed_at, {clock})"
     return pauses.where(f"{end} > {add_hours('silent_from', SILENCE_HOURS)}").select(
         "*", *named(silent_seconds=seconds_between("silent_from", end))

@@ -13,8 +13,9 @@ import pyarrow.parquet as pq
 from skyledger.sources.inputs import INPUT_TABLES
 from tests.builders import arrow_table, at
 
-NAMES = ["Hub"] * 7 + ["Hub ", "hub", "", " ", "　", "Unknown", "Café", "Café", "Ａ", "\U0001d400", "B"]
-POINTS = [(90.0, 0.0), (90.0, 45.0), (-90.0, 180.0), (0.0, -0.0), (-0.5, 0.25), (10.0, 180.0), (10.2, 179.9), (None, 3.0)]
+NAMES = ["Hub"] * 7 + ["Hub ", "hub", "", " ", "\u3000", "Unknown"]
+NAMES += ["Caf\u00e9", "Cafe\u0301", "\uff21", "\U0001d400", "B"]
+POINTS = [(90, 0), (90, 45), (-90, 180), (0, -0.0), (-0.5, 0.25), (10, 180), (10.2, 179.9), (None, 3)]
 ZONES = [None, "", "UTC", "utc", "+07:00", "Asia/Kathmandu", "Europe/Berlin", "America/New_York", "Australia/Adelaide"]
 DAYS = ["1969-12-31", "2026-03-08", "2026-03-28", "2026-04-04", "2026-04-06", "2026-04-06"]
 WEATHER = {
@@ -26,7 +27,7 @@ WEATHER = {
     "condition_text": [None, "", "Rain", "rain", "Fog "],
     "is_day": [None, 0, 1],
 }
-JUNK = [None, True, False, "", " 12 ", "72.9", 72.9, -0.5, "1e1", "1d", "NaN", "true", [1], {"value": 1}, 1e30, "+1", ".5"]
+JUNK = [None, True, False, "", " 12 ", "72.9", 72.9, -0.5, "1e1", "1d", "NaN", "true", [1], {"v": 1}, 1e30, "+1", ".5"]
 BROKEN_SECTIONS = [None, False, 0, "", [], {}, "offline", 7, True, [{}]]
 
 
@@ -93,13 +94,14 @@ class AwkwardTables:
     def tracked_locations(self) -> list[dict[str, Any]]:
         starts = [None, "", "2026-04-07", "2026-04-08", "2026-04-09", "2026-02-30", "2026-4-7", "2026-04-07\n"]
         return [
-            {"location_id": n, "location_query": self.pick([None, *NAMES]), "history_start": start, "dashboard_tz": zone}
-            for n, (start, zone) in enumerate(zip(starts * 2, self.random.sample(ZONES * 2, 16)))
+            {"location_id": n, "location_query": self.pick([None, *NAMES]), "history_start": day, "dashboard_tz": zone}
+            for n, (day, zone) in enumerate(zip(starts * 2, self.random.sample(ZONES * 2, 16)))
         ]
 
     def current_payloads(self) -> list[dict[str, Any]]:
         pairs = (self.sections(self.reading(), "last_updated_epoch") for _ in range(600))
-        return self.landed([{"location": place, "current": self.sometimes(now, BROKEN_SECTIONS)} for place, now in pairs])
+        bodies = [{"location": place, "current": self.sometimes(now, BROKEN_SECTIONS)} for place, now in pairs]
+        return self.landed(bodies)
 
     def history_payloads(self) -> list[dict[str, Any]]:
         bodies = []

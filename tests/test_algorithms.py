@@ -10,12 +10,13 @@ from datetime import timedelta
 import pytest
 from pyspark import TaskContext
 
+from skyledger.operators import skew
 from skyledger.operators.asof import join_as_of
 from skyledger.operators.components import connected_components
 from skyledger.operators.neighbours import nearest_neighbours
 from skyledger.operators.ordering import number_rows, top_per_group
 from skyledger.operators.quantiles import exact_quantiles, histogram
-from skyledger.operators.runs import collapse_runs
+from skyledger.operators.runs import Runs
 from tests.builders import NOON, frame, tuples
 
 
@@ -24,12 +25,12 @@ def table_of(spark, rows, **columns):
 
 
 @pytest.mark.parametrize(("block_bits", "max_step", "min_rows"), [(0, None, 1), (3, None, 1), (4, 3, 4), (20, 2, 2)])
-def test_runs(spark, block_bits, max_step, min_rows):
+def test_runs(spark, monkeypatch, block_bits, max_step, min_rows):
     chance = random.Random(block_bits)
     rows, expected = [], []
-    for key in "ab":
+    for key, length in (("long", 350), ("short", 300)):
         runs = []
-        for position in sorted(chance.sample(range(-300, 300), 350)):
+        for position in sorted(chance.sample(range(-300, 300), length)):
             value = chance.choice([1, 1, 1, 1, 1, 2, None])
             rows.append((key, position, value))
             if not runs or runs[-1][0] != value or position - runs[-1][1][-1] > (max_step or math.inf):
@@ -42,7 +43,8 @@ def test_runs(spark, block_bits, max_step, min_rows):
             if len(positions) >= min_rows
         ]
     series = table_of(spark, rows, key="string", position="bigint", value="int")
-    found = collapse_runs(series, ["key"], "position", ["value"], block_bits, max_step=max_step, min_rows=min_rows)
+    monkeypatch.setattr(skew, "LARGE_GROUP_ROWS", 300)
+    found = Runs(["key"], "position", ["value"], block_bits, max_step=max_step, min_rows=min_rows).collapse(series)
     assert tuples(found) == expected
 
 
@@ -94,7 +96,8 @@ def test_nearest_neighbours_in_cities_deserts_and_at_the_edges_of_the_map(spark)
         return [(min(90, lat + north), (lon + east + 180) % 360 - 180) for north, east in offsets]
 
     points = scatter(0, 0, 0.0001, 80) + scatter(0, 0, 2, 80) + scatter(40, 180, 0.5, 40) + scatter(20, 20, 20, 40)
-    points += [(0.3, 0.3)] * 30 + [(90, lon) for lon in range(0, 180, 30)] + [(89.7, lon) for lon in range(-180, 180, 50)]
+    points += [(0.3, 0.3)] * 30 + [(90, lon) for lon in range(0, 180, 30)]
+    points += [(89.7, lon) for lon in range(-180, 180, 50)]
     points += [(-30, 180), (-30, -180), *itertools.product((50, 50.25, 50.5), (8, 8.25, 8.5))]
     named = {f"p{number}": point for number, point in zip(chance.sample(range(1000), len(points)), points)}
 

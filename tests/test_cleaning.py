@@ -30,7 +30,8 @@ def cleaned(spark, column, bodies, **options):
     ("field", "cases"),
     [
         ("temp_c", {"-90": -90, "65": 65, '" 12\\u00a0"': 12, '"1e1"': 10, '"+.5"': 0.5, "true": 1, "false": 0}),
-        ("temp_c", dict.fromkeys(["65.01", "1e999", '"25F"', '"1d"', '"0x1p3"', '"NaN"', '"true"', '""', "[1]", "null"])),
+        ("temp_c", dict.fromkeys(["65.01", "1e999", "[1]", "null"])),
+        ("temp_c", dict.fromkeys(['"25F"', '"1d"', '"0x1p3"', '"NaN"', '"true"', '""'])),
         ("humidity", {"72.9": 72, '"72"': 72, '"+7"': 7, "100.9": 100, "-0.5": 0, "1e1": 10, "true": 1}),
         ("humidity", dict.fromkeys(['"72.9"', '"1e1"', "101", "-1", "1e30", f'"{"9" * 30}"', '"\\u0667"', "{}"])),
         ("is_day", {'"0"': 0, "1.9": 1, "2": None}),
@@ -42,7 +43,7 @@ def test_numbers_are_coerced_by_json_type_and_nulled_outside_their_range(spark,
 
 def test_texts_are_stripped_at_the_ends_and_a_missing_name_gets_the_default(spark):
     default = "St John's ${home} \\"
-    names = {"\t New  Town　\x1f": "New  Town", "​x": "​x", 0: "0", 30.0: "30.0", True: "true", "[1]": "[1]"}
+    names = {"\t New  Town\u3000\x1f": "New  Town", "\u200bx": "\u200bx", 0: "0", 30.0: "30.0", True: "true", "[1]": "[1]"}
     bodies = [{"location": {"name": name}} for name in [*names, " ", None, [1], {"a": 1}]] + [{}]
     assert cleaned(spark, "location_name", bodies, default_name=default) == [*names.values()] + [default] * 5
 
@@ -76,7 +77,8 @@ def test_history_keeps_timed_hours_of_the_first_day_only(spark):
     body = {"location": {"localtime_epoch": EPOCH_OF_NOON}, "forecast": {"forecastday": days}}
     records = HISTORY.records(frame(spark, HISTORY.columns, [response(1, body, fetched_at=NOON + HOUR)] * 2))
     epoch = at("1970-01-01")
-    assert tuples(records, "pos", "observed_at", "fetched_at", "temp_c") == [(0, NOON, NOON, 26), (2, epoch, epoch, None)]
+    kept = tuples(records, "pos", "observed_at", "fetched_at", "temp_c")
+    assert kept == [(0, NOON, NOON, 26), (2, epoch, epoch, None)]
 
 
 def test_audit_copy_holds_cleaned_leaves_and_other_members_as_received(spark, data_dir):
@@ -109,8 +111,8 @@ def test_audit_copy_holds_cleaned_leaves_and_other_members_as_received(spark, da
 
 
 def test_member_profile_enters_objects_to_any_depth_but_no_arrays(spark):
-    bodies = [{"a.b": 1, "a": {"b": 2.5}, "list": [{"x": 1}]}, {"a": {"b": {"(1,2)": {"`": {"": None}}}}}, {"A": "1"}, {}]
-    bodies += [{"a": {"b": {"(3,4)": {"`": {"": None}}}}}, "[1]"]
+    bodies = [{"a.b": 1, "a": {"b": 2.5}, "list": [{"x": 1}]}, {"a": {"b": {"(1,2)": {"`": {"": None}}}}}]
+    bodies += [{"a": {"b": {"(3,4)": {"`": {"": None}}}}}, {"A": "1"}, {}, "[1]"]
     profile = payload_audit.member_profile(CURRENT, landed(spark, CURRENT, bodies))
     assert tuples(profile.where("path NOT LIKE '%(3,4).%'"), "path", "json_type", "responses", "share") == [
         ("A", "string", 1, 0.2),
@@ -126,7 +128,8 @@ def test_member_profile_enters_objects_to_any_depth_but_no_arrays(spark):
 
 
 def test_promoted_fields_are_limited_only_by_their_type(spark):
-    raw = '{"location": {"tz_id": 7}, "current": {"uv": "1e999", "gust_kph": -5e300, "cloud": 3e9, "wind_degree": -7.9}}'
+    weather = {"uv": "1e999", "gust_kph": -5e300, "cloud": 3e9, "wind_degree": -7.9}
+    raw = json.dumps({"location": {"tz_id": 7}, "current": weather})
     promoted = payload_audit.promote_fields(observations(spark, [{"fetched_at": NOON, "raw": raw}]))
     assert tuples(promoted, *payload_audit.PROMOTED_FIELDS) == [(None, None, -5e300, -7, None, None)]
 

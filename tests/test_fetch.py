@@ -8,6 +8,7 @@ import time
 import urllib.error
 import urllib.request
 from datetime import date
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
@@ -55,7 +56,8 @@ def test_a_failed_request_waits_for_its_retry_while_others_go_ahead(network):
     outcomes, calls = network
     outcomes += [(503, "{}"), (200, "[]"), (200, "NaN")]
     rows = [{"location_query": query, "request_day": date(2026, 3, 1)} for query in ("1.5,2", None)]
-    attempts = [(a["location_query"], a["attempt"], a["succeeded"], a["is_last"]) for a in PROVIDER.attempts("history", rows)]
+    summary = itemgetter("location_query", "attempt", "succeeded", "is_last")
+    attempts = [summary(attempt) for attempt in PROVIDER.attempts("history", rows)]
 
     assert attempts == [("1.5,2", 1, False, False), (None, 1, True, True), ("1.5,2", 2, False, True)]
     url = "https://weather.example.invalid/v1/history.json?key=made+up%2Fkey&q={}&dt=2026-03-01&hour=0-23"

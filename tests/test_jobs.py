@@ -29,7 +29,8 @@ def staged(seq, fetched_at, observed_at=NOON, **values):
 def landing(spark, folder):
     # The failed responses are made up for these tests.
     failures = [response(2, "<html>"), response(2, "<html>"), response(3, None, http_status=None)]
-    (folder / "current").append(frame(spark, CURRENT.columns, [response(1, current_body("A", NOON, temp_c=1)), *failures]))
+    usable = response(1, current_body("A", NOON, temp_c=1))
+    (folder / "current").append(frame(spark, CURRENT.columns, [usable, *failures]))
     return folder / "current"
 
 
@@ -60,7 +61,8 @@ def test_staged_rows_are_rejected_with_their_reason(spark, table, quarantine):
 
 
 def test_a_restarted_full_run_loads_nothing_twice(spark, folder, landing, table, quarantine):
-    (folder / "history").append(frame(spark, HISTORY.columns, [response(1, history_body("A", {NOON: 2, NOON + HOUR: 3}))]))
+    history = response(1, history_body("A", {NOON: 2, NOON + HOUR: 3}))
+    (folder / "history").append(frame(spark, HISTORY.columns, [history]))
     locations = frame(spark, TRACKED_LOCATION, [{"location_id": 1}])
     for _ in range(2):
         days = full_run.ingest_and_report(
@@ -88,17 +90,19 @@ def test_an_export_loads_back_as_the_same_rows(spark, folder, table, quarantine)
     rows = observations(
         spark,
         [
-            {"fetched_at": at("2026-03-08 02:30:00.000100"), "location_name": " \n", "region": "", "raw": '{"a": "\\""}'},
-            {"fetched_at": at("1969-12-31 23:59:59.5"), "observed_at": None, "temp_c": 0.1 + 0.2},
+            {"fetched_at": at("2026-03-08 02:30:00.000100"), "location_name": " \n", "raw": '{"a": "\\""}'},
+            {"fetched_at": at("1969-12-31 23:59:59.5"), "observed_at": None, "region": "", "temp_c": 0.1 + 0.2},
             {"fetched_at": at("0001-01-01"), "observed_at": at("9999-12-31 23:59:59")},
         ],
     )
     upkeep.export_flat_records(rows, folder / "export")
     lines = [json.loads(line) for (line,) in tuples(spark.read.text((folder / "export").path))]
     assert [list(line) for line in lines] == [rows.columns] * 3
-    assert [line["fetched_at"] for line in lines] == [moment.isoformat() for _, moment in tuples(rows, "id", "fetched_at")]
+    times = {number: moment.isoformat() for number, moment in tuples(rows, "id", "fetched_at")}
+    assert {line["id"]: line["fetched_at"] for line in lines} == times
 
-    loads.load_staged(upkeep.read_flat_records(folder / "export").withColumnRenamed("id", "load_seq"), table, quarantine)
+    exported = upkeep.read_flat_records(folder / "export")
+    loads.load_staged(exported.withColumnRenamed("id", "load_seq"), table, quarantine)
     assert tuples(table.read(), *RECORD) == tuples(rows, *RECORD)
 
 

@@ -27,7 +27,8 @@ def stored(data_dir):
 
 def examples(stored, measure, hours):
     """Each hourly mean as ``now``, with the one that many hours ``before``; training and held-out ones apart."""
-    means = stored.groupby(["location_name", stored.observed_at.dt.floor("h").rename("hour_ts")])[measure].mean().dropna()
+    hour = stored.observed_at.dt.floor("h").rename("hour_ts")
+    means = stored.groupby(["location_name", hour])[measure].mean().dropna()
     earlier = means.reset_index(name="before").assign(hour_ts=lambda rows: rows.hour_ts + hours * HOUR)
     paired = means.reset_index(name="now").merge(earlier)
     return paired[paired.hour_ts < TRAINING_CUTOFF], paired[paired.hour_ts >= TRAINING_CUTOFF]
@@ -43,7 +44,8 @@ def test_temperature_forecast_beats_no_change(spark, data_dir, stored):
 
 def test_rain_probability_beats_no_change_and_the_base_rate(spark, data_dir, stored):
     training, held_out = examples(stored, "precip_mm", 1)
-    scored = held_out.merge(models.predict_rain(spark, data_dir).toArrow().to_pandas(), how="outer", validate="one_to_one")
+    predictions = models.predict_rain(spark, data_dir).toArrow().to_pandas()
+    scored = held_out.merge(predictions, how="outer", validate="one_to_one")
     assert (scored[["now", "before"]].gt(0).values == scored[["is_wet", "was_wet"]].values).all()
     assert scored.rain_probability.between(0, 1).all()
 
@@ -55,7 +57,8 @@ def test_rain_probability_beats_no_change_and_the_base_rate(spark, data_dir, sto
 
 
 @pytest.mark.parametrize(
-    ("backtest", "column", "lead"), [(backtest_temperature, "predicted_temp_c", 6), (backtest_rain, "rain_probability", 1)]
+    ("backtest", "column", "lead"),
+    [(backtest_temperature, "predicted_temp_c", 6), (backtest_rain, "rain_probability", 1)],
 )
 def test_predictions_ignore_readings_that_come_too_late(spark, data_dir, backtest, column, lead):
     rows = read_input(spark, data_dir, "observations")
@@ -101,7 +104,7 @@ def test_day_types_are_compact(spark, data_dir):
 
 
 def test_models_cope_with_nothing_to_learn_from(spark):
-    rows = observations(spark, ({"observed_at": NOON + n * HOUR, "temp_c": float(n), "precip_mm": 1.0} for n in range(7)))
+    rows = observations(spark, ({"observed_at": NOON + n * HOUR, "temp_c": n, "precip_mm": 1} for n in range(7)))
     assert tuples(backtest_temperature(rows, NOON), "predicted_temp_c") == [(0,)]
     assert set(tuples(backtest_rain(rows, NOON), "rain_probability")) == {(1,)}
     assert set(tuples(infer_conditions(rows, NOON), "predicted_condition")) == {(None,)}

@@ -8,6 +8,7 @@ from importlib.util import find_spec
 import pyarrow as pa
 import pytest
 
+from skyledger.operators import skew
 from skyledger.plans.catalogue import all_plans
 from tests.awkward_tables import AwkwardTables
 from tests.comparison import assert_same_table, run_sql
@@ -47,3 +48,11 @@ def test_plan_matches_sql(spark, tables, name):
         actual = actual.drop_columns("id")
     assert expected.num_rows, "these tables give the plan nothing to find"
     assert_same_table(actual, expected)
+
+
+@pytest.mark.parametrize(
+    "name", ["stuck_sensors", "location_versions", "observation_versions", "temperature_anomalies"]
+)
+def test_the_method_for_large_groups_matches_sql_too(spark, tables, monkeypatch, name):
+    monkeypatch.setattr(skew, "LARGE_GROUP_ROWS", 1)
+    assert_same_table(PLANS[name](spark, tables).toArrow(), run_sql(STATEMENTS[name], tables))

@@ -35,13 +35,14 @@ def test_quantiles_are_values_close_to_the_exact_rank(spark, data_dir, stored):
 def test_active_locations_are_exact_while_they_are_few(spark, data_dir, stored):
     days, names = stored.fetched_at.dt.tz_convert(DEFAULT_ZONE).dt.date, stored.location_name
     assert tuples(climate.approx_active_locations(spark, data_dir)) == [
-        (day, (days == day).sum(), *(names[days.between(day - timedelta(back), day)].nunique() for back in (0, 6, 9999)))
+        (day, (days == day).sum(), *(names[days.between(day - timedelta(n), day)].nunique() for n in (0, 6, 9999)))
         for day in sorted(set(days))
     ]
 
 
 def test_many_active_locations_are_estimated_closely_whatever_the_repeats(spark):
-    rows = spark.range(300_000).selectExpr("string(id) AS location_name", "timestamp_seconds(id % 3 * 345600) AS fetched_at")
+    every_fourth_day = "timestamp_seconds(id % 3 * 4 * 86400) AS fetched_at"
+    rows = spark.range(300_000).selectExpr("string(id) AS location_name", every_fourth_day)
     estimates = tuples(sketches.active_locations(rows).drop("row_count"))
     exact = [(1e5, 1e5, 1e5), (1e5, 2e5, 2e5), (1e5, 2e5, 3e5)]
     assert [row[1:] for row in estimates] == [pytest.approx(counts, rel=0.05) for counts in exact]
@@ -60,5 +61,5 @@ def test_sample_is_repeatable_and_resembles_each_condition(spark, data_dir):
         assert sorted(part.slot) == list(range(1, min(len(whole), 200) + 1))
         assert part.weight.sum() == pytest.approx(len(whole))
         for column in ("hour_ts", "wind_kph", "pressure_mb"):
-            shares = [rows[column].sort_values().searchsorted(whole[column], "right") / len(rows) for rows in (part, whole)]
-            assert np.abs(shares[0] - shares[1]).max() <= 0.2
+            below = [rows[column].sort_values().searchsorted(whole[column], "right") for rows in (part, whole)]
+            assert np.abs(below[0] / len(part) - below[1] / len(whole)).max() <= 0.2
