@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import date, datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schema
@@ -25,7 +26,7 @@ from skyledger.sources.database import DatabaseTable
 from skyledger.sources.folders import Folder
 from skyledger.sources.observation_table import ObservationTable
 from skyledger.sources.provider import RETRY_DELAY_SECONDS, HttpTransport, Provider
-from skyledger.sources.quarantine import Quarantine
+from skyledger.sources.quarantine import Quarantine, RejectedInput
 from skyledger.streaming.ingest import start_ingest
 from skyledger.streaming.landing import LandingStream
 from skyledger.streaming.live_tables import LatestConditions, LiveHourlyMeans
@@ -118,6 +119,12 @@ class Run:
         initial = Folder(self.spark, self.args.initial).read(schema.OBSERVATION) if self.args.initial else None
         return ObservationTable(self.folder("table"), self.args.table_name, self.args.period_days, initial)
 
+    def existing_table(self) -> ObservationTable:
+        """The observation table, for commands that would take a mistyped folder for a table without rows."""
+        if not (self.args.initial or self.folder("table").exists()):
+            raise FileNotFoundError(f"there is no observation table in {self.args.table}")
+        return self.table()
+
     def stream(self) -> LandingStream:
         """The landing folder as a stream."""
         return LandingStream(self.folder("landing"), self.folder("checkpoint"), self.args.hourly)
@@ -148,7 +155,7 @@ def _fetch(run: Run) -> dict:
         this_hour = run.spark.range(1).select(*named(poll_hour=hour_start(hour_number(instant_literal(run.now)))))
         requests = fetch.plan_polls(run.locations(), this_hour)
     fetcher = fetch.Fetcher(FEEDS[args.feed], provider, run.folder("landing"), args.connections)
-    return {"requests": fetcher.fetch(requests, args.retry_failed)}
+    return asdict(fetcher.fetch(requests, args.retry_failed))
 
 
 @command("land-files", "feed", "input", "landing")
@@ -248,27 +255,27 @@ def _report(run: Run) -> dict:
     """Write all panels of one day's report."""
     args = run.args
     settings = reports.ReportSettings(args.zone, args.day, args.location, args.select, args.row_cap or None, run.now)
-    return {"status": reports.write_day_report(run.table().read(), run.folder("output"), settings)}
+    return {"status": reports.write_day_report(run.existing_table().read(), run.folder("output"), settings)}
 
 
 @command("publish", *TABLE, "output", "zone", "first-day", "last-day")
 def _publish(run: Run) -> None:
     """Publish the hourly grids of a range of days, replacing those days."""
-    args = run.args
-    reports.publish_day_reports(run.table().read(), run.folder("output"), args.zone, args.first_day, args.last_day)
+    args, observations = run.args, run.existing_table().read()
+    reports.publish_day_reports(observations, run.folder("output"), args.zone, args.first_day, args.last_day)
 
 
 @command("refresh-hourly", *TABLE, "output")
 def _refresh_hourly(run: Run) -> None:
     """Bring the stored hourly means up to date with the loads since their last refresh."""
-    table = run.table()
+    table = run.existing_table()
     upkeep.catch_up_hourly_means(upkeep.hourly_means_table(run.folder("output"), table.storage.period_days), table)
 
 
 @command("compact", *TABLE, "output")
 def _compact(run: Run) -> dict:
     """Rewrite the table for lookups, and write its constraint violations and control totals."""
-    table, output = run.table(), run.folder("output")
+    table, output = run.existing_table(), run.folder("output")
     (output / "control_totals").write(upkeep.compact(table, output / "violations"))
     return {"superseded_folders": table.storage.superseded_folders()}
 
@@ -276,7 +283,7 @@ def _compact(run: Run) -> dict:
 @command("export", *TABLE, "output")
 def _export(run: Run) -> None:
     """Export the table as JSON lines."""
-    upkeep.export_flat_records(run.table().read(), run.folder("output"))
+    upkeep.export_flat_records(run.existing_table().read(), run.folder("output"))
 
 
 @command("import-text", "input", "output", "quarantine", "strict", "zone")
@@ -302,5 +309,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
             subparser.add_argument(f"--{option}", **OPTIONS[option])
     args = parser.parse_args(arguments)
     function, _ = COMMANDS[args.command]
-    if (outcome := function(Run(args))) is not None:
+    try:
+        outcome = function(Run(args))
+    except (AnalysisException, FileExistsError, FileNotFoundError, RejectedInput, ValueError) as error:
+        parser.exit(1, f"skyledger {args.command}: {error}\n")
+    if outcome is not None:
         print(json.dumps(outcome))

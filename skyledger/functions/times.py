@@ -12,6 +12,7 @@ EPOCH_RANGE = (-62135596800, 253402300799)
 
 HOUR_MICROS = 3_600_000_000
 
+_UTC = "'UTC'"
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"\d\d:\d\d:\d\d(?:\.\d+)?"
 _OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
@@ -87,12 +88,16 @@ def clock_label(instant: str, zone: str) -> str:
     return f"substr(split_part(string({wall_clock(instant, zone)}), ' ', 2), 1, 5)"
 
 
+def format_sql_time(instant: str) -> str:
+    """``YYYY-MM-DD HH:MM:SS`` in UTC, with as many decimals as are needed."""
+    return f"string({wall_clock(instant, _UTC)})"
+
+
 def format_iso(instant: str) -> str:
     """ISO-8601 text in UTC that ends in ``+00:00``, with six decimals unless they are all zero."""
-    utc_clock = wall_clock(instant, "'UTC'")
     micros = f"pmod(unix_micros({instant}), 1000000)"
     fraction = f"if({micros} = 0, '', concat('.', lpad(string({micros}), 6, '0')))"
-    return f"concat(replace(substr(string({utc_clock}), 1, 19), ' ', 'T'), {fraction}, '+00:00')"
+    return f"concat(replace(substr({format_sql_time(instant)}, 1, 19), ' ', 'T'), {fraction}, '+00:00')"
 
 
 def parse_iso(text: str) -> str:

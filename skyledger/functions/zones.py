@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import cache
 
 from pyspark.sql import SparkSession
@@ -27,7 +28,10 @@ def zone_names() -> frozenset[str]:
 def zone_literal(setting: str | None) -> str:
     """The zone that one setting stands for, as a SQL constant: the default if unset, UTC if unknown."""
     name = DEFAULT_ZONE if setting is None else setting
-    return f"'{name if name in zone_names() else FALLBACK_ZONE}'"
+    if name not in zone_names():
+        logging.getLogger(__name__).warning("%r is not an IANA time zone, using %s", name, FALLBACK_ZONE)
+        name = FALLBACK_ZONE
+    return f"'{name}'"
 
 
 def resolve_zone(setting: str) -> str:

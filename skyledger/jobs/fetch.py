@@ -50,6 +50,14 @@ def with_recordings(feed: Feed, requests: DataFrame, payloads: DataFrame) -> Dat
     return requests.join(recordings, key, "left")
 
 
+@dataclass(frozen=True)
+class FetchReport:
+    """How many requests a run made, and how many of them failed in every attempt."""
+
+    requests: int
+    failed: int
+
+
 @dataclass(frozen=True)
 class Fetcher:
     """Fetches one feed into its landing folder, which must have no other writer.
@@ -73,11 +81,12 @@ class Fetcher:
         """Every attempt that has landed so far."""
         return self.landing.read_if_present(self.columns)
 
-    def fetch(self, requests: DataFrame, retry_failed: bool = False) -> int:
-        """Fetch the requests that haven't landed, or with ``retry_failed`` haven't succeeded, and count them."""
+    def fetch(self, requests: DataFrame, retry_failed: bool = False) -> FetchReport:
+        """Fetch the requests that haven't landed, or with ``retry_failed`` those that haven't succeeded."""
         key, landed = list(REQUEST_KEYS[self.feed]), self.landed()
         done = landed.where("succeeded") if retry_failed else landed
-        seq = f"{_last_seq(self.feed, landed)} + (position - 1) * {ATTEMPTS[self.feed.name]} + attempt"
+        last_seq = _last_seq(self.feed, landed)
+        seq = f"{last_seq} + (position - 1) * {ATTEMPTS[self.feed.name]} + attempt"
 
         pending = number_rows(requests.join(done.select(*key), key, "left_anti"), key, "position")
         count = pending.count()
@@ -86,7 +95,8 @@ class Fetcher:
             wave = pending.where(f"position > {fetched} AND position <= {fetched + self.wave_size}")
             attempts = self._attempts(wave.repartition(connections, "position"))
             self.landing.append(attempts.select(*named(**{self.feed.seq: seq}), "*").drop("position"))
-        return count
+        failures = self.landed().where(f"{self.feed.seq} > {last_seq} AND is_last AND NOT succeeded")
+        return FetchReport(count, failures.count())
 
     def _attempts(self, requests: DataFrame) -> DataFrame:
         columns = {"position": "bigint", **{name: kind for name, kind in self.columns.items() if name != self.feed.seq}}

@@ -83,15 +83,18 @@ def refresh_hours(
 
 
 def catch_up_hourly_means(hourly: VersionedTable, table: ObservationTable) -> None:
-    """Bring the hourly table in line with all loads since it was last refreshed, touching only their hours."""
-    current = table.storage.snapshot()
-    reflected = hourly.snapshot().note.get("observations_version")
-    observations, note = table.read(snapshot=current), {"observations_version": current.version}
-    if reflected is None:
+    """Bring the hourly table in line with all loads since it was last refreshed, touching only their hours.
+
+    It is built afresh the first time, and if the version that it last saw is no longer there to compare with.
+    """
+    current, seen = table.storage.snapshot(), hourly.snapshot().note
+    observations = table.read(snapshot=current)
+    note = {"source_version": current.version, "source_periods": current.period_versions}
+    previous = table.storage.snapshot(seen.get("source_version", 0))
+    if not previous.version or previous.period_versions != seen["source_periods"]:
         build_hourly_means(hourly, observations, note)
-    elif reflected < current.version:
-        changes = table.changes_between(table.storage.snapshot(reflected), current)
-        refresh_hours(hourly, observations, affected_hours(changes), note)
+    elif previous.version < current.version:
+        refresh_hours(hourly, observations, affected_hours(table.changes_between(previous, current)), note)
 
 
 def _with_fetch_hour(rows: DataFrame) -> DataFrame:

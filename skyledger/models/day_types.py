@@ -15,7 +15,9 @@ from skyledger.sources.folders import materialize
 
 DAY_TYPES = 6
 
-_MAX_STARTS = 3
+# A fit is good enough if no type is empty and the types leave at most this share of the variance unexplained.
+_GOOD_SHARE = 0.45
+_MAX_STARTS = 4
 
 
 def cluster_days(observations: DataFrame, types: int = DAY_TYPES) -> DataFrame:
@@ -41,9 +43,13 @@ def cluster_days(observations: DataFrame, types: int = DAY_TYPES) -> DataFrame:
 
 
 def _fit(features: DataFrame, types: int) -> KMeansModel:
-    """Start afresh a few times if a cluster ends up empty, which too few distinct days make unavoidable."""
+    """The first fit that is good enough, or else the best of a few. K-means can get stuck after a poor start."""
+    fits = []
     for seed in range(_MAX_STARTS):
         model = KMeans(k=types, seed=seed, maxIter=50, tol=0.02).fit(features)
-        if all(model.summary.clusterSizes):
-            break
-    return model
+        sizes = model.summary.clusterSizes
+        flaws = (not all(sizes), model.summary.trainingCost / (sum(sizes) * len(model.clusterCenters()[0])))
+        if flaws <= (False, _GOOD_SHARE):
+            return model
+        fits.append((flaws, seed, model))
+    return min(fits)[2]

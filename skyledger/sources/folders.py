@@ -107,7 +107,7 @@ class Folder:
         didn't get its name is discarded.
         """
         if self.exists():
-            raise FileExistsError(self.path)
+            raise FileExistsError(f"{self.path} exists already")
         draft_name = f"_draft-{uuid.uuid4().hex}"
         draft = Folder(self.spark, posixpath.join(posixpath.dirname(self.path), draft_name))
         try:
@@ -120,7 +120,7 @@ class Folder:
         stray_draft = self / draft_name
         if stray_draft.exists():
             self._file_system.delete(stray_draft._hadoop_path, True)
-            raise FileExistsError(self.path)
+            raise FileExistsError(f"{self.path} exists already")
 
     def rename_to(self, target: Folder) -> None:
         """Rename this folder within its file system."""

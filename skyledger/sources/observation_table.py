@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import logging
 from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
@@ -83,10 +84,15 @@ class ObservationTable:
             slices = itertools.batched(sorted(batch.keys_by_period), periods_per_write or len(batch.keys_by_period))
             reports = [self._write(numbered, batch, id_span, periods) for periods in slices]
         self.register()
-        return LoadReport(batch.records, sum(r.inserted for r in reports), sum(r.updated for r in reports))
+        report = LoadReport(batch.records, sum(r.inserted for r in reports), sum(r.updated for r in reports))
+        logging.getLogger(__name__).info("loaded %s into %s: %s", " and ".join(feeds), self.name, report)
+        return report
 
     def compact(self) -> None:
-        """Rewrite all rows so that each file holds its own range of locations, newest rows together."""
+        """Rewrite all rows so that each file holds its own range of locations, newest rows together.
+
+        If a load finishes in the meantime, this gives way to it with ``FileExistsError``.
+        """
         base = self.storage.snapshot()
         self.storage.replace(base, self._rows(base), note={"last_id": self._last_id(base)}, clustered=True)
         self.register()

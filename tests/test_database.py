@@ -39,6 +39,9 @@ def test_later_loads_update_rows_in_place_and_repeated_ones_change_nothing(spark
         ]
         assert tuples(table.read().where("location_name = 'A '"), "raw") == [("{}",)]
 
+        load_into_database(first.union(staged(spark, (0, "Late", None, None))), table, quarantine)
+        assert table.read().count() == 5
+
 
 def test_an_unknown_database_is_refused(spark):
     with pytest.raises(ValueError, match="jdbc:postgresql:"):

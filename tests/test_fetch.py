@@ -13,7 +13,7 @@ from pathlib import Path
 
 import pytest
 
-from skyledger.jobs.fetch import Fetcher, land_files, with_recordings
+from skyledger.jobs.fetch import Fetcher, FetchReport, land_files, with_recordings
 from skyledger.operators.backfill import plan_requests
 from skyledger.operators.feeds import HISTORY
 from skyledger.schema import TRACKED_LOCATION
@@ -87,7 +87,9 @@ def test_a_stopped_fetch_resumes_without_asking_twice(spark, folder, monkeypatch
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Folder, "append", land_and_stop)
         fetcher.fetch(requests)
-    assert [fetcher.fetch(requests), fetcher.fetch(requests), fetcher.fetch(requests, retry_failed=True)] == [1, 0, 1]
+    assert fetcher.fetch(requests) == FetchReport(requests=1, failed=0)
+    assert fetcher.fetch(requests) == FetchReport(requests=0, failed=0)
+    assert fetcher.fetch(requests, retry_failed=True) == FetchReport(requests=1, failed=1)
 
     landed = tuples(fetcher.landed(), "request_seq", "day(request_day)", "attempt")
     assert [row[1:] for row in landed] == [(1, 1), (2, 1), (2, 2), (3, 1), (2, 1), (2, 2)]

@@ -86,6 +86,17 @@ def test_hourly_means_follow_rows_that_updates_move_to_other_hours(spark, folder
     assert hourly.snapshot().period_versions == {"2026-02-28": 1, "2026-03-01": 2, "2026-03-03": 2}
 
 
+def test_compaction_changes_no_row_and_puts_a_location_in_one_file_per_day(spark, folder, table, quarantine):
+    for seq in (1, 2):
+        loads.load_staged(frame(spark, STAGED_ROW, [staged(seq, NOON, NOON + seq * HOUR)]), table, quarantine)
+    rows = table.read(provenance=True).sort("id").collect()
+    assert len(table.read().inputFiles()) == 2
+    for run in ("first", "second"):
+        assert tuples(upkeep.compact(table, folder / run), "row_count", "max_id") == [(2, 2)]
+    assert table.read(provenance=True).sort("id").collect() == rows
+    assert len(table.read().inputFiles()) == 1
+
+
 def test_an_export_loads_back_as_the_same_rows(spark, folder, table, quarantine):
     rows = observations(
         spark,
@@ -142,3 +153,9 @@ def test_command_line_runs_the_jobs_against_one_table(spark, folder, table, caps
 
     stored = ObservationTable(table.storage.folder, table.name).read().count()
     assert stored == spark.read.parquet(str(initial)).count() + ingested["inserted"] + backfilled["inserted"]
+
+
+def test_command_line_refuses_to_report_on_a_folder_without_a_table(folder, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        cli.main(["report", f"--table={folder.path}/typo", f"--output={folder.path}/report"])
+    assert "no observation table" in capsys.readouterr().err

@@ -6,6 +6,7 @@ from datetime import date, timedelta
 
 import pytest
 
+from skyledger.functions.text import figure
 from skyledger.jobs.reports import ReportSettings, publish_day_reports, write_day_report
 from skyledger.operators import views
 from skyledger.operators.windows import in_report_days
@@ -87,6 +88,11 @@ def test_an_empty_report_says_why(report, settings, expected):
     assert panel("grid") == []
 
 
+def test_headline_figures_show_the_exact_binary_value(spark):
+    values = spark.range(-9000, 120_000, 5).selectExpr("id / 100 AS value")
+    assert all(text == f"{value:.1f}" for value, text in tuples(values, "value", figure("value", 1)))
+
+
 def test_windows_use_elapsed_hours_and_stop_at_now(spark):
     cases = [
         (None, None, "2026-03-01 01:30+07:00", "2026-03-01 01:00+07:00", "01:30", 1),
