@@ -11,7 +11,7 @@ from skyledger.models.features import with_features
 from skyledger.operators.hourly import MEANS
 from skyledger.operators.panels import FLAT_TOLERANCE
 from skyledger.schema import MEASURES
-from skyledger.sources.folders import materialize
+from skyledger.sources.scratch import materialize
 
 DAY_TYPES = 6
 

@@ -12,7 +12,7 @@ from skyledger.functions.sql import named
 from skyledger.functions.times import hour_start
 from skyledger.models.features import limited, split_in_time, with_features
 from skyledger.operators.hourly import hours_back, observed_hours
-from skyledger.sources.folders import materialize
+from skyledger.sources.scratch import materialize
 
 # Each is 0 for ordinary weather, which is also what a missing value stands for.
 _FEATURES = (

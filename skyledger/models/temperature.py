@@ -17,7 +17,7 @@ from skyledger.functions.times import hour_start
 from skyledger.models.features import limited, split_in_time, with_features
 from skyledger.operators.hourly import hours_back, observed_hours
 from skyledger.schema import VALID_RANGES
-from skyledger.sources.folders import materialize
+from skyledger.sources.scratch import materialize
 
 LEAD_HOURS = 6
 PAST_DAYS = 7

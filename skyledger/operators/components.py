@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from skyledger.functions.sql import named
 from skyledger.operators.skew import look_up
 from skyledger.runtime import ship_with_tasks
-from skyledger.sources.folders import materialize
+from skyledger.sources.scratch import materialize
 
 EDGES_PER_TASK = 500_000
 

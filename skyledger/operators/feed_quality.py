@@ -10,7 +10,7 @@ from skyledger.operators.feeds import CURRENT
 from skyledger.operators.hourly import HOURLY_VALUES
 from skyledger.operators.runs import SEQ_BLOCK_BITS, Runs
 from skyledger.schema import KEY, MEASURES
-from skyledger.sources.folders import materialize
+from skyledger.sources.scratch import materialize
 
 
 def poll_reliability(locations: DataFrame, payloads: DataFrame) -> DataFrame:

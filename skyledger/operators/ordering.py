@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.sql import named, over
-from skyledger.sources.folders import materialize
+from skyledger.sources.scratch import materialize
 
 # monotonically_increasing_id() holds the partition number above this many bits of row number.
 _ROW_BITS = 33

@@ -13,7 +13,7 @@ from skyledger.operators.cleaning import leaves_of, reading_sections
 from skyledger.operators.feeds import BODY, BODY_IS_OBJECT, Feed, parse_bodies
 from skyledger.runtime import apply_required_settings
 from skyledger.schema import READING, VALID_RANGES
-from skyledger.sources.folders import materialize
+from skyledger.sources.scratch import materialize
 
 _RAW = JsonValue("parsed_raw")
 

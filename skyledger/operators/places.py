@@ -18,7 +18,7 @@ from skyledger.operators.points import CHRONOLOGICAL, IS_KNOWN_PLACE
 from skyledger.operators.runs import TIME_BLOCK_BITS, Runs
 from skyledger.operators.skew import look_up
 from skyledger.runtime import ship_with_tasks
-from skyledger.sources.folders import materialize
+from skyledger.sources.scratch import materialize
 
 NEIGHBOURS = 3
 NEIGHBOUR_KM = 100

@@ -19,7 +19,8 @@ from skyledger.schema import DEFAULT_LOCATION_NAME, RECENT_ROWS
 CHRONOLOGICAL = ("fetched_at", "id")
 NEWEST_FIRST = "fetched_at DESC, id DESC"
 
-POINT = ("location_name", "observed_at", "fetched_at")
+# Rows that are equal in these columns, nulls included, show the same point.
+POINT = ("fetched_at", "location_name", "observed_at")
 
 HAS_NAME = f"NOT {is_blank('location_name')}"
 IS_KNOWN_PLACE = f"{HAS_NAME} AND location_name != {text_literal(DEFAULT_LOCATION_NAME)}"
@@ -50,21 +51,16 @@ def newest_rows_per_location(rows: DataFrame, count: int = RECENT_ROWS) -> DataF
     return newest.select("position", *rows.columns)
 
 
-def count_repeated_points(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Of rows equal in ``POINT`` and ``keys``, the one with the highest id, with their number as ``copies``."""
-    group = [*keys, *POINT]
-    others = [column for column in rows.columns if column not in group]
-    kept = rows.groupBy(*group).agg(*named(kept=f"max_by({struct(others)}, id)", copies="count(*)"))
-    return kept.select(*group, "kept.*", "copies")
+def distinct_points(rows: DataFrame) -> DataFrame:
+    """Of the rows of each point, the one with the highest id."""
+    return top_per_group(rows, POINT, "id DESC", 1, "copy").drop("copy")
 
 
-def distinct_points(observations: DataFrame) -> DataFrame:
-    """Rows of the observation table without repeated points.
-
-    The table's key already makes timed rows distinct, so only the few untimed ones are shuffled.
-    """
-    untimed = top_per_group(observations.where("observed_at IS NULL"), POINT, "id DESC", 1, "copy").drop("copy")
-    return observations.where("observed_at IS NOT NULL").unionByName(untimed)
+def count_repeated_points(rows: DataFrame) -> DataFrame:
+    """Like ``distinct_points``, with the number of rows of each point as ``copies``."""
+    others = [column for column in rows.columns if column not in POINT]
+    kept = rows.groupBy(*POINT).agg(*named(kept=f"max_by({struct(others)}, id)", copies="count(*)"))
+    return kept.select(*POINT, "kept.*", "copies")
 
 
 def in_time_order(rows: DataFrame) -> DataFrame:

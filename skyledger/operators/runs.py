@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from skyledger.functions.sql import named, over, struct
 from skyledger.operators.skew import by_group_size
-from skyledger.sources.folders import materialize
+from skyledger.sources.scratch import materialize
 
 # Block sizes for positions that are microseconds (about 72 minutes) and sequence numbers (about a million).
 TIME_BLOCK_BITS = 32

@@ -10,7 +10,7 @@ from skyledger.operators.hourly import observed_hours
 from skyledger.operators.quantiles import exact_quantiles, histogram
 from skyledger.operators.runs import TIME_BLOCK_BITS, Runs
 from skyledger.operators.skew import by_group_size, look_up
-from skyledger.sources.folders import materialize
+from skyledger.sources.scratch import materialize
 
 # A sensor is stuck after this many equal readings over this many hours, with no longer pause between two.
 STUCK_READINGS = 6

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.sql import named, struct, text_literal
 from skyledger.operators.ordering import number_rows
 from skyledger.schema import OBSERVATION, RECORD
-from skyledger.sources.folders import materialize
+from skyledger.sources.scratch import materialize
 
 # Which record last wrote a row, how many records of that load had its key, and how far each feed has got.
 PROVENANCE = {

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import climate, sketches
 from skyledger.plans.reports import wind_pressure_points
-from skyledger.sources.folders import scratch_folder
 from skyledger.sources.inputs import read_input
+from skyledger.sources.scratch import ScratchFolder
 
 
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the daily climate table: temperatures, rain, peak wind and prevailing condition."""
     summaries = climate.daily_summary(read_input(spark, data_dir, "observations"))
-    return (scratch_folder(spark, "climate") / "daily_summary").store(summaries)
+    return (ScratchFolder(spark, "climate") / "daily_summary").store(summaries)
 
 
 def regional_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,15 +13,15 @@ from skyledger.jobs.fetch import Fetcher, plan_polls, with_recordings
 from skyledger.operators.backfill import plan_requests
 from skyledger.operators.feeds import CURRENT, HISTORY, Feed
 from skyledger.plans.workspace import BACKFILL_DAY
-from skyledger.sources.folders import scratch_folder
 from skyledger.sources.inputs import read_input, read_payloads
 from skyledger.sources.provider import Provider, RecordedTransport
+from skyledger.sources.scratch import ScratchFolder
 
 
 def _last_attempts(feed: Feed, requests: DataFrame, archive: DataFrame) -> DataFrame:
     # A recording doesn't check the key, so any will do.
     provider = Provider(RecordedTransport(), access_key=secrets.token_hex(), retry_delay=0)
-    fetcher = Fetcher(feed, provider, scratch_folder(requests.sparkSession, "fetch") / "landing")
+    fetcher = Fetcher(feed, provider, ScratchFolder(requests.sparkSession, "fetch") / "landing")
     fetcher.fetch(with_recordings(feed, requests, archive))
     return fetcher.landed().where("is_last")
 

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import places
-from skyledger.sources.folders import scratch_folder
 from skyledger.sources.inputs import read_input
+from skyledger.sources.scratch import ScratchFolder
 
 
 def location_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the location dimension: when each name had which region and country."""
     history = places.location_history(read_input(spark, data_dir, "observations"))
-    return (scratch_folder(spark, "dimension") / "location_versions").store(history)
+    return (ScratchFolder(spark, "dimension") / "location_versions").store(history)
 
 
 def location_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:

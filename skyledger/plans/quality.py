@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import feed_quality, series_quality
 from skyledger.operators.feeds import CURRENT, HISTORY, Feed
-from skyledger.sources.folders import scratch_folder
 from skyledger.sources.inputs import read_input, read_payloads
+from skyledger.sources.scratch import ScratchFolder
 
 
 def _records(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
@@ -33,7 +33,7 @@ def shared_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def observation_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the revision history that the upsert discards."""
     history = feed_quality.revision_history(_records(spark, data_dir, CURRENT))
-    return (scratch_folder(spark, "versions") / "observation_versions").store(history)
+    return (ScratchFolder(spark, "versions") / "observation_versions").store(history)
 
 
 def observation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ GROUP BY location_name HAVING places >= 2"""
 def numbered_runs(rows: str, keys: str, order: str, values: str, also_breaks: str = "false") -> str:
     """The rows with the number of the run of equal values that each belongs to."""
     return f"""
-    SELECT *, (count(*) FILTER (is_start) OVER (PARTITION BY {keys} ORDER BY {order}))::INT AS run
+    SELECT *, (sum(is_start::INT) OVER (PARTITION BY {keys} ORDER BY {order}))::INT AS run
     FROM (SELECT *, lag(row({values})) OVER series IS DISTINCT FROM row({values}) OR {also_breaks} AS is_start
           FROM {rows} WINDOW series AS (PARTITION BY {keys} ORDER BY {order}))"""
 

@@ -11,8 +11,8 @@ from skyledger.operators import hourly, panels, points
 from skyledger.operators.windows import Reports, in_report_days
 from skyledger.plans.workspace import REPORT_TIME
 from skyledger.schema import REPORT_COLUMNS
-from skyledger.sources.folders import scratch_folder
 from skyledger.sources.inputs import read_input
+from skyledger.sources.scratch import ScratchFolder
 
 
 def scan_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def hourly_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def day_report(spark: SparkSession, data_dir: str, now: datetime = REPORT_TIME) -> DataFrame:
     """Write all panels of the latest day's report over every location, and return its gap-filled hourly grid."""
-    output = scratch_folder(spark, "day-report") / "report"
+    output = ScratchFolder(spark, "day-report") / "report"
     settings = reports.ReportSettings(row_cap=None, now=now)
     reports.write_day_report(read_input(spark, data_dir, "observations"), output, settings)
     return (output / "grid").read(reports.GRID)
@@ -40,7 +40,7 @@ def day_report(spark: SparkSession, data_dir: str, now: datetime = REPORT_TIME)
 
 def publish_day_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the gap-filled grid of every day and location, and return it read back."""
-    output = scratch_folder(spark, "published") / "day_reports"
+    output = ScratchFolder(spark, "published") / "day_reports"
     return reports.publish_day_reports(scan_observations(spark, data_dir), output).read()
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.sql import named
 from skyledger.functions.times import local_hour_of_day, wall_clock
-from skyledger.operators import backfill, cleaning_trace, hourly, panels, points, table_checks, views, windows
+from skyledger.operators import backfill, cleaning_trace, panels, points, table_checks, views, windows
 from skyledger.operators.feeds import CURRENT, HISTORY
 from skyledger.operators.windows import Reports
 from skyledger.plans.reports import hourly_means, scan_observations
@@ -117,4 +117,5 @@ def dry_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_observation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report day's single newest observation over all locations, which its headline shows."""
-    return panels.newest_row(hourly.report_points(scan_observations(spark, data_dir)), Reports.every_day())
+    rows = windows.in_report_days(scan_observations(spark, data_dir).where(points.HAS_NAME))
+    return panels.newest_row(rows, Reports.every_day())

@@ -9,10 +9,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.sql import text_literal
-from skyledger.sources.folders import Folder, scratch_folder
+from skyledger.sources.folders import Folder
 from skyledger.sources.inputs import input_path, read_input
 from skyledger.sources.observation_table import ObservationTable
 from skyledger.sources.quarantine import Quarantine
+from skyledger.sources.scratch import ScratchFolder
 from skyledger.sources.versioned import period_days_for
 
 # The clock that plans use unless they are given another, so that their results can be reproduced.
@@ -28,7 +29,7 @@ class Workspace:
     def __init__(self, spark: SparkSession, data_dir: str, purpose: str) -> None:
         self.spark = spark
         self.data_dir = data_dir
-        self.folder = scratch_folder(spark, purpose)
+        self.folder = ScratchFolder(spark, purpose)
         self.quarantine = Quarantine(self.folder / "quarantine")
 
     def path(self, table: str) -> Folder:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import posixpath
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -126,33 +125,3 @@ class Folder:
         """Rename this folder within its file system."""
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"cannot rename {self.path} to {target.path}")
-
-
-def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
-    """A new folder that all executors can reach, under ``spark.checkpoint.dir``. It goes when Spark exits."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that the whole cluster shares")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-"))
-        root = context.getCheckpointDir()
-    folder = (Folder(spark, root) / f"skyledger-{purpose}-{uuid.uuid4().hex}").create()
-    folder._file_system.deleteOnExit(folder._hadoop_path)
-    return folder
-
-
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Cut the lineage by writing rows to a scratch folder, where they outlive any executor."""
-    return (scratch_folder(rows.sparkSession, purpose) / "rows").store(rows)
-
-
-@contextmanager
-def spooled(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
-    """Like ``materialize``, but the scratch folder goes as soon as the block ends, as a long-lived job needs."""
-    folder = scratch_folder(rows.sparkSession, purpose)
-    try:
-        yield (folder / "rows").store(rows)
-    finally:
-        folder._file_system.cancelDeleteOnExit(folder._hadoop_path)
-        folder._file_system.delete(folder._hadoop_path, True)

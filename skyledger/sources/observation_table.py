@@ -16,7 +16,8 @@ from skyledger.operators import upsert
 from skyledger.runtime import cached
 from skyledger.schema import OBSERVATION
 from skyledger.sources.catalog import register_table, split_table_name
-from skyledger.sources.folders import Folder, spooled
+from skyledger.sources.folders import Folder
+from skyledger.sources.scratch import spooled
 from skyledger.sources.versioned import Snapshot, VersionedTable
 
 

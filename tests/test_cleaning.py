@@ -43,7 +43,8 @@ def test_numbers_are_coerced_by_json_type_and_nulled_outside_their_range(spark,
 
 def test_texts_are_stripped_at_the_ends_and_a_missing_name_gets_the_default(spark):
     default = "St John's ${home} \\"
-    names = {"\t New  Town\u3000\x1f": "New  Town", "\u200bx": "\u200bx", 0: "0", 30.0: "30.0", True: "true", "[1]": "[1]"}
+    names = {"\t New  Town\u3000\x1f": "New  Town", "\u200bx": "\u200bx"}
+    names |= {0: "0", 30.0: "30.0", True: "true", "[1]": "[1]"}
     bodies = [{"location": {"name": name}} for name in [*names, " ", None, [1], {"a": 1}]] + [{}]
     assert cleaned(spark, "location_name", bodies, default_name=default) == [*names.values()] + [default] * 5
 

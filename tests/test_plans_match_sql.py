@@ -1,7 +1,11 @@
-"""Every plan with a SQL statement gives that statement's result, on realistic and on awkward tables."""
+"""Every plan with a SQL statement gives that statement's result, on realistic and on awkward tables.
+
+A plan's statement is the constant with its name in capitals, in the ``_sql`` module beside it.
+"""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -22,7 +26,7 @@ STATEMENTS = {
 }
 
 
-@pytest.fixture(scope="session", params=["realistic", "awkward"])
+@pytest.fixture(scope="module", params=["realistic", "awkward"])
 def tables(request, data_dir, tmp_path_factory):
     return data_dir if request.param == "realistic" else AwkwardTables(seed=1).write(tmp_path_factory.mktemp("awkward"))
 
@@ -40,14 +44,28 @@ def assert_sound_ids(result: pa.Table, tables: str) -> None:
         assert all(row["stored_id"] in (None, row["id"]) for row in rows)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_plan_matches_sql(spark, tables, name):
-    actual, expected = PLANS[name](spark, tables).toArrow(), run_sql(STATEMENTS[name], tables)
-    if "id" in actual.column_names and "id" not in expected.column_names:
-        assert_sound_ids(actual, tables)
-        actual = actual.drop_columns("id")
-    assert expected.num_rows, "these tables give the plan nothing to find"
-    assert_same_table(actual, expected)
+class TestEveryPlan:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark, tables):
+        """The selected plans, run a few at a time, since one alone leaves most cores idle on tables this small."""
+        selected = {item.callspec.params["name"] for item in request.session.items if item.cls is cls}
+        pool = ThreadPoolExecutor(4)
+        yield {
+            name: pool.submit(lambda plan: plan(spark, tables).toArrow(), PLANS[name])
+            for name in STATEMENTS
+            if name in selected
+        }
+        pool.shutdown(cancel_futures=True)
+
+    @pytest.mark.parametrize("name", STATEMENTS)
+    def test_matches_sql(self, results, tables, name):
+        actual, expected = results[name].result(), run_sql(STATEMENTS[name], tables)
+        if "id" in actual.column_names and "id" not in expected.column_names:
+            assert_sound_ids(actual, tables)
+            actual = actual.drop_columns("id")
+        assert expected.num_rows, "these tables give the plan nothing to find"
+        assert_same_table(actual, expected)
 
 
 @pytest.mark.parametrize(

@@ -8,7 +8,7 @@ import pytest
 
 from skyledger.functions.text import figure
 from skyledger.jobs.reports import ReportSettings, publish_day_reports, write_day_report
-from skyledger.operators import views
+from skyledger.operators import points, views
 from skyledger.operators.windows import in_report_days
 from skyledger.plans.views import dashboard_views
 from skyledger.schema import REPORT_REQUEST
@@ -88,6 +88,14 @@ def test_an_empty_report_says_why(report, settings, expected):
     assert panel("grid") == []
 
 
+def test_only_rows_equal_in_name_and_both_times_are_one_point(spark):
+    timed, untimed = {"fetched_at": NOON}, {"fetched_at": NOON, "observed_at": None}
+    refetched = {"fetched_at": NOON + HOUR, "observed_at": NOON}
+    rows = observations(spark, [timed, timed, untimed, untimed, refetched, {**timed, "location_name": "a"}])
+    assert tuples(points.distinct_points(rows), "id") == [(2,), (4,), (5,), (6,)]
+    assert tuples(points.count_repeated_points(rows), "id", "copies") == [(2, 2), (4, 2), (5, 1), (6, 1)]
+
+
 def test_headline_figures_show_the_exact_binary_value(spark):
     values = spark.range(-9000, 120_000, 5).selectExpr("id / 100 AS value")
     assert all(text == f"{value:.1f}" for value, text in tuples(values, "value", figure("value", 1)))

@@ -10,7 +10,7 @@ import pytest
 
 from skyledger.operators.skew import look_up
 from skyledger.plans import payloads, reports, views
-from skyledger.sources.folders import scratch_folder, spooled
+from skyledger.sources.scratch import ScratchFolder, spooled
 
 
 @pytest.fixture
@@ -52,7 +52,9 @@ def test_json_is_parsed_once_and_inside_the_jvm(spark, data_dir, plan_of, plan):
 
 
 @pytest.mark.parametrize("plan", [reports.recent_rows_per_location, reports.latest_rows, views.dashboard_views])
-def test_top_rows_are_cut_before_the_shuffle_without_reading_the_audit_copy(spark, data_dir, plan_of, plan):
+def test_top_rows_are_cut_before_the_shuffle_and_raw_is_not_read(spark, data_dir, plan_of, monkeypatch, plan):
+    # Without the cut in its lineage, the plan shows every step from the scan on.
+    monkeypatch.setattr("skyledger.operators.views.materialize", lambda rows, purpose: rows)
     physical = plan_of(plan(spark, data_dir))
     assert re.search(r"row_number\(\), 500?, Partial", physical)
     assert "raw:string" not in physical
@@ -60,7 +62,7 @@ def test_top_rows_are_cut_before_the_shuffle_without_reading_the_audit_copy(spar
 
 
 def test_scratch_data_lies_in_the_shared_folder_and_spooled_rows_are_removed(spark):
-    shared = spark.conf.get("spark.checkpoint.dir", None) or Path(scratch_folder(spark, "test").path).parent
+    shared = spark.conf.get("spark.checkpoint.dir", None) or Path(ScratchFolder(spark, "test").path).parent
     with spooled(spark.range(3), "test") as rows:
         files = [Path(urlparse(uri).path) for uri in rows.inputFiles()]
         assert all(file.exists() and file.is_relative_to(urlparse(str(shared)).path) for file in files)
