@@ -106,9 +106,21 @@ class Run:
         """The path given for an option."""
         return Folder(self.spark, getattr(self.args, option))
 
+    def source(self, option: str, columns: schema.Columns) -> Folder:
+        """The Parquet path given for an option. Spark would read columns that it lacks as null, and load nothing."""
+        folder = self.folder(option)
+        found = self.spark.read.parquet(folder.path, recursiveFileLookup=True).columns
+        if missing := [column for column in columns if column not in found]:
+            raise ValueError(f"--{option} {folder.path} lacks the columns {', '.join(missing)}")
+        return folder
+
+    def rows(self, option: str, columns: schema.Columns) -> DataFrame:
+        """The Parquet table given for an option."""
+        return self.source(option, columns).read(columns)
+
     def locations(self) -> DataFrame:
         """The tracked locations."""
-        return self.folder("locations").read(schema.TRACKED_LOCATION)
+        return self.rows("locations", schema.TRACKED_LOCATION)
 
     def quarantine(self) -> Quarantine:
         """The quarantine."""
@@ -116,7 +128,7 @@ class Run:
 
     def table(self) -> ObservationTable:
         """The observation table."""
-        initial = Folder(self.spark, self.args.initial).read(schema.OBSERVATION) if self.args.initial else None
+        initial = self.rows("initial", schema.OBSERVATION) if self.args.initial else None
         return ObservationTable(self.folder("table"), self.args.table_name, self.args.period_days, initial)
 
     def existing_table(self) -> ObservationTable:
@@ -164,10 +176,19 @@ def _land_files(run: Run) -> None:
     fetch.land_files(FEEDS[run.args.feed], run.folder("input"), run.folder("landing"))
 
 
+@command("triage", "feed", "landing", "quarantine", "strict", "output")
+def _triage(run: Run) -> dict:
+    """Validate landed responses without loading them."""
+    feed = FEEDS[run.args.feed]
+    verdicts = loads.triage(feed, run.rows("landing", feed.columns), run.quarantine(), run.folder("output"))
+    return dict(verdicts.groupBy("verdict").count().collect())
+
+
 @command("ingest", "landing", *LOAD, "default-name")
 def _ingest(run: Run) -> dict:
     """Clean landed current-conditions responses and upsert them."""
-    return asdict(loads.ingest_current(run.folder("landing"), run.table(), run.quarantine(), run.args.default_name))
+    landing = run.source("landing", CURRENT.columns)
+    return asdict(loads.ingest_current(landing, run.table(), run.quarantine(), run.args.default_name))
 
 
 @command("backfill", "locations", "today", "landing", *LOAD, "default-name", "periods-per-write")
@@ -176,7 +197,7 @@ def _backfill(run: Run) -> dict:
     report = loads.backfill_history(
         run.locations(),
         run.today,
-        run.folder("landing"),
+        run.source("landing", HISTORY.columns),
         run.table(),
         run.quarantine(),
         run.args.default_name,
@@ -188,7 +209,7 @@ def _backfill(run: Run) -> dict:
 def _staged_rows(run: Run) -> DataFrame:
     if run.args.json:
         return upkeep.read_flat_records(run.folder("input")).withColumnRenamed("id", "load_seq")
-    return run.folder("input").read(schema.STAGED_ROW)
+    return run.rows("input", schema.STAGED_ROW)
 
 
 @command("load", "input", "json", "source", *LOAD)
@@ -217,7 +238,7 @@ def _dump_database(run: Run) -> None:
 @command("rebuild", "current", "history", *LOAD, "default-name")
 def _rebuild(run: Run) -> dict:
     """Rebuild a lost table from the archives of both feeds."""
-    archives = {CURRENT: run.folder("current"), HISTORY: run.folder("history")}
+    archives = {feed: run.source(name, feed.columns) for name, feed in FEEDS.items()}
     return asdict(loads.rebuild(archives, run.table(), run.quarantine(), run.args.default_name))
 
 
@@ -227,8 +248,8 @@ def _run_all(run: Run) -> dict:
     days = full_run.ingest_and_report(
         run.locations(),
         run.today,
-        run.folder("current"),
-        run.folder("history"),
+        run.source("current", CURRENT.columns),
+        run.source("history", HISTORY.columns),
         run.table(),
         run.quarantine(),
         run.folder("output"),
@@ -289,7 +310,7 @@ def _export(run: Run) -> None:
 @command("import-text", "input", "output", "quarantine", "strict", "zone")
 def _import_text(run: Run) -> None:
     """Turn an untyped export into typed report rows."""
-    exported = run.folder("input").read(schema.EXPORTED_ROW)
+    exported = run.rows("input", schema.EXPORTED_ROW)
     upkeep.import_text_export(exported, run.folder("output"), run.quarantine(), run.args.zone)
 
 

@@ -13,11 +13,12 @@ from skyledger.operators.flat_records import text_export_rejects, to_flat_record
 from skyledger.operators.hourly import HOUR_KEY, MEANS
 from skyledger.operators.skew import look_up
 from skyledger.operators.table_checks import constraint_violations, control_totals
-from skyledger.runtime import cached, run_together
+from skyledger.runtime import run_together
 from skyledger.schema import FLAT_RECORD, MEASURES, ddl
 from skyledger.sources.folders import Folder
 from skyledger.sources.observation_table import ObservationTable
 from skyledger.sources.quarantine import Quarantine
+from skyledger.sources.scratch import spooled
 from skyledger.sources.versioned import VersionedTable
 
 HOURLY_MEAN = {
@@ -76,10 +77,9 @@ def refresh_hours(
     hourly: VersionedTable, observations: DataFrame, hours: DataFrame, note: Mapping[str, Any] | None = None
 ) -> None:
     """Recompute these location-hours from the loaded observations, and delete those left without rows."""
-    with cached(hours):
-        since = hours.selectExpr("min(hour_ts)").scalar()
-        recent = _with_fetch_hour(observations.where(observations.fetched_at >= since))
-        hourly.merge(_means(look_up(recent, hours, HOUR_KEY, "left_semi")), hours, hourly.periods_in(hours), note)
+    since = hours.selectExpr("min(hour_ts)").scalar()
+    recent = _with_fetch_hour(observations.where(observations.fetched_at >= since))
+    hourly.merge(_means(look_up(recent, hours, HOUR_KEY, "left_semi")), hours, hourly.periods_in(hours), note)
 
 
 def catch_up_hourly_means(hourly: VersionedTable, table: ObservationTable) -> None:
@@ -94,7 +94,8 @@ def catch_up_hourly_means(hourly: VersionedTable, table: ObservationTable) -> No
     if not previous.version or previous.period_versions != seen["source_periods"]:
         build_hourly_means(hourly, observations, note)
     elif previous.version < current.version:
-        refresh_hours(hourly, observations, affected_hours(table.changes_between(previous, current)), note)
+        with spooled(affected_hours(table.changes_between(previous, current)), "hours") as hours:
+            refresh_hours(hourly, observations, hours, note)
 
 
 def _with_fetch_hour(rows: DataFrame) -> DataFrame:

@@ -1 +1 @@
-"""DataFrame transforms. They know nothing about where their input lives or where results go."""
+"""DataFrame transforms. They don't know where input and results live, though some use scratch files."""

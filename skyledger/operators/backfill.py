@@ -40,9 +40,13 @@ def plan_requests(locations: DataFrame, today: date, default_start: date = DEFAU
     return days.selectExpr("location_id", "date_add(first_day, step) AS request_day", "location_query", "start_rule")
 
 
-def wanted_responses(payloads: DataFrame, requests: DataFrame) -> DataFrame:
-    """The history responses that answer a planned request."""
-    return payloads.join(requests.select(*REQUEST_KEY), REQUEST_KEY, "left_semi")
+def wanted_responses(payloads: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The history responses for a day within their location's range.
+
+    Joining the ranges and not the single requests keeps the other side at one row per location.
+    """
+    in_range = payloads.request_day.between(ranges.first_day, ranges.last_day)
+    return payloads.join(ranges, [payloads.location_id == ranges.location_id, in_range], "left_semi")
 
 
 def missing_days(requests: DataFrame, payloads: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from skyledger.operators.ordering import top_per_group
 from skyledger.operators.panels import FLAT_TOLERANCE
 from skyledger.operators.points import IS_KNOWN_PLACE
 from skyledger.operators.skew import look_up
+from skyledger.sources.scratch import materialize
 
 MAX_BRIDGED_HOURS = 6
 MAX_DRY_HOURS_IN_EVENT = 2
@@ -31,8 +32,10 @@ _HOUR_BY_HOUR = over(["location_name"], "hour")
 
 
 def daily_summary(observations: DataFrame, zone: str | None = None) -> DataFrame:
-    """Per location and local day: extremes of single readings, means and rain from hourly means, and the
-    most frequent condition."""
+    """Each location's local days, with their most frequent condition.
+
+    Extremes are those of single readings. Means and the rain total come from hourly means.
+    """
     day = ["location_name", "local_day"]
     rows = observations.where(_IS_TIMED).select("*", *named(local_day=local_day("observed_at", zone_literal(zone))))
     hours = rows.groupBy(*day, *named(hour=hour_number("observed_at"))).agg(
@@ -142,7 +145,8 @@ def condition_transitions(observations: DataFrame) -> DataFrame:
         "from_condition",
         *named(to_condition=f"lead(from_condition) {_HOUR_BY_HOUR}", span=f"lead(hour) {_HOUR_BY_HOUR} - hour"),
     )
-    pairs = steps.where("span = 1").groupBy("from_condition", "to_condition").agg(*named(transitions="count(*)"))
+    counted = steps.where("span = 1").groupBy("from_condition", "to_condition").agg(*named(transitions="count(*)"))
+    pairs = materialize(counted, "transitions")
     totals = pairs.groupBy("from_condition").agg(*named(total="sum(transitions)"))
     with_totals = look_up(pairs, totals, ["from_condition"])
     return with_totals.selectExpr("* EXCEPT (total)", "transitions / total AS probability")

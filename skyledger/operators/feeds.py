@@ -38,7 +38,12 @@ def _object_or_empty(value: JsonValue) -> str:
 
 
 class Feed(ABC):
-    """One kind of provider response: how it is landed, judged and turned into records."""
+    """One kind of provider response: how it is landed, checked and turned into records.
+
+    ``columns`` are those of its landed files, among which ``seq`` numbers the responses in order of arrival.
+    ``location`` and ``weather`` tell where those sections lie in a row of ``readings``, and
+    ``audited_weather`` is a map of the weather members that the audit copy keeps.
+    """
 
     name: str
     seq: str
@@ -75,7 +80,9 @@ class Feed(ABC):
         """
         usable = self.triage(payloads).where("verdict = 'ok'").withColumnRenamed("fetched_at", "landed_at")
         location, weather, condition = reading_sections(BODY["location"], self.weather)
-        return clean(self._split(clean(usable, location, default_name=default_name)), weather, condition)
+        # The location is cleaned once per response, the rest once per reading.
+        located = clean(usable, location, default_name=default_name)
+        return clean(self._split(located), weather, condition)
 
     def leaves(self) -> dict[str, JsonValue]:
         """Where each cleaned column's value, as received, lies in a row of ``readings``."""

@@ -14,13 +14,15 @@ from skyledger.schema import KEY, READING
 _COMPARED = [column for column in READING if column not in KEY]
 
 
-def _outcomes(checked: DataFrame, writes: DataFrame, observations: DataFrame) -> DataFrame:
-    """Each checked row with its ``action``, the ``stored_id`` it meets and its key's row of ``writes``."""
-    stored = observations.where("observed_at IS NOT NULL").selectExpr(
-        "location_name", "observed_at AS key_time", "'' AS key_origin", "id AS stored_id"
-    )
-    keys = writes.drop(*(column for column in READING if column != "location_name"))
-    matched = look_up(upsert.with_match_key(checked), keys.join(stored, MATCH_KEY, "left"), MATCH_KEY, "left")
+def _outcomes(staged: DataFrame, observations: DataFrame) -> DataFrame:
+    """Each staged row with its ``action``, and its key's first and last write, serial number and ``stored_id``."""
+    writes = upsert.last_writes(staged_records(staged), [STAGED_FEED])
+    batch = upsert.profile_writes(writes)
+    without_values = writes.select(*MATCH_KEY, "first", "last_feed", "last_seq")
+    numbered, _ = upsert.number_writes(without_values, [STAGED_FEED], batch)
+    matches = upsert.match_stored(upsert.with_provenance(observations), numbered, batch)
+    keys = numbered.join(matches, "serial", "left")
+    matched = look_up(upsert.with_match_key(check_staged(staged)), keys, MATCH_KEY, "left")
     action = """CASE
         WHEN reason IS NOT NULL THEN 'rejected'
         WHEN stored_id IS NULL AND seq = first.seq THEN 'inserted'
@@ -31,14 +33,12 @@ def _outcomes(checked: DataFrame, writes: DataFrame, observations: DataFrame) ->
 
 def receipts(staged: DataFrame, observations: DataFrame) -> DataFrame:
     """For each staged row: what the load does with it, the id of its table row, and whether its values last."""
-    writes = upsert.last_writes(staged_records(staged), [STAGED_FEED])
-    numbered, _ = upsert.number_writes(writes, [STAGED_FEED], upsert.profile_writes(writes))
     of_accepted_row = {
         "id": f"coalesce(stored_id, {upsert.last_id(observations)} + serial)",
         "stored_id": "stored_id",
         "inserted_by": "if(stored_id IS NULL, first.seq, NULL)",
     }
-    return _outcomes(check_staged(staged), numbered, observations).selectExpr(
+    return _outcomes(staged, observations).selectExpr(
         "seq AS load_seq",
         "action",
         *(f"if(reason IS NULL, {value}, NULL) AS {name}" for name, value in of_accepted_row.items()),
@@ -48,8 +48,7 @@ def receipts(staged: DataFrame, observations: DataFrame) -> DataFrame:
 
 def batch_counts(staged: DataFrame, observations: DataFrame) -> DataFrame:
     """The load log: per load call, the rows processed, inserted, updated and rejected, and the times they span."""
-    writes = upsert.last_writes(staged_records(staged), [STAGED_FEED])
-    return _outcomes(check_staged(staged), writes, observations).groupBy("batch_id").agg(
+    return _outcomes(staged, observations).groupBy("batch_id").agg(
         *named(
             processed="count_if(action != 'rejected')",
             inserted="count_if(action = 'inserted')",
@@ -62,8 +61,7 @@ def batch_counts(staged: DataFrame, observations: DataFrame) -> DataFrame:
 
 
 def change_feed(staged: DataFrame, observations: DataFrame) -> DataFrame:
-    """The stored rows that a load would alter: which columns, how many values it erases or fills, and
-    whether the fetch time moves backwards."""
+    """The stored rows that a load would alter: the columns, the values erased or filled, and any step back in time."""
     winners = staged_records(staged).where("observed_at IS NOT NULL").groupBy(*KEY).agg(
         *named(load_seq="max(seq)", new=f"max_by({struct(_COMPARED)}, seq)")
     )

@@ -67,8 +67,9 @@ def _sites_within_radius(searches: DataFrame, sites: DataFrame) -> DataFrame:
     def cube(coordinate: str) -> str:
         return f"floor(({coordinate}) / pow(4, level))"
 
-    levels = searches.selectExpr("collect_set(level)").scalar()
-    gridded = sites.withColumn("levels", levels).selectExpr("*", "explode(levels) AS level").select(
+    # Between millimetres and the size of the Earth there are fewer than twenty levels.
+    levels = searches.selectExpr("array_join(collect_set(level), ', ')").collect()[0][0]
+    gridded = sites.selectExpr("*", f"explode(CAST(array({levels}) AS array<bigint>)) AS level").select(
         "level", "names", *named(other_lat="lat", other_lon="lon", **{axis: cube(at) for axis, at in axes.items()})
     )
     # The straight line between two points is no longer than their distance over the surface.
@@ -76,7 +77,8 @@ def _sites_within_radius(searches: DataFrame, sites: DataFrame) -> DataFrame:
     for axis, at in axes.items():
         touched = f"explode(sequence({cube(f'{at} - {reach}')}, {cube(f'{at} + {reach}')}))"
         searches = searches.select("*", *named(**{axis: touched}))
-    pairs = searches.join(gridded, ["level", *axes])
+    # Spark estimates both sides at their size before exploding, which could tempt it to broadcast one.
+    pairs = searches.join(gridded.hint("merge"), ["level", *axes])
     return pairs.select("*", *named(distance_km=distance_km("lat", "lon", "other_lat", "other_lon"))).where(
         "distance_km <= radius"
     )

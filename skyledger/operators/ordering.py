@@ -13,6 +13,15 @@ from skyledger.sources.scratch import materialize
 # monotonically_increasing_id() holds the partition number above this many bits of row number.
 _ROW_BITS = 33
 
+# The most rows of one group that the partitions together may hand to the task that picks its top rows.
+_MAX_FINALISTS = 10_000_000
+_NEGLIGIBLE_COUNT = 10
+
+
+def limit_finalists(rows: DataFrame, count: int) -> DataFrame:
+    """The rows in few enough partitions that each can put forward ``count`` of them. Nothing is shuffled."""
+    return rows if count <= _NEGLIGIBLE_COUNT else rows.coalesce(max(_MAX_FINALISTS // count, 1))
+
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: str, count: int, position: str) -> DataFrame:
     """The first ``count`` rows of each group under a total order, numbered from 1 in the column ``position``.
@@ -29,7 +38,7 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: str, count: int,
         shares = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
         salted = rows.select("*", *named(_salt=f"pmod(xxhash64(*), {shares})"))
         rows = first_rows(salted, [*keys, "_salt"]).drop("_salt", position)
-    return first_rows(rows, keys)
+    return first_rows(limit_finalists(rows, count), keys)
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], position: str) -> DataFrame:

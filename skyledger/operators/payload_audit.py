@@ -32,9 +32,9 @@ _MAX_JSON_DEPTH = 1000
 
 
 def delivery_verdicts(feed: Feed, payloads: DataFrame) -> DataFrame:
-    """Each response's verdict and how often it was delivered. Bodies are judged in place, not shuffled."""
-    verdicts = feed.triage(payloads).groupBy(feed.seq, "verdict").agg(*named(deliveries="count(*)"))
-    return verdicts.selectExpr(f"'{feed.name}' AS feed", f"{feed.seq} AS seq", "deliveries", "verdict")
+    """Each response once, with its ``verdict`` and ``deliveries``. Only unusable ones keep their body."""
+    checked = feed.triage(payloads).selectExpr("* EXCEPT (body)", "if(verdict = 'ok', NULL, body) AS body")
+    return checked.groupBy(*feed.columns, "verdict").agg(*named(deliveries="count(*)"))
 
 
 def audit_copies(feed: Feed, payloads: DataFrame) -> DataFrame:

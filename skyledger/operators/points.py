@@ -11,7 +11,7 @@ from skyledger.functions.sql import named, over, struct, text_literal
 from skyledger.functions.text import is_blank
 from skyledger.functions.times import local_day, local_hour_of_day
 from skyledger.functions.zones import zone_literal
-from skyledger.operators.ordering import number_rows, top_per_group
+from skyledger.operators.ordering import limit_finalists, number_rows, top_per_group
 from skyledger.operators.skew import look_up
 from skyledger.schema import DEFAULT_LOCATION_NAME, RECENT_ROWS
 
@@ -41,7 +41,7 @@ def at_locations(rows: DataFrame, names: Sequence[str] | DataFrame) -> DataFrame
 
 def newest_rows(rows: DataFrame, count: int = RECENT_ROWS) -> DataFrame:
     """The newest rows overall, with their ``position`` from 1. Only ``count`` rows per partition are shuffled."""
-    newest = rows.orderBy(*map(F.desc, CHRONOLOGICAL)).limit(count)
+    newest = limit_finalists(rows, count).orderBy(*map(F.desc, CHRONOLOGICAL)).limit(count)
     return newest.select(*named(position=f"row_number() {over([], NEWEST_FIRST)}"), "*")
 
 

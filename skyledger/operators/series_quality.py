@@ -103,6 +103,6 @@ def temperature_anomalies(observations: DataFrame, min_readings: int = 5) -> Dat
     readings = observations.where(_HAS_TIMED_TEMPERATURE).select(
         "id", "location_name", "observed_at", "temp_c", *named(hour_of_day=f"pmod({hour_number('observed_at')}, 24)")
     )
-    judged = by_group_size(readings, group, within_one_task, from_histograms).where(f"total >= {min_readings}")
-    unusual = judged.where(f"{deviation} > greatest({ANOMALY_DEGREES}, {ANOMALY_DEVIATIONS} * usual_deviation)")
+    checked = by_group_size(readings, group, within_one_task, from_histograms).where(f"total >= {min_readings}")
+    unusual = checked.where(f"{deviation} > greatest({ANOMALY_DEGREES}, {ANOMALY_DEVIATIONS} * usual_deviation)")
     return unusual.select("id", "location_name", "observed_at", "temp_c", *medians)

@@ -9,6 +9,7 @@ from skyledger.functions.times import local_day
 from skyledger.functions.zones import zone_literal
 from skyledger.operators.ordering import top_per_group
 from skyledger.schema import MEASURES
+from skyledger.sources.scratch import materialize
 
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
@@ -71,9 +72,9 @@ def sample_by_condition(points: DataFrame, size: int = POINTS_PER_CONDITION) ->
 
     The points with the lowest hash of their key are drawn, so the sample doesn't depend on row order.
     """
-    drawn = top_per_group(
-        points, ["condition_text"], "xxhash64(location_name, hour_ts), location_name, hour_ts", size, "slot"
-    )
+    points = materialize(points, "points")
+    by_hash = "xxhash64(location_name, hour_ts), location_name, hour_ts"
+    drawn = top_per_group(points, ["condition_text"], by_hash, size, "slot")
     sizes = points.groupBy(*named(condition="condition_text")).agg(*named(population="count(*)"))
     return drawn.join(sizes, drawn.condition_text.eqNullSafe(sizes.condition)).selectExpr(
         "condition_text",

@@ -116,7 +116,7 @@ def profile_writes(writes: DataFrame, period: str = "''") -> BatchProfile:
             keys="count(*)",
             key_bytes=f"sum(coalesce(octet_length(location_name), 0) + {_KEY_OVERHEAD_BYTES})",
             records="sum(writes)",
-            incomplete="count_if(fetched_at IS NULL OR location_name IS NULL)",
+            incomplete="count_if(fetched_at IS NULL OR location_name IS NULL OR first.seq IS NULL)",
             min_seq="min(first.seq)",
             max_seq="max(first.seq)",
             max_pos="max(first.pos)",

@@ -49,7 +49,7 @@ def refresh_hourly_means(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: upsert.dry_run(stored, staged_records(work.read("staged_rows")), [STAGED_FEED]),
     )
     before = hourly.read().selectExpr(*HOUR_KEY, "row_count AS rows_before")
-    hours = upkeep.affected_hours(changed)
+    hours = (work.folder / "affected_hours").store(upkeep.affected_hours(changed))
     upkeep.refresh_hours(hourly, unchanged.unionByName(changed.drop("previous_fetched_at")), hours)
     return hours.join(before, HOUR_KEY, "left").join(hourly.read(), HOUR_KEY, "left").selectExpr(
         *HOUR_KEY, "coalesce(rows_before, 0) AS rows_before", "coalesce(row_count, 0) AS rows_after", *MEASURES

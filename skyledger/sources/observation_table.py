@@ -77,7 +77,7 @@ class ObservationTable:
         with spooled(upsert.last_writes(records, feeds, order), "writes") as writes:
             batch = upsert.profile_writes(writes, self.storage.period)
             if batch.incomplete:
-                raise ConstraintViolation(f"{batch.incomplete} records lack fetched_at or location_name")
+                raise ConstraintViolation(f"{batch.incomplete} records lack fetched_at, location_name or their number")
             if not batch.records:
                 return LoadReport()
             self.register()

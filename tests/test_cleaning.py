@@ -1,4 +1,4 @@
-"""Judging responses and cleaning their values."""
+"""Validating responses and cleaning their values."""
 
 from __future__ import annotations
 

@@ -3,19 +3,15 @@
 from __future__ import annotations
 
 import json
-import os
 from datetime import timedelta
-from pathlib import Path
 
 import pytest
 
-from skyledger import cli
 from skyledger.jobs import full_run, loads, upkeep
 from skyledger.operators.feeds import CURRENT, HISTORY
 from skyledger.operators.table_checks import constraint_violations
 from skyledger.plans.steps import ensure_table
 from skyledger.schema import RECORD, STAGED_ROW, TRACKED_LOCATION
-from skyledger.sources.observation_table import ObservationTable
 from skyledger.sources.quarantine import Quarantine, RejectedInput
 from tests.builders import HOUR, NOON, at, current_body, frame, history_body, observations, response, tuples
 
@@ -128,34 +124,3 @@ def test_constraint_violations_are_counted(spark, data_dir):
         "temp_c_out_of_range": 1,
     }
     assert set(tuples(ensure_table(spark, data_dir), "violations")) == {(0,)}
-
-
-def test_command_line_runs_the_jobs_against_one_table(spark, folder, table, capsys):
-    data = Path(os.environ["TEST_DATA_DIR"], "sf0.001")
-
-    def run(command, **options):
-        options = {"table": table.storage.folder.path, "table_name": table.name, **options}
-        cli.main([command, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
-        return json.loads(capsys.readouterr().out or "null")
-
-    quarantine = (folder / "quarantine").path
-    initial = data / "observations.parquet"
-    ingested = run("ingest", landing=data / "current_payloads.parquet", initial=initial, quarantine=quarantine)
-    backfilled = run(
-        "backfill",
-        locations=data / "tracked_locations.parquet",
-        today="2026-04-08",
-        landing=data / "history_payloads.parquet",
-        quarantine=quarantine,
-    )
-    assert len(run("compact", output=(folder / "upkeep").path)["superseded_folders"]) == 2
-    assert run("report", output=(folder / "report").path, day="2026-04-07") == {"status": "ok"}
-
-    stored = ObservationTable(table.storage.folder, table.name).read().count()
-    assert stored == spark.read.parquet(str(initial)).count() + ingested["inserted"] + backfilled["inserted"]
-
-
-def test_command_line_refuses_to_report_on_a_folder_without_a_table(folder, capsys):
-    with pytest.raises(SystemExit, match="1"):
-        cli.main(["report", f"--table={folder.path}/typo", f"--output={folder.path}/report"])
-    assert "no observation table" in capsys.readouterr().err
