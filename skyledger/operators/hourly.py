@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyledger.functions.sql import named, over, struct
 from skyledger.functions.times import hour_number, local_hour_of_day, local_hour_start, time_bucket, wall_clock
 from skyledger.functions.zones import resolve_zone, zone_literal
+from skyledger.operators.ordering import top_per_group
 from skyledger.operators.points import CHRONOLOGICAL, HAS_NAME, distinct_points
 from skyledger.operators.windows import Reports, in_report_days
 from skyledger.schema import MEASURES
@@ -42,6 +44,24 @@ def report_points(observations: DataFrame, zone: str | None = None) -> DataFrame
     return in_report_days(distinct_points(observations).where(HAS_NAME), zone)
 
 
+def closing_points(observations: DataFrame, count: int, wanted: str = "true", zone: str | None = None) -> DataFrame:
+    """Enough of ``report_points`` to include each day's newest ``count`` that are ``wanted``.
+
+    This spares the rest of the table the shuffle that removes repeated points. The row with the highest id
+    in a second is sure to survive that, so nothing is needed from before the day's last ``count`` seconds
+    in which that row is a wanted one.
+    """
+    rows = in_report_days(observations.where(HAS_NAME), zone)
+    seconds = rows.groupBy("report_day", *named(since="unix_seconds(fetched_at)")).agg(
+        *named(is_sure=f"max_by({wanted}, id)")
+    )
+    last_seconds = top_per_group(seconds.where("is_sure"), ["report_day"], "since DESC", count, "place")
+    # At most one row per calendar day is broadcast.
+    cutoffs = F.broadcast(last_seconds.where(f"place = {count}").select("report_day", "since"))
+    closing = rows.join(cutoffs, "report_day", "left").where("since IS NULL OR unix_seconds(fetched_at) >= since")
+    return distinct_points(closing.drop("since"))
+
+
 def report_hours(observations: DataFrame, zone: str | None = None) -> DataFrame:
     """The hourly means behind the reports of all days."""
     return hourly_means(report_points(observations, zone), ["report_day"])

@@ -12,7 +12,7 @@ from skyledger.functions.sql import named, over, struct
 from skyledger.functions.text import figure
 from skyledger.functions.times import local_hour_of_day, wall_clock
 from skyledger.operators.ordering import top_per_group
-from skyledger.operators.points import CHRONOLOGICAL, NEWEST_FIRST
+from skyledger.operators.points import CHRONOLOGICAL, IS_LOCATED, NEWEST_FIRST
 from skyledger.operators.skew import look_up
 from skyledger.operators.windows import Reports
 from skyledger.schema import DETAIL_ROWS, MAP_POINTS, MEASURES, REPORT_COLUMNS
@@ -154,8 +154,7 @@ def wind_pressure(hourly: DataFrame, reports: Reports) -> DataFrame:
 
 def map_points(rows: DataFrame, reports: Reports, count: int = MAP_POINTS) -> DataFrame:
     """The map: the coordinates of each report's newest located rows, oldest first."""
-    located = rows.where("lat IS NOT NULL AND lon IS NOT NULL")
-    return _tail(located, reports, count).select(*reports.keys, "position", "id", "lat", "lon")
+    return _tail(rows.where(IS_LOCATED), reports, count).select(*reports.keys, "position", "id", "lat", "lon")
 
 
 def detail_rows(rows: DataFrame, reports: Reports, count: int = DETAIL_ROWS) -> DataFrame:

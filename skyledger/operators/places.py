@@ -14,7 +14,7 @@ from skyledger.functions.sql import named, struct
 from skyledger.functions.times import hour_number, hour_start, utc_day
 from skyledger.operators.components import EDGES_PER_TASK, connected_components
 from skyledger.operators.neighbours import nearest_neighbours
-from skyledger.operators.points import CHRONOLOGICAL, IS_KNOWN_PLACE
+from skyledger.operators.points import CHRONOLOGICAL, IS_KNOWN_PLACE, IS_LOCATED
 from skyledger.operators.runs import TIME_BLOCK_BITS, Runs
 from skyledger.operators.skew import look_up
 from skyledger.runtime import ship_with_tasks
@@ -23,7 +23,6 @@ from skyledger.sources.scratch import materialize
 NEIGHBOURS = 3
 NEIGHBOUR_KM = 100
 
-_IS_LOCATED = "lat IS NOT NULL AND lon IS NOT NULL"
 _CELL = {"cell_lat": cell_lat("lat"), "cell_lon": cell_lon("lon")}
 
 ship_with_tasks(__name__)
@@ -48,7 +47,7 @@ def location_history(observations: DataFrame) -> DataFrame:
 
 def nearest_locations(observations: DataFrame, count: int = NEIGHBOURS, max_km: float = NEIGHBOUR_KM) -> DataFrame:
     """Each name's nearest other names, placing every name at the coordinates of its newest located row."""
-    points = observations.where(_IS_LOCATED).groupBy("location_name").agg(
+    points = observations.where(IS_LOCATED).groupBy("location_name").agg(
         *named(point=f"max_by(struct(lat, lon), {struct(CHRONOLOGICAL)})")
     )
     known = materialize(points.where(IS_KNOWN_PLACE).select("location_name", "point.*"), "points")
@@ -72,7 +71,7 @@ def alias_groups(observations: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     # Spark has no Unicode normalisation of its own. Python sees each distinct name once.
     folded = names.withColumn("folded", F.pandas_udf(_fold_names, "string")("location_name"))
     traits = folded.selectExpr("location_name", "concat('spelling:', folded) AS trait").unionByName(
-        sightings.where(_IS_LOCATED).selectExpr("location_name", "concat('point:', lat, ',', lon) AS trait")
+        sightings.where(IS_LOCATED).selectExpr("location_name", "concat('point:', lat, ',', lon) AS trait")
     )
     shared = traits.groupBy("trait").count().where("count > 1")
     edges = look_up(traits, shared, ["trait"], "left_semi").selectExpr(
@@ -97,7 +96,7 @@ def alias_groups(observations: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
 def daily_cells(observations: DataFrame) -> DataFrame:
     """The weather per UTC day and one-degree cell of the map. Every row weighs the same."""
-    located = observations.where(f"observed_at IS NOT NULL AND {_IS_LOCATED}")
+    located = observations.where(f"observed_at IS NOT NULL AND {IS_LOCATED}")
     return located.groupBy(*named(observed_day=utc_day("observed_at"), **_CELL)).agg(
         *named(
             readings="count(*)",
@@ -119,7 +118,7 @@ def rain_systems(observations: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         # A spare row of cells beyond each pole keeps a step north or south from landing in another hour.
         return f"(({hour}) * 182 + ({lat}) + 91) * 360 + pmod(({lon}) + 180, 360)"
 
-    wet = observations.where(f"observed_at IS NOT NULL AND {_IS_LOCATED} AND precip_mm > 0")
+    wet = observations.where(f"observed_at IS NOT NULL AND {IS_LOCATED} AND precip_mm > 0")
     peaks = wet.groupBy(*named(hour=hour_number("observed_at"), **_CELL)).agg(*named(peak_mm="max(precip_mm)"))
     spots = materialize(peaks.select("*", *named(node=spot_id("hour", "cell_lat", "cell_lon"))), "spots")
 

@@ -23,6 +23,7 @@ NEWEST_FIRST = "fetched_at DESC, id DESC"
 POINT = ("fetched_at", "location_name", "observed_at")
 
 HAS_NAME = f"NOT {is_blank('location_name')}"
+IS_LOCATED = "lat IS NOT NULL AND lon IS NOT NULL"
 IS_KNOWN_PLACE = f"{HAS_NAME} AND location_name != {text_literal(DEFAULT_LOCATION_NAME)}"
 
 
@@ -40,8 +41,14 @@ def at_locations(rows: DataFrame, names: Sequence[str] | DataFrame) -> DataFrame
 
 
 def newest_rows(rows: DataFrame, count: int = RECENT_ROWS) -> DataFrame:
-    """The newest rows overall, with their ``position`` from 1. Only ``count`` rows per partition are shuffled."""
-    newest = limit_finalists(rows, count).orderBy(*map(F.desc, CHRONOLOGICAL)).limit(count)
+    """The newest rows overall, with their ``position`` from 1.
+
+    A first look at the fetch times alone tells how far back they reach, so that the scan of all other
+    columns can skip the older files.
+    """
+    times = limit_finalists(rows.select("fetched_at"), count).orderBy(F.desc("fetched_at")).limit(count)
+    recent = rows.where(F.col("fetched_at") >= times.selectExpr("min(fetched_at)").scalar())
+    newest = limit_finalists(recent, count).orderBy(*map(F.desc, CHRONOLOGICAL)).limit(count)
     return newest.select(*named(position=f"row_number() {over([], NEWEST_FIRST)}"), "*")
 
 

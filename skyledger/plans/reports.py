@@ -10,7 +10,7 @@ from skyledger.jobs import reports
 from skyledger.operators import hourly, panels, points
 from skyledger.operators.windows import Reports, in_report_days
 from skyledger.plans.workspace import REPORT_TIME
-from skyledger.schema import REPORT_COLUMNS
+from skyledger.schema import DETAIL_ROWS, MAP_POINTS, REPORT_COLUMNS
 from skyledger.sources.inputs import read_input
 from skyledger.sources.scratch import ScratchFolder
 
@@ -115,9 +115,11 @@ def wind_pressure_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day's map: the coordinates of its 100 newest located observations."""
-    return panels.map_points(hourly.report_points(scan_observations(spark, data_dir)), Reports.every_day())
+    candidates = hourly.closing_points(scan_observations(spark, data_dir), MAP_POINTS, points.IS_LOCATED)
+    return panels.map_points(candidates, Reports.every_day(), MAP_POINTS)
 
 
 def latest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day's detail table: its 50 newest observations, oldest first, with local time."""
-    return panels.detail_rows(hourly.report_points(scan_observations(spark, data_dir)), Reports.every_day())
+    candidates = hourly.closing_points(scan_observations(spark, data_dir), DETAIL_ROWS)
+    return panels.detail_rows(candidates, Reports.every_day(), DETAIL_ROWS)

@@ -8,8 +8,9 @@ import pytest
 
 from skyledger.functions.text import figure
 from skyledger.jobs.reports import ReportSettings, publish_day_reports, write_day_report
-from skyledger.operators import points, views
-from skyledger.operators.windows import in_report_days
+from skyledger.operators import panels, points, views
+from skyledger.operators.hourly import closing_points
+from skyledger.operators.windows import Reports, in_report_days
 from skyledger.plans.views import dashboard_views
 from skyledger.schema import REPORT_REQUEST
 from tests.builders import HOUR, NOON, at, frame, observations, tuples
@@ -96,6 +97,14 @@ def test_only_rows_equal_in_name_and_both_times_are_one_point(spark):
     assert tuples(points.count_repeated_points(rows), "id", "copies") == [(2, 2), (4, 2), (5, 1), (6, 1)]
 
 
+def test_the_map_reaches_back_past_points_whose_kept_copy_has_no_coordinates(spark):
+    located = [{"fetched_at": NOON + n * HOUR, "observed_at": None, "lat": 1, "lon": 1} for n in range(5)]
+    rows = observations(spark, [*located, *({**row, "lat": None} for row in located[3:])])
+    candidates = closing_points(rows, 2, points.IS_LOCATED)
+    assert tuples(candidates, "id") == [(2,), (3,), (6,), (7,)]
+    assert tuples(panels.map_points(candidates, Reports.every_day(), 2), "position", "id") == [(1, 2), (2, 3)]
+
+
 def test_headline_figures_show_the_exact_binary_value(spark):
     values = spark.range(-9000, 120_000, 5).selectExpr("id / 100 AS value")
     assert all(text == f"{value:.1f}" for value, text in tuples(values, "value", figure("value", 1)))
