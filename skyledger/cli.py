@@ -61,7 +61,7 @@ OPTIONS = {
     "strict": {"action": "store_true", "help": "fail instead of loading if any input can't be used"},
     "table": {"required": True, "help": "folder of the observation table"},
     "table-name": {"default": "weather.observations", "help": "the table's name in SQL (default: %(default)s)"},
-    "period-days": {"type": int, "default": 1, "help": "days per partition of a new table (default: %(default)s)"},
+    "period-hours": {"type": int, "default": 24, "help": "hours per partition of a new table (default: %(default)s)"},
     "initial": {"help": "Parquet observations that a new table starts with"},
     "periods-per-write": {"type": int, "help": "take effect this many partitions at a time"},
     "default-name": {"default": schema.DEFAULT_LOCATION_NAME, "help": "for unnamed places (default: %(default)s)"},
@@ -85,7 +85,7 @@ OPTIONS = {
     "row-cap": {"type": int, "default": schema.RECENT_ROWS, "help": "newest rows to load, 0 for all (default: 500)"},
     "name": {"required": True, "choices": all_plans(), "metavar": "NAME", "help": "one of: %(choices)s"},
 }
-TABLE = ("table", "table-name", "period-days", "initial")
+TABLE = ("table", "table-name", "period-hours", "initial")
 LOAD = (*TABLE, "quarantine", "strict")
 
 
@@ -129,7 +129,7 @@ class Run:
     def table(self) -> ObservationTable:
         """The observation table."""
         initial = self.rows("initial", schema.OBSERVATION) if self.args.initial else None
-        return ObservationTable(self.folder("table"), self.args.table_name, self.args.period_days, initial)
+        return ObservationTable(self.folder("table"), self.args.table_name, self.args.period_hours, initial)
 
     def existing_table(self) -> ObservationTable:
         """The observation table, for commands that would take a mistyped folder for a table without rows."""
@@ -290,7 +290,7 @@ def _publish(run: Run) -> None:
 def _refresh_hourly(run: Run) -> None:
     """Bring the stored hourly means up to date with the loads since their last refresh."""
     table = run.existing_table()
-    upkeep.catch_up_hourly_means(upkeep.hourly_means_table(run.folder("output"), table.storage.period_days), table)
+    upkeep.catch_up_hourly_means(upkeep.hourly_means_table(run.folder("output"), table.storage.period_hours), table)
 
 
 @command("compact", *TABLE, "output")

@@ -57,9 +57,9 @@ def import_text_export(
     return output.store(type_text_export(exported, zone))
 
 
-def hourly_means_table(folder: Folder, period_days: int = 1) -> VersionedTable:
+def hourly_means_table(folder: Folder, period_hours: int = 24) -> VersionedTable:
     """The stored means per location and UTC hour of ``fetched_at``, over all rows of the observation table."""
-    return VersionedTable(folder, HOURLY_MEAN, "hour_ts", HOUR_KEY, period_days)
+    return VersionedTable(folder, HOURLY_MEAN, "hour_ts", HOUR_KEY, period_hours)
 
 
 def build_hourly_means(hourly: VersionedTable, observations: DataFrame, note: Mapping[str, Any] | None = None) -> None:

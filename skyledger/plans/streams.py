@@ -40,7 +40,7 @@ def stream_late_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of hourly means and last conditions per location."""
     work = Workspace(spark, data_dir, "stream-hourly")
-    return _after_replay(work, LiveHourlyMeans(work.folder, work.period_days))
+    return _after_replay(work, LiveHourlyMeans(work.folder, work.period_hours))
 
 
 def stream_latest_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def stream_latest_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of attempts and failures by kind over a sliding three-hour window."""
     work = Workspace(spark, data_dir, "stream-health")
-    return _after_replay(work, FeedHealth(work.folder, work.period_days))
+    return _after_replay(work, FeedHealth(work.folder, work.period_hours))
 
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,7 @@ def refresh_hourly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store hourly means, refresh them for the load of the staged rows, and return the hours that it affects."""
     work = Workspace(spark, data_dir, "hourly")
     stored = work.read("observations")
-    hourly = upkeep.hourly_means_table(work.folder / "hourly_means", work.period_days)
+    hourly = upkeep.hourly_means_table(work.folder / "hourly_means", work.period_hours)
     _, (changed, unchanged) = run_together(
         lambda: upkeep.build_hourly_means(hourly, stored),
         lambda: upsert.dry_run(stored, staged_records(work.read("staged_rows")), [STAGED_FEED]),

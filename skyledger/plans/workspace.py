@@ -14,7 +14,7 @@ from skyledger.sources.inputs import input_path, read_input
 from skyledger.sources.observation_table import ObservationTable
 from skyledger.sources.quarantine import Quarantine
 from skyledger.sources.scratch import ScratchFolder
-from skyledger.sources.versioned import period_days_for
+from skyledger.sources.versioned import period_hours_for
 
 # The clock that plans use unless they are given another, so that their results can be reproduced.
 BACKFILL_DAY = date(2026, 4, 8)
@@ -41,15 +41,15 @@ class Workspace:
         return read_input(self.spark, self.data_dir, table)
 
     @cached_property
-    def period_days(self) -> int:
+    def period_hours(self) -> int:
         """The partition length that suits tables built from these inputs."""
-        return period_days_for(sum(path.size() for path in map(self.path, _LOADED_INPUTS) if path.exists()))
+        return period_hours_for(sum(path.size() for path in map(self.path, _LOADED_INPUTS) if path.exists()))
 
     def observation_table(self, initial: DataFrame | None = None) -> ObservationTable:
         """A table that doesn't exist yet, in a namespace of its own."""
         namespace = f"weather_{uuid.uuid4().hex}"
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {text_literal(self.folder.uri())}")
-        return ObservationTable(self.folder / "observations", f"{namespace}.observations", self.period_days, initial)
+        return ObservationTable(self.folder / "observations", f"{namespace}.observations", self.period_hours, initial)
 
     def copy_of_observations(self) -> ObservationTable:
         """A new table that starts with the stored observations."""

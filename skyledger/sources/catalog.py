@@ -46,7 +46,7 @@ def register_table(name: str, table: VersionedTable, columns: Columns) -> None:
             table.folder.create()
             spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
             spark.sql(f"""
-                CREATE TABLE IF NOT EXISTS {quoted} ({ddl(columns)}, period date)
+                CREATE TABLE IF NOT EXISTS {quoted} ({ddl(columns)}, period string)
                 USING parquet PARTITIONED BY (period) LOCATION {text_literal(location)}
                 TBLPROPERTIES ('{_FOLDER_PROPERTY}' = '{folder_hash}', '{_VERSION_PROPERTY}' = '0')""")
             registered = 0

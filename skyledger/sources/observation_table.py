@@ -45,11 +45,11 @@ class ObservationTable:
     load, and ignored once the table exists.
     """
 
-    def __init__(self, folder: Folder, name: str, period_days: int = 1, initial: DataFrame | None = None) -> None:
+    def __init__(self, folder: Folder, name: str, period_hours: int = 24, initial: DataFrame | None = None) -> None:
         split_table_name(name)
         self.name = name
         self.storage = VersionedTable(
-            folder, upsert.STORED_ROW, upsert.KEY_TIME, ["location_name", "fetched_at"], period_days
+            folder, upsert.STORED_ROW, upsert.KEY_TIME, ["location_name", "fetched_at"], period_hours
         )
         self._initial = initial
 

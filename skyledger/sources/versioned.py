@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.sql import named
-from skyledger.functions.times import time_bucket
+from skyledger.functions.times import hour_number, hour_start, time_bucket, utc_day
 from skyledger.runtime import no_rows
 from skyledger.schema import Columns, ddl
 from skyledger.sources.folders import Folder
@@ -31,13 +31,16 @@ from skyledger.sources.folders import Folder
 _NOTE = "_note.json"
 _ENTRY = re.compile(r"/version=(\d+)/(?:period=([^/]+)|_note\.json)$")
 
-# Below this size, daily partitions would only make a table of tiny files.
-_DAILY_PARTITION_BYTES = 2**30
 
+def period_hours_for(size_bytes: int) -> int:
+    """How many hours one partition should span in a table of about this size.
 
-def period_days_for(size_bytes: int) -> int:
-    """How many days one partition should span in a table of about this size."""
-    return 1 if size_bytes >= _DAILY_PARTITION_BYTES else 16
+    Writes replace whole partitions, so a huge table needs short ones. They would make a small table
+    a heap of tiny files.
+    """
+    if size_bytes >= 2**40:
+        return 1
+    return 24 if size_bytes >= 2**30 else 16 * 24
 
 
 @dataclass(frozen=True)
@@ -54,28 +57,31 @@ class Snapshot:
 
 
 class VersionedTable:
-    """A table partitioned into periods of ``period_days`` UTC days by the instant ``time``.
+    """A table partitioned into periods of ``period_hours`` UTC hours by the instant ``time``.
 
     Without ``time`` there is a single partition, which every write replaces. Files are sorted by
     ``sort_by``. An existing table keeps the period length that it was created with.
     """
 
     def __init__(
-        self, folder: Folder, columns: Columns, time: str | None, sort_by: Sequence[str], period_days: int = 1
+        self, folder: Folder, columns: Columns, time: str | None, sort_by: Sequence[str], period_hours: int = 24
     ) -> None:
         self.folder = folder
         self.columns = columns
         self.sort_by = sort_by
-        self.period_days = self.snapshot().note.get("period_days", period_days)
+        self.period_hours = self.snapshot().note.get("period_hours", period_hours)
         self.period = self.period_of(time or "timestamp_seconds(0)")
 
     def period_of(self, instant: str) -> str:
-        """SQL for the name of the partition in which an instant falls: its first day."""
-        first_day = f"{time_bucket(instant, 86400 * self.period_days)} * {self.period_days}"
-        return f"string(date_from_unix_date(int({first_day})))"
+        """SQL for the name of an instant's partition: its first day, or hour as in ``2026-04-07T05``."""
+        start = hour_start(f"{time_bucket(instant, 3600 * self.period_hours)} * {self.period_hours}")
+        day = f"string({utc_day(start)})"
+        if self.period_hours % 24 == 0:
+            return day
+        return f"concat({day}, 'T', lpad(pmod({hour_number(start)}, 24), 2, '0'))"
 
     def periods_in(self, rows: DataFrame) -> list[str]:
-        """The partitions that these rows belong to. There is at most one per calendar day."""
+        """The partitions that these rows belong to. There is at most one per calendar hour."""
         return sorted(row.period for row in rows.select(*named(period=self.period)).distinct().collect())
 
     def snapshot(self, version: int | None = None) -> Snapshot:
@@ -116,6 +122,8 @@ class VersionedTable:
         Large partitions are split over many tasks. ``clustered`` costs a sampling pass and gives each
         file a range of ``sort_by`` of its own. The further rows ``in_place`` are written without a shuffle.
         """
+        if base.note.get("period_hours", self.period_hours) != self.period_hours:
+            raise ValueError(f"{self.folder.path} has meanwhile been created with partitions of another length")
         columns, layout = [*self.columns, f"{self.period} AS period"], ["period", *self.sort_by]
         placed = rows.selectExpr(*columns)
         spread = placed.repartitionByRange(*layout) if clustered else placed.hint("rebalance", F.col("period"))
@@ -125,7 +133,10 @@ class VersionedTable:
             draft.write(spread.sortWithinPartitions(*layout), "period")
             for period in base.period_versions.keys() & set(periods):
                 (draft / f"period={period}").create()
-            draft.write_note(_NOTE, json.dumps({**base.note, **(note or {}), "period_days": self.period_days}))
+            draft.write_note(_NOTE, json.dumps({**base.note, **(note or {}), "period_hours": self.period_hours}))
+            # The rename alone wouldn't notice a rival whose version a retention policy has already removed.
+            if self.snapshot().version != base.version:
+                raise FileExistsError(f"{self.folder.path} has changed since version {base.version}")
 
     def overwrite(self, rows: DataFrame, note: Mapping[str, Any] | None = None) -> None:
         """Make these rows the whole table."""

@@ -28,8 +28,8 @@ class LiveHourlyMeans:
     COLUMNS = {**_HOUR, "readings": "bigint", **dict.fromkeys(MEASURES, "double"), "condition_text": "string"}
     _FACTS = {**_HOUR, "ingest_seq": "bigint", **{name: READING[name] for name in ("fetched_at", *HOURLY_VALUES)}}
 
-    def __init__(self, folder: Folder, period_days: int = 1, zone: str | None = None) -> None:
-        self.table = VersionedTable(folder / "hourly_means", self.COLUMNS, "hour_ts", HOUR_KEY, period_days)
+    def __init__(self, folder: Folder, period_hours: int = 24, zone: str | None = None) -> None:
+        self.table = VersionedTable(folder / "hourly_means", self.COLUMNS, "hour_ts", HOUR_KEY, period_hours)
         self._ledger = Ledger(folder / "readings", self._FACTS, self.table.period)
         self._zone = zone_literal(zone)
 

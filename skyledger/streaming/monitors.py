@@ -29,8 +29,9 @@ class FeedHealth:
     }
     _FACTS = {"ingest_seq": "bigint", "fetched_at": "timestamp", "verdict": "string"}
 
-    def __init__(self, folder: Folder, period_days: int = 1) -> None:
-        self.table = VersionedTable(folder / "feed_health", self.COLUMNS, "window_start", ["window_start"], period_days)
+    def __init__(self, folder: Folder, period_hours: int = 24) -> None:
+        time = "window_start"
+        self.table = VersionedTable(folder / "feed_health", self.COLUMNS, time, [time], period_hours)
         self._ledger = Ledger(folder / "verdicts", self._FACTS, self.table.period_of("fetched_at"))
 
     def start(self, stream: LandingStream) -> StreamingQuery:
@@ -41,9 +42,9 @@ class FeedHealth:
         with cached(facts):
             self._ledger.add(facts)
             touched = _in_windows(facts).select("window_start").distinct()
-            # A window that starts late in one partition ends in the next.
-            ends = f"explode(array(window_start, {add_hours('window_start', HEALTH_WINDOW_HOURS - 1)}))"
-            periods = self.table.periods_in(touched.select(*named(window_start=ends)))
+            # A window can reach from one partition into the next ones.
+            hours = ", ".join(add_hours("window_start", hour) for hour in range(HEALTH_WINDOW_HOURS))
+            periods = self.table.periods_in(touched.select(*named(window_start=f"explode(array({hours}))")))
             if periods:
                 counts = _in_windows(self._ledger.read(periods).distinct()).groupBy("window_start").agg(
                     *named(

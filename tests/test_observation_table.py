@@ -87,6 +87,14 @@ def test_a_load_leaves_other_partitions_and_running_readers_alone(spark, table):
     assert tuples(spark.table(table.name).drop("period")) == tuples(table.read())
 
 
+def test_hourly_partitions_confine_a_load_to_its_hours(spark, table):
+    hourly = ObservationTable(table.storage.folder, table.name, period_hours=1)
+    load(hourly, record(1, observed_at=NOON - 3 * HOUR), record(2))
+    load(hourly, record(3, observed_at=NOON + HOUR / 2))
+    assert hourly.storage.snapshot().period_versions == {"2026-03-01T09": 1, "2026-03-01T12": 2}
+    assert spark.table(table.name).where("period = '2026-03-01T12'").count() == 2
+
+
 def test_an_empty_load_creates_nothing(spark, table):
     assert load(table) == LoadReport(0, 0, 0)
     assert not table.storage.folder.exists()
@@ -106,7 +114,7 @@ def test_initial_rows_keep_their_ids_and_are_used_only_once(spark, table):
     reopened = ObservationTable(table.storage.folder, table.name, 1, initial)
     load(reopened, record(2, "B"))
 
-    assert reopened.storage.period_days == 7
+    assert reopened.storage.period_hours == 7
     assert tuples(reopened.read(), "least(id, 91)", "temp_c") == [(70, 5), (90, None), (91, None)]
 
 
@@ -158,6 +166,18 @@ def test_a_name_that_belongs_to_another_table_is_refused(folder, table):
     assert impostor.read().isEmpty()
 
 
+def test_a_slow_writer_cannot_take_the_number_of_a_retired_version(spark, folder):
+    stored = VersionedTable(folder / "table", {"id": "bigint"}, None, ["id"])
+    stale = stored.snapshot()
+    for size in (1, 2):
+        stored.overwrite(spark.range(size))
+    [superseded] = stored.superseded_folders()
+    Path(superseded).rename(Path(folder.path, "archived"))
+    with pytest.raises(FileExistsError):
+        stored.replace(stale, spark.range(3))
+    assert stored.read().count() == 2
+
+
 def test_merge_can_empty_a_partition(spark, folder):
     columns = {"at": "timestamp", "value": "int"}
     stored = VersionedTable(folder / "table", columns, "at", ["at"])

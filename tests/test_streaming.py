@@ -80,8 +80,9 @@ def test_latest_conditions_are_whole_and_ignore_late_arrivals(deliver, folder):
     assert tuples(job.table.read(), "location_name", "ingest_seq", "temp_c") == [("A", 2, None), ("B", 3, None)]
 
 
-def test_health_windows_span_midnight(deliver, folder):
-    job = FeedHealth(folder)
+@pytest.mark.parametrize("period_hours", [1, 24])
+def test_health_windows_span_partitions(deliver, folder, period_hours):
+    job = FeedHealth(folder, period_hours)
     deliver(job.start, reading(1, 12.5), replayed=True)
     deliver(job.start, failure(2, 11.5), failure(2, 11.5))
     assert tuples(job.table.read(), "window_start", "attempts", "failure_rate") == [
