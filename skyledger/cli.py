@@ -70,6 +70,7 @@ OPTIONS = {
     "json": {"action": "store_true", "help": "the input is the JSON lines of an export"},
     "url": {"required": True, "help": "base URL of the provider, or JDBC URL of the database"},
     "connections": {"type": int, "help": "most requests under way at once"},
+    "wave-size": {"type": int, "default": fetch.Fetcher.wave_size, "help": "requests whose answers land together"},
     "retry-delay": {"type": float, "default": RETRY_DELAY_SECONDS, "help": "seconds (default: %(default)s)"},
     "retry-failed": {"action": "store_true", "help": "also repeat requests that have landed as failures"},
     "hourly": {"action": "store_true", "help": "keep running every hour instead of draining the folder"},
@@ -87,6 +88,7 @@ OPTIONS = {
 }
 TABLE = ("table", "table-name", "period-hours", "initial")
 LOAD = (*TABLE, "quarantine", "strict")
+PACE = ("connections", "wave-size", "retry-delay", "retry-failed")
 
 
 class Run:
@@ -156,7 +158,7 @@ def command(name: str, *options: str) -> Callable[[Command], Command]:
     return register
 
 
-@command("fetch", "feed", "locations", "landing", "url", "now", "connections", "retry-delay", "retry-failed")
+@command("fetch", "feed", "locations", "landing", "url", "now", *PACE)
 def _fetch(run: Run) -> dict:
     """Ask the provider for this hour's conditions, or for the days of a backfill, and land the responses."""
     args = run.args
@@ -166,7 +168,7 @@ def _fetch(run: Run) -> dict:
     else:
         this_hour = run.spark.range(1).select(*named(poll_hour=hour_start(hour_number(instant_literal(run.now)))))
         requests = fetch.plan_polls(run.locations(), this_hour)
-    fetcher = fetch.Fetcher(FEEDS[args.feed], provider, run.folder("landing"), args.connections)
+    fetcher = fetch.Fetcher(FEEDS[args.feed], provider, run.folder("landing"), args.connections, args.wave_size)
     return asdict(fetcher.fetch(requests, args.retry_failed))
 
 

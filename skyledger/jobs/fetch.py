@@ -22,6 +22,7 @@ from skyledger.operators.ordering import number_rows, top_per_group
 from skyledger.schema import Columns, ddl
 from skyledger.sources.folders import Folder
 from skyledger.sources.provider import ATTEMPTS, Provider
+from skyledger.sources.scratch import materialize
 
 OUTCOME = {"attempt": "int", "is_last": "boolean", "succeeded": "boolean", "answer_id": "bigint", "error": "string"}
 
@@ -70,7 +71,7 @@ class Fetcher:
     provider: Provider
     landing: Folder
     connections: int | None = None
-    wave_size: int = 1_000_000
+    wave_size: int = 20_000
 
     @property
     def columns(self) -> Columns:
@@ -90,6 +91,9 @@ class Fetcher:
 
         pending = number_rows(requests.join(done.select(*key), key, "left_anti"), key, "position")
         count = pending.count()
+        if count > self.wave_size:
+            # Once positions are in the files, each wave reads only its own part of them.
+            pending = materialize(pending, "requests")
         connections = self.connections or requests.sparkSession.sparkContext.defaultParallelism
         for fetched in range(0, count, self.wave_size):
             wave = pending.where(f"position > {fetched} AND position <= {fetched + self.wave_size}")

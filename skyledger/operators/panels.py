@@ -66,14 +66,15 @@ def location_headlines(rows: DataFrame, reports: Reports) -> DataFrame:
 
 def coverage(rows: DataFrame, reports: Reports) -> DataFrame:
     """How many hours of each report's axis have any row, and which local hours before its last slot have none."""
-    hours = rows.select(*reports.keys, "hour_ts").distinct()
-    covered = hours.groupBy(*reports.keys).agg(*named(covered="collect_list(hour_ts)", axis=reports.axis))
-    missing = "array_except(slice(axis, 1, size(axis) - 1), covered)"
+    # Each slot of the axis is one bit, so a report's rows shrink to a single number before the shuffle.
+    slot = f"int((unix_seconds(hour_ts) - unix_seconds({reports.first_hour})) DIV 3600)"
+    covered = rows.groupBy(*reports.keys).agg(*named(bits=f"bit_or(shiftleft(1, {slot}))"))
+    missing = f"filter({reports.axis}, (hour, slot) -> slot < {reports.slots} - 1 AND getbit(bits, slot) = 0)"
     return covered.select(
         *reports.keys,
         *named(
-            covered_hours="size(covered)",
-            expected_hours="size(axis)",
+            covered_hours="bit_count(bits)",
+            expected_hours=reports.slots,
             missing_hours=f"array_join(transform({missing}, hour -> {local_hour_of_day('hour', reports.zone)}), ',')",
         ),
     )

@@ -7,7 +7,7 @@ never holds data.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -19,12 +19,6 @@ FULL_DAY_SLOTS = 24
 OPEN_HOURS = FULL_DAY_SLOTS - 1
 
 
-def hour_axis(first: str, slots: int | str) -> str:
-    """An array of that many instants, an hour apart, from an instant on a whole second."""
-    start = f"unix_seconds({first})"
-    return f"CAST(sequence({start}, {start} + ({slots} - 1) * 3600, 3600) AS array<timestamp_ltz>)"
-
-
 def window_start(day: str, zone: str) -> str:
     """The instant at which a report day opens."""
     return add_hours(local_day_start(day, zone), 1)
@@ -70,20 +64,28 @@ def in_report_days(rows: DataFrame, zone: str | None = None) -> DataFrame:
 class Reports:
     """How rows divide into reports, so that one set of operators serves one day, every day or every view.
 
-    ``keys`` are the columns that tell reports apart. ``zone`` and ``axis`` are SQL over them.
+    ``keys`` are the columns that tell reports apart. The ``zone``, and the ``first_hour`` and number of
+    ``slots`` of the hour axis, are SQL over them.
     """
 
     keys: tuple[str, ...]
     zone: str
-    axis: str
+    first_hour: str
+    slots: str
+
+    @property
+    def axis(self) -> str:
+        """The array of the instants at which the axis's hours start."""
+        start = f"unix_seconds({self.first_hour})"
+        return f"CAST(sequence({start}, {start} + ({self.slots} - 1) * 3600, 3600) AS array<timestamp_ltz>)"
 
     @classmethod
     def every_day(cls, zone: str | None = None) -> Reports:
         """One report per finished ``report_day``, as ``in_report_days`` assigns it."""
         zone = zone_literal(zone)
         first_hour = local_hour_start(window_start("report_day", zone), zone)
-        return cls(("report_day",), zone, hour_axis(first_hour, FULL_DAY_SLOTS))
+        return cls(("report_day",), zone, first_hour, str(FULL_DAY_SLOTS))
 
     def per_location(self) -> Reports:
         """The same reports, split by ``location_name``."""
-        return Reports((*self.keys, "location_name"), self.zone, self.axis)
+        return replace(self, keys=(*self.keys, "location_name"))

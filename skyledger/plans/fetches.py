@@ -17,11 +17,15 @@ from skyledger.sources.inputs import read_input, read_payloads
 from skyledger.sources.provider import Provider, RecordedTransport
 from skyledger.sources.scratch import ScratchFolder
 
+# Recorded answers come without waiting, so a wave can be far larger than with the live provider.
+REPLAY_WAVE_SIZE = 50_000_000
+
 
 def _last_attempts(feed: Feed, requests: DataFrame, archive: DataFrame) -> DataFrame:
     # A recording doesn't check the key, so any will do.
     provider = Provider(RecordedTransport(), access_key=secrets.token_hex(), retry_delay=0)
-    fetcher = Fetcher(feed, provider, ScratchFolder(requests.sparkSession, "fetch") / "landing")
+    landing = ScratchFolder(requests.sparkSession, "fetch") / "landing"
+    fetcher = Fetcher(feed, provider, landing, wave_size=REPLAY_WAVE_SIZE)
     fetcher.fetch(with_recordings(feed, requests, archive))
     return fetcher.landed().where("is_last")
 

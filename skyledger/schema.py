@@ -7,6 +7,7 @@ from datetime import date
 
 Columns = Mapping[str, str]
 
+# What applies where a payload has no name, a view no zone, or a location no first day to backfill.
 DEFAULT_LOCATION_NAME = "Unknown"
 DEFAULT_ZONE = "Asia/Phnom_Penh"
 DEFAULT_HISTORY_START = date(2026, 3, 1)
