@@ -58,7 +58,7 @@ def _contract(stars: DataFrame, moves: DataFrame) -> DataFrame:
 def _stars(edges: DataFrame, slices: int) -> DataFrame:
     """Per slice, each ``node`` with the ``root`` that it reaches there. Slicing by range keeps near ids together."""
     node_type = edges.schema["source"].dataType.simpleString()
-    sliced = edges.repartitionByRange(max(slices, 1), "source", "target")
+    sliced = edges.repartitionByRange(slices, "source", "target") if slices > 1 else edges.coalesce(1)
     return sliced.mapInPandas(_merge_slice, f"node {node_type}, root {node_type}")
 
 
