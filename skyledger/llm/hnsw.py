@@ -99,7 +99,9 @@ def _build_layers(points: np.ndarray, links: int, beam: int) -> list[np.ndarray]
         done += len(new)
 
     # A link from each node to the next keeps every node reachable, whatever pruning has removed.
-    layers[-1] = np.column_stack([layers[-1], np.roll(np.arange(len(points), dtype=np.int32), -1)])
+    following = np.roll(np.arange(len(points), dtype=np.int32), -1)
+    following[(layers[-1] == following[:, None]).any(axis=1)] = _NO_NODE
+    layers[-1] = np.column_stack([layers[-1], following])
     return layers
 
 
