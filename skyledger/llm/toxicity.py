@@ -1,15 +1,17 @@
 """Toxicity scores of texts whose obfuscations have been undone.
 
 The classifier is a noisy OR over cues, which are whole words and their beginnings: each cue that occurs in a text
-has its own chance of making that text toxic. No amount of harmless text can therefore dilute an insult, and only
-few cues keep any weight, so that length alone makes no text toxic.
+has its own chance of making that text toxic. Only few cues keep any weight, so that length alone makes no text
+toxic. A last step learns how much cues reinforce each other, and how much less they say in a long text.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,24 +32,39 @@ _LEAST_EVIDENCE = 4.0
 _SPARSITY = 2.0
 _FITTING_STEPS = 400
 _NEGLIGIBLE_RATE = 0.02
+_SHORT_TEXT = 100
+_WRONG_LABEL_COST = 7.0
+
+
+class Calibration(NamedTuple):
+    """Turns the summed rates of a text's cues into a rate for the text. The defaults change nothing."""
+
+    log_scale: float = 0.0
+    reinforcement: float = 1.0
+    dilution: float = 0.0
+
+    def rate(self, evidence: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """The rates of texts with this evidence and these numbers of words."""
+        return np.exp(self.log_scale) * evidence**self.reinforcement / (1 + words / _SHORT_TEXT) ** self.dilution
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A text is harmless with chance ``exp(-rate)``, where the rates of its cues add to the base rate."""
+    """A text is harmless with chance ``exp(-rate)``, where the calibrated rate of its cues adds to the base rate."""
 
     characters: CharacterModel
     cues: np.ndarray
     rates: np.ndarray
     base_rate: float
+    calibration: Calibration = Calibration()
 
     def score(self, text: Column | str = "text") -> Column:
         """The chance that the whole text is toxic. A text without cues, also a null or empty one, has the least."""
         return batches.map_texts(text, lambda: self._scores, "double", CHUNK_BYTES)
 
     def _scores(self, texts: pa.Array) -> pa.Array:
-        text, cue, _ = _cues_present(self.characters.restore(texts), self.cues)
-        return pa.array(-np.expm1(-self.base_rate - np.bincount(text, self.rates[cue], len(texts))))
+        evidence, words = _evidence(self.characters.restore(texts), self.cues, self.rates)
+        return pa.array(-np.expm1(-self.base_rate - self.calibration.rate(evidence, words)))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 30_000) -> ToxicityModel:
@@ -71,10 +88,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 30_000)
         cues, texts_with = _telling_cues(examples, toxic / (total + 1))
         listed = batches.map_texts("text", lambda: partial(_cue_lists, cues=cues), "array<smallint>")
         found = examples.where("toxic").select(listed.alias("cues")).orderBy("cues").toArrow()["cues"]
-
-    rates, base_rate = _fit_rates(found.combine_chunks(), texts_with, total)
-    kept = rates > _NEGLIGIBLE_RATE
-    return ToxicityModel(characters, cues[kept], rates[kept], base_rate)
+        rates, base_rate = _fit_rates(found.combine_chunks(), texts_with, total)
+        cues, rates = cues[rates > _NEGLIGIBLE_RATE], rates[rates > _NEGLIGIBLE_RATE]
+        return ToxicityModel(characters, cues, rates, base_rate, _calibrate(examples, cues, rates, base_rate))
 
 
 def _telling_cues(examples: DataFrame, toxic_share: float) -> tuple[np.ndarray, np.ndarray]:
@@ -118,6 +134,32 @@ def _fit_rates(toxic_texts: pa.ListArray, texts_with: np.ndarray, total: int) ->
     return rates, float(base_rate)
 
 
+def _calibrate(examples: DataFrame, cues: np.ndarray, rates: np.ndarray, base_rate: float) -> Calibration:
+    """The likeliest calibration on a grid, under a prior that favours none at all."""
+
+    def measure(texts: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays(_evidence(_split(texts), cues, rates), ["evidence", "words"])
+
+    measured = examples.select(batches.map_texts("text", lambda: measure, "evidence double, words bigint"), "toxic")
+    with_cues = measured.toDF("text", "toxic").select("text.*", "toxic").where("evidence > 0")
+    evidence, words, toxic = (column.to_numpy() for column in with_cues.toArrow().columns)
+
+    def surprise(calibration: Calibration) -> float:
+        rate = base_rate + calibration.rate(evidence, words)
+        prior = np.square(np.subtract(calibration, Calibration())).sum()
+        return round(np.where(toxic, -np.log(-np.expm1(-rate)), np.minimum(rate, _WRONG_LABEL_COST)).sum() + prior, 6)
+
+    grid = itertools.product(np.arange(-2, 3.1, 0.25), np.arange(1, 3.1, 0.25), np.arange(0, 1.1, 0.25))
+    return min((Calibration(*map(float, point)) for point in grid), key=surprise)
+
+
+def _evidence(words: Words, cues: np.ndarray, rates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per text, the summed rates of its distinct cues, and its number of words."""
+    text, cue, _ = _cues_present(words, cues)
+    lengths = np.diff(words.text_offsets)
+    return np.bincount(text, rates[cue], len(lengths)).astype(float), lengths
+
+
 def _split(texts: pa.Array) -> Words:
     return Words.cut(texts, batches.utf8(texts)[0] <= ord(" "))
 
