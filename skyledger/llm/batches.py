@@ -22,6 +22,7 @@ CHUNK_ROWS = 4096
 ChunkFunction = Callable[[pa.Array], pa.Array]
 
 _HASH_BASE = 0x9E3779B97F4A7C15
+_REMEMBERED_BYTES = 1 << 23
 
 
 def whole_text(text: Column | str = "text") -> Column:
@@ -174,3 +175,21 @@ class Words:
         """Given a run of values for each distinct word, the values of the whole texts and the texts' offsets."""
         lengths = np.diff(offsets)[self.sequence]
         return values[ranges(offsets[self.sequence], lengths)], offsets_of(lengths)[self.text_offsets]
+
+
+class WordEncoder:
+    """Turns texts into ids word by word, and remembers a bounded number of words from one chunk to the next."""
+
+    def __init__(self, encode: ChunkFunction, bytes_at_once: int) -> None:
+        self._encode, self._bytes_at_once = encode, bytes_at_once
+        self._known, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+
+    def __call__(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and the texts' offsets in them."""
+        # Frequent words turn up early, so the latest ones are forgotten first.
+        kept = int(np.searchsorted(utf8(self._known)[1][1:], _REMEMBERED_BYTES))
+        numbered = pa.concat_arrays([self._known[:kept], words.distinct]).dictionary_encode()
+        fresh = chunks(numbered.dictionary[kept:], self._bytes_at_once, self._bytes_at_once)
+        self._known, self._ids = numbered.dictionary, pa.concat_arrays([self._ids[:kept], *map(self._encode, fresh)])
+        lists = self._ids.take(numbered.indices[kept:])
+        return words.expand(lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy()))
