@@ -64,14 +64,18 @@ def frame(spark: SparkSession, columns: Columns, rows: Iterable[Mapping[str, Any
     return spark.createDataFrame(arrow_table(columns, rows), ddl(columns))
 
 
-def observations(spark: SparkSession, rows: Iterable[Mapping[str, Any]]) -> DataFrame:
+def complete_observations(rows: Iterable[Mapping[str, Any]]) -> list[dict[str, Any]]:
     """Observations with ids from 1 in the given order. Each time defaults to the other, and the name to ``A``."""
-    complete = (
+    return [
         {"id": number, "location_name": "A", "fetched_at": row.get("observed_at"), "observed_at": row.get("fetched_at")}
         | dict(row)
         for number, row in enumerate(rows, 1)
-    )
-    return frame(spark, OBSERVATION, complete)
+    ]
+
+
+def observations(spark: SparkSession, rows: Iterable[Mapping[str, Any]]) -> DataFrame:
+    """The completed rows as a DataFrame."""
+    return frame(spark, OBSERVATION, complete_observations(rows))
 
 
 def response(seq: int, body: Any, **columns: Any) -> dict[str, Any]:

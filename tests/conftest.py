@@ -7,13 +7,15 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.sources.folders import Folder
+from skyledger.sources.inputs import INPUT_TABLES
 from skyledger.sources.observation_table import ObservationTable
 from skyledger.sources.quarantine import Quarantine
-from tests.builders import local_session
+from tests.builders import arrow_table, complete_observations, local_session
 
 
 @pytest.fixture(scope="session")
@@ -22,8 +24,29 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytest.ExitCode.USAGE_ERROR)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def data_dir(data_root: Path) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture
+def run_plan(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., DataFrame]:
+    """Runs a plan on tables that are given as lists of rows. The others are empty."""
+
+    def run(plan: Callable[[SparkSession, str], DataFrame], **tables: list[dict]) -> DataFrame:
+        folder = tmp_path_factory.mktemp("tables")
+        tables["observations"] = complete_observations(tables.get("observations", []))
+        for name, columns in INPUT_TABLES.items():
+            pq.write_table(arrow_table(columns, tables.get(name, [])), folder / f"{name}.parquet")
+        return plan(spark, str(folder))
+
+    return run
 
 
 @pytest.fixture
