@@ -1,38 +1,90 @@
-"""Inferring the sky condition from the measures with a decision tree."""
+"""Inferring the sky condition from the measures, as the most frequent one among similar readings.
+
+Each measure is replaced by its rank among the training rows, and the ranks' bits are packed into one number. A grid
+is a mask over those bits. Grids are refined one measure at a time for as long as that makes their cells purer.
+Everything is counted by grouping, so there can be any number of conditions.
+"""
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import DataFrame
 
-from skyledger.functions.sql import instant_literal, text_literal
-from skyledger.models.features import with_features
+from skyledger.functions.sql import instant_literal, named
+from skyledger.operators.skew import look_up
 from skyledger.schema import MEASURES, VALID_RANGES
+from skyledger.sources.scratch import materialize
 
-# Conditions are free text. The most frequent ones get a class each, and all others share class 0.
-NAMED_CLASSES = 99
-
-# A missing value lies just below its valid range, where the tree can split it off.
-_FEATURES = [f"coalesce({column}, {VALID_RANGES[column][0] - 1})" for column in (*MEASURES, "is_day")]
+# A missing value lies just below its valid range, where a grid can split it off.
+_FEATURES = {name: f"double(nvl({name}, {VALID_RANGES[name][0] - 1}))" for name in (*MEASURES, "is_day")}
+_RANK_BITS = 10
+_BITS_PER_REFINEMENT = (1, 2, 4)
+_LEAST_GAIN = 1.01
 
 
 def infer_conditions(observations: DataFrame, cutoff: datetime) -> DataFrame:
-    """Learn from the labelled rows fetched before ``cutoff``, and give every other row a condition in lower case."""
-    rows = with_features(observations.selectExpr("*", "lower(condition_text) AS actual_condition"), _FEATURES)
+    """Learn from the labelled rows fetched before ``cutoff``, and give every other row a condition in lower case.
+
+    A row takes the majority of its finest cell that holds any training row. Without training rows it gets null.
+    """
     is_training = f"condition_text IS NOT NULL AND fetched_at < {instant_literal(cutoff)}"
-    training, others = rows.where(is_training), rows.where(f"NOT ({is_training})")
-
-    frequencies = training.groupBy("actual_condition").count()
-    by_frequency = frequencies.sort("count", "actual_condition", ascending=[False, True])
-    names = [row.actual_condition for row in by_frequency.take(NAMED_CLASSES)]
-    if not names:
-        return others.selectExpr("id", "actual_condition", "string(NULL) AS predicted_condition")
-
-    classes = f"array({', '.join(map(text_literal, names))})"
-    labelled = training.selectExpr("features", f"double(array_position({classes}, actual_condition)) AS label")
-    tree = DecisionTreeClassifier(maxDepth=8, maxBins=64, minInstancesPerNode=3, seed=0).fit(labelled)
-    # Where the shared class wins, the most frequent condition stands in for it.
-    predicted = f"element_at({classes}, greatest(int(prediction), 1))"
-    return tree.transform(others).selectExpr("id", "actual_condition", f"{predicted} AS predicted_condition")
+    labelled = observations.select("*", *named(actual_condition="lower(condition_text)", is_training=is_training))
+    rows = materialize(_with_ranks(labelled).select("id", "actual_condition", "is_training", "ranks"), "ranks")
+    training, others = rows.where("is_training"), rows.where("NOT is_training")
+
+    grids = _refined_grids(training)
+    majorities = _label_counts(training, grids).groupBy("grid", "cell").agg(
+        *named(majority="min_by(actual_condition, struct(-count, actual_condition))")
+    )
+    known = look_up(_in_cells(others, grids), majorities, ["grid", "cell"], "left")
+    return known.groupBy("id", "actual_condition").agg(
+        *named(predicted_condition="max_by(majority, if(majority IS NULL, NULL, grid))")
+    )
+
+
+def _with_ranks(rows: DataFrame) -> DataFrame:
+    """Add ``ranks``, each found by binary search among the training rows' quantiles."""
+    shares = ", ".join(f"{step / 2**_RANK_BITS}D" for step in range(1, 2**_RANK_BITS))
+    quantiles = ", ".join(f"percentile_approx({value}, array({shares})) AS {name}" for name, value in _FEATURES.items())
+    strides = f"array({', '.join(str(1 << bit) for bit in reversed(range(_RANK_BITS)))})"
+    ranks = (
+        f"aggregate({strides}, 0, (rank, by) -> if(quantiles.{name}[rank + by - 1] < {value}, rank + by, rank))"
+        for name, value in _FEATURES.items()
+    )
+    packed = " + ".join(f"shiftleft(bigint({rank}), {place * _RANK_BITS})" for place, rank in enumerate(ranks))
+    of_training = rows.where("is_training").selectExpr(f"struct({quantiles})").scalar()
+    return rows.withColumn("quantiles", of_training).select("*", *named(ranks=packed))
+
+
+def _refined_grids(training: DataFrame) -> list[int]:
+    """Ever finer grids, from the one with a single cell. Each step takes the greatest gain in purity per bit."""
+    grids, field = [0], (1 << _RANK_BITS) - 1
+    while True:
+        finer = {
+            grids[-1] | (field ^ (~grids[-1] >> shift & field) >> bits) << shift
+            for shift in range(0, len(_FEATURES) * _RANK_BITS, _RANK_BITS)
+            for bits in _BITS_PER_REFINEMENT
+        }
+        purity = _purities(training, sorted({grids[-1], *finer}))
+        better = sorted(grid for grid in purity if purity[grid] > purity[grids[-1]] * _LEAST_GAIN)
+        if not better:
+            return grids
+        grids.append(max(better, key=lambda grid: (purity[grid] - purity[grids[-1]]) / (grid ^ grids[-1]).bit_count()))
+
+
+def _purities(training: DataFrame, grids: list[int]) -> dict[int, float]:
+    """Per grid, how many rows are expected to share their label with a random other row of their cell."""
+    cells = _label_counts(training, grids).groupBy("grid", "cell").agg(
+        *named(agreeing="sum(double(count) * (count - 1)) / greatest(sum(count) - 1, 1)")
+    )
+    return dict(cells.groupBy("grid").agg(*named(purity="round(sum(agreeing), 6)")).collect())
+
+
+def _label_counts(training: DataFrame, grids: list[int]) -> DataFrame:
+    return _in_cells(training, grids).groupBy("grid", "cell", "actual_condition").count()
+
+
+def _in_cells(rows: DataFrame, grids: list[int]) -> DataFrame:
+    gridded = rows.select("*", *named(grid=f"explode(array({', '.join(f'{grid}L' for grid in grids)}))"))
+    return gridded.select("*", *named(cell="ranks & grid"))

@@ -91,6 +91,22 @@ def test_inferred_conditions_beat_the_most_frequent_one(spark, data_dir, stored)
     assert accuracy >= (labelled.actual_condition == training.mode()[0]).mean() + 0.25
 
 
+def test_conditions_may_be_very_many(run_plan):
+    draw = np.random.default_rng(0)
+    rows = [
+        {
+            "fetched_at": TRAINING_CUTOFF - timedelta(hours=number < 10_000),
+            "temp_c": temp_c,
+            "humidity": int(humidity),
+            "wind_kph": wind_kph,
+            "condition_text": f"sky {int(temp_c // 2)} {int(humidity // 3)}",
+        }
+        for number, (temp_c, humidity, wind_kph) in enumerate(draw.uniform(0, 60, (11_000, 3)))
+    ]
+    inferred = run_plan(models.infer_condition, observations=rows).toArrow().to_pandas()
+    assert (inferred.predicted_condition == inferred.actual_condition).mean() >= 0.5
+
+
 def test_day_types_are_compact(spark, data_dir):
     days = models.cluster_weather_days(spark, data_dir).toArrow().to_pandas()
     means = days[list(MEASURES)]
