@@ -12,6 +12,9 @@ EPOCH_RANGE = (-62135596800, 253402300799)
 
 HOUR_MICROS = 3_600_000_000
 
+# IANA names that the JVM lacks, and the zones that have the same rules.
+ZONE_ALIASES = {"ROC": "Asia/Taipei", "Factory": "UTC"}
+
 _UTC = "'UTC'"
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"\d\d:\d\d:\d\d(?:\.\d+)?"
@@ -54,8 +57,15 @@ def utc_day(instant: str) -> str:
     return f"date_from_unix_date(int({time_bucket(instant, 86400)}))"
 
 
+def _rules(zone: str) -> str:
+    if zone.startswith("'"):
+        return f"'{ZONE_ALIASES.get(zone[1:-1], zone[1:-1])}'"
+    aliases = " ".join(f"WHEN '{name}' THEN '{known_as}'" for name, known_as in ZONE_ALIASES.items())
+    return f"CASE {zone} {aliases} ELSE {zone} END"
+
+
 def _shifted(instant: str, zone: str) -> str:
-    return f"from_utc_timestamp({instant}, {zone})"
+    return f"from_utc_timestamp({instant}, {_rules(zone)})"
 
 
 def local_day(instant: str, zone: str) -> str:
@@ -68,14 +78,23 @@ def local_hour_of_day(instant: str, zone: str) -> str:
     return f"int(pmod({hour_number(_shifted(instant, zone))}, 24))"
 
 
+def seconds_past_hour(instant: str, zone: str) -> str:
+    """How far past a full hour the zone's clocks are at the instant."""
+    return f"pmod(unix_seconds({_shifted(instant, zone)}), 3600)"
+
+
 def local_hour_start(instant: str, zone: str) -> str:
-    """The instant at which the local clock hour began. An hour repeated by a clock change is two hours."""
-    return f"timestamp_seconds(unix_seconds({instant}) - pmod(unix_seconds({_shifted(instant, zone)}), 3600))"
+    """The instant at which the local clock hour began. An hour repeated by a clock change is two hours.
+
+    Where clocks change by half an hour, the hour that they land in begins with the change.
+    """
+    by_earlier_clock = f"pmod(unix_seconds({_shifted(f'{instant} - INTERVAL 30 MINUTES', zone)}) + 1800, 3600)"
+    return f"timestamp_seconds(unix_seconds({instant}) - least({seconds_past_hour(instant, zone)}, {by_earlier_clock}))"
 
 
 def local_day_start(day: str, zone: str) -> str:
     """The first instant of the date in the zone."""
-    return f"to_utc_timestamp(timestamp_seconds(unix_date({day}) * 86400L), {zone})"
+    return f"to_utc_timestamp(timestamp_seconds(unix_date({day}) * 86400L), {_rules(zone)})"
 
 
 def wall_clock(instant: str, zone: str) -> str:

@@ -7,6 +7,7 @@ from functools import cache
 
 from pyspark.sql import SparkSession
 
+from skyledger.functions.times import ZONE_ALIASES
 from skyledger.runtime import java_class
 from skyledger.schema import DEFAULT_ZONE
 
@@ -18,11 +19,11 @@ _UNLISTED_NAMES = ("EST", "GMT+0", "GMT-0", "HST", "MST")
 
 @cache
 def zone_names() -> frozenset[str]:
-    """The IANA names for which Spark's JVM has rules."""
+    """The IANA names for which Spark's JVM has rules, under that name or another."""
     spark = SparkSession.active()
     zone_ids = java_class(spark, "java.time.ZoneId").getAvailableZoneIds()
     listed = java_class(spark, "java.lang.String").join(",", zone_ids).split(",")
-    return frozenset(name for name in (*listed, *_UNLISTED_NAMES) if not name.startswith("SystemV/"))
+    return frozenset(name for name in (*listed, *_UNLISTED_NAMES, *ZONE_ALIASES) if not name.startswith("SystemV/"))
 
 
 def zone_literal(setting: str | None) -> str:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from skyledger.functions.sql import date_literal, named
 from skyledger.functions.times import parse_date
 from skyledger.operators.feeds import HISTORY
+from skyledger.operators.skew import spread
 from skyledger.schema import DEFAULT_HISTORY_START
 
 REQUEST_KEY = ["location_id", "request_day"]
@@ -36,7 +37,7 @@ def backfill_ranges(locations: DataFrame, today: date, default_start: date = DEF
 def plan_requests(locations: DataFrame, today: date, default_start: date = DEFAULT_HISTORY_START) -> DataFrame:
     """One history request per location and day from its start through today."""
     ranges = backfill_ranges(locations, today, default_start)
-    days = ranges.select("*", *named(step="explode(sequence(0, datediff(last_day, first_day)))"))
+    days = spread(ranges).select("*", *named(step="explode(sequence(0, datediff(last_day, first_day)))"))
     return days.selectExpr("location_id", "date_add(first_day, step) AS request_day", "location_query", "start_rule")
 
 

@@ -11,7 +11,7 @@ from skyledger.functions.sql import named, over, struct
 from skyledger.functions.times import hour_number, local_hour_of_day, local_hour_start, time_bucket, wall_clock
 from skyledger.functions.zones import resolve_zone, zone_literal
 from skyledger.operators.ordering import top_per_group
-from skyledger.operators.points import CHRONOLOGICAL, HAS_NAME, distinct_points
+from skyledger.operators.points import CHRONOLOGICAL, HAS_NAME, distinct_points, table_points
 from skyledger.operators.windows import Reports, in_report_days
 from skyledger.schema import MEASURES
 
@@ -41,7 +41,7 @@ def hourly_means(rows: DataFrame, keys: Sequence[str] = (), order: Sequence[str]
 
 def report_points(observations: DataFrame, zone: str | None = None) -> DataFrame:
     """The rows behind the reports of all days: distinct points of named locations within a day's window."""
-    return in_report_days(distinct_points(observations).where(HAS_NAME), zone)
+    return in_report_days(table_points(observations).where(HAS_NAME), zone)
 
 
 def closing_points(observations: DataFrame, count: int, wanted: str = "true", zone: str | None = None) -> DataFrame:
@@ -92,7 +92,8 @@ def fill_grid(hourly: DataFrame, reports: Reports) -> DataFrame:
     packed = hourly.groupBy(*reports.keys, "location_name").agg(
         *named(hours=f"map_from_entries(collect_list(struct(hour_ts, {struct(values)})))")
     )
-    slots = packed.select("*", *named(hour_ts=f"explode(if({HAS_NAME}, {reports.axis}, map_keys(hours)))"))
+    charted = f"array_union(if({HAS_NAME}, {reports.axis}, array()), map_keys(hours))"
+    slots = packed.select("*", *named(hour_ts=f"explode({charted})"))
     return slots.selectExpr("*", "hours[hour_ts] AS cell").selectExpr(
         *reports.keys,
         "location_name",
@@ -113,7 +114,7 @@ def hourly_means_in_own_zone(observations: DataFrame, locations: DataFrame) -> D
         *named(setting="min_by(dashboard_tz, location_id)")
     )
     quarter = f"if(fetched_at < {_QUARTER_HOUR_ERA}, unix_seconds(fetched_at), {time_bucket('fetched_at', 900)} * 900)"
-    quarters = distinct_points(observations).groupBy("location_name", *named(quarter=quarter)).agg(
+    quarters = table_points(observations).groupBy("location_name", *named(quarter=quarter)).agg(
         *named(
             readings="count(*)",
             **{f"{measure}_sum": f"sum({measure})" for measure in MEASURES},

@@ -14,7 +14,7 @@ from skyledger.functions.times import local_hour_of_day, wall_clock
 from skyledger.operators.ordering import top_per_group
 from skyledger.operators.points import CHRONOLOGICAL, IS_LOCATED, NEWEST_FIRST
 from skyledger.operators.skew import look_up
-from skyledger.operators.windows import Reports
+from skyledger.operators.windows import Reports, axis_slot
 from skyledger.schema import DETAIL_ROWS, MAP_POINTS, MEASURES, REPORT_COLUMNS
 
 # Each headline text with its measure and number of decimals.
@@ -67,7 +67,7 @@ def location_headlines(rows: DataFrame, reports: Reports) -> DataFrame:
 def coverage(rows: DataFrame, reports: Reports) -> DataFrame:
     """How many hours of each report's axis have any row, and which local hours before its last slot have none."""
     # Each slot of the axis is one bit, so a report's rows shrink to a single number before the shuffle.
-    slot = f"int((unix_seconds(hour_ts) - unix_seconds({reports.first_hour})) DIV 3600)"
+    slot = axis_slot("hour_ts", reports.first_hour)
     covered = rows.groupBy(*reports.keys).agg(*named(bits=f"bit_or(shiftleft(1, {slot}))"))
     missing = f"filter({reports.axis}, (hour, slot) -> slot < {reports.slots} - 1 AND getbit(bits, slot) = 0)"
     return covered.select(

@@ -12,7 +12,7 @@ from skyledger.functions.text import is_blank
 from skyledger.functions.times import local_day, local_hour_of_day
 from skyledger.functions.zones import zone_literal
 from skyledger.operators.ordering import limit_finalists, number_rows, top_per_group
-from skyledger.operators.skew import look_up
+from skyledger.operators.skew import by_group_size, look_up
 from skyledger.schema import DEFAULT_LOCATION_NAME, RECENT_ROWS
 
 # Reports place rows by fetch time. The id settles ties, which makes this order total.
@@ -33,13 +33,18 @@ def at_location(rows: DataFrame, location: str | None) -> DataFrame:
 
 
 def at_locations(rows: DataFrame, names: Sequence[str] | DataFrame) -> DataFrame:
-    """The rows with one of the names, given as a list or a ``location_name`` column. An empty list keeps all."""
+    """The rows with one of the names, given as a list or a ``location_name`` column. No names keep all rows."""
     if isinstance(names, DataFrame):
-        wanted = names.select("location_name").distinct()
-        return look_up(rows, wanted, ["location_name"], "left_semi").selectExpr(*rows.columns)
+        return rows if names.isEmpty() else named_in(rows, names)
     return rows.where(F.col("location_name").isin(list(names))) if names else rows
 
 
+def named_in(rows: DataFrame, names: DataFrame) -> DataFrame:
+    """The rows whose ``location_name`` occurs among the names."""
+    wanted = names.select("location_name").distinct()
+    return look_up(rows, wanted, ["location_name"], "left_semi").selectExpr(*rows.columns)
+
+
 def newest_rows(rows: DataFrame, count: int = RECENT_ROWS) -> DataFrame:
     """The newest rows overall, with their ``position`` from 1.
 
@@ -63,6 +68,12 @@ def distinct_points(rows: DataFrame) -> DataFrame:
     return top_per_group(rows, POINT, "id DESC", 1, "copy").drop("copy")
 
 
+def table_points(rows: DataFrame) -> DataFrame:
+    """``distinct_points`` for a whole table, in which hardly any timed row has a copy. Those aren't shuffled."""
+    timed = by_group_size(rows.where("observed_at IS NOT NULL"), POINT, lambda single: single, distinct_points, 1)
+    return timed.unionByName(distinct_points(rows.where("observed_at IS NULL")))
+
+
 def count_repeated_points(rows: DataFrame) -> DataFrame:
     """Like ``distinct_points``, with the number of rows of each point as ``copies``."""
     others = [column for column in rows.columns if column not in POINT]

@@ -39,18 +39,20 @@ def outages(observations: DataFrame) -> DataFrame:
 
 def reporting_lag(observations: DataFrame) -> DataFrame:
     """Per location, exactly how old polled readings are when fetched, and how far its last fetch is behind."""
-    is_polled = "fetched_at != observed_at"
-    lags = histogram(observations.where(is_polled), ["location_name"], seconds_between("observed_at", "fetched_at"))
+    lag = named(is_polled="fetched_at != observed_at", value=seconds_between("observed_at", "fetched_at"))
+    counted = observations.groupBy("location_name", *lag).agg(*named(frequency="count(*)", latest="max(fetched_at)"))
+    counts = materialize(counted, "lags")
+    lags = counts.where("is_polled").select("location_name", "value", "frequency")
     percents = {"lag_p50": 50, "lag_p95": 95, "lag_max": 100}
-    totals = observations.groupBy("location_name").agg(
+    totals = counts.groupBy("location_name").agg(
         *named(
-            untimed="count_if(observed_at IS NULL)",
-            backfilled="count_if(fetched_at = observed_at)",
-            polled=f"count_if({is_polled})",
-            last_fetch="max(fetched_at)",
+            untimed="sum(if(is_polled IS NULL, frequency, 0))",
+            backfilled="sum(if(NOT is_polled, frequency, 0))",
+            polled="sum(if(is_polled, frequency, 0))",
+            last_fetch="max(latest)",
         )
     )
-    clocked = totals.withColumn("table_clock", observations.selectExpr("max(fetched_at)").scalar())
+    clocked = totals.withColumn("table_clock", counts.selectExpr("max(latest)").scalar())
     quantiles = exact_quantiles(lags, ["location_name"], percents, _LAG_BAND_SECONDS)
     return clocked.join(quantiles, "location_name", "left").select(
         "location_name",

@@ -7,28 +7,31 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from skyledger.functions.sql import named
+from skyledger.sources.scratch import materialize
 
 Transform = Callable[[DataFrame], DataFrame]
 
-# A group counts as large above this many rows, if it is also among this many largest groups. So any other
-# group has either few rows, or less than a ten-thousandth of all rows.
 LARGE_GROUP_ROWS = 100_000
-MAX_LARGE_GROUPS = 10_000
 
 
-def by_group_size(rows: DataFrame, keys: Sequence[str], ordinary: Transform, large: Transform) -> DataFrame:
+def by_group_size(
+    rows: DataFrame, keys: Sequence[str], ordinary: Transform, large: Transform, ordinary_rows: int | None = None
+) -> DataFrame:
     """Apply one of two equivalent methods to each group, and return both results.
 
-    ``ordinary`` may give a whole group to one task, which is cheapest. ``large`` has to split its groups.
-    Telling them apart costs one pass over the key columns.
+    ``ordinary`` gets the groups of up to ``ordinary_rows`` rows, by default as many as one task can take whole.
+    ``large`` gets all others, however many they are. Telling them apart shuffles only a hash of the keys.
     """
-    key_hash = f"xxhash64({', '.join(keys)})"
-    sizes = rows.groupBy(*named(key_hash=key_hash)).count().where(f"count > {LARGE_GROUP_ROWS}")
-    largest = sizes.sort("count", ascending=False).take(MAX_LARGE_GROUPS)
-    if not largest:
+    hashed = rows.select("*", *named(_group=f"xxhash64({', '.join(keys)})"))
+    sizes = hashed.groupBy("_group").count().where(f"count > {ordinary_rows or LARGE_GROUP_ROWS}")
+    if sizes.isEmpty():
         return ordinary(rows)
-    is_large = f"{key_hash} IN ({', '.join(f'{group.key_hash}L' for group in largest)})"
-    return ordinary(rows.where(f"NOT {is_large}")).unionByName(large(rows.where(is_large)))
+    # Once they are written down, Spark knows whether the large groups are few enough to broadcast.
+    listed = materialize(sizes.select("_group"), "large-groups")
+    small_rows, large_rows = (
+        look_up(hashed, listed, ["_group"], how).drop("_group") for how in ("left_anti", "left_semi")
+    )
+    return ordinary(small_rows).unionByName(large(large_rows))
 
 
 def look_up(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -42,3 +45,8 @@ def look_up(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     key_hash = f"xxhash64({', '.join(keys)}) AS _key_hash"
     joined = rows.selectExpr("*", key_hash).join(per_key.selectExpr("*", key_hash), [*keys, "_key_hash"], how)
     return joined.drop("_key_hash")
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Few rows dealt over all cores, for when each is about to turn into many."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)

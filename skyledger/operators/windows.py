@@ -12,7 +12,14 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from skyledger.functions.sql import named
-from skyledger.functions.times import add_hours, clock_label, local_day, local_day_start, local_hour_start
+from skyledger.functions.times import (
+    add_hours,
+    clock_label,
+    local_day,
+    local_day_start,
+    local_hour_start,
+    seconds_past_hour,
+)
 from skyledger.functions.zones import zone_literal
 
 FULL_DAY_SLOTS = 24
@@ -24,6 +31,11 @@ def window_start(day: str, zone: str) -> str:
     return add_hours(local_day_start(day, zone), 1)
 
 
+def axis_slot(hour: str, first_hour: str) -> str:
+    """The place, from 0, of a local hour on an axis. An hour that a clock change has shortened is a slot too."""
+    return f"int(ceil((unix_seconds({hour}) - unix_seconds({first_hour})) / 3600))"
+
+
 def with_window(views: DataFrame) -> DataFrame:
     """Add the window and axis of ``shown_day`` in ``zone``, as seen at ``requested_at``.
 
@@ -36,7 +48,6 @@ def with_window(views: DataFrame) -> DataFrame:
         WHEN requested_at > window_start THEN requested_at
         ELSE {add_hours("window_start", 1)}
     END"""
-    axis_seconds = f"unix_seconds({local_hour_start('window_end', 'zone')}) - unix_seconds(axis_first)"
     return views.select(
         "*",
         *named(
@@ -44,8 +55,8 @@ def with_window(views: DataFrame) -> DataFrame:
             window_end=end,
             end_label=clock_label("window_end", "zone"),
             axis_first=local_hour_start("window_start", "zone"),
-            expected_hours=f"int(({axis_seconds}) DIV 3600 + 1)",
-            axis_last=add_hours("axis_first", "expected_hours - 1"),
+            axis_last=local_hour_start("window_end", "zone"),
+            expected_hours=f"{axis_slot('axis_last', 'axis_first')} + 1",
         ),
     )
 
@@ -76,8 +87,14 @@ class Reports:
     @property
     def axis(self) -> str:
         """The array of the instants at which the axis's hours start."""
-        start = f"unix_seconds({self.first_hour})"
-        return f"CAST(sequence({start}, {start} + ({self.slots} - 1) * 3600, 3600) AS array<timestamp_ltz>)"
+        start, last = f"unix_seconds({self.first_hour})", add_hours(self.first_hour, f"{self.slots} - 1")
+
+        def every(seconds: int) -> str:
+            return f"CAST(sequence({start}, unix_seconds({last}), {seconds}) AS array<timestamp_ltz>)"
+
+        # Steps of an hour miss the local hours after a clock change by less than that.
+        uneven = f"array_distinct(transform({every(900)}, moment -> {local_hour_start('moment', self.zone)}))"
+        return f"if({seconds_past_hour(last, self.zone)} = 0, {every(3600)}, slice({uneven}, 1, {self.slots}))"
 
     @classmethod
     def every_day(cls, zone: str | None = None) -> Reports:

@@ -15,9 +15,12 @@ ANY_MEASURE = "coalesce(temp_c, humidity, wind_kph, pressure_mb, precip_mm) IS N
 
 
 def hour_floor(instant: str, zone: str = "'UTC'") -> str:
-    """The instant at which the local clock hour starts."""
-    clock = f"timezone({zone}, {instant})"
-    return f"({instant} - ({clock} - date_trunc('hour', {clock})))"
+    """The instant at which the local clock hour starts: the last full hour, by the clock in force now or before."""
+    clock, hour_ago = f"timezone({zone}, {instant})", f"({instant} - to_hours(1))"
+    plain = f"({instant} - ({clock} - date_trunc('hour', {clock})))"
+    old_clock = f"timezone({zone}, {hour_ago})"
+    at_change = f"({instant} - ({old_clock} - date_trunc('hour', {old_clock})))"
+    return f"if(minute(timezone({zone}, {plain})) = 0, {plain}, {at_change})"
 
 
 def zone_of(setting: str) -> str:

@@ -16,8 +16,8 @@ def _windows(views: str) -> str:
            least(midnight + to_hours(24),
                  if(timezone(zone, requested_at)::DATE = shown_day, requested_at, NULL)) AS cut,
            if(cut <= window_start, window_start + to_hours(1), cut) AS window_end,
-           generate_series({hour_floor("window_start", "zone")}, {hour_floor("window_end", "zone")},
-                           to_hours(1)) AS axis
+           generate_series(window_start, window_end, to_minutes(15)) AS moments,
+           list_sort(list_distinct([{hour_floor("moment", "zone")} FOR moment IN moments])) AS axis
     FROM ({views})"""
 
 
