@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger import schema
 from skyledger.functions.sql import instant_literal, named
 from skyledger.functions.times import hour_number, hour_start
-from skyledger.jobs import fetch, full_run, loads, reports, upkeep
+from skyledger.jobs import backfills, fetch, full_run, loads, migration, reports, upkeep
 from skyledger.operators.backfill import plan_requests
-from skyledger.operators.feeds import CURRENT, FEEDS, HISTORY
+from skyledger.operators.feeds import CURRENT, FEEDS, HISTORY, Feed
 from skyledger.operators.flat_records import STAGED_FEED
 from skyledger.plans.catalogue import all_plans
 from skyledger.runtime import start_session
@@ -27,6 +27,7 @@ from skyledger.sources.folders import Folder
 from skyledger.sources.observation_table import ObservationTable
 from skyledger.sources.provider import RETRY_DELAY_SECONDS, HttpTransport, Provider
 from skyledger.sources.quarantine import Quarantine, RejectedInput
+from skyledger.sources.versioned import DEFAULT_PERIOD_HOURS
 from skyledger.streaming.ingest import start_ingest
 from skyledger.streaming.landing import LandingStream
 from skyledger.streaming.live_tables import LatestConditions, LiveHourlyMeans
@@ -61,7 +62,7 @@ OPTIONS = {
     "strict": {"action": "store_true", "help": "fail instead of loading if any input can't be used"},
     "table": {"required": True, "help": "folder of the observation table"},
     "table-name": {"default": "weather.observations", "help": "the table's name in SQL (default: %(default)s)"},
-    "period-hours": {"type": int, "default": 24, "help": "hours per partition of a new table (default: %(default)s)"},
+    "period-hours": {"type": int, "default": DEFAULT_PERIOD_HOURS, "help": "hours per partition of a new table"},
     "initial": {"help": "Parquet observations that a new table starts with"},
     "periods-per-write": {"type": int, "help": "take effect this many partitions at a time"},
     "default-name": {"default": schema.DEFAULT_LOCATION_NAME, "help": "for unnamed places (default: %(default)s)"},
@@ -73,6 +74,8 @@ OPTIONS = {
     "wave-size": {"type": int, "default": fetch.Fetcher.wave_size, "help": "requests whose answers land together"},
     "retry-delay": {"type": float, "default": RETRY_DELAY_SECONDS, "help": "seconds (default: %(default)s)"},
     "retry-failed": {"action": "store_true", "help": "also repeat requests that have landed as failures"},
+    "repeat": {"choices": list(fetch.Repeat), "default": fetch.Repeat.UNFINISHED, "help": "landed days to ask again"},
+    "export-name": {"default": migration.LEGACY_FEED, "help": "tells exports apart (default: %(default)s)"},
     "hourly": {"action": "store_true", "help": "keep running every hour instead of draining the folder"},
     "kind": {"required": True, "choices": LIVE_TABLES, "help": "which table to maintain"},
     "now": {"type": instant, "help": "ISO-8601 time to use in place of the clock"},
@@ -88,7 +91,16 @@ OPTIONS = {
 }
 TABLE = ("table", "table-name", "period-hours", "initial")
 LOAD = (*TABLE, "quarantine", "strict")
-PACE = ("connections", "wave-size", "retry-delay", "retry-failed")
+PACE = ("connections", "wave-size", "retry-delay")
+VIEW = ("zone", "day", "location", "select", "row-cap", "now")
+
+
+class PartlyFailed(Exception):
+    """A command did what it could and has an outcome to print, but its scheduler must see a failure."""
+
+    def __init__(self, complaint: str, outcome: dict) -> None:
+        super().__init__(complaint)
+        self.outcome = outcome
 
 
 class Run:
@@ -139,6 +151,16 @@ class Run:
             raise FileNotFoundError(f"there is no observation table in {self.args.table}")
         return self.table()
 
+    def fetcher(self, feed: Feed) -> fetch.Fetcher:
+        """What fetches a feed from the live provider into the landing folder."""
+        provider = Provider(HttpTransport(self.args.url), retry_delay=self.args.retry_delay)
+        return fetch.Fetcher(feed, provider, self.folder("landing"), self.args.connections, self.args.wave_size)
+
+    def view(self) -> reports.ReportSettings:
+        """The settings of a report."""
+        args = self.args
+        return reports.ReportSettings(args.zone, args.day, args.location, args.select, args.row_cap or None, self.now)
+
     def stream(self) -> LandingStream:
         """The landing folder as a stream."""
         return LandingStream(self.folder("landing"), self.folder("checkpoint"), self.args.hourly)
@@ -158,18 +180,41 @@ def command(name: str, *options: str) -> Callable[[Command], Command]:
     return register
 
 
-@command("fetch", "feed", "locations", "landing", "url", "now", *PACE)
+@command("fetch", "feed", "locations", "landing", "url", "now", *PACE, "retry-failed", "repeat")
 def _fetch(run: Run) -> dict:
     """Ask the provider for this hour's conditions, or for the days of a backfill, and land the responses."""
     args = run.args
-    provider = Provider(HttpTransport(args.url), retry_delay=args.retry_delay)
     if FEEDS[args.feed] is HISTORY:
         requests = plan_requests(run.locations(), run.today)
     else:
         this_hour = run.spark.range(1).select(*named(poll_hour=hour_start(hour_number(instant_literal(run.now)))))
         requests = fetch.plan_polls(run.locations(), this_hour)
-    fetcher = fetch.Fetcher(FEEDS[args.feed], provider, run.folder("landing"), args.connections, args.wave_size)
-    return asdict(fetcher.fetch(requests, args.retry_failed))
+    report = run.fetcher(FEEDS[args.feed]).fetch(requests, args.retry_failed, args.repeat)
+    return _unless_failed(report.failed, "requests", asdict(report))
+
+
+def _unless_failed(failures: int, what: str, outcome: dict) -> dict:
+    if failures:
+        raise PartlyFailed(f"{failures} {what} failed", outcome)
+    return outcome
+
+
+@command("backfill-again", "locations", "today", "url", "landing", *PACE, *LOAD)
+def _backfill_again(run: Run) -> dict:
+    """Ask for every planned day, also those answered before, and upsert the answers."""
+    requests = plan_requests(run.locations(), run.today)
+    report = backfills.backfill_again(requests, run.fetcher(HISTORY), run.table(), run.quarantine())
+    return _unless_failed(report.fetched.failed, "requests", asdict(report))
+
+
+@command("backfill-whole", "locations", "today", "url", "landing", *PACE, *LOAD, "output")
+def _backfill_whole(run: Run) -> dict:
+    """Fetch and load each location's days all or not at all, and write how each location fared."""
+    requests = plan_requests(run.locations(), run.today)
+    runs = backfills.backfill_whole_locations(requests, run.fetcher(HISTORY), run.table(), run.quarantine())
+    totals = named(locations="count(*)", failed="count_if(NOT succeeded)", processed="nvl(sum(processed), 0)")
+    outcome = run.folder("output").store(runs).select(*totals).first().asDict()
+    return _unless_failed(outcome["failed"], "locations", outcome)
 
 
 @command("land-files", "feed", "input", "landing")
@@ -273,18 +318,23 @@ def _stream_table(run: Run) -> None:
     LIVE_TABLES[run.args.kind](run.folder("output")).start(run.stream()).awaitTermination()
 
 
-@command("report", *TABLE, "output", "zone", "day", "location", "select", "row-cap", "now")
+@command("report", *TABLE, "output", *VIEW)
 def _report(run: Run) -> dict:
     """Write all panels of one day's report."""
-    args = run.args
-    settings = reports.ReportSettings(args.zone, args.day, args.location, args.select, args.row_cap or None, run.now)
-    return {"status": reports.write_day_report(run.existing_table().read(), run.folder("output"), settings)}
+    return {"status": reports.report_from_table(run.existing_table(), run.folder("output"), run.view())}
+
+
+@command("report-database", "url", "table-name", "output", *VIEW)
+def _report_database(run: Run) -> dict:
+    """Write all panels of one day's report straight from a relational table."""
+    return {"status": reports.report_from_database(_database(run), run.folder("output"), run.view())}
 
 
 @command("publish", *TABLE, "output", "zone", "first-day", "last-day")
 def _publish(run: Run) -> None:
     """Publish the hourly grids of a range of days, replacing those days."""
-    args, observations = run.args, run.existing_table().read()
+    args = run.args
+    observations = reports.rows_around_days(run.existing_table(), args.first_day, args.last_day)
     reports.publish_day_reports(observations, run.folder("output"), args.zone, args.first_day, args.last_day)
 
 
@@ -316,6 +366,20 @@ def _import_text(run: Run) -> None:
     upkeep.import_text_export(exported, run.folder("output"), run.quarantine(), run.args.zone)
 
 
+@command("migrate", "input", "export-name", *LOAD, "output")
+def _migrate(run: Run) -> dict:
+    """Merge an untyped export into the table, and write what became of each line."""
+    exported, output = run.rows("input", schema.EXPORTED_ROW), run.folder("output")
+    lines = migration.migrate_export(exported, run.table(), run.quarantine(), output, run.args.export_name)
+    return dict(lines.groupBy("action").count().collect())
+
+
+@command("widen", *TABLE, "output")
+def _widen(run: Run) -> None:
+    """Write the table with further columns from its audit copies."""
+    upkeep.widen_table(run.existing_table().read(), run.folder("output"))
+
+
 @command("query", "name", "input", "output")
 def _query(run: Run) -> dict:
     """Run a ready-made query over a folder of input tables and write its result."""
@@ -334,6 +398,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     function, _ = COMMANDS[args.command]
     try:
         outcome = function(Run(args))
+    except PartlyFailed as failure:
+        print(json.dumps(failure.outcome))
+        parser.exit(1, f"skyledger {args.command}: {failure}\n")
     except (AnalysisException, FileExistsError, FileNotFoundError, RejectedInput, ValueError) as error:
         parser.exit(1, f"skyledger {args.command}: {error}\n")
     if outcome is not None:

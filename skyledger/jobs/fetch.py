@@ -7,8 +7,9 @@ feed's own columns, which the load jobs read, and ``OUTCOME`` beside them.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from enum import StrEnum
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,6 +20,7 @@ from skyledger.functions.sql import named
 from skyledger.functions.times import parse_date
 from skyledger.operators.feeds import CURRENT, HISTORY, Feed
 from skyledger.operators.ordering import number_rows, top_per_group
+from skyledger.operators.skew import spread
 from skyledger.schema import Columns, ddl
 from skyledger.sources.folders import Folder
 from skyledger.sources.provider import ATTEMPTS, Provider
@@ -32,19 +34,30 @@ REQUEST_KEYS = {
     HISTORY: {"request_day": "date", "location_id": "bigint"},
 }
 
+# This long after its start in UTC, a date is over in every zone.
+_DAY_IS_OVER_SECONDS = 36 * 3600
+
+
+class Repeat(StrEnum):
+    """Which landed requests a run makes again. A day is unfinished if it was answered before it was over."""
+
+    NOTHING = "nothing"
+    UNFINISHED = "unfinished"
+    ALL = "all"
+
 
 def plan_polls(locations: DataFrame, hours: DataFrame) -> DataFrame:
     """One request per tracked location and distinct ``poll_hour``. The schedule travels as one array of hours."""
     schedule = hours.selectExpr("collect_set(poll_hour)").scalar()
-    return locations.withColumn("schedule", schedule).selectExpr(
+    return spread(locations).withColumn("schedule", schedule).selectExpr(
         "location_id", "location_query", "explode(schedule) AS poll_hour"
     )
 
 
-def with_recordings(feed: Feed, requests: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Give each request the archived answers that its attempts can reach, for a ``RecordedTransport``."""
+def with_recordings(feed: Feed, requests: DataFrame, payloads: DataFrame, runs: int = 1) -> DataFrame:
+    """Give each request the archived answers that so many runs can reach, for a ``RecordedTransport``."""
     key = list(REQUEST_KEYS[feed])
-    reachable = top_per_group(feed.once(payloads), key, feed.seq, ATTEMPTS[feed.name], "attempt")
+    reachable = top_per_group(feed.once(payloads), key, feed.seq, runs * ATTEMPTS[feed.name], "attempt")
     recordings = reachable.groupBy(*key).agg(
         *named(recorded=f"sort_array(collect_list(struct({feed.seq} AS answer_id, fetched_at, http_status, body)))")
     )
@@ -82,11 +95,19 @@ class Fetcher:
         """Every attempt that has landed so far."""
         return self.landing.read_if_present(self.columns)
 
-    def fetch(self, requests: DataFrame, retry_failed: bool = False) -> FetchReport:
-        """Fetch the requests that haven't landed, or with ``retry_failed`` those that haven't succeeded."""
+    def last_seq(self) -> int:
+        """The number of the last attempt that has landed, or 0."""
+        return _last_seq(self.feed, self.landed())
+
+    def fetch(self, requests: DataFrame, retry_failed: bool = False, repeat: Repeat = Repeat.NOTHING) -> FetchReport:
+        """Fetch the requests that haven't landed, or with ``retry_failed`` succeeded, and those to ``repeat``."""
         key, landed = list(REQUEST_KEYS[self.feed]), self.landed()
         done = landed.where("succeeded") if retry_failed else landed
-        last_seq = _last_seq(self.feed, landed)
+        if repeat == Repeat.ALL:
+            done = done.limit(0)
+        elif repeat == Repeat.UNFINISHED and self.feed is HISTORY:
+            done = done.where(f"unix_seconds(fetched_at) >= unix_date(request_day) * 86400L + {_DAY_IS_OVER_SECONDS}")
+        last_seq = self.last_seq()
         seq = f"{last_seq} + (position - 1) * {ATTEMPTS[self.feed.name]} + attempt"
 
         pending = number_rows(requests.join(done.select(*key), key, "left_anti"), key, "position")
@@ -94,22 +115,33 @@ class Fetcher:
         if count > self.wave_size:
             # Once positions are in the files, each wave reads only its own part of them.
             pending = materialize(pending, "requests")
-        connections = self.connections or requests.sparkSession.sparkContext.defaultParallelism
         for fetched in range(0, count, self.wave_size):
             wave = pending.where(f"position > {fetched} AND position <= {fetched + self.wave_size}")
-            attempts = self._attempts(wave.repartition(connections, "position"))
+            attempts = self._attempts(wave.repartition(self._tasks, "position"), self.provider.attempts)
             self.landing.append(attempts.select(*named(**{self.feed.seq: seq}), "*").drop("position"))
         failures = self.landed().where(f"{self.feed.seq} > {last_seq} AND is_last AND NOT succeeded")
         return FetchReport(count, failures.count())
 
-    def _attempts(self, requests: DataFrame) -> DataFrame:
+    def fetch_until_failure(self, requests: DataFrame) -> DataFrame:
+        """Try each location's requests once and in order, until one fails. Returns what this landed."""
+        last_seq, numbered = self.last_seq(), number_rows(requests, list(REQUEST_KEYS[self.feed]), "position")
+        in_turn = numbered.repartition(self._tasks, "location_id").sortWithinPartitions("location_id", "position")
+        attempts = self._attempts(in_turn, self.provider.until_failure)
+        self.landing.append(attempts.selectExpr(f"{last_seq} + position AS {self.feed.seq}", "* EXCEPT (position)"))
+        return self.landed().where(f"{self.feed.seq} > {last_seq}")
+
+    @property
+    def _tasks(self) -> int:
+        return self.connections or self.landing.spark.sparkContext.defaultParallelism
+
+    def _attempts(self, requests: DataFrame, attempt: Callable[[str, Iterator[dict]], Iterator[dict]]) -> DataFrame:
         columns = {"position": "bigint", **{name: kind for name, kind in self.columns.items() if name != self.feed.seq}}
         schema = StructType.fromDDL(ddl(columns))
-        provider, feed, arrow_schema = self.provider, self.feed.name, to_arrow_schema(schema)
+        feed, arrow_schema = self.feed.name, to_arrow_schema(schema)
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = (row for batch in batches for row in batch.to_pylist())
-            for answers in itertools.batched(provider.attempts(feed, rows), 1000):
+            for answers in itertools.batched(attempt(feed, rows), 1000):
                 yield pa.RecordBatch.from_pylist(answers, arrow_schema)
 
         return requests.mapInArrow(ask, schema)

@@ -11,6 +11,7 @@ from skyledger.functions.sql import named
 from skyledger.functions.times import hour_number, hour_start
 from skyledger.operators.flat_records import text_export_rejects, to_flat_records, type_text_export
 from skyledger.operators.hourly import HOUR_KEY, MEANS
+from skyledger.operators.payload_audit import promote_fields
 from skyledger.operators.skew import look_up
 from skyledger.operators.table_checks import constraint_violations, control_totals
 from skyledger.runtime import run_together
@@ -19,7 +20,7 @@ from skyledger.sources.folders import Folder
 from skyledger.sources.observation_table import ObservationTable
 from skyledger.sources.quarantine import Quarantine
 from skyledger.sources.scratch import spooled
-from skyledger.sources.versioned import VersionedTable
+from skyledger.sources.versioned import DEFAULT_PERIOD_HOURS, VersionedTable
 
 HOURLY_MEAN = {
     "location_name": "string",
@@ -39,6 +40,11 @@ def compact(table: ObservationTable, violations: Folder) -> DataFrame:
     return control_totals(table.read())
 
 
+def widen_table(observations: DataFrame, output: Folder) -> DataFrame:
+    """Write observations to a new folder with further columns from their audit copies, and return them read back."""
+    return output.store(promote_fields(observations))
+
+
 def export_flat_records(observations: DataFrame, output: Folder) -> None:
     """Write observations to a new folder as JSON lines, with every member present even if null."""
     to_flat_records(observations).write.json(output.path, ignoreNullFields=False)
@@ -57,7 +63,7 @@ def import_text_export(
     return output.store(type_text_export(exported, zone))
 
 
-def hourly_means_table(folder: Folder, period_hours: int = 24) -> VersionedTable:
+def hourly_means_table(folder: Folder, period_hours: int = DEFAULT_PERIOD_HOURS) -> VersionedTable:
     """The stored means per location and UTC hour of ``fetched_at``, over all rows of the observation table."""
     return VersionedTable(folder, HOURLY_MEAN, "hour_ts", HOUR_KEY, period_hours)
 
@@ -89,9 +95,11 @@ def catch_up_hourly_means(hourly: VersionedTable, table: ObservationTable) -> No
     """
     current, seen = table.storage.snapshot(), hourly.snapshot().note
     observations = table.read(snapshot=current)
-    note = {"source_version": current.version, "source_periods": current.period_versions}
+    note = {"source_version": current.version}
     previous = table.storage.snapshot(seen.get("source_version", 0))
-    if not previous.version or previous.period_versions != seen["source_periods"]:
+    compared = previous.period_versions.keys() & current.periods_since(previous.version)
+    is_intact = all(table.storage.partition_folder(previous, period).exists() for period in compared)
+    if not previous.version or not is_intact:
         build_hourly_means(hourly, observations, note)
     elif previous.version < current.version:
         with spooled(affected_hours(table.changes_between(previous, current)), "hours") as hours:

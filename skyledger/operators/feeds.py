@@ -12,19 +12,33 @@ from pyspark.sql import DataFrame
 
 from skyledger import schema
 from skyledger.functions.json_values import JsonValue, evaluated_once
+from skyledger.functions.sql import text_literal
 from skyledger.functions.times import from_epoch
 from skyledger.operators.cleaning import clean, leaves_of, overlay, reading_sections
-from skyledger.runtime import apply_required_settings
+from skyledger.runtime import apply_required_settings, estimated_bytes
 from skyledger.schema import DEFAULT_LOCATION_NAME, READING, Columns
 
 VERDICTS = ("ok", "no_response", "http_error", "malformed", "bad_section")
 
+# Input of this size is read by a task or two, yet takes seconds to clean, so it is dealt out once it is parsed.
+_UNSPLIT_BYTES = range(2**17, 2**24)
+
 # Spark's parser ignores whatever follows the first JSON value. So a body is parsed as the array
 # [body, hash of body], whose second element is that hash only if the body is exactly one value.
 _PARSED = JsonValue("parsed")
 BODY = _PARSED[0]
 BODY_IS_OBJECT = f"({_PARSED[1].get('bigint')} <=> xxhash64(body) AND {BODY.is_object()})"
 
+# A variant rounds a number with an exponent or very many digits. For the audit copy, the rare body that has one is
+# also parsed with those numbers as marked strings, which lose their quotes again in the JSON text.
+_RISKY_NUMBER = r"-?(?:[\d.]{36}|\d[\d.]*+[eE])"
+_UP_TO_RISKY_NUMBER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?!{_RISKY_NUMBER})[\d.-]++)*+)([\d.eE+-]++)'
+_QUOTED_NUMBER = r'"\\u0000number (-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?)"'
+_VERBATIM = "CASE WHEN body RLIKE {} THEN try_parse_json(regexp_replace(body, {}, {})) END".format(
+    *map(text_literal, (r"\d(?:[eE]|[\d.]{35})", _UP_TO_RISKY_NUMBER, r'$1"\\u0000number $2"'))
+)
+VERBATIM = JsonValue("verbatim")
+
 
 def parse_bodies(payloads: DataFrame) -> DataFrame:
     """Add the variant column that ``BODY`` and ``BODY_IS_OBJECT`` refer to."""
@@ -42,7 +56,7 @@ class Feed(ABC):
 
     ``columns`` are those of its landed files, among which ``seq`` numbers the responses in order of arrival.
     ``location`` and ``weather`` tell where those sections lie in a row of ``readings``, and
-    ``audited_weather`` is a map of the weather members that the audit copy keeps.
+    ``verbatim_weather`` finds the weather in ``VERBATIM``.
     """
 
     name: str
@@ -50,7 +64,7 @@ class Feed(ABC):
     columns: Columns
     location: JsonValue
     weather: JsonValue
-    audited_weather: str
+    verbatim_weather: str
 
     def once(self, payloads: DataFrame) -> DataFrame:
         """One row per response. Rows with the same sequence number are deliveries of one response."""
@@ -67,22 +81,30 @@ class Feed(ABC):
         END"""
         return parse_bodies(payloads).selectExpr("*", f"{verdict} AS verdict")
 
-    def rejects(self, payloads: DataFrame) -> DataFrame:
+    def for_loading(self, payloads: DataFrame) -> DataFrame:
+        """Triaged responses from which both ``rejects_of`` and ``records_of`` follow without parsing again."""
+        kept_body = "if(verdict = 'ok', NULL, body) AS body"
+        triaged = self.triage(payloads).selectExpr("* EXCEPT (body)", kept_body, f"{_VERBATIM} AS verbatim")
+        if payloads.isStreaming or estimated_bytes(payloads) not in _UNSPLIT_BYTES:
+            return triaged
+        return triaged.repartition(payloads.sparkSession.sparkContext.defaultParallelism, self.seq)
+
+    def rejects_of(self, triaged: DataFrame) -> DataFrame:
         """The responses that can't be used, each once, as landed and with their ``reason``."""
-        failed = self.triage(payloads).where("verdict != 'ok'")
-        return self.once(failed.selectExpr(*self.columns, "verdict AS reason"))
+        return self.once(triaged.where("verdict != 'ok'").selectExpr(*self.columns, "verdict AS reason"))
 
     def readings(self, payloads: DataFrame, default_name: str = DEFAULT_LOCATION_NAME) -> DataFrame:
         """One row per reading of each usable delivery, with the sections as received beside the cleaned columns.
 
         ``pos`` is the reading's position in its response, and ``landed_at`` the response's fetch time.
-        Nothing is shuffled, so this also works on a stream.
+        This also works on a stream.
         """
-        usable = self.triage(payloads).where("verdict = 'ok'").withColumnRenamed("fetched_at", "landed_at")
-        location, weather, condition = reading_sections(BODY["location"], self.weather)
-        # The location is cleaned once per response, the rest once per reading.
-        located = clean(usable, location, default_name=default_name)
-        return clean(self._split(located), weather, condition)
+        return self._readings_of(self.for_loading(payloads), default_name)
+
+    def per_reading(self, payloads: DataFrame, *columns: str) -> DataFrame:
+        """Expressions over ``readings``, for which copies of a response count once. No body is shuffled."""
+        projected = self.readings(payloads).selectExpr(f"{self.seq} AS _seq", "pos AS _pos", *columns)
+        return projected.distinct().drop("_seq", "_pos")
 
     def leaves(self) -> dict[str, JsonValue]:
         """Where each cleaned column's value, as received, lies in a row of ``readings``."""
@@ -90,30 +112,44 @@ class Feed(ABC):
 
     def audit_objects(self) -> dict[str, str]:
         """The three objects of a reading's audit copy as maps: the cleaned leaves, and other members as received."""
-        location, weather, condition = reading_sections(self.location, self.weather)
+        location, weather, condition = reading_sections(
+            JsonValue(f"nvl({VERBATIM['location'].get()}, {self.location.get()})"),
+            JsonValue(f"nvl({self.verbatim_weather}, {self.weather.get()})"),
+        )
         sky = overlay(condition.value.members(), condition.columns)
+        cleaned_weather = {**weather.columns, "condition": f"to_variant_object({sky})"}
         return {
             "location": overlay(location.value.members(), location.columns),
-            "current": overlay(self.audited_weather, {**weather.columns, "condition": f"to_variant_object({sky})"}),
+            "current": overlay(self._audited_members(weather.value), cleaned_weather),
             "condition": sky,
         }
 
     def audit_json(self) -> str:
         """A reading's audit copy as the JSON text that is stored in ``raw``."""
         objects = self.audit_objects()
-        return f"to_json(named_struct('location', {objects['location']}, 'current', {objects['current']}))"
+        text = f"to_json(named_struct('location', {objects['location']}, 'current', {objects['current']}))"
+        return f"regexp_replace({text}, {text_literal(_QUOTED_NUMBER)}, '$1')"
 
     def records(self, payloads: DataFrame, default_name: str = DEFAULT_LOCATION_NAME) -> DataFrame:
         """Flat records for the load step, identified by ``feed``, ``seq`` and ``pos``. Copies count once."""
-        return self.readings(self.once(payloads), default_name).selectExpr(
-            f"'{self.name}' AS feed",
-            f"{self.seq} AS seq",
-            "pos",
-            "landed_at",
-            "location_id",
-            *READING,
-            f"{self.audit_json()} AS raw",
-        )
+        return self.records_of(self.for_loading(payloads), default_name)
+
+    def records_of(self, triaged: DataFrame, default_name: str, *carried: str) -> DataFrame:
+        """``records`` from the result of ``for_loading``, with any ``carried`` columns of the responses."""
+        identity = (f"'{self.name}' AS feed", f"{self.seq} AS seq", "pos", "landed_at", "location_id", *carried)
+        readings = self._readings_of(triaged, default_name)
+        return readings.selectExpr(*identity, *READING, f"{self.audit_json()} AS raw").distinct()
+
+    def _readings_of(self, triaged: DataFrame, default_name: str) -> DataFrame:
+        usable = triaged.where("verdict = 'ok'").withColumnRenamed("fetched_at", "landed_at")
+        location, weather, condition = reading_sections(BODY["location"], self.weather)
+        # The location is cleaned once per response, the rest once per reading.
+        located = clean(usable, location, default_name=default_name)
+        return clean(self._split(located), weather, condition)
+
+    @abstractmethod
+    def _audited_members(self, weather: JsonValue) -> str:
+        """A map of the weather members that the audit copy keeps."""
 
     @abstractmethod
     def _sections_are_sound(self) -> str:
@@ -132,7 +168,10 @@ class CurrentFeed(Feed):
     columns = schema.CURRENT_PAYLOAD
     location = BODY["location"]
     weather = BODY["current"]
-    audited_weather = weather.members()
+    verbatim_weather = VERBATIM["current"].get()
+
+    def _audited_members(self, weather: JsonValue) -> str:
+        return weather.members()
 
     def _sections_are_sound(self) -> str:
         sections = (BODY["location"], BODY["current"], BODY["current"]["condition"])
@@ -159,7 +198,7 @@ class HistoryFeed(Feed):
     columns = schema.HISTORY_PAYLOAD
     location = JsonValue("location")
     weather = JsonValue("reading")
-    audited_weather = f"map('last_updated_epoch', {weather['time_epoch'].get()})"
+    verbatim_weather = f"get({VERBATIM['forecast']['forecastday'][0]['hour'].get('array<variant>')}, pos)"
 
     _days = BODY["forecast"]["forecastday"]
     _hours = _days[0]["hour"]
@@ -171,11 +210,14 @@ class HistoryFeed(Feed):
         observed_at = from_epoch(self.weather["time_epoch"].as_integer())
         return hours.selectExpr("*", f"{evaluated_once(observed_at)} AS observed_at")
 
-    def timed_hours(self) -> str:
-        """How many distinct times the hours of a triaged response have."""
+    def timed_hours(self, distinct: bool = True) -> str:
+        """How many times the hours of a triaged response have, by default not counting repeated ones."""
         hour_time = from_epoch(JsonValue("hour.time_epoch").as_integer())
         times = f"transform({self._hours.get('array<struct<time_epoch: variant>>')}, hour -> {hour_time})"
-        return f"coalesce(array_size(array_distinct(array_compact({times}))), 0)"
+        return f"coalesce(array_size(array_compact({f'array_distinct({times})' if distinct else times})), 0)"
+
+    def _audited_members(self, weather: JsonValue) -> str:
+        return f"map('last_updated_epoch', {weather['time_epoch'].get()})"
 
     def _sections_are_sound(self) -> str:
         # The cast is null unless there is an array, and an element is null unless it is an object.

@@ -17,9 +17,8 @@ _COMPARED = [column for column in READING if column not in KEY]
 def _outcomes(staged: DataFrame, observations: DataFrame) -> DataFrame:
     """Each staged row with its ``action``, and its key's first and last write, serial number and ``stored_id``."""
     writes = upsert.last_writes(staged_records(staged), [STAGED_FEED])
-    batch = upsert.profile_writes(writes)
-    without_values = writes.select(*MATCH_KEY, "first", "last_feed", "last_seq")
-    numbered, _ = upsert.number_writes(without_values, [STAGED_FEED], batch)
+    numbered = upsert.number_writes(writes.select(*MATCH_KEY, "first", "last_feed", "last_seq", "writes", "fetched_at"))
+    batch, numbered = upsert.profile_writes(numbered), numbered.drop("fetched_at")
     matches = upsert.match_stored(upsert.with_provenance(observations), numbered, batch)
     keys = numbered.join(matches, "serial", "left")
     matched = look_up(upsert.with_match_key(check_staged(staged)), keys, MATCH_KEY, "left")

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from skyledger.functions.sql import named, over
-from skyledger.sources.scratch import materialize
+from skyledger.sources.scratch import materialize, spooled
 
 # monotonically_increasing_id() holds the partition number above this many bits of row number.
 _ROW_BITS = 33
@@ -47,12 +48,25 @@ def number_rows(rows: DataFrame, order: Sequence[str], position: str) -> DataFra
     Rows are sorted in evenly filled ranges and numbered within each. Range borders come from a sample, so
     the sorted rows are written down before the ranges' sizes are added up.
     """
+    return _with_positions(materialize(_slotted(rows, order), "sorted"), position)
+
+
+@contextmanager
+def spooled_in_order(rows: DataFrame, order: Sequence[str], position: str) -> Iterator[DataFrame]:
+    """Like ``number_rows``, but the files go as soon as the block ends."""
+    with spooled(_slotted(rows, order), "sorted") as slotted:
+        yield _with_positions(slotted, position)
+
+
+def _slotted(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    slotted = materialize(in_order.select("*", *named(_slot="monotonically_increasing_id()")), "sorted")
-    ranged = slotted.select("*", *named(_range=f"shiftright(_slot, {_ROW_BITS})"))
-    sizes = ranged.groupBy("_range").agg(*named(_size="count(*)"))
-    offsets = sizes.select("_range", *named(_before=f"sum(_size) {over([], '_range')} - _size"))
-    # One row per partition is broadcast.
-    return ranged.join(F.broadcast(offsets), "_range").select(
-        *rows.columns, *named(**{position: f"_before + _slot - shiftleft(_range, {_ROW_BITS}) + 1"})
-    )
+    return in_order.select("*", *named(_slot="monotonically_increasing_id()"))
+
+
+def _with_positions(slotted: DataFrame, position: str) -> DataFrame:
+    """Turn slots into positions. One number per partition is collected."""
+    own_range = f"int(shiftright(_slot, {_ROW_BITS}))"
+    sizes = dict(slotted.groupBy(*named(range=own_range)).count().collect())
+    firsts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
+    first = f"array({', '.join(f'{number}L' for number in firsts)})[{own_range}]"
+    return slotted.selectExpr("* EXCEPT (_slot)", f"{first} + _slot % {1 << _ROW_BITS}L AS {position}")

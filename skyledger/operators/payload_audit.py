@@ -40,7 +40,8 @@ def delivery_verdicts(feed: Feed, payloads: DataFrame) -> DataFrame:
 def audit_copies(feed: Feed, payloads: DataFrame) -> DataFrame:
     """Each record's ``raw``, with the sorted member names of its three objects."""
     sections = feed.audit_objects()
-    return feed.readings(feed.once(payloads)).selectExpr(
+    return feed.per_reading(
+        payloads,
         f"'{feed.name}' AS feed",
         f"{feed.seq} AS seq",
         "pos AS hour_pos",
@@ -65,7 +66,7 @@ def field_outcomes(feed: Feed, payloads: DataFrame) -> DataFrame:
             ELSE 'out_of_range'
         END AS {field}"""
 
-    outcomes = feed.readings(feed.once(payloads)).selectExpr(f"'{feed.name}' AS feed", *map(outcome, VALID_RANGES))
+    outcomes = feed.per_reading(payloads, f"'{feed.name}' AS feed", *map(outcome, VALID_RANGES))
     counted = ("converted", "missing", "unparsable", "out_of_range")
     return outcomes.unpivot("feed", list(VALID_RANGES), "field", "outcome").groupBy("feed", "field").agg(
         *named(

@@ -34,11 +34,14 @@ STORED_ROW = {**OBSERVATION, **PROVENANCE}
 # The one time of a row that no update changes.
 KEY_TIME = "coalesce(observed_at, fetched_at)"
 
+# The least and the greatest fetch time of some rows, in microseconds.
+FETCH_SPAN = "array(unix_micros(min(fetched_at)), unix_micros(max(fetched_at)))"
+
 # The key, extended so that an untimed record matches only an earlier delivery of itself.
 MATCH_KEY = ["location_name", "key_time", "key_origin"]
 
-# The most ids that one load may use up in return for not having to sort its rows.
-MAX_ID_SPAN = 2**40
+# New rows get their ids in the order of their keys' first records.
+ID_ORDER = ["first.seq", "first.pos", "first.feed"]
 
 # A batch whose keys take up no more than this is broadcast to the stored rows. A larger one is shuffled.
 MAX_BROADCAST_BYTES = 128 * 2**20
@@ -49,15 +52,13 @@ _KEY_OVERHEAD_BYTES = 100
 
 @dataclass(frozen=True)
 class BatchProfile:
-    """The few figures of a batch that decide what a load reads, how it joins and how it numbers new rows."""
+    """The few figures of a batch that decide what a load reads and how it joins."""
 
     keys_by_period: Mapping[str, int]
+    fetch_spans: Mapping[str, Sequence[int]]
     key_bytes: int
     records: int
     incomplete: int
-    min_seq: int
-    max_seq: int
-    max_pos: int
 
     @property
     def is_small(self) -> bool:
@@ -117,37 +118,22 @@ def profile_writes(writes: DataFrame, period: str = "''") -> BatchProfile:
             key_bytes=f"sum(coalesce(octet_length(location_name), 0) + {_KEY_OVERHEAD_BYTES})",
             records="sum(writes)",
             incomplete="count_if(fetched_at IS NULL OR location_name IS NULL OR first.seq IS NULL)",
-            min_seq="min(first.seq)",
-            max_seq="max(first.seq)",
-            max_pos="max(first.pos)",
+            fetch_span=FETCH_SPAN,
         )
     )
     parts = per_period.collect()
     return BatchProfile(
         keys_by_period={part.period: part["keys"] for part in parts},
+        fetch_spans={part.period: part.fetch_span for part in parts},
         key_bytes=sum(part.key_bytes for part in parts),
         records=sum(part.records for part in parts),
         incomplete=sum(part.incomplete for part in parts),
-        min_seq=min((part.min_seq for part in parts), default=0),
-        max_seq=max((part.max_seq for part in parts), default=0),
-        max_pos=max((part.max_pos for part in parts), default=0),
     )
 
 
-def number_writes(writes: DataFrame, feeds: Sequence[str], batch: BatchProfile) -> tuple[DataFrame, int]:
-    """Add ``serial``, unique, from 1 up and rising with the key's first ``seq``; also return its upper bound.
-
-    It is computed from the sequence numbers, gaps included, unless those are spread so thinly that ids
-    would run out.
-    """
-    slots = (batch.max_pos + 1) * len(feeds)
-    bound = (batch.max_seq - batch.min_seq + 1) * slots
-    if bound > MAX_ID_SPAN:
-        numbered = number_rows(writes, ["first.seq", "first.pos", "first.feed"], "serial")
-        return numbered, numbered.count()
-    feed_number = f"array_position(array({', '.join(map(text_literal, feeds))}), first.feed)"
-    serial = f"(first.seq - ({batch.min_seq})) * {slots} + first.pos * {len(feeds)} + {feed_number}"
-    return writes.select("*", *named(serial=serial)), bound
+def number_writes(writes: DataFrame) -> DataFrame:
+    """Write the result of ``last_writes`` down, with a ``serial`` that counts from 1 in ``ID_ORDER``."""
+    return number_rows(writes, ID_ORDER, "serial")
 
 
 def last_id(observations: DataFrame) -> int:
@@ -193,8 +179,7 @@ def unchanged_rows(stored: DataFrame, matches: DataFrame, batch: BatchProfile) -
 
 def dry_run(observations: DataFrame, records: DataFrame, feeds: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The changed and the unchanged rows after a load, for observations that are just a DataFrame."""
-    stored, writes = with_provenance(observations), materialize(last_writes(records, feeds), "writes")
-    batch = profile_writes(writes)
-    numbered, _ = number_writes(writes, feeds, batch)
+    stored, numbered = with_provenance(observations), number_writes(last_writes(records, feeds))
+    batch = profile_writes(numbered)
     matches = materialize(match_stored(stored, numbered, batch), "matches")
     return changed_rows(numbered, matches, batch, last_id(observations)), unchanged_rows(stored, matches, batch)

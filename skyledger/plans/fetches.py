@@ -7,25 +7,35 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.functions.sql import named, over
+from skyledger.functions.sql import named, over, struct
 from skyledger.functions.times import hour_number, hour_start
+from skyledger.jobs.backfills import backfill_again, backfill_whole_locations
 from skyledger.jobs.fetch import Fetcher, plan_polls, with_recordings
 from skyledger.operators.backfill import plan_requests
 from skyledger.operators.feeds import CURRENT, HISTORY, Feed
-from skyledger.plans.workspace import BACKFILL_DAY
+from skyledger.plans.workspace import BACKFILL_DAY, Workspace
+from skyledger.schema import MEASURES, READING
 from skyledger.sources.inputs import read_input, read_payloads
-from skyledger.sources.provider import Provider, RecordedTransport
-from skyledger.sources.scratch import ScratchFolder
+from skyledger.sources.provider import Provider, RecordedTransport, RepeatingTransport, Transport
+from skyledger.sources.scratch import ScratchFolder, materialize
 
 # Recorded answers come without waiting, so a wave can be far larger than with the live provider.
 REPLAY_WAVE_SIZE = 50_000_000
 
 
-def _last_attempts(feed: Feed, requests: DataFrame, archive: DataFrame) -> DataFrame:
+def _replaying(spark: SparkSession, feed: Feed, transport: Transport) -> Fetcher:
     # A recording doesn't check the key, so any will do.
-    provider = Provider(RecordedTransport(), access_key=secrets.token_hex(), retry_delay=0)
-    landing = ScratchFolder(requests.sparkSession, "fetch") / "landing"
-    fetcher = Fetcher(feed, provider, landing, wave_size=REPLAY_WAVE_SIZE)
+    provider = Provider(transport, access_key=secrets.token_hex(), retry_delay=0)
+    return Fetcher(feed, provider, ScratchFolder(spark, "fetch") / "landing", wave_size=REPLAY_WAVE_SIZE)
+
+
+def _recorded_backfill(work: Workspace, today: date, runs: int) -> DataFrame:
+    requests = plan_requests(work.read("tracked_locations"), today)
+    return materialize(with_recordings(HISTORY, requests, work.read("history_payloads"), runs), "requests")
+
+
+def _last_attempts(feed: Feed, requests: DataFrame, archive: DataFrame) -> DataFrame:
+    fetcher = _replaying(requests.sparkSession, feed, RecordedTransport())
     fetcher.fetch(with_recordings(feed, requests, archive))
     return fetcher.landed().where("is_last")
 
@@ -53,3 +63,35 @@ def fetch_history_payloads(spark: SparkSession, data_dir: str, today: date = BAC
         "length(body) AS body_chars",
         f"bool_and(succeeded) {over(['location_id'])} AS location_complete",
     )
+
+
+def backfill_all_or_nothing(spark: SparkSession, data_dir: str, today: date = BACKFILL_DAY) -> DataFrame:
+    """Backfill each location so that one failed day loads none of its days, and return how each run ended."""
+    work = Workspace(spark, data_dir, "whole-backfill")
+    requests, fetcher = _recorded_backfill(work, today, runs=1), _replaying(spark, HISTORY, RepeatingTransport())
+    return backfill_whole_locations(requests, fetcher, work.copy_of_observations(), work.quarantine)
+
+
+def repeat_backfill(spark: SparkSession, data_dir: str, today: date = BACKFILL_DAY) -> DataFrame:
+    """Run the backfill twice, and return the rows that either run wrote and whether the second revised them."""
+    work = Workspace(spark, data_dir, "repeated-backfill")
+    requests, fetcher = _recorded_backfill(work, today, runs=2), _replaying(spark, HISTORY, RepeatingTransport())
+    table, weather = work.copy_of_observations(), struct([*MEASURES, "condition_text"])
+
+    def written_after_a_run() -> DataFrame:
+        backfill_again(requests, fetcher, table, work.quarantine)
+        return work.loaded_rows(table).where("last_seq IS NOT NULL").withColumnRenamed("last_seq", "request_seq")
+
+    first = written_after_a_run().selectExpr("id", "request_seq AS first_seq", f"{weather} AS first_weather")
+    compared = written_after_a_run().join(first, "id", "left")
+    return compared.join(fetcher.landed().select("request_seq", "answer_id"), "request_seq").select(
+        "stored_id",
+        *named(
+            first_run="if(first_seq IS NULL, 2, 1)",
+            last_run="if(first_seq = request_seq, 1, 2)",
+            last_seq="answer_id",
+            last_pos="last_pos",
+            revised=f"first_seq IS NOT NULL AND NOT first_weather <=> {weather}",
+        ),
+        *READING,
+    )

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import feed_quality, series_quality
 from skyledger.operators.feeds import CURRENT, HISTORY, Feed
+from skyledger.schema import READING
 from skyledger.sources.inputs import read_input, read_payloads
 from skyledger.sources.scratch import ScratchFolder
 
 
 def _records(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return feed.records(read_payloads(spark, data_dir, feed))
+    return feed.per_reading(read_payloads(spark, data_dir, feed), f"{feed.seq} AS seq", "pos", "location_id", *READING)
 
 
 def poll_reliability(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from skyledger.operators import hourly, panels, points
 from skyledger.operators.windows import Reports, in_report_days
 from skyledger.plans.workspace import REPORT_TIME
 from skyledger.schema import DETAIL_ROWS, MAP_POINTS, REPORT_COLUMNS
+from skyledger.sources.database import DatabaseTable, in_process_database
 from skyledger.sources.inputs import read_input
 from skyledger.sources.scratch import ScratchFolder
 
@@ -38,6 +40,21 @@ def day_report(spark: SparkSession, data_dir: str, now: datetime = REPORT_TIME)
     return (output / "grid").read(reports.GRID)
 
 
+def report_from_database(
+    spark: SparkSession, data_dir: str, now: datetime = REPORT_TIME, url: str | None = None
+) -> DataFrame:
+    """Copy the observations to a relational table, and return its default report for each location filter in use.
+
+    Without the JDBC ``url`` of a real database, one inside Spark's own process stands in.
+    """
+    output = ScratchFolder(spark, "database-reports") / "grids"
+    with nullcontext(url) if url else in_process_database(spark) as database:
+        table = DatabaseTable(spark, database, "weather.observations")
+        table.create()
+        table.restore(read_input(spark, data_dir, "observations"))
+        return reports.write_filter_grids(table, read_input(spark, data_dir, "report_requests"), output, now)
+
+
 def publish_day_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the gap-filled grid of every day and location, and return it read back."""
     output = ScratchFolder(spark, "published") / "day_reports"

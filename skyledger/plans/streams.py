@@ -13,7 +13,7 @@ from skyledger.streaming.live_tables import LatestConditions, LiveHourlyMeans
 from skyledger.streaming.monitors import FeedHealth, SilenceAlerts
 
 
-def _after_replay(work: Workspace, job: LiveHourlyMeans | LatestConditions | FeedHealth | SilenceAlerts) -> DataFrame:
+def _after_replay(work: Workspace, job: LiveHourlyMeans | LatestConditions | FeedHealth) -> DataFrame:
     replay(CURRENT, work.read("current_payloads"), work.folder, job.start)
     return job.table.read()
 
@@ -58,4 +58,6 @@ def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of closed and open alerts for locations that were silent for over three hours."""
     work = Workspace(spark, data_dir, "stream-silence")
-    return _after_replay(work, SilenceAlerts(work.folder))
+    job = SilenceAlerts(work.folder)
+    replay(CURRENT, work.read("current_payloads"), work.folder, job.start)
+    return job.alerts()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.jobs import upkeep
+from skyledger.jobs.migration import migrate_export
 from skyledger.operators import payload_audit, upsert
 from skyledger.operators.flat_records import STAGED_FEED, staged_records
 from skyledger.operators.hourly import HOUR_KEY
@@ -32,10 +33,17 @@ def import_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.import_text_export(work.read("exported_rows"), work.folder / "typed_rows", work.quarantine)
 
 
+def migrate_legacy_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge an older installation's export into the stored observations, and return what became of each line."""
+    work = Workspace(spark, data_dir, "migrate")
+    table = work.copy_of_observations()
+    return migrate_export(work.read("exported_rows"), table, work.quarantine, work.folder / "migration")
+
+
 def promote_raw_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the observation table widened by fields from its audit copy, and return the new columns."""
     work = Workspace(spark, data_dir, "promote")
-    widened = (work.folder / "observations").store(payload_audit.promote_fields(work.read("observations")))
+    widened = upkeep.widen_table(work.read("observations"), work.folder / "observations")
     return widened.select("id", *payload_audit.PROMOTED_FIELDS)
 
 

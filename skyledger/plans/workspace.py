@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 from datetime import date, datetime, timezone
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,13 +13,14 @@ from skyledger.sources.inputs import input_path, read_input
 from skyledger.sources.observation_table import ObservationTable
 from skyledger.sources.quarantine import Quarantine
 from skyledger.sources.scratch import ScratchFolder
-from skyledger.sources.versioned import period_hours_for
+from skyledger.sources.versioned import DEFAULT_PERIOD_HOURS
 
 # The clock that plans use unless they are given another, so that their results can be reproduced.
 BACKFILL_DAY = date(2026, 4, 8)
 REPORT_TIME = datetime(2026, 4, 7, 7, 20, tzinfo=timezone.utc)
 
-_LOADED_INPUTS = ("observations", "current_payloads", "history_payloads", "staged_rows")
+# The session setting that does for plans what --period-hours does for commands.
+PERIOD_HOURS_SETTING = "spark.skyledger.periodHours"
 
 
 class Workspace:
@@ -31,6 +31,7 @@ class Workspace:
         self.data_dir = data_dir
         self.folder = ScratchFolder(spark, purpose)
         self.quarantine = Quarantine(self.folder / "quarantine")
+        self.period_hours = int(spark.conf.get(PERIOD_HOURS_SETTING, str(DEFAULT_PERIOD_HOURS)))
 
     def path(self, table: str) -> Folder:
         """Where an input table lies."""
@@ -40,11 +41,6 @@ class Workspace:
         """An input table."""
         return read_input(self.spark, self.data_dir, table)
 
-    @cached_property
-    def period_hours(self) -> int:
-        """The partition length that suits tables built from these inputs."""
-        return period_hours_for(sum(path.size() for path in map(self.path, _LOADED_INPUTS) if path.exists()))
-
     def observation_table(self, initial: DataFrame | None = None) -> ObservationTable:
         """A table that doesn't exist yet, in a namespace of its own."""
         namespace = f"weather_{uuid.uuid4().hex}"

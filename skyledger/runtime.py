@@ -54,6 +54,11 @@ def hadoop_settings(spark: SparkSession) -> Any:
     return spark._jsc.hadoopConfiguration()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimiser's estimate of the rows' size. Nothing is computed."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def ship_with_tasks(module: str) -> None:
     """Send a module's Python functions along with the tasks that use them, so executors needn't install them."""
     cloudpickle.register_pickle_by_value(sys.modules[module])

@@ -50,14 +50,26 @@ class Folder:
         """The absolute path, with its scheme."""
         return self._file_system.makeQualified(self._hadoop_path).toString()
 
-    def size(self) -> int:
-        """The bytes of all files at or below this path."""
-        return self._file_system.getContentSummary(self._hadoop_path).getLength()
-
     def glob(self, pattern: str) -> list[str]:
         """The absolute paths below this folder that match the pattern."""
-        statuses = self._file_system.globStatus((self / pattern)._hadoop_path)
-        return [status.getPath().toString() for status in statuses or ()]
+        return [status.getPath().toString() for status in self._matches(pattern)]
+
+    def names(self, pattern: str) -> list[str]:
+        """The names in this folder that match the pattern."""
+        return [posixpath.basename(path) for path in self.glob(pattern)]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest of those names, from one listing of which nothing else leaves the JVM."""
+        matches = self._matches(pattern)
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
+    def files(self) -> DataFrame:
+        """The ``path``, ``length`` and ``modified`` time of each data file at or below this path. None is opened."""
+        listed = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        return listed.selectExpr("path", "length", "modificationTime AS modified")
+
+    def _matches(self, pattern: str) -> Any:
+        return self._file_system.globStatus((self / pattern)._hadoop_path) or ()
 
     def write_note(self, name: str, text: str) -> None:
         """Write a short text to a new file in this folder."""

@@ -4,21 +4,27 @@ from __future__ import annotations
 
 import itertools
 import logging
+import threading
 from collections import Counter
 from collections.abc import Collection, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.sql import named
 from skyledger.operators import upsert
+from skyledger.operators.ordering import spooled_in_order
+from skyledger.operators.points import at_location
 from skyledger.runtime import cached
 from skyledger.schema import OBSERVATION
 from skyledger.sources.catalog import register_table, split_table_name
 from skyledger.sources.folders import Folder
-from skyledger.sources.scratch import spooled
-from skyledger.sources.versioned import Snapshot, VersionedTable
+from skyledger.sources.versioned import DEFAULT_PERIOD_HOURS, Snapshot, VersionedTable
+
+WRITE_ATTEMPTS = 5
 
 
 class ConstraintViolation(ValueError):
@@ -27,31 +33,38 @@ class ConstraintViolation(ValueError):
 
 @dataclass(frozen=True)
 class LoadReport:
-    """``processed`` counts records, updates included. The others count table rows, and are 0 on a repeated load."""
+    """``processed`` counts records, updates included. The others count table rows.
+
+    A row is ``skipped`` if it has already had that record or a later one of the same feed, as on a repeated load.
+    """
 
     processed: int = 0
     inserted: int = 0
     updated: int = 0
+    skipped: int = 0
 
 
 class ObservationTable:
     """The table in ``folder``, which SQL can query as ``name`` (``namespace.table``).
 
     Rows are partitioned by the time in their key, so an update never moves a row, and a load reads and
-    rewrites only the partitions that its records fall in. Loads may run at the same time as each other
-    and as readers.
+    rewrites only the partitions that its records fall in. Loads through one object are prepared side by
+    side and written in turn. One that other applications overtake ``WRITE_ATTEMPTS`` times fails.
 
     ``initial`` holds observations that a new table starts with. They are written together with its first
     load, and ignored once the table exists.
     """
 
-    def __init__(self, folder: Folder, name: str, period_hours: int = 24, initial: DataFrame | None = None) -> None:
+    def __init__(
+        self, folder: Folder, name: str, period_hours: int = DEFAULT_PERIOD_HOURS, initial: DataFrame | None = None
+    ) -> None:
         split_table_name(name)
         self.name = name
         self.storage = VersionedTable(
             folder, upsert.STORED_ROW, upsert.KEY_TIME, ["location_name", "fetched_at"], period_hours
         )
         self._initial = initial
+        self._writer = threading.RLock()
 
     def register(self) -> None:
         """Create the namespace and the table if missing, and bring the catalog up to date with the folder."""
@@ -62,6 +75,27 @@ class ObservationTable:
         rows = self._rows(snapshot or self.storage.snapshot())
         return rows if provenance else rows.select(*OBSERVATION)
 
+    def covering(self, start_micros: int, end_micros: int) -> DataFrame:
+        """The rows of just those partitions that can hold a fetch time from the start up to the end."""
+        snapshot = self.storage.snapshot()
+        spans = snapshot.note.get("fetch_spans", {})
+        periods = [period for period, (first, last) in spans.items() if first < end_micros and last >= start_micros]
+        return self._rows(snapshot, periods).select(*OBSERVATION)
+
+    def covering_newest(self, count: int, location: str | None = None) -> DataFrame:
+        """A location's rows, or all, from enough of the latest partitions to include the ``count`` last fetched."""
+        snapshot = self.storage.snapshot()
+        spans = snapshot.note.get("fetch_spans", {})
+        periods, taken = sorted(spans, key=lambda period: spans[period][1], reverse=True), 2
+        while True:
+            rows = at_location(self._rows(snapshot, periods[:taken]), location).select(*OBSERVATION)
+            if taken >= len(periods):
+                return rows
+            newer_than_the_rest = rows.where(f"fetched_at > timestamp_micros({spans[periods[taken]][1]}L)")
+            if newer_than_the_rest.limit(count).count() == count:
+                return rows
+            taken *= 4
+
     def load(
         self,
         records: DataFrame,
@@ -72,20 +106,19 @@ class ObservationTable:
         """Upsert records of the named feeds in the given order. An empty load creates nothing.
 
         A load takes effect all at once. With ``periods_per_write`` a long one takes effect in slices
-        instead, so that it keeps its progress when stopped and isn't overtaken again and again by short loads.
+        instead, so that it keeps its progress when stopped and lets short loads through in between.
         """
-        with spooled(upsert.last_writes(records, feeds, order), "writes") as writes:
+        with spooled_in_order(upsert.last_writes(records, feeds, order), upsert.ID_ORDER, "serial") as writes:
             batch = upsert.profile_writes(writes, self.storage.period)
             if batch.incomplete:
                 raise ConstraintViolation(f"{batch.incomplete} records lack fetched_at, location_name or their number")
             if not batch.records:
                 return LoadReport()
             self.register()
-            numbered, id_span = upsert.number_writes(writes, feeds, batch)
             slices = itertools.batched(sorted(batch.keys_by_period), periods_per_write or len(batch.keys_by_period))
-            reports = [self._write(numbered, batch, id_span, periods) for periods in slices]
+            outcomes = sum((self._write(writes, batch, periods) for periods in slices), Counter())
         self.register()
-        report = LoadReport(batch.records, sum(r.inserted for r in reports), sum(r.updated for r in reports))
+        report = LoadReport(batch.records, **outcomes)
         logging.getLogger(__name__).info("loaded %s into %s: %s", " and ".join(feeds), self.name, report)
         return report
 
@@ -95,7 +128,8 @@ class ObservationTable:
         If a load finishes in the meantime, this gives way to it with ``FileExistsError``.
         """
         base = self.storage.snapshot()
-        self.storage.replace(base, self._rows(base), note={"last_id": self._last_id(base)}, clustered=True)
+        rows = self._rows(base)
+        self.storage.replace(base, rows, note=self._measure(rows, base.note.get("last_id", 0)), clustered=True)
         self.register()
 
     def changes_between(self, old: Snapshot, new: Snapshot) -> DataFrame:
@@ -107,27 +141,45 @@ class ObservationTable:
         compared = self._rows(new, periods).join(before, "id", "left")
         return compared.where("NOT (previous_writer <=> struct(last_feed, last_seq))").drop("previous_writer")
 
-    def _write(self, writes: DataFrame, batch: upsert.BatchProfile, id_span: int, periods: Sequence[str]) -> LoadReport:
-        """Apply the writes that fall in a run of partitions as one new version, if they change anything."""
+    def _write(self, writes: DataFrame, batch: upsert.BatchProfile, periods: Sequence[str]) -> Counter[str]:
+        """Apply the writes that fall in a run of partitions. Loads through this object take turns."""
         in_slice = writes.where(F.expr(self.storage.period).between(periods[0], periods[-1]))
-        while True:
-            base = self.storage.snapshot()
-            with cached(upsert.match_stored(self._rows(base, periods), in_slice, batch)) as matches:
-                matched, updated = self._count_matches(matches)
-                inserted = Counter({period: batch.keys_by_period[period] for period in periods}) - matched
-                if touched := inserted + updated:
-                    last_id = self._last_id(base)
-                    rows = upsert.changed_rows(in_slice, matches, batch, last_id).drop("previous_fetched_at")
-                    kept = upsert.unchanged_rows(self._rows(base, touched), matches, batch)
-                    # Rows that come straight from their own partition's files needn't be shuffled at all.
-                    if not (base.version and batch.is_small):
-                        rows, kept = rows.unionByName(kept), None
-                    try:
-                        self.storage.replace(base, rows, note={"last_id": last_id + id_span}, in_place=kept)
-                    except FileExistsError:
-                        # Another load was first, so merge again on top of its rows.
-                        continue
-                return LoadReport(inserted=inserted.total(), updated=updated.total())
+        with self._writer:
+            for _ in range(WRITE_ATTEMPTS - 1):
+                # If another application was first, merge again on top of its rows.
+                with suppress(FileExistsError):
+                    return self._merge(in_slice, batch, periods)
+            return self._merge(in_slice, batch, periods)
+
+    def _merge(self, writes: DataFrame, batch: upsert.BatchProfile, periods: Sequence[str]) -> Counter[str]:
+        """Write one new version, if the writes change anything, and count what became of them."""
+        base = self.storage.snapshot()
+        with cached(upsert.match_stored(self._rows(base, periods), writes, batch)) as matches:
+            matched, updated = self._count_matches(matches)
+            inserted = Counter({period: batch.keys_by_period[period] for period in periods}) - matched
+            if touched := inserted + updated:
+                known = base.note if base.version else self._measure(self._rows(base))
+                rows = upsert.changed_rows(writes, matches, batch, known["last_id"]).drop("previous_fetched_at")
+                kept = upsert.unchanged_rows(self._rows(base, touched), matches, batch)
+                # Rows that come straight from their own partition's files needn't be shuffled at all.
+                if not (base.version and batch.is_small):
+                    rows, kept = rows.unionByName(kept), None
+                spans = dict(known["fetch_spans"])
+                for period in touched:
+                    ends = [*spans.get(period, ()), *batch.fetch_spans[period]]
+                    spans[period] = [min(ends), max(ends)]
+                note = {"last_id": known["last_id"] + sum(batch.keys_by_period.values()), "fetch_spans": spans}
+                self.storage.replace(base, rows, note=note, in_place=kept)
+        return Counter(inserted=inserted.total(), updated=updated.total(), skipped=(matched - updated).total())
+
+    def _measure(self, rows: DataFrame, last_id: int = 0) -> dict[str, Any]:
+        """What the table's note says of these rows: the last id used, and each partition's span of fetch times."""
+        per_period = rows.groupBy(*named(period=self.storage.period))
+        parts = per_period.agg(*named(last_id="max(id)", span=upsert.FETCH_SPAN)).collect()
+        return {
+            "last_id": max([last_id, *(part.last_id for part in parts)]),
+            "fetch_spans": {part.period: part.span for part in parts},
+        }
 
     def _count_matches(self, matches: DataFrame) -> tuple[Counter[str], Counter[str]]:
         """Per partition, how many writes have a stored key and how many of those update it."""
@@ -139,8 +191,3 @@ class ObservationTable:
         if snapshot.version == 0 and self._initial is not None:
             return upsert.with_provenance(self._initial)
         return self.storage.read(periods, snapshot)
-
-    def _last_id(self, snapshot: Snapshot) -> int:
-        if snapshot.version == 0 and self._initial is not None:
-            return upsert.last_id(self._initial)
-        return snapshot.note.get("last_id", 0)

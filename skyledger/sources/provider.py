@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 import os
 import time
@@ -89,6 +90,16 @@ class RecordedTransport:
         return Answer(**recorded[request.attempt - 1])
 
 
+class RepeatingTransport:
+    """Replays ``recorded`` across runs, going on after the attempts ``asked_before``. The last answer repeats."""
+
+    def get(self, request: Request, access_key: str, timeout: float) -> Answer:
+        """The recorded answer that is due, or a timeout if there is none at all."""
+        if not (recorded := request.row["recorded"]):
+            raise TimeoutError("no answer was recorded")
+        return Answer(**recorded[min(request.row["asked_before"] + request.attempt, len(recorded)) - 1])
+
+
 @dataclass(frozen=True)
 class Provider:
     """A transport with the key and the patience to use it. The key is scrubbed from all that comes back."""
@@ -120,6 +131,15 @@ class Provider:
                 yield {**row, **outcome, "attempt": attempt, "is_last": is_last}
             waiting = failed
 
+    def until_failure(self, feed: str, rows: Iterable[Mapping[str, Any]]) -> Iterator[dict[str, Any]]:
+        """Like ``attempts``, but try once, and leave out the rest of a location's consecutive rows after a failure."""
+        for _, own_rows in itertools.groupby(rows, lambda row: row["location_id"]):
+            for row in own_rows:
+                outcome = self._attempt(Request(feed, 1, row))
+                yield {**row, **outcome, "attempt": 1, "is_last": True}
+                if not outcome["succeeded"]:
+                    break
+
     def _attempt(self, request: Request) -> dict[str, Any]:
         try:
             answer, error = self.transport.get(request, self.access_key, self.timeout), None

@@ -7,8 +7,8 @@ halfway. Here each write puts the partitions that it replaces into a new numbere
     version=00000008/period=2026-04-06/part-*.parquet
     version=00000008/period=2026-04-07/part-*.parquet
 
-A partition's rows are those in the highest version that has it. A version appears through one rename, so
-the file system must rename folders atomically, as it must for streaming checkpoints.
+A note in the newest folder says which version holds each partition, so no older folder is looked into. A
+version appears through one rename, which the file system must do atomically, as for streaming checkpoints.
 """
 
 from __future__ import annotations
@@ -28,21 +28,13 @@ from skyledger.runtime import no_rows
 from skyledger.schema import Columns, ddl
 from skyledger.sources.folders import Folder
 
+# Writes replace whole partitions, so a huge table needs shorter ones than this.
+DEFAULT_PERIOD_HOURS = 24
+
 _NOTE = "_note.json"
 _ENTRY = re.compile(r"/version=(\d+)/(?:period=([^/]+)|_note\.json)$")
 
 
-def period_hours_for(size_bytes: int) -> int:
-    """How many hours one partition should span in a table of about this size.
-
-    Writes replace whole partitions, so a huge table needs short ones. They would make a small table
-    a heap of tiny files.
-    """
-    if size_bytes >= 2**40:
-        return 1
-    return 24 if size_bytes >= 2**30 else 16 * 24
-
-
 @dataclass(frozen=True)
 class Snapshot:
     """A table as of one version. Version 0 is the table before its first write."""
@@ -64,7 +56,12 @@ class VersionedTable:
     """
 
     def __init__(
-        self, folder: Folder, columns: Columns, time: str | None, sort_by: Sequence[str], period_hours: int = 24
+        self,
+        folder: Folder,
+        columns: Columns,
+        time: str | None,
+        sort_by: Sequence[str],
+        period_hours: int = DEFAULT_PERIOD_HOURS,
     ) -> None:
         self.folder = folder
         self.columns = columns
@@ -85,13 +82,12 @@ class VersionedTable:
         return sorted(row.period for row in rows.select(*named(period=self.period)).distinct().collect())
 
     def snapshot(self, version: int | None = None) -> Snapshot:
-        """The table as it is now, or as it was at an earlier version."""
-        entries = [entry for entry in self._entries() if version is None or entry[0] <= version]
-        if not entries:
+        """The table as it is now, or as it was at an earlier version. One that has been retired counts as 0."""
+        version = self._newest_version() if version is None else version
+        if not version or not self._version_folder(version).exists():
             return Snapshot(0, {}, {})
-        newest = entries[-1][0]
-        note = json.loads(self._version_folder(newest).read_note(_NOTE))
-        return Snapshot(newest, {period: number for number, period in entries if period}, note)
+        note = json.loads(self._version_folder(version).read_note(_NOTE))
+        return Snapshot(version, note.pop("periods"), note)
 
     def partition_folder(self, snapshot: Snapshot, period: str) -> Folder:
         """Where a partition's files lie in that snapshot."""
@@ -131,11 +127,13 @@ class VersionedTable:
             spread = spread.union(in_place.selectExpr(*columns))
         with self._version_folder(base.version + 1).creating() as draft:
             draft.write(spread.sortWithinPartitions(*layout), "period")
-            for period in base.period_versions.keys() & set(periods):
-                (draft / f"period={period}").create()
-            draft.write_note(_NOTE, json.dumps({**base.note, **(note or {}), "period_hours": self.period_hours}))
+            emptied, written = set(periods), (name.removeprefix("period=") for name in draft.names("period=*"))
+            live = {period: version for period, version in base.period_versions.items() if period not in emptied}
+            live |= dict.fromkeys(written, base.version + 1)
+            state = {**base.note, **(note or {}), "period_hours": self.period_hours, "periods": live}
+            draft.write_note(_NOTE, json.dumps(state))
             # The rename alone wouldn't notice a rival whose version a retention policy has already removed.
-            if self.snapshot().version != base.version:
+            if self._newest_version() != base.version:
                 raise FileExistsError(f"{self.folder.path} has changed since version {base.version}")
 
     def overwrite(self, rows: DataFrame, note: Mapping[str, Any] | None = None) -> None:
@@ -157,20 +155,30 @@ class VersionedTable:
 
     def superseded_folders(self) -> list[str]:
         """Folders that newer versions hide, for a retention policy to remove once nobody reads them any more."""
-        entries = self._entries()
-        live = {period: number for number, period in entries}
-        live_versions = set(live.values())
-        folders = set()
-        for number, period in entries:
-            if number not in live_versions:
-                folders.add(self._version_folder(number).path)
-            elif period and number < live[period]:
-                folders.add((self._version_folder(number) / f"period={period}").path)
+        current = self.snapshot()
+        live_versions, folders = set(current.period_versions.values()), set()
+        for entry in filter(None, map(_ENTRY.search, self.folder.glob("version=*/*"))):
+            version, period = int(entry[1]), entry[2]
+            if version >= current.version:
+                continue
+            if version not in live_versions:
+                folders.add(self._version_folder(version).path)
+            elif period and current.period_versions.get(period) != version:
+                folders.add((self._version_folder(version) / f"period={period}").path)
         return sorted(folders)
 
-    def _entries(self) -> list[tuple[int, str]]:
-        matches = filter(None, map(_ENTRY.search, self.folder.glob("version=*/*")))
-        return sorted((int(match[1]), match[2] or "") for match in matches)
+    def _newest_version(self) -> int:
+        return int((self.folder.last_name("version=*") or "0").removeprefix("version="))
 
     def _version_folder(self, version: int) -> Folder:
         return self.folder / f"version={version:08d}"
+
+
+class BucketedTable(VersionedTable):
+    """A table partitioned by a hash of ``key``, for rows that no time keeps in one place."""
+
+    BUCKETS = 32
+
+    def __init__(self, folder: Folder, columns: Columns, key: str) -> None:
+        super().__init__(folder, columns, None, [key])
+        self.period = f"string(pmod(xxhash64({key}), {self.BUCKETS}))"

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyledger.functions.sql import named
 from skyledger.schema import Columns, ddl
@@ -25,8 +26,8 @@ class Ledger:
         self.period = period
 
     def add(self, facts: DataFrame) -> None:
-        """Append facts. Adding some of them twice does no harm, so neither does a failure halfway."""
-        placed = facts.select(*self.columns, *named(period=self.period))
+        """Append facts, in as few files as hold them. Adding some twice does no harm, nor does a failure halfway."""
+        placed = facts.select(*self.columns, *named(period=self.period)).hint("rebalance", F.col("period"))
         placed.write.parquet(self.folder.path, mode="append", partitionBy="period")
 
     def read(self, periods: Collection[str]) -> DataFrame:

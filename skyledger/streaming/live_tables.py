@@ -14,7 +14,7 @@ from skyledger.operators.skew import look_up
 from skyledger.runtime import cached
 from skyledger.schema import MEASURES, READING
 from skyledger.sources.folders import Folder
-from skyledger.sources.versioned import VersionedTable
+from skyledger.sources.versioned import DEFAULT_PERIOD_HOURS, BucketedTable, VersionedTable
 from skyledger.streaming.landing import LandingStream
 from skyledger.streaming.ledger import Ledger
 
@@ -28,7 +28,7 @@ class LiveHourlyMeans:
     COLUMNS = {**_HOUR, "readings": "bigint", **dict.fromkeys(MEASURES, "double"), "condition_text": "string"}
     _FACTS = {**_HOUR, "ingest_seq": "bigint", **{name: READING[name] for name in ("fetched_at", *HOURLY_VALUES)}}
 
-    def __init__(self, folder: Folder, period_hours: int = 24, zone: str | None = None) -> None:
+    def __init__(self, folder: Folder, period_hours: int = DEFAULT_PERIOD_HOURS, zone: str | None = None) -> None:
         self.table = VersionedTable(folder / "hourly_means", self.COLUMNS, "hour_ts", HOUR_KEY, period_hours)
         self._ledger = Ledger(folder / "readings", self._FACTS, self.table.period)
         self._zone = zone_literal(zone)
@@ -55,7 +55,7 @@ class LatestConditions:
     COLUMNS = {"ingest_seq": "bigint", **READING}
 
     def __init__(self, folder: Folder) -> None:
-        self.table = VersionedTable(folder / "latest_conditions", self.COLUMNS, None, ["location_name"])
+        self.table = BucketedTable(folder / "latest_conditions", self.COLUMNS, "location_name")
 
     def start(self, stream: LandingStream) -> StreamingQuery:
         """Replace, after each micro-batch, the rows of the locations that it mentions."""

@@ -11,7 +11,7 @@ from skyledger.functions.times import add_hours, hour_number, seconds_between
 from skyledger.operators.feeds import CURRENT, VERDICTS
 from skyledger.runtime import cached
 from skyledger.sources.folders import Folder
-from skyledger.sources.versioned import VersionedTable
+from skyledger.sources.versioned import DEFAULT_PERIOD_HOURS, BucketedTable, VersionedTable
 from skyledger.streaming.landing import LandingStream
 from skyledger.streaming.ledger import Ledger
 
@@ -29,7 +29,7 @@ class FeedHealth:
     }
     _FACTS = {"ingest_seq": "bigint", "fetched_at": "timestamp", "verdict": "string"}
 
-    def __init__(self, folder: Folder, period_hours: int = 24) -> None:
+    def __init__(self, folder: Folder, period_hours: int = DEFAULT_PERIOD_HOURS) -> None:
         time = "window_start"
         self.table = VersionedTable(folder / "feed_health", self.COLUMNS, time, [time], period_hours)
         self._ledger = Ledger(folder / "verdicts", self._FACTS, self.table.period_of("fetched_at"))
@@ -68,17 +68,19 @@ class SilenceAlerts:
     between them. The last alert of a location stays open, measured against the latest fetch time seen.
     """
 
-    COLUMNS = {
-        "location_id": "bigint",
-        "silent_from": "timestamp",
-        "resumed_at": "timestamp",
-        "silent_seconds": "bigint",
-    }
     _STRETCH = {"location_id": "bigint", "alive_from": "timestamp", "alive_to": "timestamp"}
 
     def __init__(self, folder: Folder) -> None:
-        self.table = VersionedTable(folder / "silence_alerts", self.COLUMNS, None, ["location_id", "silent_from"])
-        self._stretches = VersionedTable(folder / "stretches", self._STRETCH, None, ["location_id"])
+        self.table = BucketedTable(folder / "stretches", {**self._STRETCH, "resumed_at": "timestamp"}, "location_id")
+
+    def alerts(self) -> DataFrame:
+        """All alerts. The open ones are measured as they are read, so the passing of time rewrites nothing."""
+        snapshot = self.table.snapshot()
+        end = f"coalesce(resumed_at, timestamp_micros({snapshot.note.get('clock', 0)}L))"
+        pauses = self.table.read(snapshot=snapshot).selectExpr("location_id", "alive_to AS silent_from", "resumed_at")
+        return pauses.where(f"{end} > {add_hours('silent_from', SILENCE_HOURS)}").select(
+            "*", *named(silent_seconds=seconds_between("silent_from", end))
+        )
 
     def start(self, stream: LandingStream) -> StreamingQuery:
         """Bring the alerts up to date after each micro-batch."""
@@ -98,11 +100,11 @@ class SilenceAlerts:
             clock = per_hour.selectExpr("max(clock)").collect()[0][0]
             if clock is None:
                 return
-            base = self._stretches.snapshot()
-            clock = max(clock, base.note.get("clock", clock))
-            known = self._stretches.read(snapshot=base).unionByName(per_hour.select(*self._STRETCH).dropna())
-            self._stretches.replace(base, _join_stretches(known), note={"clock": clock})
-        self.table.overwrite(_silences(self._stretches.read(), f"timestamp_micros({clock}L)"))
+            base, alive = self.table.snapshot(), per_hour.select(*self._STRETCH).dropna()
+            known = self.table.read(self.table.periods_in(alive), base).select(*self._STRETCH).union(alive)
+            resumed_at = f"lead(alive_from) {over(['location_id'], 'alive_from')}"
+            stretches = _join_stretches(known).select("*", *named(resumed_at=resumed_at))
+            self.table.replace(base, stretches, note={"clock": max(clock, base.note.get("clock", clock))})
 
 
 def _join_stretches(stretches: DataFrame) -> DataFrame:
@@ -113,12 +115,3 @@ def _join_stretches(stretches: DataFrame) -> DataFrame:
     return numbered.groupBy("location_id", "stretch").agg(
         *named(alive_from="min(alive_from)", alive_to="max(alive_to)")
     )
-
-
-def _silences(stretches: DataFrame, clock: str) -> DataFrame:
-    resumed_at = f"lead(alive_from) {over(['location_id'], 'alive_from')}"
-    pauses = stretches.select("location_id", *named(silent_from="alive_to", resumed_at=resumed_at))
-    end = f"coalesce(resumed_at, {clock})"
-    return pauses.where(f"{end} > {add_hours('silent_from', SILENCE_HOURS)}").select(
-        "*", *named(silent_seconds=seconds_between("silent_from", end))
-    )

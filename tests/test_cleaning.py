@@ -154,3 +154,23 @@ def test_backfill_starts_today_unless_its_setting_is_a_past_date(spark):
     locations = frame(spark, TRACKED_LOCATION, ({"location_id": n, "history_start": s} for n, s in enumerate(starts)))
     days = backfill.plan_requests(locations, date(2026, 3, 3)).groupBy("location_id", "start_rule").count()
     assert [row[1:] for row in tuples(days)] == [("default", 3), ("given", 2), ("future", 1), *[("invalid", 1)] * 4]
+
+
+def test_the_audit_copy_keeps_numbers_of_any_size(spark):
+    extras = '"uv": 1e999, "serial": %s, "tiny": [-2.5E-999], "note": "1e999 \\" 1e999"' % ("1234567890" * 5)
+    hour = '{"time_epoch": 1e3, "temp_c": 1e1, "condition": {%s}}' % extras
+    bodies = {
+        CURRENT: '{"location": {%s}, "current": %s}' % (extras, hour),
+        HISTORY: '{"location": {%s}, "forecast": {"forecastday": [{"hour": [{}, %s]}]}}' % (extras, hour),
+    }
+    received = json.loads(f"{{{extras}}}", parse_float=str)
+    for feed, body in bodies.items():
+        [(text,)] = tuples(feed.records(landed(spark, feed, [body])), "raw")
+        raw = json.loads(text, parse_float=str)
+        assert raw["location"].items() >= received.items() and raw["current"]["condition"].items() >= received.items()
+        assert float(raw["current"]["temp_c"]) == 10
+
+
+def test_numbers_as_names_get_their_shortest_spelling(spark):
+    bodies = ['{"location": {"name": %s}}' % number for number in ("12.50", "1e2", "7")]
+    assert cleaned(spark, "location_name", bodies) == ["12.5", "100.0", "7"]

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-import os
+from contextlib import nullcontext
+from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import pytest
@@ -11,22 +12,23 @@ import pytest
 from skyledger import cli
 from skyledger.jobs.reports import published_reports
 from skyledger.jobs.upkeep import hourly_means_table
+from skyledger.schema import OBSERVATION, TRACKED_LOCATION
 from skyledger.sources.database import in_process_database
 from skyledger.sources.provider import ACCESS_KEY_VARIABLE
 from skyledger.streaming.monitors import FeedHealth
-from tests.builders import tuples
+from tests.builders import frame, tuples
 
 
 @pytest.fixture
-def data():
-    return lambda table: Path(os.environ["TEST_DATA_DIR"], "sf0.001", f"{table}.parquet")
+def data(data_root):
+    return lambda table: data_root / "sf0.001" / f"{table}.parquet"
 
 
 @pytest.fixture
 def run(folder, table, data, capsys):
     """Runs a command with the usual places filled in, and returns what it prints."""
 
-    def run_command(command, **given):
+    def run_command(command, fails=False, **given):
         usual = {
             "table": table.storage.folder.path,
             "table-name": table.name,
@@ -41,7 +43,9 @@ def run(folder, table, data, capsys):
         }
         options = {name: value for name, value in usual.items() if name in cli.COMMANDS[command][1]}
         options |= {name.replace("_", "-"): value for name, value in given.items()}
-        cli.main([command, *(f"--{name}" if value is True else f"--{name}={value}" for name, value in options.items())])
+        arguments = [f"--{name}" if value is True else f"--{name}={value}" for name, value in options.items()]
+        with pytest.raises(SystemExit, match="1") if fails else nullcontext():
+            cli.main([command, *arguments])
         return json.loads(capsys.readouterr().out or "null")
 
     return run_command
@@ -61,6 +65,8 @@ def test_loading_reporting_and_upkeep_share_one_table(spark, run, data, folder,
     assert run("report", day="2026-04-07") == {"status": "ok"}
     run("publish", first_day="2026-04-07", last_day="2026-04-07")
     assert list(published_reports(folder / "publish").snapshot().period_versions) == ["2026-04-07"]
+    run("widen")
+    assert tuples(spark.read.parquet((folder / "widen").path), *OBSERVATION) == tuples(table.read())
     run("refresh-hourly")
     assert tuples(hourly_means_table(folder / "refresh-hourly").read(), "sum(row_count)") == [(rows,)]
 
@@ -71,6 +77,7 @@ def test_a_rebuilt_table_can_be_exported_to_a_database_and_dumped_from_it(spark,
     with in_process_database(spark) as url:
         run("load-database", url=url, input=(folder / "export").path, json=True)
         run("dump-database", url=url)
+        assert run("report-database", url=url, now="2027-01-01", day="2026-04-08") == {"status": "ok"}
     assert spark.read.parquet((folder / "dump-database").path).count() == rows
 
 
@@ -78,7 +85,7 @@ def test_fetched_and_saved_responses_reach_the_streams(run, folder, table, monke
     # The key and the response are made up for this test. No protocol has this name, so nothing is sent.
     monkeypatch.setenv(ACCESS_KEY_VARIABLE, "made-up-key")
     landing = (folder / "landing").path
-    fetched = run("fetch", landing=landing, url="nowhere://weather", retry_delay=0)
+    fetched = run("fetch", fails=True, landing=landing, url="nowhere://weather", retry_delay=0)
     assert fetched["failed"] == fetched["requests"] > 0
     saved = Path((folder / "saved").create().path)
     (saved / "answer.json").write_text('{"location": {"name": "Harbor"}}')
@@ -91,10 +98,33 @@ def test_fetched_and_saved_responses_reach_the_streams(run, folder, table, monke
     assert tuples(FeedHealth(folder / "stream-table").table.read(), "sum(ok)") == [(3,)]
 
 
+@pytest.fixture
+def unreachable(spark, folder, monkeypatch):
+    """Options for one location and a provider that never answers. The key is made up for the test."""
+    monkeypatch.setenv(ACCESS_KEY_VARIABLE, "made-up-key")
+    start = datetime.now(timezone.utc).date() - timedelta(days=5)
+    (folder / "locations").write(frame(spark, TRACKED_LOCATION, [{"location_id": 1, "history_start": str(start)}]))
+    places = {"locations": (folder / "locations").path, "landing": (folder / "landing").path}
+    return {**places, "url": "nowhere://weather", "retry_delay": 0}
+
+
+def test_only_unfinished_days_are_asked_for_again(run, unreachable):
+    first, second = (run("fetch", fails=True, feed="history", **unreachable)["requests"] for _ in range(2))
+    assert first == 6 and second in (1, 2)
+    assert run("fetch", feed="history", repeat="nothing", **unreachable) == {"requests": 0, "failed": 0}
+
+
+def test_failed_backfills_fail_their_commands(run, unreachable):
+    assert run("backfill-again", fails=True, **unreachable)["fetched"]["failed"] > 0
+    assert run("backfill-whole", fails=True, **unreachable) == {"locations": 1, "failed": 1, "processed": 0}
+
+
 def test_a_query_gives_the_same_rows_as_its_job(spark, run, data, folder):
     run("import-text", input=data("exported_rows"))
     imported = spark.read.parquet((folder / "import-text").path).count()
     assert run("query", name="import_text_export", input=data("exported_rows").parent) == {"rows": imported}
+    actions = run("migrate", input=data("exported_rows"))
+    assert sum(actions.values()) - actions.get("rejected", 0) == imported
 
 
 @pytest.mark.parametrize(

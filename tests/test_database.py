@@ -5,11 +5,13 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.jobs.loads import load_into_database
+from skyledger.plans.reports import report_from_database
 from skyledger.schema import STAGED_ROW
 from skyledger.sources.database import DatabaseTable, in_process_database
-from tests.builders import at, frame, tuples
+from tests.builders import HOUR, NOON, at, frame, observations, tuples
 
 # The JVM's clocks skip this time of day.
 MOMENT = "2026-03-29T02:30:00.000001+00:00"
@@ -43,6 +45,42 @@ def test_later_loads_update_rows_in_place_and_repeated_ones_change_nothing(spark
         assert table.read().count() == 5
 
 
+def test_no_record_is_lost_between_earlier_ones_or_cut_short(spark, quarantine):
+    long_text = "é" * 40_000
+    with in_process_database(spark) as url:
+        table = DatabaseTable(spark, url, "weather.observations")
+        table.create()
+        table.restore(observations(spark, [{"id": 70, "observed_at": NOON, "location_name": "Old"}]))
+        longest_name = "\U0001f327" * (table.dialect.max_name_bytes // 4)
+        between = staged(spark, (5, "C", None), (6, longest_name, MOMENT), (7, long_text, None))
+        between = between.withColumn("condition_text", F.lit(long_text))
+        for batch in (staged(spark, (1, "A", None), (10, "B", None), (10, "D", MOMENT)), between, between):
+            load_into_database(batch, table, quarantine)
+        assert tuples(table.read().where("id > 70"), "location_name", "condition_text") == [
+            ("A", None),
+            ("B", None),
+            ("C", long_text),
+            ("D", None),
+            (longest_name, long_text),
+        ]
+    assert tuples(quarantine.read("staged", {"load_seq": "bigint"})) == [(7, "location_name_too_long")]
+
+
+def test_each_filter_gets_its_newest_rows_and_is_only_ever_a_value(run_plan):
+    rows = [{"fetched_at": NOON + HOUR * step / 600, "temp_c": float(step >= 100)} for step in range(600)]
+    rows += [{"fetched_at": NOON, "location_name": name, "temp_c": 5.0} for name in ("A ", "O'Hare", " ")]
+    filters = [None, "", "A", "A ", "a", "O'Hare", " ", "x' OR 'x' = 'x", "?" * 40_000]
+    requests = [{"request_id": number, "location_filter": name} for number, name in enumerate(filters)]
+    grids = run_plan(report_from_database, observations=rows, report_requests=requests)
+    assert tuples(grids.groupBy("location_filter", "rows_read").agg(F.count("*"), F.max("temp_c"))) == [
+        ("", 500, 24, 1),
+        (" ", 1, 1, 5),
+        ("A", 500, 24, 1),
+        ("A ", 1, 24, 5),
+        ("O'Hare", 1, 24, 5),
+    ]
+
+
 def test_an_unknown_database_is_refused(spark):
     with pytest.raises(ValueError, match="jdbc:postgresql:"):
         DatabaseTable(spark, "jdbc:other:weather", "weather.observations")

@@ -8,10 +8,13 @@ from datetime import timedelta
 import pytest
 
 from skyledger.jobs import full_run, loads, upkeep
+from skyledger.jobs.migration import migrate_export
+from skyledger.operators import feeds
 from skyledger.operators.feeds import CURRENT, HISTORY
 from skyledger.operators.table_checks import constraint_violations
 from skyledger.plans.steps import ensure_table
-from skyledger.schema import RECORD, STAGED_ROW, TRACKED_LOCATION
+from skyledger.schema import EXPORTED_ROW, RECORD, STAGED_ROW, TRACKED_LOCATION
+from skyledger.sources.observation_table import LoadReport
 from skyledger.sources.quarantine import Quarantine, RejectedInput
 from tests.builders import HOUR, NOON, at, current_body, frame, history_body, observations, response, tuples
 
@@ -32,12 +35,47 @@ def landing(spark, folder):
 
 def test_failed_responses_are_quarantined_once_with_body_and_reason(landing, table, quarantine):
     for _ in range(2):
-        assert loads.ingest_current(landing, table, quarantine).processed == 1
+        assert loads.load_responses(CURRENT, landing.read(CURRENT.columns), table, quarantine).processed == 1
     rejects = tuples(quarantine.read("current", CURRENT.columns), "ingest_seq", "body", "reason")
     assert rejects == [(2, "<html>", "malformed"), (3, None, "no_response")]
     assert tuples(table.read(), "id", "get_json_object(raw, '$.current.temp_c')") == [(1, "1.0")]
 
 
+def test_the_hourly_job_parses_only_new_files_and_each_once(spark, landing, table, quarantine, monkeypatch):
+    parsed, parse_bodies = [], feeds.parse_bodies
+    monkeypatch.setattr(feeds, "parse_bodies", lambda rows: parsed.append(rows.inputFiles()) or parse_bodies(rows))
+    assert loads.ingest_current(landing, table, quarantine) == LoadReport(1, inserted=1)
+    assert loads.ingest_current(landing, table, quarantine) == LoadReport()
+    late = [response(0, current_body("A", NOON)), response(9, current_body("B", NOON))]
+    (landing / "odd [name] 100%").append(frame(spark, CURRENT.columns, late))
+    assert loads.ingest_current(landing, table, quarantine) == LoadReport(2, inserted=1, skipped=1)
+    assert sorted(sum(parsed, [])) == sorted(landing.read(CURRENT.columns).inputFiles())
+
+
+def test_a_migration_adds_only_new_keys_and_can_be_repeated(spark, folder, table, quarantine):
+    noon, later = "2026-03-01 12:00:00", "2026-03-01 20:00:00+07"
+    lines = [
+        {"fetched_at": "never"},
+        {"observed_at": noon, "location_name": " A ", "temp_c": "2"},
+        {"observed_at": later, "location_name": "A"},
+        {"observed_at": later, "location_name": "A", "humidity": "100.9", "temp_c": "66", "lat": "x"},
+        *[{"location_name": " ", "humidity": "-0.5"}] * 2,
+    ]
+    exported = frame(spark, EXPORTED_ROW, ({"line_no": n, "fetched_at": noon, **line} for n, line in enumerate(lines)))
+    loads.load_staged(frame(spark, STAGED_ROW, [staged(1, NOON, temp_c=1.0)]), table, quarantine)
+    for run in ("first", "second"):
+        account = migrate_export(exported, table, quarantine, folder / run)
+        assert tuples(account, "line_no", "action", "id", "stored_id", "out_of_range", "location_name", "humidity") == [
+            (0, "rejected", None, None, None, None, None),
+            (1, "already_stored", None, 1, 0, "A", None),
+            (2, "superseded", None, None, 0, "A", None),
+            (3, "added", 2, None, 1, "A", 100),
+            (4, "added", 3, None, 0, "Unknown", 0),
+            (5, "added", 4, None, 0, "Unknown", 0),
+        ]
+    assert tuples(table.read(), "id", "temp_c") == [(1, 1), (2, None), (3, None), (4, None)]
+
+
 def test_a_strict_run_loads_nothing_if_anything_is_rejected(landing, table, folder):
     with pytest.raises(RejectedInput, match="2 rows"):
         loads.ingest_current(landing, table, Quarantine(folder / "strict", strict=True))
@@ -79,7 +117,7 @@ def test_hourly_means_follow_rows_that_updates_move_to_other_hours(spark, folder
     upkeep.build_hourly_means(fresh, table.read())
     assert tuples(hourly.read()) == tuples(fresh.read())
     assert tuples(hourly.read(), "hour_ts", "row_count", "temp_c") == [(NOON - 30 * HOUR, 1, None), (later, 2, 3)]
-    assert hourly.snapshot().period_versions == {"2026-02-28": 1, "2026-03-01": 2, "2026-03-03": 2}
+    assert hourly.snapshot().period_versions == {"2026-02-28": 1, "2026-03-03": 2}
 
 
 def test_compaction_changes_no_row_and_puts_a_location_in_one_file_per_day(spark, folder, table, quarantine):

@@ -9,11 +9,12 @@ from pathlib import Path
 
 import pytest
 
+from skyledger.jobs.reports import ReportSettings, needed_rows
 from skyledger.operators import upsert
 from skyledger.runtime import run_together
 from skyledger.schema import RECORD
 from skyledger.sources.folders import Folder
-from skyledger.sources.observation_table import ConstraintViolation, LoadReport, ObservationTable
+from skyledger.sources.observation_table import WRITE_ATTEMPTS, ConstraintViolation, LoadReport, ObservationTable
 from skyledger.sources.versioned import VersionedTable
 from tests.builders import HOUR, NOON, frame, observations, tuples
 
@@ -37,14 +38,14 @@ def test_last_write_wins_and_untimed_records_never_conflict(table):
         record(1, fetched_at=NOON - HOUR),
         record(2, observed_at=None, temp_c=21.0),
         record(3, observed_at=None, temp_c=21.0),
-        record(4, "a", temp_c=22.0),
+        record(2**62, "a", temp_c=22.0),
     )
     assert report == LoadReport(processed=5, inserted=4, updated=0)
     assert tuples(table.read(), "id", "location_name", "fetched_at", "temp_c") == [
         (1, "A", NOON - HOUR, None),
+        (2, "A", NOON, 21),
         (3, "A", NOON, 21),
-        (4, "A", NOON, 21),
-        (5, "a", NOON, 22),
+        (4, "a", NOON, 22),
     ]
 
 
@@ -71,7 +72,7 @@ def test_a_repeated_load_changes_nothing_even_after_another_feed_has_overwritten
     first = [record(5, temp_c=1.0), record(6, observed_at=None)]
     load(table, *first)
     assert load(table, record(1, feed="other", temp_c=2.0)) == LoadReport(1, 0, 1)
-    assert load(table, *first) == LoadReport(2, 0, 0)
+    assert load(table, *first) == LoadReport(2, skipped=2)
     assert table.storage.snapshot().version == 2
     assert tuples(table.read(), "id", "temp_c") == [(1, 2), (2, None)]
 
@@ -133,7 +134,7 @@ def test_a_load_stopped_midway_keeps_whole_slices_and_can_be_finished(table, mon
     assert tuples(table.read(), "id") == [(1,), (2,)]
     assert [path.name for path in Path(table.storage.folder.path).iterdir()] == ["version=00000001"]
 
-    assert load(table, *records, periods_per_write=2) == LoadReport(3, 1, 0)
+    assert load(table, *records, periods_per_write=2) == LoadReport(3, inserted=1, skipped=2)
     assert tuples(table.read(), "observed_at") == [(NOON,), (NOON + DAY,), (NOON + 2 * DAY,)]
 
 
@@ -185,3 +186,46 @@ def test_merge_can_empty_a_partition(spark, folder):
     gone = frame(spark, {"at": "timestamp"}, [{"at": NOON}])
     stored.merge(frame(spark, columns, []), gone, stored.periods_in(gone))
     assert tuples(stored.read()) == [(NOON + DAY, 2)]
+
+
+def test_a_load_that_is_always_overtaken_gives_up(table, monkeypatch):
+    attempts = []
+
+    def overtaken(*arguments, **options):
+        attempts.append(arguments)
+        raise FileExistsError
+
+    monkeypatch.setattr(VersionedTable, "replace", overtaken)
+    with pytest.raises(FileExistsError):
+        load(table, record(1))
+    assert len(attempts) == WRITE_ATTEMPTS
+
+
+def test_a_snapshot_costs_the_same_calls_at_any_age(spark, table, monkeypatch):
+    load(table, record(1))
+    root, client, calls = Path(table.storage.folder.path), spark.sparkContext._gateway._gateway_client, []
+    note, send = (root / "version=00000001/_note.json").read_text(), client.send_command
+    monkeypatch.setattr(client, "send_command", lambda command, **how: calls.append(command[0]) or send(command, **how))
+    costs = []
+    for versions in (range(2, 6), range(6, 5001)):
+        for version in versions:
+            (root / f"version={version:08d}").mkdir()
+            (root / f"version={version:08d}/_note.json").write_text(note)
+        calls.clear()
+        assert table.storage.snapshot().version == versions[-1]
+        costs.append(calls.count("c"))
+    assert costs[0] == costs[1] > 0
+
+
+def test_a_report_opens_only_the_partitions_that_can_hold_its_day(table):
+    days = [record(back, observed_at=NOON - back * DAY, fetched_at=NOON - back * DAY) for back in range(9)]
+    load(table, *days)
+    load(table, record(20, "Late", observed_at=NOON - 7 * DAY))
+
+    def opened(**settings):
+        rows, _ = needed_rows(table, ReportSettings(now=NOON + 9 * DAY, **settings))
+        return sorted({Path(file).parent.name.removeprefix("period=") for file in rows.inputFiles()})
+
+    assert opened(row_cap=None) == opened(row_cap=2) == ["2026-02-22", "2026-03-01"]
+    assert opened(row_cap=None, day=(NOON - 8 * DAY).date()) == ["2026-02-21"]
+    assert len(opened(row_cap=500)) == len(days)

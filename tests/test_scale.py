@@ -8,9 +8,11 @@ from urllib.parse import urlparse
 
 import pytest
 
+from skyledger.operators.hourly import report_hours
 from skyledger.operators.skew import look_up
 from skyledger.plans import payloads, reports, views
 from skyledger.sources.scratch import ScratchFolder, spooled
+from tests.builders import NOON, observations, tuples
 
 
 @pytest.fixture
@@ -22,6 +24,10 @@ def plan_of(capsys):
     return explain
 
 
+def shuffled_columns(physical):
+    return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", physical)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_hot_key_is_split_where_a_plain_join_would_not_be(spark, settings, plan_of, how):
     settings(
@@ -49,6 +55,16 @@ def test_json_is_parsed_once_and_inside_the_jvm(spark, data_dir, plan_of, plan):
     physical = plan_of(plan(spark, data_dir))
     assert physical.count("parseJson") == 1
     assert "Python" not in physical
+    assert not any("body#" in columns for columns in shuffled_columns(physical))
+
+
+def test_rows_without_a_copy_are_aggregated_before_they_are_shuffled(spark, data_dir, plan_of):
+    physical = plan_of(reports.hourly_means(spark, data_dir))
+    assert sum("temp_c#" in columns for columns in shuffled_columns(physical)) == 1
+    assert physical.count("IsNull(observed_at)") == physical.count(", Partial") == 1
+
+    repeated = observations(spark, [{"observed_at": NOON, "temp_c": temp_c} for temp_c in (1.0, 2.0)])
+    assert tuples(report_hours(repeated), "readings", "temp_c") == [(1, 2)]
 
 
 @pytest.mark.parametrize("plan", [reports.recent_rows_per_location, reports.latest_rows, views.dashboard_views])

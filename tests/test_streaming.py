@@ -78,6 +78,7 @@ def test_latest_conditions_are_whole_and_ignore_late_arrivals(deliver, folder):
     deliver(job.start, reading(1, 0, temp_c=1), reading(2, 1), response(3, current_body("B", None)), replayed=True)
     deliver(job.start, reading(4, 0.5, temp_c=4))
     assert tuples(job.table.read(), "location_name", "ingest_seq", "temp_c") == [("A", 2, None), ("B", 3, None)]
+    assert sorted(job.table.snapshot().period_versions.values()) == [2, 3]
 
 
 @pytest.mark.parametrize("period_hours", [1, 24])
@@ -97,7 +98,7 @@ def test_late_responses_split_and_withdraw_silence_alerts(deliver, folder):
     job = SilenceAlerts(folder)
 
     def alerts():
-        return tuples(job.table.read(), "silent_from", "resumed_at IS NULL", "silent_seconds / 3600")
+        return tuples(job.alerts(), "silent_from", "resumed_at IS NULL", "silent_seconds / 3600")
 
     deliver(job.start, reading(1, 0), reading(2, 3), reading(3, 11), failure(4, 15), replayed=True)
     assert alerts() == [(NOON + 3 * HOUR, False, 8), (NOON + 11 * HOUR, True, 4)]
