@@ -13,7 +13,7 @@ from typing import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 1 << 20
@@ -21,6 +21,8 @@ CHUNK_ROWS = 4096
 
 ChunkFunction = Callable[[pa.Array], pa.Array]
 
+# A batch is held several times over between the JVM and Python, so Spark's default of 64 MB is costly for texts.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
 _HASH_BASE = 0x9E3779B97F4A7C15
 _REMEMBERED_BYTES = 1 << 23
 
@@ -49,9 +51,22 @@ def map_texts(
             work = work or prepare()
             yield from map(work, chunks(batch, chunk_bytes, chunk_rows))
 
+    limit_batches(SparkSession.active())
     return F.arrow_udf(over_texts, result_type).asNondeterministic()(whole_text(text))
 
 
+def map_batches(rows: DataFrame, function: Callable[[Iterator], Iterator], columns: str) -> DataFrame:
+    """``mapInArrow`` over rows that hold texts."""
+    limit_batches(rows.sparkSession)
+    return rows.mapInArrow(function, columns)
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send small Arrow batches to Python, unless its user has chosen their size."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES, max_rows: int = CHUNK_ROWS) -> Iterator[pa.Array]:
     """Consecutive slices within both limits. A text that is longer than ``max_bytes`` is a slice of its own."""
     offsets = utf8(texts)[1]

@@ -133,7 +133,7 @@ def fit_character_model(docs: DataFrame) -> CharacterModel:
         used = np.flatnonzero(table)
         yield pa.record_batch({"slot": used, "grams": table[used]})
 
-    counted = docs.select(batches.whole_text().alias("text")).mapInArrow(count, "slot bigint, grams bigint")
+    counted = batches.map_batches(docs.select(batches.whole_text().alias("text")), count, "slot bigint, grams bigint")
     totals = counted.groupBy("slot").agg(F.sum("grams").alias("grams")).toArrow()
     counts = np.zeros(1 << _TABLE_BITS, np.float32)
     counts[totals["slot"].to_numpy()] = totals["grams"].to_numpy()

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.sql import named
-from skyledger.llm.batches import chunks, map_texts, whole_text
+from skyledger.llm.batches import chunks, map_batches, map_texts, whole_text
 from skyledger.llm.prob_minhash import CHUNK_BYTES, bags, band_keys, similarity, similarity_bounds
 from skyledger.operators.components import connected_components
 from skyledger.operators.skew import look_up
@@ -96,7 +96,7 @@ class NearDuplicates:
 
         pairs = members.where("doc_id != anchor").select("doc_id", "anchor").distinct().join(texts, "doc_id")
         both = look_up(pairs, texts.selectExpr("doc_id AS anchor", "text AS anchor_text"), ["anchor"])
-        return both.withColumnsRenamed({"anchor": "source", "doc_id": "target"}).mapInArrow(verify, _LINK)
+        return map_batches(both.withColumnsRenamed({"anchor": "source", "doc_id": "target"}), verify, _LINK)
 
     def _without_loners(self, texts: DataFrame) -> DataFrame:
         """The texts that share enough weight with all the others together. No similarity exceeds that share."""
@@ -110,7 +110,7 @@ class NearDuplicates:
                     columns = [owner, np.concatenate(shingles).view(np.int64), np.concatenate(weights)]
                     yield pa.record_batch(columns, ["doc_id", "shingle", "weight"])
 
-        shingles = texts.mapInArrow(unnest, "doc_id bigint, shingle bigint, weight double").groupBy("shingle")
+        shingles = map_batches(texts, unnest, "doc_id bigint, shingle bigint, weight double").groupBy("shingle")
         private = shingles.agg(*named(texts="count(*)", doc_id="min(doc_id)", weight="min(weight)")).where("texts = 1")
         shares = private.groupBy("doc_id").agg(*named(shared="1 - sum(weight)"))
         return texts.join(shares.where(~self._reached(F.col("shared"))), "doc_id", "left_anti")

@@ -17,13 +17,13 @@ from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece import sentencepiece_model_pb2 as formats
 
 from skyledger.llm import batches
-from skyledger.llm.batches import WordEncoder, Words, offsets_of, ranges, run_starts
+from skyledger.llm.batches import WordEncoder, Words, offsets_of, run_starts
 from skyledger.llm.suffix_array import occurrences
 
 SPACE_MARK = "▁"
@@ -92,6 +92,7 @@ class PieceModel:
             for batch in lists:
                 yield from (self._decode(batch.slice(at, _DECODED_ROWS)) for at in range(0, len(batch), _DECODED_ROWS))
 
+        batches.limit_batches(SparkSession.active())
         return F.make_valid_utf8(F.arrow_udf(over_lists, "binary")(ids).cast("string"))
 
     def _decode(self, lists: pa.Array) -> pa.Array:

@@ -105,7 +105,7 @@ def _telling_cues(examples: DataFrame, toxic_share: float) -> tuple[np.ndarray,
                 yield pa.record_batch({"cue": cues, "toxic": toxic, "texts": both})
                 is_toxic = is_toxic[len(texts) :]
 
-    counted = examples.mapInArrow(count, "cue bigint, toxic bigint, texts bigint")
+    counted = batches.map_batches(examples, count, "cue bigint, toxic bigint, texts bigint")
     totals = counted.groupBy("cue").agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"))
     evidence = (
         f"toxic * ln(toxic / texts / {toxic_share}D)"
