@@ -17,7 +17,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import are_letters, chunks, code_points, map_texts, offsets_of, padded, whole_text
+from skyledger.llm.batches import (
+    are_letters,
+    chunks,
+    code_points,
+    map_batches,
+    map_texts,
+    offsets_of,
+    padded,
+    whole_text,
+)
 from skyledger.operators.ordering import top_per_group
 
 UNDETERMINED = "und"
@@ -28,6 +37,7 @@ _FEATURE_BITS = 14
 _FEATURES = 1 << _FEATURE_BITS
 _LONGEST_GRAM = 3
 _CHUNK_BYTES, _CHUNK_ROWS = 1 << 17, 64
+_OVERDRAW = 1.25
 _CLUSTERING_STEPS = 10
 _LEAST_CLUSTER_SIZE = 10
 _MINOR_SHARE = 0.25
@@ -105,21 +115,24 @@ def _inverse_frequencies(labelled: DataFrame) -> np.ndarray:
         met = np.flatnonzero(texts_with)
         yield pa.record_batch({"feature": met, "texts": texts_with[met]})
 
-    counted = labelled.select("text").mapInArrow(count, "feature bigint, texts bigint")
+    counted = map_batches(labelled.select("text"), count, "feature bigint, texts bigint")
     totals = counted.groupBy("feature").agg(F.sum("texts").alias("texts")).toArrow()
     texts_with = np.bincount(totals["feature"].to_numpy(), totals["texts"].to_numpy(), _FEATURES + 1)
     return (1 + np.log((1 + texts_with[-1]) / (1 + texts_with[:-1]))).astype(np.float32)
 
 
 def _sample(labelled: DataFrame, count: int) -> DataFrame:
-    """Each language's distinct texts with the lowest hashes. Only those texts are shuffled."""
-    drawn = labelled.withColumn("draw", F.xxhash64("text"))
-    lowest = top_per_group(drawn.select("lang", "draw").distinct(), ["lang"], "draw", count, "place")
-    limits = lowest.groupBy("lang").agg(F.max("draw").alias("last_draw")).limit(MAX_LANGUAGES + 1).toArrow()
+    """Each language's distinct texts with the lowest hashes.
+
+    An estimate of their number tells how high those hashes reach, so hardly any other text is shuffled.
+    """
+    drawn = labelled.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
+    last_draw = (_OVERDRAW * count / F.approx_count_distinct("draw")).alias("last_draw")
+    limits = drawn.groupBy("lang").agg(last_draw).orderBy("lang").limit(MAX_LANGUAGES + 1).toArrow()
     if len(limits) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values, so it can hardly name languages")
     chosen = drawn.join(F.broadcast(labelled.sparkSession.createDataFrame(limits)), "lang").where("draw <= last_draw")
-    return chosen.select("lang", "draw", "text").distinct()
+    return top_per_group(chosen.select("lang", "draw", "text").distinct(), ["lang"], "draw", count, "place")
 
 
 def _cluster(rows: pa.Table, count: int) -> pa.Table:
