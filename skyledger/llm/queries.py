@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.sql import named
 from skyledger.llm import bit_slices, hnsw
-from skyledger.llm.batches import whole_text
 from skyledger.llm.language_id import fit_languages
 from skyledger.llm.near_duplicates import NearDuplicates
 from skyledger.llm.packing import cut_pieces, place_pieces
@@ -85,9 +84,8 @@ def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them restores its text."""
     model = PieceModel(vocabulary_file("piece_bpe_32k.model"))
     docs = read_table(spark, data_dir, "documents")
-    encoded = docs.select("doc_id", F.md5(whole_text()).alias("digest"), model.encode().alias("ids"))
-    restored = F.md5(model.decode()) == F.col("digest")
-    return encoded.select("doc_id", "ids", *named(n_tokens="bigint(size(ids))"), restored.alias("round_trip"))
+    encoded = docs.select("doc_id", model.encode_checked().alias("encoded"))
+    return encoded.selectExpr("doc_id", "encoded.ids", "bigint(size(encoded.ids)) AS n_tokens", "encoded.round_trip")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

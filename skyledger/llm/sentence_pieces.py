@@ -17,6 +17,7 @@ from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -74,12 +75,21 @@ class PieceModel:
 
         A character without a piece becomes its bytes, or the unknown id if the model has no bytes.
         """
+        return batches.map_texts(text, self._encoder, "array<int>", _CHUNK_BYTES)
 
-        def prepare():
-            normaliser = SentencePieceProcessor(model_proto=self._serialized)
-            return partial(_encode, normaliser=normaliser, encoder=WordEncoder(self._encode_words, _LATTICE_BYTES))
+    def encode_checked(self, text: Column | str = "text") -> Column:
+        """A struct of the ``ids`` and ``round_trip``, which tells whether decoding them restores the text.
 
-        return batches.map_texts(text, prepare, "array<int>", _CHUNK_BYTES)
+        Unlike ``decode`` over a column of ``encode``, this takes only one Python worker per task.
+        """
+
+        def check(texts: pa.Array, encode: batches.ChunkFunction) -> pa.Array:
+            ids = encode(texts)
+            restored = pc.equal(self._decode(ids), texts.cast(pa.binary()))
+            return pa.StructArray.from_arrays([ids, restored], ["ids", "round_trip"])
+
+        result = "ids array<int>, round_trip boolean"
+        return batches.map_texts(text, lambda: partial(check, encode=self._encoder()), result, _CHUNK_BYTES)
 
     def decode(self, ids: Column | str = "ids") -> Column:
         """The text that the ids spell. Null or no ids give the empty text.
@@ -95,6 +105,10 @@ class PieceModel:
         batches.limit_batches(SparkSession.active())
         return F.make_valid_utf8(F.arrow_udf(over_lists, "binary")(ids).cast("string"))
 
+    def _encoder(self) -> batches.ChunkFunction:
+        normaliser = SentencePieceProcessor(model_proto=self._serialized)
+        return partial(_encode, normaliser=normaliser, encoder=WordEncoder(self._encode_words, _LATTICE_BYTES))
+
     def _decode(self, lists: pa.Array) -> pa.Array:
         ids = lists.flatten().fill_null(-1).to_numpy()
         ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown)

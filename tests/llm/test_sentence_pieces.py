@@ -78,6 +78,11 @@ def test_unigram_ids_are_those_of_the_library(spark, model_file, tmp_path):
     assert values(documents(spark, texts), PieceModel(path).encode()) == expected
 
 
+def test_only_the_space_mark_itself_fails_the_round_trip(spark, model):
+    checked = values(documents(spark, ["a\u2581b", None, *ODD_TEXTS]), model.encode_checked())
+    assert [row["round_trip"] for row in checked] == [False, True, *[True] * len(ODD_TEXTS)]
+
+
 def test_odd_ids_and_empty_tables_decode(spark, model):
     lists = [None, [], [1, 22557, 2], [22557, None, -1, 32_000], [3 + 0xFF]]
     rows = spark.createDataFrame(list(enumerate(lists)), "doc_id int, ids array<int>")
