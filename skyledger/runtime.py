@@ -72,6 +72,7 @@ def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows cached while several actions use them. The lineage stays, so lost blocks are recomputed."""
+    _ensure_active(rows.sparkSession)
     rows.persist()
     try:
         yield rows
@@ -79,6 +80,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _ensure_active(spark: SparkSession) -> None:
+    """Make this the JVM's active session on the current thread, if that has none.
+
+    Spark compares cached plans under the active session's settings and remembers what it saw. A helper thread
+    would see the defaults, after which no query would recognise a cached plan that parses JSON.
+    """
+    sessions = java_class(spark, "org.apache.spark.sql.SparkSession")
+    if sessions.getActiveSession().isEmpty():
+        sessions.setActiveSession(spark._jsparkSession)
+
+
 @contextmanager
 def in_background(action: Callable[[], Any]) -> Iterator[Future]:
     """Run Spark actions beside those of the block, in the same job group. Both have ended when the block is left."""

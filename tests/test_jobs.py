@@ -41,6 +41,19 @@ def test_failed_responses_are_quarantined_once_with_body_and_reason(landing, tab
     assert tuples(table.read(), "id", "get_json_object(raw, '$.current.temp_c')") == [(1, "1.0")]
 
 
+def test_a_load_reads_each_response_once_for_both_table_and_quarantine(spark, landing, table, quarantine):
+    rows_read, payloads = spark.sparkContext.accumulator(0), landing.read(CURRENT.columns)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    loads.load_responses(CURRENT, payloads.mapInArrow(count_rows, payloads.schema), table, quarantine)
+    assert (table.read().count(), quarantine.read("current", CURRENT.columns).count()) == (1, 2)
+    assert rows_read.value == payloads.count()
+
+
 def test_the_hourly_job_parses_only_new_files_and_each_once(spark, landing, table, quarantine, monkeypatch):
     parsed, parse_bodies = [], feeds.parse_bodies
     monkeypatch.setattr(feeds, "parse_bodies", lambda rows: parsed.append(rows.inputFiles()) or parse_bodies(rows))
