@@ -152,3 +152,31 @@ def test_splitting_popular_filters_changes_no_view(spark, data_dir, monkeypatch)
     unsplit = tuples(dashboard_views(spark, data_dir))
     monkeypatch.setattr(views, "VIEWS_PER_GROUP", 3)
     assert tuples(dashboard_views(spark, data_dir)) == unsplit
+
+
+def test_views_share_an_answer_only_if_they_show_the_same_rows(spark):
+    rows = observations(spark, [{"fetched_at": NOON}, {"fetched_at": NOON + HOUR, "location_name": "B"}])
+    choices = [
+        {"requested_at": NOON + HOUR},
+        {"requested_at": NOON + HOUR + timedelta(microseconds=1)},
+        {},
+        {"selected_locations": []},
+        {"selected_locations": [None]},
+        {"selected_locations": ["B", "A", "B"]},
+        {"selected_locations": ["B"]},
+        {"location_filter": "C"},
+        {"location_filter": "C", "report_day": NOON.date()},
+    ]
+    usual = {"requested_at": LATER, "tz_name": "UTC"}
+    requests = frame(spark, REPORT_REQUEST, ({"request_id": n, **usual, **own} for n, own in enumerate(choices)))
+    assert tuples(views.view_summaries(requests, rows), "request_id", "status", "rows_shown", "latest_id") == [
+        (0, "ok", 1, 1),
+        (1, "ok", 2, 2),
+        (2, "ok", 2, 2),
+        (3, "ok", 2, 2),
+        (4, "empty_window", 0, None),
+        (5, "ok", 2, 2),
+        (6, "ok", 1, 2),
+        (7, "no_rows", 0, None),
+        (8, "no_rows", 0, None),
+    ]
