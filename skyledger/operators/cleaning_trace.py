@@ -16,8 +16,9 @@ from skyledger.schema import READING
 def section_types(payloads: DataFrame) -> DataFrame:
     """How many current-conditions objects had each JSON type in each section, and how many of those were usable."""
     sections = {"location": BODY["location"], "current": BODY["current"], "condition": BODY["current"]["condition"]}
-    objects = CURRENT.triage(CURRENT.once(payloads)).where("verdict IN ('ok', 'bad_section')")
-    types = objects.select("verdict", *named(**{name: section.json_type() for name, section in sections.items()}))
+    objects = CURRENT.triage(payloads).where("verdict IN ('ok', 'bad_section')")
+    json_types = named(**{name: section.json_type() for name, section in sections.items()})
+    types = objects.select(CURRENT.seq, "verdict", *json_types).distinct()
     return types.unpivot("verdict", list(sections), "section", "json_type").groupBy("section", "json_type").agg(
         *named(responses="count(*)", usable="count_if(verdict = 'ok')")
     )
@@ -30,9 +31,8 @@ def _per_field(feed: Feed, payloads: DataFrame, data_type: str, describe: Callab
         for name, leaf in feed.leaves().items()
         if READING[name] == data_type
     ]
-    return feed.readings(feed.once(payloads)).selectExpr(
-        f"'{feed.name}' AS feed", f"{feed.seq} AS seq", "pos", f"inline(array({', '.join(fields)}))"
-    )
+    described = feed.per_reading(payloads, f"{feed.seq} AS seq", "pos", f"array({', '.join(fields)}) AS fields")
+    return described.selectExpr(f"'{feed.name}' AS feed", "seq", "pos", "inline(fields)")
 
 
 def spellings(feed: Feed, payloads: DataFrame, data_type: str) -> DataFrame:
@@ -56,21 +56,25 @@ def implausible_values(feed: Feed, payloads: DataFrame, data_type: str) -> DataF
 
 def unnamed_records(feed: Feed, payloads: DataFrame) -> DataFrame:
     """Per tracked location, how many of its records came without a name and were filed under the default one."""
-    return feed.readings(feed.once(payloads)).groupBy(*named(feed=f"'{feed.name}'"), "location_id").agg(
-        *named(records="count(*)", unnamed=f"count_if({feed.location['name'].as_text()} IS NULL)")
+    records = feed.per_reading(payloads, "location_id", f"{feed.location['name'].as_text()} IS NULL AS is_unnamed")
+    return records.groupBy(*named(feed=f"'{feed.name}'"), "location_id").agg(
+        *named(records="count(*)", unnamed="count_if(is_unnamed)")
     )
 
 
 def time_sources(payloads: DataFrame) -> DataFrame:
     """For each current-conditions record, both of its epochs as instants and the ``observed_at`` chosen from them."""
-    return CURRENT.readings(CURRENT.once(payloads)).select(
+    return CURRENT.per_reading(
+        payloads,
         "ingest_seq",
-        *named(reading_time=from_epoch("reading_epoch"), location_time=from_epoch("location_epoch")),
+        f"{from_epoch('reading_epoch')} AS reading_time",
+        f"{from_epoch('location_epoch')} AS location_time",
         "observed_at",
     )
 
 
 def untimed_hours(payloads: DataFrame) -> DataFrame:
     """Per usable history response with hours, how many it has and how many are dropped for lack of a time."""
-    hours = HISTORY.hours(HISTORY.triage(HISTORY.once(payloads)).where("verdict = 'ok'"))
+    delivered = HISTORY.hours(HISTORY.triage(payloads).where("verdict = 'ok'"))
+    hours = delivered.select("request_seq", "pos", "observed_at").distinct()
     return hours.groupBy("request_seq").agg(*named(hours="count(*)", dropped="count_if(observed_at IS NULL)"))

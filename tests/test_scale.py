@@ -10,7 +10,7 @@ import pytest
 
 from skyledger.operators.hourly import report_hours
 from skyledger.operators.skew import look_up
-from skyledger.plans import payloads, reports, views
+from skyledger.plans import payloads, reports, steps, views
 from skyledger.sources.scratch import ScratchFolder, spooled
 from tests.builders import NOON, observations, tuples
 
@@ -58,6 +58,21 @@ def test_json_is_parsed_once_and_inside_the_jvm(spark, data_dir, plan_of, plan):
     assert not any("body#" in columns for columns in shuffled_columns(physical))
 
 
+@pytest.mark.parametrize(
+    "plan",
+    [
+        steps.nested_sections,
+        steps.coerce_int,
+        steps.default_location,
+        steps.observed_at_fallback,
+        steps.drop_untimed_hours,
+    ],
+)
+def test_tracing_a_cleaning_rule_shuffles_no_body(spark, data_dir, plan_of, plan):
+    shuffles = shuffled_columns(plan_of(plan(spark, data_dir)))
+    assert shuffles and not any("body#" in columns for columns in shuffles)
+
+
 def test_rows_without_a_copy_are_aggregated_before_they_are_shuffled(spark, data_dir, plan_of):
     physical = plan_of(reports.hourly_means(spark, data_dir))
     assert sum("temp_c#" in columns for columns in shuffled_columns(physical)) == 1
