@@ -40,6 +40,7 @@ _FAMILY_NAME = rf"(?=\p{{Lu}}){_WORD_START}{_INTRODUCED}(?=({_CAPITALISED}){_WOR
 _UNNAMED = f"{EMAIL}|{_NUMBER}"
 _COUNTRY_CODE = text_literal(r"^(?:\+(?:\d{1,3}(?=\D)|[17]|\d\d)|1-)")
 _FAMILY_ENDING = text_literal(rf"(?<=...)(?:{'|'.join(FAMILY_ENDINGS)})$")
+_AMBIGUOUS_STEM = f"kind = 'family_name' AND (surrogate RLIKE {_FAMILY_ENDING} OR surrogate RLIKE '^(?:{_GIVEN})$')"
 
 _ENTITIES = "array<struct<kind: string, start: bigint, end: bigint, surrogate: string>>"
 _ATTEMPTS_PER_LENGTH = 8
@@ -84,14 +85,16 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
 def assign_surrogates(identities: DataFrame, secret: str) -> DataFrame:
     """For distinct rows of ``kind`` and ``identity``, a ``surrogate`` that is no identity and no other surrogate.
 
-    Of several identities that draw the same value, the least gets it. The others draw again.
+    Of several identities that draw the same value, the least gets it. The others draw again. So does one whose new
+    stem reads as a given name, or as a shorter stem with an ending, since two people could then be written alike.
     """
     waiting = materialize(identities, "identities")
     taken, settled = waiting.selectExpr("kind", "identity AS surrogate"), []
     for attempt in itertools.count():
         seed = f"sha2(concat_ws(':', {text_literal(secret)}, {attempt}, kind, identity), 256)"
         drawn = waiting.select("*", *named(seed=seed)).select("kind", "identity", *named(surrogate=_drawn(attempt)))
-        claims = drawn.unionByName(taken, allowMissingColumns=True).groupBy("kind", "surrogate")
+        usable = drawn.where(f"NOT ({_AMBIGUOUS_STEM})")
+        claims = usable.unionByName(taken, allowMissingColumns=True).groupBy("kind", "surrogate")
         won = claims.agg(*named(identity="min(identity)", free="every(identity IS NOT NULL)")).where("free")
         settled.append(materialize(won.drop("free"), "surrogates"))
         if settled[-1].count() == waiting.count():

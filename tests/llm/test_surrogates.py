@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from skyledger.llm.personal_names import GIVEN_NAMES
+from skyledger.llm.personal_names import FAMILY_ENDINGS, GIVEN_NAMES
 from skyledger.llm.surrogates import assign_surrogates, pseudonymise
 from tests.builders import dicts, tuples
 from tests.llm.corpus import documents, prose
@@ -110,5 +110,13 @@ def test_collisions_are_drawn_again_until_all_are_distinct(spark):
     assert len(set(real)) == len(set(made_up)) == 400 and not set(real) & set(made_up)
 
 
+def test_no_new_stem_reads_as_another_stem_with_an_ending(spark):
+    stem = "'Qu' || translate(string(id), '0123456789', 'abcdefghij')"
+    identities = spark.range(100, 1000).selectExpr("'family_name' AS kind", f"{stem} AS identity")
+    made_up = {name for (name,) in tuples(assign_surrogates(identities, "key"), "surrogate")}
+    # An ending counts only after a stem of three letters.
+    assert len(made_up) == 900 and not [name for name in made_up if name[3:].endswith(tuple(FAMILY_ENDINGS))]
+
+
 def test_no_documents_give_no_rows(spark):
     assert tuples(pseudonymise(documents(spark, []), "key")) == []
