@@ -11,7 +11,7 @@ from skyledger.jobs.reports import ReportSettings, publish_day_reports, write_da
 from skyledger.operators import panels, points, views
 from skyledger.operators.hourly import closing_points
 from skyledger.operators.windows import Reports, in_report_days
-from skyledger.plans.views import dashboard_views
+from skyledger.plans.views import dashboard_view_grids, dashboard_views
 from skyledger.schema import REPORT_REQUEST
 from tests.builders import HOUR, NOON, at, frame, observations, tuples
 
@@ -148,10 +148,14 @@ def test_publishing_a_range_again_replaces_only_its_days(spark, folder):
     assert [path.split("/")[-3] for path in table.read(["2026-03-01"]).inputFiles()] == ["version=00000001"]
 
 
-def test_splitting_popular_filters_changes_no_view(spark, data_dir, monkeypatch):
-    unsplit = tuples(dashboard_views(spark, data_dir))
+@pytest.mark.parametrize(
+    ("plan", "columns"),
+    [(dashboard_views, ["*"]), (dashboard_view_grids, ["request_id", "location_name", "hour_ts", "condition_text"])],
+)
+def test_splitting_popular_filters_changes_no_view(spark, data_dir, monkeypatch, plan, columns):
+    unsplit = tuples(plan(spark, data_dir), *columns)
     monkeypatch.setattr(views, "VIEWS_PER_GROUP", 3)
-    assert tuples(dashboard_views(spark, data_dir)) == unsplit
+    assert tuples(plan(spark, data_dir), *columns) == unsplit
 
 
 def test_views_share_an_answer_only_if_they_show_the_same_rows(spark):
