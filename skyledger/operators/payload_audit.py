@@ -80,19 +80,23 @@ def member_profile(feed: Feed, payloads: DataFrame) -> DataFrame:
     """Every member path and JSON type in the answered bodies, with its share and when it was first and last seen.
 
     Objects are entered to any depth, arrays not at all. Responses are first counted by the shape of their
-    JSON, so only one document of each shape has to be walked.
+    JSON, so only one document of each shape has to be shuffled and walked. Copies of a response count once.
     """
-    answered = parse_bodies(feed.once(payloads.where("http_status < 400"))).where(BODY_IS_OBJECT)
+    answered = parse_bodies(payloads.where("http_status < 400")).where(BODY_IS_OBJECT)
     # A decimal's digits don't make a new shape. The first alternative steps over quoted member names.
     shape = rf"regexp_replace(schema_of_variant({BODY.get()}), r'(`[^`]*`)|\(\d+,\d+\)', '$1')"
-    shapes = answered.groupBy(*named(shape=shape)).agg(
-        *named(body="min(body)", responses="count(*)", first_seen="min(fetched_at)", last_seen="max(fetched_at)")
+    shaped = answered.select("*", *named(shape=f"sha2({shape}, 256)"))
+    # A response's number and its body go in separate rows, so that the bodies are reduced before the shuffle.
+    parted = shaped.selectExpr("shape", "fetched_at", f"stack(2, {feed.seq}, NULL, NULL, body) AS (seq, body)")
+    responses = parted.groupBy("shape", "seq").agg(*named(body="min(body)", fetched_at="min(fetched_at)"))
+    shapes = responses.groupBy("shape").agg(
+        *named(body="min(body)", responses="count(seq)", first_seen="min(fetched_at)", last_seen="max(fetched_at)")
     )
     value = JsonValue("value")
     members = payloads.sparkSession.sql(
         f"""
         WITH RECURSIVE members MAX RECURSION LEVEL {_MAX_JSON_DEPTH + 1} AS (
-            SELECT struct(sha2(shape, 256) AS shape, responses, first_seen, last_seen) AS source,
+            SELECT struct(shape, responses, first_seen, last_seen) AS source,
                    string(NULL) AS path, parse_json(body) AS value
             FROM {{shapes}}
             UNION ALL
