@@ -8,18 +8,15 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 
-from skyledger.sources.inputs import INPUT_TABLES
-
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
-    """The statement's result over the input tables in a folder."""
+    """The statement's result over the tables in a folder."""
     with duckdb.connect() as database:
         # An odd session zone shows up any statement that depends on it.
         database.execute("SET TimeZone = 'America/St_Johns'")
-        for table in INPUT_TABLES:
-            path = Path(data_dir, f"{table}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
+            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return database.sql(statement).to_arrow_table()
 
 
