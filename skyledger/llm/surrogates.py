@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hmac
 import itertools
+import string
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -33,11 +34,23 @@ NUMBERS = {
     "phone": rf"(?:\+1[ .-]?|1-)?(?:\(\d{{3}}\) ?|\d{{3}}[ .-])\d{{3}}[.-]\d{{4}}|\+[1-9]\d{{1,2}}{_GROUPS}",
 }
 
+# The length of an international bank account number, with the countries that use it.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI NL", 19: "SI", 20: "AT EE LT LU", 21: "CH HR LI LV", 22: "BG DE GB IE RS",
+    23: "AE IL", 24: "CZ ES RO SA SE SK", 25: "PT", 26: "IS TR", 27: "FR GR IT", 28: "CY HU PL", 29: "BR UA",
+}
+
+_IBAN = r"(?=[A-Z]{{2}}\d)(?:{})(?![\p{{L}}\d])".format(
+    "|".join(
+        rf"(?:{'|'.join(countries.split())})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
+        for length, countries in IBAN_COUNTRIES.items()
+    )
+)
 _NUMBER = rf"(?=[\d+(])(?<!\d\.)(?:{'|'.join(NUMBERS.values())})(?![\p{{L}}\d]|\.\d)"
 _INTRODUCED = rf"(?:{_GIVEN}|(?:{'|'.join(TITLES)})\.?) (?:\p{{Lu}}\. )?(?!(?:{'|'.join(TITLES)})\b)"
 _WORD_START, _WORD_END = r"(?<![\p{L}\d])", r"(?![\p{L}\d])"
 _FAMILY_NAME = rf"(?=\p{{Lu}}){_WORD_START}{_INTRODUCED}(?=({_CAPITALISED}){_WORD_END})"
-_UNNAMED = f"{EMAIL}|{_NUMBER}"
+_UNNAMED = f"{EMAIL}|{_IBAN}|{_NUMBER}"
 _COUNTRY_CODE = text_literal(r"^(?:\+(?:\d{1,3}(?=\D)|[17]|\d\d)|1-)")
 _FAMILY_ENDING = text_literal(rf"(?<=...)(?:{'|'.join(FAMILY_ENDINGS)})$")
 _AMBIGUOUS_STEM = f"kind = 'family_name' AND (surrogate RLIKE {_FAMILY_ENDING} OR surrogate RLIKE '^(?:{_GIVEN})$')"
@@ -49,13 +62,14 @@ _ATTEMPTS_PER_LENGTH = 8
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """Replace the personal data in every whole ``text``, and list what was replaced in ``entities``.
 
-    Finds e-mail addresses, card, phone and social security numbers, IPv4 addresses, and names in Latin, Cyrillic and
-    Greek script. A capitalised word is a family name throughout a text in which it once follows a given name or a
-    title, and such a text has its given names replaced too. An entity is a ``kind``, the ``start`` and exclusive
-    ``end`` in code points of the original text, and the ``surrogate``.
+    Finds e-mail addresses, card, bank account, phone and social security numbers, IPv4 addresses, and names in Latin,
+    Cyrillic and Greek script. A capitalised word is a family name throughout a text in which it once follows a given
+    name or a title, and such a text has its given names replaced too. An entity is a ``kind``, the ``start`` and
+    exclusive ``end`` in code points of the original text, and the ``surrogate``.
 
-    Names keep script, gender and ending. Numbers keep their punctuation, country code or card network, and cards get
-    a valid check digit. A surrogate is longer than its original only if that form has hardly any free value left.
+    Names keep script, gender and ending. Numbers keep their punctuation, country or card network, and cards and
+    accounts get valid check digits. A surrogate is longer than its original only if that form has hardly any free
+    value left.
 
     Every row comes back, with its other columns; one named ``entities`` is replaced. A null or empty text, like any
     without personal data, stays as it is and has no entities. The result depends only on the key and the set of texts.
@@ -115,7 +129,7 @@ def _mentions(personal: DataFrame) -> DataFrame:
     found = searched.select("*", *named(gap="split(text, pattern)", mention="regexp_extract_all(text, pattern, 0)"))
     listed = found.selectExpr("digest", "posexplode(arrays_zip(gap, mention))").select("digest", "pos", "col.*")
 
-    shapes = {"email": EMAIL, **NUMBERS, "given_name": _GIVEN}
+    shapes = {"email": EMAIL, "iban": _IBAN, **NUMBERS, "given_name": _GIVEN}
     kind = " ".join(f"WHEN mention RLIKE {text_literal(f'^(?:{shape})$')} THEN '{k}'" for k, shape in shapes.items())
     start = f"sum(length(gap) + length(mention)) {over(['digest'], 'pos')} - length(mention)"
     typed = listed.where("mention IS NOT NULL").select("*", *named(kind=f"CASE {kind} ELSE 'family_name' END"))
@@ -124,6 +138,7 @@ def _mentions(personal: DataFrame) -> DataFrame:
         WHEN 'family_name' THEN regexp_replace(mention, {_FAMILY_ENDING}, '')
         WHEN 'given_name' THEN mention
         WHEN 'ip' THEN mention
+        WHEN 'iban' THEN replace(mention, ' ')
         ELSE regexp_replace(regexp_replace(mention, {_COUNTRY_CODE}, ''), '[^0-9]', '') END"""
     return typed.select("digest", "gap", "mention", "kind", *named(start=start, identity=identity))
 
@@ -155,11 +170,17 @@ def _drawn(attempt: int) -> str:
     address = f"repeat('0', {growth}) || regexp_replace(identity, '[^.]+$', '')"
     alike = f"CASE WHEN c RLIKE '[0-9]' THEN {digits} WHEN c RLIKE '\\\\p{{L}}' THEN {letters('c')} ELSE c END"
     scrambled = f"array_join(transform(split({address}, ''), (c, at) -> {pick(alike, 'at')}), '')"
+    same_class = f"if(c < 'A', {digits}, '{string.ascii_uppercase}')"
+    account = f"array_join(transform(split(substr(identity, 5), ''), (c, at) -> {pick(same_class, 'at')}), '')"
+    # The check digits of ISO 13616, in which a letter counts as two digits.
+    remainder = "(rest, sign) -> (rest * if(sign < 'A', 10, 100) + int(conv(sign, 36, 10))) % 97"
+    account_check = f"98 - aggregate(split({account} || left(identity, 2) || '00', ''), 0, {remainder})"
     return f"""CASE kind
         WHEN 'email' THEN {scrambled} || substring_index(identity, '.', -1)
         WHEN 'family_name' THEN initcap({spelt('greatest(length(identity) | 1, 5)', letters('identity'))})
         WHEN 'ip' THEN concat_ws('.', 1 + {', '.join(octets)})
         WHEN 'card' THEN {card} || {check_digit}
+        WHEN 'iban' THEN left(identity, 2) || lpad(string({account_check}), 2, '0') || {account}
         ELSE {spelt('length(identity)', f"if(at = 1, '2345678', {digits})")} END"""
 
 
@@ -173,10 +194,15 @@ def _written(secret: str) -> str:
     for names in GIVEN_NAMES.values():
         cycle = sorted(names.split(), key=lambda name: hmac.digest(secret.encode(), name.encode(), "sha256"))
         swaps += (f"'{name}', '{following}'" for name, following in itertools.pairwise([*cycle, cycle[0]]))
-    between_digits = f"split(regexp_replace(mention, {_COUNTRY_CODE}, ''), '[0-9]')"
-    number = f"zip_with({between_digits}, split(surrogate, ''), (marks, digit) -> concat_ws('', marks, digit))"
+
+    def filled(form: str) -> str:
+        between = f"split({form}, '[0-9A-Z]')"
+        return f"array_join(zip_with({between}, split(surrogate, ''), (marks, sign) -> concat_ws('', marks, sign)), '')"
+
+    national = f"regexp_replace(mention, {_COUNTRY_CODE}, '')"
     return f"""CASE
         WHEN kind = 'given_name' THEN map({', '.join(swaps)})[mention]
         WHEN kind = 'family_name' THEN surrogate || regexp_extract(mention, {_FAMILY_ENDING}, 0)
         WHEN kind IN ('email', 'ip') THEN surrogate
-        ELSE regexp_extract(mention, {_COUNTRY_CODE}, 0) || array_join({number}, '') END"""
+        WHEN kind = 'iban' THEN {filled('mention')}
+        ELSE regexp_extract(mention, {_COUNTRY_CODE}, 0) || {filled(national)} END"""

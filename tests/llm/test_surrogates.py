@@ -18,6 +18,7 @@ PERSONAL = [
     "Ольга Тестова и Иван Тестов",
     "Ελένη Δοκιμοπούλου",
     f"{prose(0, 100_000)} 203.0.113.9",
+    "Pay GB00 TEST 1234 5678 9012 34 NOW, that is GB00TEST12345678901234, or DE00 1111 2222 3333 4444 55.",
 ]
 CLEAN = [None, "", "Version 1.2.3.4.5 of 2026-03-01 costs 1,234.56; see 999.1.1.1 or 1712345678901. The Big Apple"]
 
@@ -78,6 +79,15 @@ def test_mentions_of_one_entity_agree_across_documents_and_formats(rows):
     assert foreign.startswith("+49 ")
 
 
+def test_bank_accounts_keep_country_and_grouping_and_get_valid_check_digits(rows):
+    assert [entity["kind"] for entity in rows[6]["entities"]] == ["iban"] * 3
+    grouped, compact, german = surrogates(rows[6])
+    assert re.fullmatch(r"GB\d\d [A-Z]{4}( \d{4}){3} \d\d", grouped) and grouped.replace(" ", "") == compact
+    assert shape(german) == "DE00 0000 0000 0000 0000 00"
+    for account in (compact, german.replace(" ", "")):
+        assert int("".join(str(int(sign, 36)) for sign in account[4:] + account[:4])) % 97 == 1
+
+
 def test_names_keep_gender_script_and_coreference(rows):
     laura, family, peter, *same_family, other, laura_again = surrogates(rows[2])
     assert laura == laura_again and laura in GIVEN_NAMES["Latin", "female"].split()
