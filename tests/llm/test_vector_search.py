@@ -8,7 +8,10 @@ import numpy as np
 import pytest
 
 from skyledger.llm import bit_slices, hnsw
+from skyledger.llm.queries import exact_top_scores
+from skyledger.llm.queries_sql import EXACT_TOP_SCORES
 from tests.builders import tuples
+from tests.comparison import assert_same_table, run_sql
 from tests.llm.corpus import embeddings
 
 UNUSABLE = [(900, None), (901, [1.0, None]), (902, [math.nan, 1.0]), (903, [-math.inf, 1.0]), (None, [1.0, 1.0])]
@@ -59,6 +62,13 @@ def test_bit_slices_are_exact_beyond_the_precision_of_doubles(spark):
     assert tuples(found) == [(0, 1, 2, 2**60 + 1), (0, 2, 1, 2**60), (0, 3, 3, 0)]
 
 
+def test_exact_top_scores_match_their_sql_on_realistic_and_odd_vectors(spark, data_dir, tmp_path):
+    odd = [(0, [0.5, -0.001]), (1, [0.5]), (2, [0.5, 0.0]), (50, []), (51, [0.0, 0.0]), *UNUSABLE]
+    embeddings(spark, odd).write.parquet(f"{tmp_path}/embeddings.parquet")
+    for folder in (data_dir, str(tmp_path)):
+        assert_same_table(exact_top_scores(spark, folder).toArrow(), run_sql(EXACT_TOP_SCORES, folder))
+
+
 def test_an_empty_index_finds_nothing(spark):
     nothing, one = embeddings(spark, []), embeddings(spark, [(0, [1.0])])
     assert tuples(hnsw.nearest_neighbours(hnsw.build_index(nothing), one, k=3)) == []
