@@ -26,7 +26,7 @@ LOOKALIKES = {
     "а": "a", "е": "e", "і": "i", "о": "o", "р": "p", "с": "c", "ѕ": "s", "у": "y", "х": "x", "ο": "o",
 }
 # What is put between the letters of a word, including the soft hyphen and characters without width.
-SEPARATORS = " .-_*~/­​‌‍⁠﻿"
+SEPARATORS = " .-_*~/\xad\u200b\u200c\u200d\u2060\ufeff"
 MASK, MASKED_LETTERS = "*", "aeiou"
 
 LOOKALIKE_COST = 2.5
