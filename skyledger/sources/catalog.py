@@ -58,10 +58,11 @@ def register_table(name: str, table: VersionedTable, columns: Columns) -> None:
 def _point_partitions(quoted: str, table: VersionedTable, snapshot: Snapshot, periods: list[str]) -> None:
     spark = table.folder.spark
     known = {row.partition.removeprefix("period=") for row in spark.sql(f"SHOW PARTITIONS {quoted}").collect()}
-    additions = []
+    root, additions = table.folder.uri(), []
     for period in periods:
         partition = f"PARTITION (period = '{period}')"
-        location = f"LOCATION {text_literal(table.partition_folder(snapshot, period).uri())}"
+        below_root = table.partition_folder(snapshot, period).path.removeprefix(table.folder.path)
+        location = f"LOCATION {text_literal(root + below_root)}"
         if period in known:
             spark.sql(f"ALTER TABLE {quoted} {partition} SET {location}")
         else:
