@@ -6,6 +6,8 @@ text, and never the size of a partition.
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Iterator
@@ -52,13 +54,25 @@ def map_texts(
             yield from map(work, chunks(batch, chunk_bytes, chunk_rows))
 
     limit_batches(SparkSession.active())
-    return F.arrow_udf(over_texts, result_type).asNondeterministic()(whole_text(text))
+    return F.arrow_udf(_releasing_memory(over_texts), result_type).asNondeterministic()(whole_text(text))
 
 
 def map_batches(rows: DataFrame, function: Callable[[Iterator], Iterator], columns: str) -> DataFrame:
     """``mapInArrow`` over rows that hold texts."""
     limit_batches(rows.sparkSession)
-    return rows.mapInArrow(function, columns)
+    return rows.mapInArrow(_releasing_memory(function), columns)
+
+
+def _releasing_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """The task, after which the allocators hand back what it freed. Otherwise an idle worker keeps its peak size."""
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+            trim(0)
+
+    return run
 
 
 def limit_batches(spark: SparkSession) -> None:
