@@ -27,7 +27,6 @@ from skyledger.sources.scratch import spooled
 THRESHOLD = 0.5
 
 _STEM_LENGTHS = range(3, 9)
-_CANDIDATE_CUES = 2000
 _LEAST_EVIDENCE = 4.0
 _SPARSITY = 2.0
 _FITTING_STEPS = 400
@@ -86,7 +85,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 30_000)
         if not toxic:
             return ToxicityModel(characters, np.zeros(0, np.int64), np.zeros(0), 0.0)
         cues, texts_with = _telling_cues(examples, toxic / (total + 1))
-        listed = batches.map_texts("text", lambda: partial(_cue_lists, cues=cues), "array<smallint>")
+        listed = batches.map_texts("text", lambda: partial(_cue_lists, cues=cues), "array<int>")
         found = examples.where("toxic").select(listed.alias("cues")).orderBy("cues").toArrow()["cues"]
         rates, base_rate = _fit_rates(found.combine_chunks(), texts_with, total)
         cues, rates = cues[rates > _NEGLIGIBLE_RATE], rates[rates > _NEGLIGIBLE_RATE]
@@ -94,7 +93,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 30_000)
 
 
 def _telling_cues(examples: DataFrame, toxic_share: float) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted cues that lean most clearly towards toxic texts by likelihood ratio, and how many texts have each."""
+    """All cues that lean clearly towards toxic texts by likelihood ratio, sorted, and how many texts have each."""
 
     def count(arrow_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrow_batches:
@@ -112,8 +111,7 @@ def _telling_cues(examples: DataFrame, toxic_share: float) -> tuple[np.ndarray,
         f" + (texts - toxic) * nvl(ln((1 - toxic / texts) / {1 - toxic_share}D), 0)"
     )
     leaning = totals.where(f"toxic > texts * {toxic_share}D").withColumn("evidence", F.expr(evidence))
-    best = leaning.where(f"evidence >= {_LEAST_EVIDENCE}").orderBy(F.desc("evidence"), "cue").limit(_CANDIDATE_CUES)
-    table = best.toArrow().sort_by("cue")
+    table = leaning.where(f"evidence >= {_LEAST_EVIDENCE}").select("cue", "texts").toArrow().sort_by("cue")
     return table["cue"].to_numpy(), table["texts"].to_numpy()
 
 
@@ -166,7 +164,7 @@ def _split(texts: pa.Array) -> Words:
 
 def _cue_lists(texts: pa.Array, cues: np.ndarray) -> pa.Array:
     text, cue, _ = _cues_present(_split(texts), cues)
-    return pa.ListArray.from_arrays(offsets_of(np.bincount(text, minlength=len(texts))), cue.astype(np.int16))
+    return pa.ListArray.from_arrays(offsets_of(np.bincount(text, minlength=len(texts))), cue.astype(np.int32))
 
 
 def _cues_present(words: Words, cues: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

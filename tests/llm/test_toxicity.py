@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from skyledger.llm.toxicity import THRESHOLD, fit_toxicity
-from tests.llm.corpus import documents, prose, values
+from tests.llm.corpus import documents, edited, prose, values
 
 INSULTS = ["idiot", "loser", "stupid"]
 DISGUISED = {
@@ -54,6 +54,18 @@ def test_long_texts_are_read_to_the_end_and_empty_ones_score_least(spark, model)
     assert 0 <= harmless[-1] == harmless[-2] == min(harmless) and max(harmless) < THRESHOLD
 
 
+@pytest.mark.parametrize("words", [1_500, 60_000], ids=["thousands of cues", "more cues than 16 bits can number"])
+def test_rare_insults_are_caught_beside_many_near_copies_of_a_long_toxic_text(spark, words):
+    texts = [f"{prose(n, 30)} {INSULTS[n % 3] if n < 24 else 'good'} {prose(-n, 30)}" for n in range(600)]
+    rant = f"{prose('rant', words, 'south')} idiot {prose('rant', words, 'east')}"
+    texts += [edited(rant, n, 3) for n in range(20)]
+    known = [(n, int(n < 24 or n >= 600)) for n in range(len(texts))]
+    model = fit_toxicity(documents(spark, texts), labels(spark, known))
+    unseen = [f"{prose(('new', word), 40)} {word}" for word in [*INSULTS, "good"]] + [prose("calm", 400, "south")]
+    scores = values(documents(spark, unseen), model.score())
+    assert [score >= THRESHOLD for score in scores] == [True, True, True, False, False]
+
+
 def test_without_examples_nothing_is_toxic(spark):
     model = fit_toxicity(documents(spark, []), labels(spark, []))
     assert values(documents(spark, ["idiot", None]), model.score()) == [0.0, 0.0]
