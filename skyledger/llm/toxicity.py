@@ -70,13 +70,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 30_000)
     """Learn from documents (``doc_id``, ``text``) and labels (``doc_id``, ``toxic`` 0 or 1).
 
     The character model covers all documents. The classifier is fitted on the restored texts of at most
-    ``max_examples`` labelled ids, chosen by hash. Labels that are null or have no document teach nothing. A text
-    counts once however often it is repeated, and as toxic if any of its labels says so. Without toxic examples
-    every score is 0. Other columns are ignored.
+    ``max_examples`` labelled ids, chosen by hash. Labels that are null or have no document teach nothing and don't
+    count towards that number. A text counts once however often it is repeated, and as toxic if any of its labels
+    says so. Without toxic examples every score is 0. Other columns are ignored.
     """
     characters = fit_character_model(docs)
     known = labels.selectExpr("doc_id", "int(toxic) AS toxic").where("doc_id IS NOT NULL AND toxic IN (0, 1)")
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_examples)
+    present = known.join(docs.select("doc_id"), "doc_id", "left_semi")
+    chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_examples)
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     distinct = labelled.groupBy("text").agg((F.max("toxic") == 1).alias("toxic"))
 

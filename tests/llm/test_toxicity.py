@@ -66,6 +66,14 @@ def test_rare_insults_are_caught_beside_many_near_copies_of_a_long_toxic_text(sp
     assert [score >= THRESHOLD for score in scores] == [True, True, True, False, False]
 
 
+def test_labels_of_absent_documents_take_no_place_among_the_examples(spark):
+    texts = [f"{prose(n, 30)} {'idiot' if n % 4 == 0 else 'good'}" for n in range(100)]
+    known = spark.range(100_000).selectExpr("id AS doc_id", "int(id % 4 = 0) AS toxic")
+    model = fit_toxicity(documents(spark, texts), known, max_examples=len(texts))
+    scores = values(documents(spark, [f"{prose('new', 30)} {word}" for word in ("idiot", "good")]), model.score())
+    assert [score >= THRESHOLD for score in scores] == [True, False]
+
+
 def test_without_examples_nothing_is_toxic(spark):
     model = fit_toxicity(documents(spark, []), labels(spark, []))
     assert values(documents(spark, ["idiot", None]), model.score()) == [0.0, 0.0]
