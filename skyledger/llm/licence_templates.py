@@ -1,7 +1,9 @@
-"""The usual notices and the operative sentences of common public licences, by SPDX identifier."""
+"""The usual notices, the operative sentences and the full texts of common public licences, by SPDX identifier."""
 
 from __future__ import annotations
 
+from importlib import resources
+
 # Ways to name a licence in one line.
 _STATEMENTS = ("Licensed under {}.", "Released under {}.", "This work is licensed under {}.", "Distributed under {}.")
 
@@ -72,8 +74,63 @@ _HEADERS = {
     **{licence: _GNU_HEADER.format(name, version) for licence, (name, version) in _GNU.items()},
 }
 
+# The AGPL is the GPL 3 but for its name and a few passages. Each is listed under the words with which the GPL's own
+# passage starts and those that follow it. The wording serves for matching and is no authoritative copy.
+_AFFERO_PASSAGES = {
+    ("software and other kinds of works.", "The licenses for most"): """software and other kinds of works,
+        specifically designed to ensure cooperation with the community in the case of network server software.""",
+    ("We, the Free Software Foundation, use", "When we speak of free software"): "",
+    ("To protect your rights, we need", "The precise terms and conditions"): """Developers that use our General Public
+        Licenses protect your rights with two steps: (1) assert copyright on the software, and (2) offer you this
+        License which gives you legal permission to copy, distribute and/or modify the software. A secondary benefit
+        of defending all users' freedom is that improvements made in alternate versions of the program, if they
+        receive widespread use, become available for other developers to incorporate. Many developers of free software
+        are heartened and encouraged by the resulting cooperation. However, in the case of software used on network
+        servers, this result may fail to come about. The GNU General Public License permits making a modified version
+        and letting the public access it on a server without ever releasing its source code to the public. The GNU
+        Affero General Public License is designed specifically to ensure that, in such cases, the modified source code
+        becomes available to the community. It requires the operator of a network server to provide the source code of
+        the modified version running there to the users of that server. Therefore, public use of a modified version,
+        on a publicly accessible server, gives the public access to the source code of the modified version. An older
+        license, called the Affero General Public License and published by Affero, was designed to accomplish similar
+        goals. This is a different license, not a version of the Affero GPL, but Affero has released a new version of
+        the Affero GPL which permits relicensing under this license.""",
+    ("13. Use with the GNU", "14. Revised Versions"): """13. Remote Network Interaction; Use with the GNU General
+        Public License. Notwithstanding any other provision of this License, if you modify the Program, your modified
+        version must prominently offer all users interacting with it remotely through a computer network (if your
+        version supports such interaction) an opportunity to receive the Corresponding Source of your version by
+        providing access to the Corresponding Source from a network server at no charge, through some standard or
+        customary means of facilitating copying of software. This Corresponding Source shall include the Corresponding
+        Source for any work covered by version 3 of the GNU General Public License that is incorporated pursuant to
+        the following paragraph. Notwithstanding any other provision of this License, you have permission to link or
+        combine any covered work with a work licensed under version 3 of the GNU General Public License into a single
+        combined work, and to convey the resulting work. The terms of this License will continue to apply to the part
+        which is the covered work, but the work with which it is combined will remain governed by version 3 of the GNU
+        General Public License.""",
+    ("If the program does terminal", "You should also get your employer"): """If your software can interact with users
+        remotely through a computer network, you should also make sure that it provides a way for users to get its
+        source. For example, if your program is a web application, its interface could display a "Source" link that
+        leads users to an archive of the code. There are many ways you could offer source, and different solutions
+        will be better for different programs; see section 13 for the specific requirements.""",
+}
+
 TEMPLATES = (
     *_HEADERS.items(),
     *((licence, f"SPDX-License-Identifier: {licence}") for licence in _NAMES),
     *((licence, way.format(name)) for licence, names in _NAMES.items() for name in names for way in _STATEMENTS),
 )
+
+
+def full_texts() -> dict[str, str]:
+    """The unabridged texts of long licences, with those of older versions that would otherwise pass for them."""
+    files = (resources.files(__package__) / "licence_texts").iterdir()
+    texts = {file.name.removesuffix(".txt"): file.read_text("utf-8") for file in files if file.name.endswith(".txt")}
+    return {**texts, "AGPL-3.0": _affero_text(texts["GPL-3.0"])}
+
+
+def _affero_text(gpl: str) -> str:
+    text = gpl[: gpl.index("The GNU General Public License does not permit")]
+    text = text.replace("GNU General", "GNU Affero General").replace("GNU GENERAL", "GNU AFFERO GENERAL")
+    for (start, following), passage in _AFFERO_PASSAGES.items():
+        text = f"{text[: text.index(start)]}{passage}\n\n{text[text.index(following) :]}"
+    return text.replace("29 June 2007", "19 November 2007").replace("GNU GPL", "GNU AGPL")

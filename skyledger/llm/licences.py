@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from skyledger.functions.sql import named, text_literal
-from skyledger.llm.licence_templates import TEMPLATES
+from skyledger.llm.licence_templates import TEMPLATES, full_texts
 from skyledger.operators.skew import look_up
 from skyledger.sources.scratch import materialize
 
@@ -30,22 +30,23 @@ def scan_licences(files: DataFrame, templates: DataFrame | None = None, threshol
     nearest directory at or above it, which ``inherited_from`` names. With neither, all four columns are null.
     Templates are rows of ``licence`` and ``text``, by default those of common public licences.
 
+    Licences quote each other, so a licence file is judged by its whole text, and by its notices only if that matches
+    nothing. The default templates include full texts for this purpose alone.
+
     Ties go to the licence that sorts first, and a mere reservation of rights yields to any licence. A null or empty
     text has no notice, and a null path lies in no directory. Every row comes back, also a repeated one, with
     ``doc_id`` and ``path``. Other columns are ignored.
     """
+    for_notices = for_whole_texts = templates
     if templates is None:
-        templates = files.sparkSession.createDataFrame(pa.table(list(zip(*TEMPLATES)), ["licence", "text"]))
+        for_notices, for_whole_texts = (
+            files.sparkSession.createDataFrame(pa.table(list(zip(*rows)), ["licence", "text"]))
+            for rows in (TEMPLATES, [*TEMPLATES, *full_texts().items()])
+        )
     listed = materialize(_list_files(files), "files")
-    notices = listed.selectExpr("file", "directory", "is_licence_file", "path", "explode(notices) AS notice")
-    matches = nearest_templates(notices.select("notice"), templates).where(f"score >= {threshold}")
-    ranked = look_up(notices, matches, ["notice"]).select(
-        "file",
-        "directory",
-        "is_licence_file",
-        *named(match="struct(licence LIKE 'LicenseRef-%' AS vague, -score AS distance, licence, score, path)"),
-    )
-    ranked = materialize(ranked, "notices")
+    by_notice = _matches(listed, for_notices, threshold, whole=False)
+    by_whole_text = _matches(listed, for_whole_texts, threshold, whole=True)
+    ranked = materialize(by_notice.union(by_whole_text), "notices")
 
     own = ranked.groupBy("file").agg(*named(own="min(match)"))
     granted = ranked.where("is_licence_file").groupBy("directory").agg(*named(match="min(match)"))
@@ -89,11 +90,22 @@ def nearest_templates(notices: DataFrame, templates: DataFrame) -> DataFrame:
     return scored.select("notice", "licence", *named(score="round(dot / norm, 6)"))
 
 
+def _matches(listed: DataFrame, templates: DataFrame, threshold: float, whole: bool) -> DataFrame:
+    """A ``match`` for each notice, or each whole text, that is near enough to a template. The best one sorts first."""
+    passages = "array_compact(array(whole_text))" if whole else "notices"
+    notices = listed.selectExpr("file", "directory", "is_licence_file", "path", f"explode({passages}) AS notice")
+    nearest = nearest_templates(notices.select("notice"), templates).where(f"score >= {threshold}")
+    rank = f"licence LIKE 'LicenseRef-%' AS vague, {not whole} AS excerpt, -score AS distance"
+    return look_up(notices, nearest, ["notice"]).select(
+        "file", "directory", "is_licence_file", *named(match=f"struct({rank}, licence, score, path)")
+    )
+
+
 def _list_files(files: DataFrame) -> DataFrame:
     """Each row under a number of its own, with its directory and its notices in place of its text.
 
-    Notices are the lines and sentences that have a legal word, the blocks in which such lines follow each other
-    closely, and the whole text of a licence file.
+    Notices are the lines and sentences that have a legal word, and the blocks in which such lines follow each other
+    closely. A licence file that has any also keeps its ``whole_text``.
     """
 
     def is_legal(text: str) -> str:
@@ -121,10 +133,15 @@ def _list_files(files: DataFrame) -> DataFrame:
     blocks = f"split(array_join({bridged}, ''), '\\n?\\u001e+|\\n$')"
     legal_lines = "filter(lines, (line, at) -> legal[at])"
     sentences = f"flatten(transform({legal_lines}, line -> split(line, '(?<=[.!?]) +(?=[a-z])')))"
-    passages = f"concat({blocks}, {legal_lines}, {sentences}, array(if(is_licence_file, text, NULL)))"
+    passages = f"concat({blocks}, {legal_lines}, {sentences})"
     notices = f"array_distinct(filter({passages}, passage -> {is_legal('passage')}))"
+    whole_text = "if(is_licence_file AND size(lines) > 0, text, NULL)"
     return marked.select(
-        "doc_id", "path", "directory", "is_licence_file", *named(notices=notices, file="monotonically_increasing_id()")
+        "doc_id",
+        "path",
+        "directory",
+        "is_licence_file",
+        *named(notices=notices, whole_text=whole_text, file="monotonically_increasing_id()"),
     )
 
 

@@ -10,7 +10,7 @@ from itertools import pairwise
 
 import pytest
 
-from skyledger.llm.licence_templates import TEMPLATES
+from skyledger.llm.licence_templates import TEMPLATES, full_texts
 from skyledger.llm.licences import nearest_templates, scan_licences
 from tests.builders import tuples
 from tests.llm.corpus import documents, prose
@@ -56,6 +56,19 @@ def test_files_have_their_own_licence_or_that_of_the_nearest_licence_file(spark)
     assert Counter(tuples(scanned, "path", "licence", "inherited_from", "origin")) == Counter(expected)
 
 
+def test_unabridged_licence_files_are_judged_by_their_whole_text(spark):
+    unabridged, tree = full_texts(), []
+    assert {"GPL-3.0", "LGPL-2.1", "CC0-1.0", "AGPL-3.0"} <= unabridged.keys()
+    for licence, text in unabridged.items():
+        terms = textwrap.fill(" ".join(text.split("END OF TERMS AND CONDITIONS")[0].split()), 60)
+        for form, body in {"plain": text, "adapted": f"Copyright Some Body.\nAll rights reserved.\n{terms}"}.items():
+            path = f"{licence}/{form}/COPYING"
+            tree += [(path, body, licence, None), (f"{licence}/{form}/src/main.c", "int main() {}", licence, path)]
+    paths, texts, *_ = zip(*tree)
+    found = tuples(scan_licences(documents(spark, texts, path=paths)), "path", "licence", "inherited_from")
+    assert Counter(found) == Counter((path, licence, source) for path, _, licence, source in tree)
+
+
 def test_scores_equal_a_dense_cosine(spark):
     def terms(text):
         words = re.findall(r"[^\W_]+(?:\.\d+)?", text.lower())
