@@ -2,7 +2,7 @@
 
 The lexer knows no language in particular. It takes ``name = value`` with the usual operators, quoted keys,
 subscripts and type annotations, and also setters, key-value calls, XML elements, ``#define`` and ``ENV``. A value
-is a chain of string literals, bare words and references to earlier names.
+is a chain of string literals, PEM blocks, bare words and references to earlier names.
 """
 
 from __future__ import annotations
@@ -34,6 +34,9 @@ _TERM = re.compile(
         | '(?P<single>(?:[^'\\\n]++|\\.)*+)'
         | `(?P<back>[^`\n]*+)`
       )
+    | (?: (?P<quote>["'`]) | [|>][+-]? )? \s*+
+      (?P<pem>(?: \s*+ -----BEGIN[A-Z0-9 ]++----- (?:[^-]++|-(?!----))*+ -----END[A-Z0-9 ]++----- )++)
+      (?: \s*+ (?P=quote) )?
     | (?P<bare>(?:\$\{\w++\}|[^\s"'`,;<>(){}\[\]])++) (?![(\[])
     """,
     re.VERBOSE,

@@ -47,6 +47,14 @@ _NAME_PART = re.compile(r"[A-Z]?[a-z]+(?:64)?|[A-Z]+(?![a-z])(?:64)?")
 _CHARACTER_CLASSES = [re.compile(members) for members in ("[a-z]", "[A-Z]", r"\d", r"[^A-Za-z\d\s]")]
 _LEAST_LENGTH, _FULL_LENGTH = 6, 12
 
+# Ordinary words have forms such as "again", "OAuth2", "2FA" and "3600", and can be pronounced.
+_ORDINARY_WORD = re.compile(r"[A-Z]*+[a-z]*+(?:[A-Z][a-z]{2,}+)*+[A-Z]{0,4}\d{0,4}|\d{1,8}[A-Za-z]{0,4}")
+_UNPRONOUNCEABLE = re.compile(r".{32}|(?=.{16}).*[^aeiouy\d]{5}", re.IGNORECASE)
+_ALPHANUMERIC = re.compile(r"[A-Za-z0-9]+")
+_ESCAPE = re.compile(r"\\(?:u[0-9A-Fa-f]{4}|[nrt])")
+_SYMBOL_IN_WORD = re.compile(r"(?<!%)[A-Za-z0-9][!#$%*^~]++[A-Za-z0-9]")
+_PEM_BLOCK = re.compile(r"---- ?BEGIN [A-Z0-9 ]++----")
+
 _SENSITIVITY = {ending: weight for weight, endings in SENSITIVE_ENDINGS.items() for ending in endings.split()}
 _SENSITIVE_NAME = "(?i)" + "|".join(ending.replace("key", r"[^a-z\s]*key") for ending in _SENSITIVITY)
 _FINDING = pa.struct(
@@ -88,10 +96,18 @@ def score_assignment(assignment: Assignment) -> float:
         return 0.0
     variety = sum(bool(members.search(value)) for members in _CHARACTER_CLASSES)
     likeness = min(0.2 + 0.4 * min(len(value) / _FULL_LENGTH, 1) + 0.15 * variety, 1.0)
-    is_sentence = value.count(" ") > 1 and parts[-1] != "passphrase"
+    is_sentence = value.count(" ") > 1 and parts[-1] != "passphrase" and _is_ordinary_writing(value)
     return sensitivity * likeness * (0.4 if is_sentence else 1)
 
 
+def _is_ordinary_writing(value: str) -> bool:
+    """Whether the value is all words, numbers and punctuation, without a PEM block or a random token."""
+    if _PEM_BLOCK.search(value) or _SYMBOL_IN_WORD.search(value):
+        return False
+    words = _ALPHANUMERIC.findall(_ESCAPE.sub(" ", value))
+    return all(_ORDINARY_WORD.fullmatch(word) and not _UNPRONOUNCEABLE.match(word) for word in words)
+
+
 def _scan(texts: pa.Array, threshold: float) -> Iterator[list[tuple]]:
     """Each text's findings. Arrow's linear-time matcher first tells which texts can have any, and of which kind."""
     patterns = [*(pattern for pattern, _ in SHAPES.values()), _SENSITIVE_NAME]
