@@ -13,7 +13,7 @@ from skyledger.llm import bit_slices, hnsw
 from skyledger.llm.language_id import fit_languages
 from skyledger.llm.near_duplicates import NearDuplicates
 from skyledger.llm.packing import cut_pieces, place_pieces
-from skyledger.llm.secret_scan import SHAPES, find_secrets
+from skyledger.llm.secret_scan import KINDS, SHAPES, find_secrets
 from skyledger.llm.sentence_pieces import PieceModel
 from skyledger.llm.surrogates import pseudonymise
 from skyledger.llm.toxicity import THRESHOLD, fit_toxicity
@@ -57,10 +57,16 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the number of secrets of each known shape, a digest of their spans, and the spans of all."""
+    """Per document, the number of secrets of each known shape, a digest of their spans, and the spans of all.
+
+    A shape's span is its whole match, so that of an assignment includes the name.
+    """
 
     def listed(findings: str) -> str:
-        return f"array_join(transform({findings}, found -> concat_ws(':', found.kind, found.start, found.end)), ',')"
+        place = f"find_in_set(found.kind, '{','.join(KINDS)}') AS place"
+        span = f"struct(found.match_start AS start, {place}, found.end AS end, found.kind AS kind)"
+        spans = f"sort_array(transform({findings}, found -> {span}))"
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
 
     scanned = read_table(spark, data_dir, "documents").select("doc_id", find_secrets().alias("findings"))
     counts = {f"n_{kind}": f"bigint(size(filter(findings, found -> found.kind = '{kind}')))" for kind in SHAPES}
