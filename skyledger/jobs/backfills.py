@@ -80,7 +80,8 @@ def backfill_whole_locations(
 def _with_history(requests: DataFrame, attempts: DataFrame) -> DataFrame:
     """Tell the transport, in ``asked_before``, how many attempts each request has had."""
     counts = attempts.groupBy(*REQUEST_KEY).agg(*named(asked_before="count(*)"))
-    return requests.join(counts, REQUEST_KEY, "left").fillna({"asked_before": 0})
+    # Once they are written down, Spark knows whether the counts are few enough to broadcast.
+    return requests.join(materialize(counts, "attempts"), REQUEST_KEY, "left").fillna({"asked_before": 0})
 
 
 def _judged(answers: DataFrame, number: int) -> DataFrame:

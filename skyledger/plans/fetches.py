@@ -84,7 +84,9 @@ def repeat_backfill(spark: SparkSession, data_dir: str, today: date = BACKFILL_D
 
     first = written_after_a_run().selectExpr("id", "request_seq AS first_seq", f"{weather} AS first_weather")
     compared = written_after_a_run().join(first, "id", "left")
-    return compared.join(fetcher.landed().select("request_seq", "answer_id"), "request_seq").select(
+    # Apart from the bodies, the numbers' size tells Spark whether it can broadcast them.
+    answer_ids = materialize(fetcher.landed().select("request_seq", "answer_id"), "answers")
+    return compared.join(answer_ids, "request_seq").select(
         "stored_id",
         *named(
             first_run="if(first_seq IS NULL, 2, 1)",

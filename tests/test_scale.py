@@ -8,11 +8,16 @@ from urllib.parse import urlparse
 
 import pytest
 
+from skyledger.jobs.loads import load_responses
+from skyledger.operators import upsert
+from skyledger.operators.feeds import HISTORY
 from skyledger.operators.hourly import report_hours
 from skyledger.operators.skew import look_up
 from skyledger.plans import payloads, reports, steps, views
+from skyledger.sources.folders import Folder
+from skyledger.sources.observation_table import LoadReport
 from skyledger.sources.scratch import ScratchFolder, spooled
-from tests.builders import NOON, observations, tuples
+from tests.builders import HOUR, NOON, frame, history_body, observations, response, tuples
 
 
 @pytest.fixture
@@ -24,6 +29,19 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def written_plans(plan_of, monkeypatch):
+    """The plans of all that is written during the test."""
+    plans, write = [], Folder.write
+
+    def explain_and_write(folder, rows, *partition_by, **options):
+        plans.append(plan_of(rows))
+        write(folder, rows, *partition_by, **options)
+
+    monkeypatch.setattr(Folder, "write", explain_and_write)
+    return plans
+
+
 def shuffled_columns(physical):
     return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", physical)
 
@@ -92,6 +110,19 @@ def test_top_rows_are_cut_before_the_shuffle_and_raw_is_not_read(spark, data_dir
     assert not re.search("Cartesian|NestedLoop", physical)
 
 
+def test_a_large_load_shuffles_the_values_of_its_records_once(spark, table, quarantine, written_plans, monkeypatch):
+    monkeypatch.setattr(upsert, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(upsert, "RECORDS_PER_TASK", 10, raising=False)
+    first = {NOON + hour * HOUR / 10: float(hour % 50) for hour in range(600)}
+    answers = [response(1, history_body("A", first))] * 2 + [response(2, history_body("A", {NOON: None}))]
+
+    assert load_responses(HISTORY, frame(spark, HISTORY.columns, answers), table, quarantine) == LoadReport(601, 600)
+    rows = tuples(table.read(), "id", "observed_at", "temp_c", "double(get_json_object(raw, '$.current.temp_c'))")
+    last = first | {NOON: None}
+    assert rows == [(number, moment, last[moment], last[moment]) for number, moment in enumerate(last, 1)]
+    assert sum(bool(re.search(r"\b(raw|bulk)#", columns)) for columns in shuffled_columns("".join(written_plans))) == 1
+
+
 def test_scratch_data_lies_in_the_shared_folder_and_spooled_rows_are_removed(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or Path(ScratchFolder(spark, "test").path).parent
     with spooled(spark.range(3), "test") as rows:
