@@ -53,12 +53,18 @@ STAND_INS = (*TIMES, "record_number")
 RECORDS_PER_TASK = 100_000
 _RUN_LENGTH = 256
 
+# Shares find their task by a hash. With so many tasks for each, few of them meet in one.
+_TASKS_PER_SHARE = 4
+
 # A batch whose keys take up no more than this is broadcast to the stored rows. A larger one is shuffled.
 MAX_BROADCAST_BYTES = 128 * 2**20
 
 # A generous size for a key and its bookkeeping, not counting the location name.
 _KEY_OVERHEAD_BYTES = 100
 
+# What a row of ``updated_ids`` takes up in a broadcast.
+_ID_WORD_BYTES = 64
+
 
 @dataclass(frozen=True)
 class BatchProfile:
@@ -208,7 +214,8 @@ def with_bulk(changes: DataFrame, numbered: DataFrame, period: str, sizes: Seque
     partition. With a window, both halves of a row meet in the task that writes it.
     """
     shares = math.ceil(max(sizes) / RECORDS_PER_TASK)
-    tasks = max(math.ceil(sum(sizes) / RECORDS_PER_TASK), changes.sparkSession.sparkContext.defaultParallelism)
+    cores = changes.sparkSession.sparkContext.defaultParallelism
+    tasks = max(_TASKS_PER_SHARE * sum(sizes) // RECORDS_PER_TASK, cores)
     bulk = numbered.select(*STAND_INS, *named(bulk=struct(_BULK)))
     halves = changes.unionByName(bulk, allowMissingColumns=True).select(
         "*", *named(period=period, share=f"pmod(xxhash64(record_number DIV {_RUN_LENGTH}), {shares})")
@@ -219,9 +226,20 @@ def with_bulk(changes: DataFrame, numbered: DataFrame, period: str, sizes: Seque
     return met.where("id IS NOT NULL").select("*", "own.*").select(*STORED_ROW)
 
 
-def unchanged_rows(stored: DataFrame, matches: DataFrame, batch: BatchProfile) -> DataFrame:
-    """The stored rows that no write updates. They are found by id, which no skew in the key can unbalance."""
-    return stored.join(batch.lookup(matches.where("is_update").selectExpr("stored_id AS id")), "id", "left_anti")
+def updated_ids(matches: DataFrame) -> DataFrame:
+    """The ids of the stored rows that writes update, as ``id_bits`` for each ``id_word`` of 64 consecutive ids."""
+    words = matches.where("is_update").groupBy(*named(id_word="shiftright(stored_id, 6)"))
+    return words.agg(*named(id_bits="bit_or(shiftleft(1L, int(stored_id & 63)))"))
+
+
+def can_broadcast(ids: DataFrame, batch: BatchProfile) -> bool:
+    """Whether ``updated_ids`` may be broadcast. They can be few enough where the batch's keys are far too many."""
+    return batch.is_small or ids.count() * _ID_WORD_BYTES <= MAX_BROADCAST_BYTES
+
+
+def unchanged_rows(stored: DataFrame, ids: DataFrame) -> DataFrame:
+    """The stored rows outside ``updated_ids``. They are found by id, which no skew in the key can unbalance."""
+    return stored.join(ids, F.expr("shiftright(id, 6) = id_word AND getbit(id_bits, int(id & 63)) = 1"), "left_anti")
 
 
 def dry_run(observations: DataFrame, records: DataFrame, feeds: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -229,4 +247,5 @@ def dry_run(observations: DataFrame, records: DataFrame, feeds: Sequence[str]) -
     stored, numbered = with_provenance(observations), number_writes(last_writes(records, feeds))
     batch = profile_writes(numbered)
     matches = materialize(match_stored(stored, numbered, batch), "matches")
-    return changed_rows(numbered, matches, batch, last_id(observations)), unchanged_rows(stored, matches, batch)
+    kept = unchanged_rows(stored, batch.lookup(updated_ids(matches)))
+    return changed_rows(numbered, matches, batch, last_id(observations)), kept

@@ -177,9 +177,12 @@ class ObservationTable:
                 changes = upsert.changed_rows(writes, matches, batch, known["last_id"])
                 sizes = [batch.records_by_period[period] for period in periods]
                 placed = upsert.with_bulk(changes, numbered, self.storage.period, sizes)
-                kept = upsert.unchanged_rows(self._rows(base, touched), matches, batch)
+                stored = self.storage.read_in_portions(touched, base) if base.version else self._rows(base)
+                ids = upsert.updated_ids(matches)
+                broadcast = upsert.can_broadcast(ids, batch)
+                kept = upsert.unchanged_rows(stored, F.broadcast(ids) if broadcast else ids)
                 # Rows that come straight from their own partition's files needn't be shuffled at all.
-                if base.version and batch.is_small:
+                if base.version and broadcast:
                     placed, kept = placed.unionByName(kept), kept.limit(0)
                 spans = dict(known["fetch_spans"])
                 for period in touched:

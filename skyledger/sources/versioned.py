@@ -14,9 +14,11 @@ version appears through one rename, which the file system must do atomically, as
 from __future__ import annotations
 
 import json
+import math
 import re
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -24,13 +26,17 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.sql import named
 from skyledger.functions.times import hour_number, hour_start, time_bucket, utc_day
-from skyledger.runtime import no_rows
+from skyledger.runtime import estimated_bytes, no_rows
 from skyledger.schema import Columns, ddl
 from skyledger.sources.folders import Folder
 
 # Writes replace whole partitions, so a huge table needs shorter ones than this.
 DEFAULT_PERIOD_HOURS = 24
 
+# Rows take up many times their size on disk, so a task that sorts them should read only about this much.
+PORTION_BYTES = 8 * 2**20
+_MAX_SCANS = 64
+
 _NOTE = "_note.json"
 _ENTRY = re.compile(r"/version=(\d+)/(?:period=([^/]+)|_note\.json)$")
 
@@ -103,6 +109,18 @@ class VersionedTable:
         paths = [self.partition_folder(snapshot, period).path for period in sorted(wanted)]
         return spark.read.schema(ddl(self.columns)).parquet(*paths)
 
+    def read_in_portions(self, periods: Collection[str], snapshot: Snapshot) -> DataFrame:
+        """``read`` for rows that are written again ``in_place``, in tasks small enough to sort them in memory.
+
+        Spark divides each scan among the cores, so large partitions are spread over several scans.
+        """
+        rows, wanted = self.read(periods, snapshot), sorted(snapshot.period_versions.keys() & set(periods))
+        scan_bytes = PORTION_BYTES * self.folder.spark.sparkContext.defaultParallelism
+        scans = min(math.ceil(estimated_bytes(rows) / scan_bytes), len(wanted), _MAX_SCANS)
+        if scans <= 1:
+            return rows
+        return reduce(DataFrame.union, (self.read(wanted[first::scans], snapshot) for first in range(scans)))
+
     def replace(
         self,
         base: Snapshot,

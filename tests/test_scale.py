@@ -15,7 +15,7 @@ from skyledger.operators.hourly import report_hours
 from skyledger.operators.skew import look_up
 from skyledger.plans import payloads, reports, steps, views
 from skyledger.sources.folders import Folder
-from skyledger.sources.observation_table import LoadReport
+from skyledger.sources.observation_table import LoadReport, ObservationTable
 from skyledger.sources.scratch import ScratchFolder, spooled
 from tests.builders import HOUR, NOON, frame, history_body, observations, response, tuples
 
@@ -123,6 +123,25 @@ def test_a_large_load_shuffles_the_values_of_its_records_once(spark, table, quar
     assert sum(bool(re.search(r"\b(raw|bulk)#", columns)) for columns in shuffled_columns("".join(written_plans))) == 1
 
 
+def test_stored_rows_stay_in_place_when_a_load_has_too_many_keys_to_broadcast(
+    spark, table, quarantine, written_plans, settings, monkeypatch
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(upsert, "MAX_BROADCAST_BYTES", 1000)
+    monkeypatch.setattr("skyledger.sources.versioned.PORTION_BYTES", 1, raising=False)
+    ids = [-(2**63), *range(-70, 130), 2**62]
+    stored = [{"id": number, "observed_at": NOON + hour * HOUR, "temp_c": 1.0} for hour, number in enumerate(ids)]
+    table = ObservationTable(table.storage.folder, table.name, initial=observations(spark, stored))
+    table.compact()
+    revised = {row["observed_at"]: 2.0 for row in stored[::3]}
+    answers = frame(spark, HISTORY.columns, [response(1, history_body("A", revised))])
+    written_plans.clear()
+
+    assert load_responses(HISTORY, answers, table, quarantine) == LoadReport(len(revised), updated=len(revised))
+    assert tuples(table.read(), "id", "temp_c") == [(row["id"], revised.get(row["observed_at"], 1)) for row in stored]
+    assert not any("raw#" in columns for columns in shuffled_columns(written_plans[-1]))
+
+
 def test_scratch_data_lies_in_the_shared_folder_and_spooled_rows_are_removed(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or Path(ScratchFolder(spark, "test").path).parent
     with spooled(spark.range(3), "test") as rows:
