@@ -144,7 +144,7 @@ class VersionedTable:
         if in_place is not None:
             spread = spread.union(in_place.selectExpr(*columns))
         with self._version_folder(base.version + 1).creating() as draft:
-            draft.write(spread.sortWithinPartitions(*layout), "period")
+            draft.write(spread.sortWithinPartitions(*layout), "period", lasting=True)
             emptied, written = set(periods), (name.removeprefix("period=") for name in draft.names("period=*"))
             live = {period: version for period, version in base.period_versions.items() if period not in emptied}
             live |= dict.fromkeys(written, base.version + 1)

@@ -6,6 +6,7 @@ import re
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from skyledger.jobs.loads import load_responses
@@ -17,6 +18,7 @@ from skyledger.plans import payloads, reports, steps, views
 from skyledger.sources.folders import Folder
 from skyledger.sources.observation_table import LoadReport, ObservationTable
 from skyledger.sources.scratch import ScratchFolder, spooled
+from skyledger.sources.versioned import VersionedTable
 from tests.builders import HOUR, NOON, frame, history_body, observations, response, tuples
 
 
@@ -142,6 +144,18 @@ def test_stored_rows_stay_in_place_when_a_load_has_too_many_keys_to_broadcast(
     assert not any("raw#" in columns for columns in shuffled_columns(written_plans[-1]))
 
 
+@pytest.mark.parametrize(("chosen", "used"), [(None, "ZSTD"), ("snappy", "SNAPPY")])
+def test_files_that_pile_up_are_packed_tightly_unless_a_codec_is_chosen(spark, folder, request, chosen, used):
+    if chosen:
+        spark.conf.set("spark.sql.parquet.compression.codec", chosen)
+        request.addfinalizer(lambda: spark.conf.unset("spark.sql.parquet.compression.codec"))
+    VersionedTable(folder / "table", {"id": "bigint"}, None, ["id"]).overwrite(spark.range(9))
+    (folder / "landing").append(spark.range(9))
+    files = [pq.read_metadata(path) for path in Path(folder.path).rglob("*.parquet")]
+    assert sum(file.num_rows for file in files) == 18
+    assert {file.row_group(0).column(0).compression for file in files} == {used}
+
+
 def test_scratch_data_lies_in_the_shared_folder_and_spooled_rows_are_removed(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or Path(ScratchFolder(spark, "test").path).parent
     with spooled(spark.range(3), "test") as rows:
