@@ -9,6 +9,7 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
+from collections import deque
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
@@ -25,6 +26,9 @@ TIMEOUT_SECONDS = 30
 RETRY_DELAY_SECONDS = 120
 ATTEMPTS = {"current": 3, "history": 2}
 
+# How many failed requests a task holds for their retries before it waits for the oldest.
+MAX_WAITING = 5000
+
 ship_with_tasks(__name__)
 
 
@@ -116,20 +120,30 @@ class Provider:
     def attempts(self, feed: str, rows: Iterable[Mapping[str, Any]]) -> Iterator[dict[str, Any]]:
         """Try each request until it succeeds or runs out of attempts, and yield its row with each outcome.
 
-        A failed request waits for its retry while the others go ahead.
+        A failed request waits for its retry while the others go ahead. Retries that are due come before new
+        requests, and at most ``MAX_WAITING`` wait, so memory doesn't grow with the number of requests.
         """
-        waiting: Iterable[tuple[Mapping[str, Any], float]] = ((row, 0.0) for row in rows)
-        for attempt in range(1, ATTEMPTS[feed] + 1):
-            failed = []
-            for row, due in waiting:
-                if (pause := due - time.monotonic()) > 0:
-                    time.sleep(pause)
-                outcome = self._attempt(Request(feed, attempt, row))
-                is_last = outcome["succeeded"] or attempt == ATTEMPTS[feed]
-                if not is_last:
-                    failed.append((row, time.monotonic() + self.retry_delay))
-                yield {**row, **outcome, "attempt": attempt, "is_last": is_last}
-            waiting = failed
+        waiting: deque[tuple[float, Request]] = deque()
+
+        def make(request: Request) -> dict[str, Any]:
+            outcome = self._attempt(request)
+            is_last = outcome["succeeded"] or request.attempt == ATTEMPTS[feed]
+            if not is_last:
+                waiting.append((time.monotonic() + self.retry_delay, Request(feed, request.attempt + 1, request.row)))
+            return {**request.row, **outcome, "attempt": request.attempt, "is_last": is_last}
+
+        def retry_oldest() -> dict[str, Any]:
+            due, request = waiting.popleft()
+            if (pause := due - time.monotonic()) > 0:
+                time.sleep(pause)
+            return make(request)
+
+        for row in rows:
+            yield make(Request(feed, 1, row))
+            while waiting and (len(waiting) >= MAX_WAITING or waiting[0][0] <= time.monotonic()):
+                yield retry_oldest()
+        while waiting:
+            yield retry_oldest()
 
     def until_failure(self, feed: str, rows: Iterable[Mapping[str, Any]]) -> Iterator[dict[str, Any]]:
         """Like ``attempts``, but try once, and leave out the rest of a location's consecutive rows after a failure."""

@@ -64,6 +64,18 @@ def test_a_failed_request_waits_for_its_retry_while_others_go_ahead(network):
     assert calls == [(url.format("1.5%2C2"), 30), (url.format("Phnom+Penh"), 30), 120, (url.format("1.5%2C2"), 30)]
 
 
+@pytest.mark.parametrize(("retry_delay", "most_waiting"), [(0, 1), (120, 10)])
+def test_failed_requests_do_not_pile_up(network, monkeypatch, retry_delay, most_waiting):
+    monkeypatch.setattr("skyledger.sources.provider.MAX_WAITING", 10, raising=False)
+    rows = ({"location_id": number, "recorded": None} for number in range(100))
+    made, waiting = [], [0]
+    for attempt in Provider(RecordedTransport(), KEY, retry_delay=retry_delay).attempts("current", rows):
+        made.append((attempt["location_id"], attempt["attempt"]))
+        waiting.append(waiting[-1] + (attempt["attempt"] == 1) - attempt["is_last"])
+    assert max(waiting) == most_waiting
+    assert sorted(made, key=itemgetter(0)) == [(number, attempt) for number in range(100) for attempt in (1, 2, 3)]
+
+
 def test_the_access_key_never_comes_back(network):
     network[0].extend([None, (403, f"{KEY} is not valid"), (200, "{} {}")])
     attempts = list(PROVIDER.attempts("current", [{"location_query": "A"}]))
