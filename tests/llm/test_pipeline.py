@@ -46,7 +46,7 @@ def test_no_documents_pass_through_every_stage(spark, tmp_path):
 
 def test_secret_report_lists_all_spans_and_digests_the_shapes(spark, tmp_path):
     folder = write_tables(spark, tmp_path, [f"token={TOKEN} pwd='Zx9#Qw7!'", None], [0, 1], [])
-    shapes = "assign:6:46,hex:6:46"
+    shapes = "assign:0:46,hex:6:46"
     assert tuples(queries.secret_spans(spark, folder)) == [
         (0, 1, 0, 1, hashlib.sha256(shapes.encode()).hexdigest(), f"{shapes},literal:52:60"),
         (1, 0, 0, 0, hashlib.sha256(b"").hexdigest(), ""),
