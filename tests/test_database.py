@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -81,6 +83,24 @@ def test_each_filter_gets_its_newest_rows_and_is_only_ever_a_value(run_plan):
     ]
 
 
+def test_the_newest_rows_keep_their_texts_though_only_keys_are_sorted(spark):
+    texts = [f"concat('{column} ', id) AS {column}" for column in ("region", "country", "condition_text")]
+    rows = spark.range(10).selectExpr("id", "if(id % 2 = 0, 'A', 'B') AS location_name", *texts)
+    shared = observations(spark, [{"fetched_at": NOON, "observed_at": None}]).drop(*rows.columns)
+    with in_process_database(spark) as url:
+        table = DatabaseTable(spark, url, "weather.observations")
+        table.create()
+        table.restore(rows.crossJoin(shared))
+        with patch.object(table, "_query", wraps=table._query) as query:
+            newest = table.newest(["", "A"], 2)
+        assert tuples(newest, "location_filter", "id", "region", "country", "condition_text") == [
+            (name, number, f"region {number}", f"country {number}", f"condition_text {number}")
+            for name, number in (("", 8), ("", 9), ("A", 6), ("A", 8))
+        ]
+    # Texts break a sort only once it spills, which a small table can't bring about, so the statement is checked.
+    assert re.findall(r"SELECT ([\w, ]+) FROM \S+ WHERE .*? ORDER BY", query.call_args.args[0]) == ["id", "id"]
+
+
 def test_an_unknown_database_is_refused(spark):
     with pytest.raises(ValueError, match="jdbc:postgresql:"):
         DatabaseTable(spark, "jdbc:other:weather", "weather.observations")
